@@ -1,0 +1,30 @@
+"""Joins against small dimension-like inputs.
+
+A side is broadcast only after its row count has been checked against a
+bound; beyond the bound the join stays a shuffle join, which adaptive
+execution may still turn into a broadcast from run-time sizes.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows a broadcast side may hold: source lists, file lists, header rows and
+# distinct days stay far below this, while a table that grows with the data
+# falls back to a shuffle join.
+BROADCAST_ROW_LIMIT = 200_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Hint a broadcast for ``df`` only when it holds at most ``max_rows`` rows."""
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
+
+
+def null_safe_condition(left: DataFrame, right: DataFrame, keys: list[str]):
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(right[k])
+        cond = c if cond is None else cond & c
+    return cond

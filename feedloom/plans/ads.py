@@ -58,7 +58,17 @@ def appended_ad_rows(spark: SparkSession, base_dir: str, run_ts: str = DEFAULT_R
     return batch.join(days, "Day", "left_anti")
 
 
+# The measure and key columns a replayed load is reconciled on.
+REPLAY_COLUMNS = ["Day", "Ad_ID", "Campaign_ID", "Account_ID", "Impressions", "Link_Clicks",
+                  "Amount_Spent__USD", "upd_user", "upd_date"]
+
+
 def replay_ad_loads(spark: SparkSession, base_dir: str, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
+    """Key and measure columns of the replayed ad table (see ``replayed_ad_table``)."""
+    return replayed_ad_table(spark, base_dir, run_ts).select(*REPLAY_COLUMNS)
+
+
+def replayed_ad_table(spark: SparkSession, base_dir: str, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
     """The ad table after loading every export file in landing order with the new-days rule.
 
     Loading files one by one appends, for each day the table lacks, exactly
@@ -68,15 +78,24 @@ def replay_ad_loads(spark: SparkSession, base_dir: str, run_ts: str = DEFAULT_RU
     """
     target = read_table(spark, base_dir, "ads_published")
     rows = staged_ads(read_table(spark, base_dir, "ad_rows"), target, keep=("file_name", "landed_ts"))
-    known = broadcast_if_small(target.select("Day").where(F.col("Day").isNotNull()).distinct())
-    unseen = rows.join(known, "Day", "left_anti")
+    known = target.select("Day").where(F.col("Day").isNotNull()).distinct()
+    appended = audit_columns(first_file_rows_per_new_day(rows, known), run_ts).select(*target.columns)
+    return target.unionByName(appended)
+
+
+def first_file_rows_per_new_day(rows: DataFrame, known_days: DataFrame) -> DataFrame:
+    """Rows a file-by-file new-days load appends, given the days already held.
+
+    ``rows`` carry ``file_name`` and ``landed_ts``. For each day not in
+    ``known_days`` only the rows of the first file (by landed_ts, then name)
+    holding it are appended; rows with a NULL day always are.
+    """
+    unseen = rows.join(broadcast_if_small(known_days), "Day", "left_anti")
     first = broadcast_if_small(
         unseen.where(F.col("Day").isNotNull()).groupBy("Day")
               .agg(F.min(F.struct("landed_ts", "file_name")).getField("file_name").alias("__first")))
     dated = unseen.join(first, "Day", "left")
-    appended = dated.where(F.col("Day").isNull() | (F.col("file_name") == F.col("__first")))
-    appended = audit_columns(appended, run_ts).select(*target.columns)
-    return target.unionByName(appended)
+    return dated.where(F.col("Day").isNull() | (F.col("file_name") == F.col("__first"))).drop("__first")
 
 
 def ad_campaign_daily_metrics(spark: SparkSession, base_dir: str) -> DataFrame:

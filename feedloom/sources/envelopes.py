@@ -22,11 +22,13 @@ RUN_KEYS = ["tenant", "api", "run_ts"]
 # APIs paged by number (0, 1, 2, ...) rather than by a next link.
 NUMBERED_APIS = ["payments", "sales_report", "goal_report"]
 
-_first_key = F.get(F.expr("json_object_keys(body)"), 0)
+def _first_key() -> Column:
+    """The first key of a JSON object body, in the body's own key order."""
+    return F.get(F.json_object_keys(F.col("body")), 0)
 
 
 def _first_value() -> Column:
-    return F.try_element_at(F.from_json(F.col("body"), "map<string,variant>"), _first_key)
+    return F.try_element_at(F.from_json(F.col("body"), "map<string,variant>"), _first_key())
 
 
 def with_records(pages: DataFrame) -> DataFrame:
@@ -48,7 +50,7 @@ def with_records(pages: DataFrame) -> DataFrame:
                 .when(F.col("shape") == "object", F.array(v))
                 .when(F.col("shape") == "scalar", F.array(F.try_parse_json(F.col("body"))))
                 .otherwise(F.array().cast("array<variant>")))
-    return (pages.withColumn("first_key", F.when(~is_array, _first_key))
+    return (pages.withColumn("first_key", F.when(~is_array, _first_key()))
                  .withColumn("__v", F.when(F.col("first_key").isNotNull(), _first_value()))
                  .withColumn("shape", shape)
                  .withColumn("records", records)

@@ -20,7 +20,6 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
 from ..operators.publish import audit_columns, upsert_latest
 from ..plans import DEFAULT_RUN_TS
@@ -73,8 +72,8 @@ def stream_folders(spark: SparkSession, job: str, out_dir: str | None) -> tuple[
 
 # --- call file ingest -----------------------------------------------------------------
 
-INGESTED_CALL_SCHEMA = StructType.fromDDL(
-    "file_name string, row_no int, export_stamp string, record map<string,string>")
+INGESTED_CALL_COLUMNS = ["file_name", "row_no", "export_stamp", "record"]
+INGESTED_CALL_SCHEMA = "file_name string, row_no int, export_stamp string, record map<string,string>"
 
 
 def ingest_calls_stream(stream: DataFrame, out: str, checkpoint: str) -> DataStreamWriter:
@@ -89,7 +88,7 @@ def ingest_calls_stream(stream: DataFrame, out: str, checkpoint: str) -> DataStr
 
 
 def read_ingested_calls(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.schema(INGESTED_CALL_SCHEMA).parquet(out).select(*INGESTED_CALL_SCHEMA.names)
+    return spark.read.schema(INGESTED_CALL_SCHEMA).parquet(out).select(*INGESTED_CALL_COLUMNS)
 
 
 def stream_ingest_calls(spark: SparkSession, base_dir: str, out_dir: str | None = None,
@@ -103,8 +102,7 @@ def stream_ingest_calls(spark: SparkSession, base_dir: str, out_dir: str | None
 
 # --- error digests --------------------------------------------------------------------
 
-DIGEST_SCHEMA = StructType.fromDDL(
-    "msg_id bigint, received_ts timestamp_ntz, job string, n_events int, digest string")
+DIGEST_SCHEMA = "msg_id bigint, received_ts timestamp_ntz, job string, n_events int, digest string"
 
 
 def error_digest_stream(stream: DataFrame, out: str, checkpoint: str) -> DataStreamWriter:
@@ -152,7 +150,7 @@ def empty_order_snapshot(spark: SparkSession, root: str) -> None:
     """Write the empty snapshot ``-1`` that the first micro-batch starts from, once."""
     ddl = ", ".join([f"{n} {t}" for n, t in ORDER_COLUMNS]
                     + ["run_ts timestamp_ntz", "line_no int", "landed_path string"])
-    schema = StructType.fromDDL(ddl)
+    schema = ddl
     first = _version_path(root, -1)
     try:
         spark.read.schema(schema).parquet(first).limit(0).count()

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.convert import parse_month_name_date, parse_us_date, parse_us_timestamp
-from ..functions.names import staged_name_extended, staged_name_extended_col
+from ..functions.names import staged_name_extended_col
 from ..functions.nulls import null_if_empty
 from ..operators.joins import broadcast_if_small
 from ..operators.latest import latest_per_key
@@ -110,5 +110,3 @@ def validate_refresh(batch: DataFrame, required: list[str]) -> DataFrame:
         raise ValueError(f"refresh batch lacks columns: {missing}")
     return batch
 
-
-__all__ = ["staged_name_extended"]

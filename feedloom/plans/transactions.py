@@ -45,10 +45,11 @@ def publish_transactions(spark: SparkSession, base_dir: str, run_ts: str = DEFAU
 def transaction_amount_mismatch(spark: SparkSession, base_dir: str) -> DataFrame:
     """Transactions whose amount differs from their orders' total, or that carry no orders."""
     t = latest_records(landed(spark, base_dir, "transactions").select("id", "amount", "orders", *LANDING_ORDER))
-    total = F.aggregate(F.coalesce(F.col("orders"), F.array()), F.lit(None).cast("decimal(38,2)"),
+    orders = F.coalesce(F.col("orders"), F.array())
+    total = F.aggregate(orders, F.lit(None).cast("decimal(38,2)"),
                         lambda acc, o: F.when(o["total"].isNull(), acc)
                                         .otherwise(F.coalesce(acc, F.lit(0).cast("decimal(38,2)")) + o["total"]))
-    out = t.select("id", "amount", F.coalesce(F.size("orders"), F.lit(0)).cast("int").alias("n_orders"),
+    out = t.select("id", "amount", F.size(orders).cast("int").alias("n_orders"),
                    total.cast("decimal(38,2)").alias("orders_total"))
     return out.where(F.col("orders_total").isNull() | F.col("amount").isNull()
                      | (F.col("orders_total") != F.col("amount")))

@@ -32,7 +32,14 @@ def padded_cells(missing: Column) -> Column:
 
 
 def grid_records(grid: DataFrame) -> DataFrame:
-    """One record per data row mapping each header, by position, to its cell ('' if missing)."""
+    """One record per data row mapping each header, by position, to its cell ('' if missing).
+
+    A header repeated in one worksheet maps to its first column's cell, and
+    an empty (NULL) header cell maps nothing, since map keys are unique and
+    never NULL.
+    """
     rows = with_headers(grid)
-    return rows.select(*SHEET_KEYS, "title", "row_no",
-                       F.map_from_arrays(F.col("header"), padded_cells(F.lit(""))).alias("record"))
+    pairs = F.arrays_zip(F.col("header").alias("k"), padded_cells(F.lit("")).alias("v"))
+    first = F.filter(pairs, lambda p, i: p["k"].isNotNull()
+                     & (F.array_position(F.col("header"), p["k"]) == i + 1))
+    return rows.select(*SHEET_KEYS, "title", "row_no", F.map_from_entries(first).alias("record"))

@@ -253,3 +253,39 @@ def ingest_new_files(rows: DataFrame, out_path: str, seen: DataFrame | None = No
         fresh = fresh.join(broadcast_if_small(seen.select("file_name").distinct()), "file_name", "left_anti")
     fresh.write.mode("append").partitionBy("export_stamp").parquet(out_path)
     return fresh
+
+
+# Reference SQL (DuckDB dialect) for the export checks; the tests compare
+# each job with it.
+LATE_ROWS_PER_LANDING_DAY_SQL = """
+WITH r AS (SELECT CAST(landed_ts AS DATE) AS landed_date, record['Flow Start Time'] AS t,
+                  try_strptime(record['Flow Start Time'], '%m/%d/%Y %H:%M:%S') AS ts
+           FROM call_rows WHERE suffix(file_name, '.csv'))
+SELECT landed_date, count(*) AS rows,
+       count(*) FILTER (WHERE starts_with(t, strftime(landed_date - 1, '%m/%d/%Y'))) AS kept,
+       count(*) FILTER (WHERE CAST(ts AS DATE) < landed_date - 1) AS late,
+       count(*) FILTER (WHERE ts IS NULL) AS unreadable
+FROM r GROUP BY landed_date"""
+
+REPEATED_CALL_IDS_SQL = """
+SELECT record['Call Id'] AS call_id, count(*) AS rows, count(DISTINCT file_name) AS files,
+       count(DISTINCT CAST(list_sort(map_entries(record)) AS VARCHAR)) = 1 AS identical
+FROM call_rows
+WHERE suffix(file_name, '.csv') AND record['Call Id'] IS NOT NULL AND record['Call Id'] <> ''
+GROUP BY 1 HAVING count(*) > 1"""
+
+STAGED_CALL_HEADERS_SQL = """
+WITH h AS (SELECT DISTINCT unnest(map_keys(record)) AS raw_header FROM call_rows),
+s AS (SELECT raw_header, replace(translate(raw_header, ' .(-', '____'), ')', '') AS staged_name FROM h)
+SELECT raw_header, staged_name, count(*) OVER (PARTITION BY staged_name) > 1 AS collides FROM s"""
+
+CALL_FILE_UNION_STATUS_SQL = """
+WITH f AS (SELECT file_name, count(*) AS n_rows,
+                  list_sort(list_distinct(flatten(list(map_keys(record))))) AS header
+           FROM call_rows WHERE suffix(file_name, '.csv') GROUP BY file_name),
+s AS (SELECT header AS schema FROM f ORDER BY file_name LIMIT 1)
+SELECT file_name, n_rows,
+       CASE WHEN len(list_filter(header, lambda x: NOT list_contains(schema, x))) > 0
+            THEN 'rejected' ELSE 'accepted' END AS status,
+       CAST(len(list_filter(schema, lambda x: NOT list_contains(header, x))) AS INTEGER) AS n_missing
+FROM f, s"""

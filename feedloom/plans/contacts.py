@@ -84,3 +84,38 @@ def newest_contacts(spark: SparkSession, base_dir: str, n: int = NEWEST_LIMIT) -
     w = Window.partitionBy("tenant").orderBy(F.col("date_created").desc_nulls_last(), F.col("id").asc())
     return (created.withColumn("rank", F.row_number().over(w))
                    .where(F.col("rank") <= n))
+
+
+# Reference SQL (DuckDB dialect) for the contact reports; the tests compare
+# each job with it.
+_LATEST_CONTACTS = """
+SELECT * FROM crm_contacts
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY run_ts DESC, line_no DESC, landed_path DESC) = 1"""
+
+CONTACTS_PER_TAG_SQL = f"""
+WITH c AS ({_LATEST_CONTACTS}),
+t AS (SELECT tenant, id, unnest(tag_ids) AS tag_id FROM c)
+SELECT tenant, tag_id, count(DISTINCT id) AS contacts FROM t WHERE tag_id IS NOT NULL GROUP BY 1, 2"""
+
+CUSTOM_FIELD_SLOT_FILL_SQL = f"""
+WITH c AS ({_LATEST_CONTACTS}),
+s AS (SELECT tenant, generate_subscripts(custom_fields, 1) AS i, unnest(custom_fields) AS f FROM c)
+SELECT tenant, CAST(i - 1 AS INTEGER) AS slot, count(*) AS contacts,
+       count(*) FILTER (WHERE f.content IS NOT NULL
+                        AND regexp_replace(f.content, '^\\s+|\\s+$', '', 'g') <> '') AS filled
+FROM s GROUP BY 1, 2"""
+
+CONTACT_FLATTEN_FANOUT_SQL = """
+SELECT landed_path, line_no, id,
+       CAST(greatest(1, coalesce(len(tag_ids), 0)) * greatest(1, coalesce(len(email_addresses), 0))
+            * greatest(1, coalesce(len(addresses), 0)) * greatest(1, coalesce(len(custom_fields), 0)) AS BIGINT)
+         AS fanout
+FROM crm_contacts"""
+
+NEWEST_CONTACTS_PER_TENANT_SQL = f"""
+WITH c AS ({_LATEST_CONTACTS}),
+r AS (SELECT tenant, id, TRY_CAST(date_created AS TIMESTAMP) AS date_created,
+             CAST(row_number() OVER (PARTITION BY tenant ORDER BY TRY_CAST(date_created AS TIMESTAMP) DESC NULLS LAST,
+                                     id ASC) AS INTEGER) AS rank
+      FROM c)
+SELECT * FROM r WHERE rank <= 50"""

@@ -110,3 +110,58 @@ def report_drill_through(spark: SparkSession, base_dir: str) -> DataFrame:
                  .orderBy(F.col("n").desc(), F.col("Block").asc()).limit(1).select("Block"))
     return df.join(busiest, "Block", "left_semi").select(
         "ID", "Block", "Case_Number", "Date", "Primary_Type", "Description", "Location_Description", "Arrest")
+
+
+# Reference SQL (DuckDB dialect, tables as views under their own names) that
+# states what each dashboard query returns; the tests compare the two.
+_SLICER_WHERE = """
+WHERE "Year" = 2024 AND "Date" >= TIMESTAMP '2024-02-01 00:00:00'
+  AND "Date" < TIMESTAMP '2024-03-01 00:00:00' AND Arrest AND Primary_Type IN ('THEFT', 'BATTERY')"""
+
+SLICED_INCIDENTS_SQL = f"""
+SELECT ID, "Date", Primary_Type, Community_Area, Arrest FROM incidents {_SLICER_WHERE}"""
+
+SLICED_INCIDENT_COUNT_SQL = f"""
+SELECT count(ID) AS n FROM incidents {_SLICER_WHERE}"""
+
+INCIDENTS_BY_ARREST_AND_TYPE_SQL = """
+SELECT 'Arrest' AS dim, CAST(Arrest AS VARCHAR) AS value, count(*) AS n FROM incidents GROUP BY Arrest
+UNION ALL
+SELECT 'Primary_Type' AS dim, Primary_Type AS value, count(*) AS n FROM incidents GROUP BY Primary_Type"""
+
+INCIDENTS_PER_GRID_CELL_SQL = """
+SELECT CAST(floor(Latitude * 100) AS BIGINT) AS lat_cell, CAST(floor(Longitude * 100) AS BIGINT) AS lon_cell,
+       count(*) AS n
+FROM incidents WHERE Latitude IS NOT NULL AND Longitude IS NOT NULL GROUP BY 1, 2"""
+
+INCIDENTS_PER_DAY_SQL = """
+SELECT CAST("Date" AS DATE) AS day, count(*) AS n FROM incidents WHERE "Date" IS NOT NULL GROUP BY 1"""
+
+DAILY_INCIDENT_SPIKES_SQL = f"""
+WITH s AS ({INCIDENTS_PER_DAY_SQL}),
+st AS (
+  SELECT a.day, a.n,
+         (SELECT avg(b.n) FROM s b WHERE b.day BETWEEN a.day - 7 AND a.day - 1) AS mean,
+         (SELECT stddev_samp(b.n) FROM s b WHERE b.day BETWEEN a.day - 7 AND a.day - 1) AS sd
+  FROM s a)
+SELECT day, n, mean, sd,
+       CASE WHEN sd IS NOT NULL AND sd <> 0 THEN (n - mean) / sd END AS z,
+       coalesce(CASE WHEN sd IS NOT NULL AND sd <> 0 THEN (n - mean) / sd END > 3, false) AS is_anomaly
+FROM st"""
+
+INCIDENT_ROLLUP_SQL = """
+SELECT Community_Area, Beat, Block, Primary_Type,
+       CAST(grouping(Community_Area) + grouping(Beat) + grouping(Block) + grouping(Primary_Type) AS INTEGER) AS level,
+       count(*) AS n
+FROM incidents GROUP BY ROLLUP (Community_Area, Beat, Block, Primary_Type)"""
+
+TYPE_DAILY_PEAKS_SQL = """
+WITH d AS (SELECT Primary_Type, CAST("Date" AS DATE) AS day, count(*) AS n
+           FROM incidents WHERE "Date" IS NOT NULL GROUP BY 1, 2)
+SELECT Primary_Type, day, n, n = max(n) OVER (PARTITION BY Primary_Type) AS is_peak FROM d"""
+
+BUSIEST_BLOCK_INCIDENTS_SQL = """
+WITH b AS (SELECT Block FROM incidents WHERE Block IS NOT NULL GROUP BY Block
+           ORDER BY count(*) DESC, Block ASC LIMIT 1)
+SELECT ID, Block, Case_Number, "Date", Primary_Type, Description, Location_Description, Arrest
+FROM incidents WHERE Block = (SELECT Block FROM b)"""

@@ -109,3 +109,58 @@ def extraction_health_daily(spark: SparkSession, base_dir: str) -> DataFrame:
 def history_rows(attempts: DataFrame, run_id_cols: list[str]) -> DataFrame:
     """Persistable history rows with a deterministic id from the attempt's identity."""
     return attempts.withColumn("id", F.xxhash64(*run_id_cols))
+
+
+# Reference SQL (DuckDB dialect) for the run-history reports; the tests
+# compare each job with it.
+_DISTINCT_HISTORY = "SELECT DISTINCT ON (id) * FROM run_history"
+
+DAILY_EXTRACTION_HEALTH_SQL = f"""
+WITH h AS ({_DISTINCT_HISTORY})
+SELECT tenant, event_id, count(DISTINCT api) AS sources,
+       count(DISTINCT CASE WHEN isExecuted = 'yes' THEN api END) AS succeeded,
+       count(*) FILTER (WHERE isExecuted IS DISTINCT FROM 'yes') AS failed_attempts,
+       sum(time_taken) AS seconds,
+       CAST(coalesce(sum(rows_extracted) FILTER (WHERE isExecuted = 'yes'), 0) AS BIGINT) AS rows_extracted
+FROM h GROUP BY tenant, event_id"""
+
+FOLDED_ATTEMPTS_SQL = f"""
+WITH h AS ({_DISTINCT_HISTORY}),
+failed AS (
+  SELECT *, row_number() OVER (PARTITION BY tenant, api, event_id ORDER BY startingEpochTime, id) AS rn,
+         count(*) OVER (PARTITION BY tenant, api, event_id) AS n,
+         sum(time_taken) OVER (PARTITION BY tenant, api, event_id) AS total
+  FROM h WHERE isExecuted IS DISTINCT FROM 'yes')
+SELECT tenant, api, endpoint, event_id, isExecuted, retry_count, startingTime, time_taken, rows_extracted, output
+FROM h WHERE isExecuted = 'yes'
+UNION ALL
+SELECT tenant, api, endpoint, event_id, 'no', CAST(n - 1 AS INTEGER), startingTime, total, CAST(NULL AS BIGINT), output
+FROM failed WHERE rn = 1"""
+
+ATTEMPT_STARTS_SQL = f"""
+WITH h AS ({_DISTINCT_HISTORY})
+SELECT id, tenant, api, event_id, CAST(row_number() OVER w AS INTEGER) AS attempt_no,
+       first_value(startingEpochTime) OVER w
+         + coalesce(sum(time_taken) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS attempt_start
+FROM h WINDOW w AS (PARTITION BY tenant, api, event_id ORDER BY id)"""
+
+_LATEST_DAY_ROWS = """
+SELECT h.* FROM run_history h
+JOIN (SELECT tenant, max(event_id) AS l FROM run_history GROUP BY tenant) d
+  ON h.tenant = d.tenant AND h.event_id = d.l"""
+
+RETRYABLE_SOURCES_SQL = f"""
+WITH d AS ({_LATEST_DAY_ROWS})
+SELECT tenant, api, any_value(endpoint) AS endpoint, any_value(event_id) AS event_id,
+       CAST(max(CASE WHEN isExecuted IS DISTINCT FROM 'yes' THEN retry_count END) AS INTEGER) AS retry_count
+FROM d GROUP BY tenant, api
+HAVING count(*) FILTER (WHERE isExecuted = 'yes') = 0
+   AND count(*) FILTER (WHERE isExecuted IS DISTINCT FROM 'yes' AND retry_count < 2) > 0"""
+
+NEXT_WINDOWS_SQL = f"""
+WITH d AS ({_LATEST_DAY_ROWS}),
+last AS (SELECT tenant, api, max(TRY_CAST(until AS TIMESTAMP)) AS u FROM d GROUP BY tenant, api)
+SELECT s.tenant, s.name AS api, coalesce(last.u, TIMESTAMP '2024-03-31 00:00:00') AS since,
+       TIMESTAMP '2024-04-01 00:00:00' AS until
+FROM source_config s LEFT JOIN last ON s.tenant = last.tenant AND s.name = last.api
+WHERE s.kind = 'api' AND s.status"""

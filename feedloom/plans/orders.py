@@ -167,3 +167,27 @@ def contact_order_summary(spark: SparkSession, base_dir: str) -> DataFrame:
                     F.coalesce(F.col("n_orders"), F.lit(0)).cast("bigint").alias("n_orders"),
                     F.coalesce(F.col("total_paid"), F.lit(0)).cast("decimal(38,2)").alias("total_paid"),
                     F.col("last_order_date"))
+
+
+# Reference SQL (DuckDB dialect) for the order checks and reports; the tests
+# compare each job with it.
+ORDER_KEY_VIOLATIONS_SQL = """
+WITH k AS (
+  SELECT landed_path, id,
+         unnest(CASE WHEN order_items IS NULL OR len(order_items) = 0 THEN [CAST(NULL AS BIGINT)]
+                     ELSE list_transform(order_items, lambda x: x.id) END) AS order_items_id
+  FROM crm_orders)
+SELECT landed_path, id, order_items_id, count(*) AS n_rows,
+       CASE WHEN id IS NULL THEN 'null' ELSE 'duplicate' END AS reason
+FROM k GROUP BY landed_path, id, order_items_id
+HAVING count(*) > 1 OR id IS NULL"""
+
+CONTACT_ORDER_TOTALS_SQL = """
+WITH o AS (SELECT * FROM crm_orders
+           QUALIFY row_number() OVER (PARTITION BY id ORDER BY run_ts DESC, line_no DESC, landed_path DESC) = 1),
+p AS (SELECT o.contact.id AS cid, count(*) AS n, sum(total_paid) AS tp,
+             max(TRY_CAST(order_date AS TIMESTAMP)) AS lod FROM o GROUP BY 1),
+c AS (SELECT DISTINCT id FROM crm_contacts)
+SELECT c.id, CAST(coalesce(p.n, 0) AS BIGINT) AS n_orders, CAST(coalesce(p.tp, 0) AS DECIMAL(38, 2)) AS total_paid,
+       p.lod AS last_order_date
+FROM c LEFT JOIN p ON c.id = p.cid"""

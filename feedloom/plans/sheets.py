@@ -110,3 +110,12 @@ def validate_refresh(batch: DataFrame, required: list[str]) -> DataFrame:
         raise ValueError(f"refresh batch lacks columns: {missing}")
     return batch
 
+
+
+# Reference SQL (DuckDB dialect) for the header rule; the tests compare the
+# job with it.
+STAGED_SHEET_HEADERS_SQL = """
+WITH h AS (SELECT DISTINCT unnest(cells) AS raw_header FROM sheet_grid WHERE row_no = 1)
+SELECT raw_header,
+       replace(replace(translate(raw_header, ' .(-)''&:', '____'), '/', 'or'), '+', 'plus') AS staged_name
+FROM h"""

@@ -66,3 +66,27 @@ def write_staging_tables(spark: SparkSession, base_dir: str, root: str) -> DataF
         except Exception as err:  # a failed entity is reported, the others still load
             results.append((e, "failed", str(err)[:500]))
     return spark.createDataFrame(results, "entity string, status string, error string")
+
+
+# Reference SQL (DuckDB dialect) for the landing bookkeeping; the tests
+# compare each job with it.
+_LANDED_FILES = """
+SELECT landed_path, tenant, 'orders' AS entity, run_ts, count(*) AS n_rows FROM crm_orders GROUP BY ALL
+UNION ALL
+SELECT landed_path, tenant, 'contacts' AS entity, run_ts, count(*) AS n_rows FROM crm_contacts GROUP BY ALL
+UNION ALL
+SELECT landed_path, tenant, 'transactions' AS entity, run_ts, count(*) AS n_rows FROM crm_transactions GROUP BY ALL"""
+
+LANDED_FILE_ZONES_SQL = f"""
+WITH f AS ({_LANDED_FILES})
+SELECT landed_path, tenant, entity, run_ts, n_rows,
+       CASE WHEN run_ts = max(run_ts) OVER (PARTITION BY tenant, entity) THEN 'current' ELSE 'archive' END AS zone
+FROM f"""
+
+STAGED_FILE_STATUS_SQL = f"""
+WITH f AS ({_LANDED_FILES}),
+g AS (SELECT tenant, CAST(run_ts AS DATE) AS run_date,
+             split_part(regexp_extract(landed_path, '[^/]*$'), '-', 1) AS entity, landed_path, n_rows FROM f)
+SELECT *, CASE WHEN landed_path = max(landed_path) OVER (PARTITION BY tenant, run_date, entity)
+               THEN 'loaded' ELSE 'superseded' END AS status
+FROM g"""

@@ -53,3 +53,13 @@ def transaction_amount_mismatch(spark: SparkSession, base_dir: str) -> DataFrame
                    total.cast("decimal(38,2)").alias("orders_total"))
     return out.where(F.col("orders_total").isNull() | F.col("amount").isNull()
                      | (F.col("orders_total") != F.col("amount")))
+
+
+# Reference SQL (DuckDB dialect) for the amount check; the tests compare the
+# job with it.
+TRANSACTION_TOTAL_MISMATCHES_SQL = """
+WITH t AS (SELECT * FROM crm_transactions
+           QUALIFY row_number() OVER (PARTITION BY id ORDER BY run_ts DESC, line_no DESC, landed_path DESC) = 1),
+s AS (SELECT id, amount, CAST(coalesce(len(orders), 0) AS INTEGER) AS n_orders,
+             CAST(list_sum(list_transform(orders, lambda o: o.total)) AS DECIMAL(38, 2)) AS orders_total FROM t)
+SELECT * FROM s WHERE orders_total IS NULL OR amount IS NULL OR orders_total <> amount"""

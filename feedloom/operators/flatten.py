@@ -87,6 +87,12 @@ def array_width(df: DataFrame, column: str) -> int:
     return int(row["w"] or 0)
 
 
+def array_widths(df: DataFrame, columns: list[str]) -> dict[str, int]:
+    """Widest array of each column, from one aggregate row."""
+    row = df.agg(*[F.max(F.coalesce(F.size(col(c)), F.lit(0))).alias(c) for c in columns]).first()
+    return {c: int(row[c] or 0) for c in columns}
+
+
 def widen_array(df: DataFrame, column: str, width: int | None = None, sep: str = "_") -> DataFrame:
     """Spread an array-of-struct column into ``<col>_<field>_<i>`` slots, i from 0.
 

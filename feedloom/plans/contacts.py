@@ -7,13 +7,41 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ..functions.convert import iso_datetime
-from ..operators.flatten import row_fanout
-from .landed import LANDING_ORDER, landed, latest_records
+from ..operators.flatten import array_widths, row_fanout, scalar_array_text, widen_array
+from ..operators.publish import audit_columns
+from . import DEFAULT_RUN_TS
+from .landed import LANDING_COLUMNS, LANDING_ORDER, landed, latest_records
 
 CONTACT_ARRAYS = ["tag_ids", "email_addresses", "addresses", "custom_fields"]
 NEWEST_LIMIT = 50
 
 
+# Array-of-struct columns spread into numbered slots in the wide contact table.
+WIDE_CONTACT_ARRAYS = ["email_addresses", "addresses", "custom_fields"]
+CONTACT_DATETIMES = ["date_created", "last_updated"]
+
+
+def publish_contacts(spark: SparkSession, base_dir: str, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
+    """One wide row per contact from its latest landing.
+
+    Each array of structs becomes numbered slot columns
+    (``custom_fields_content_0``, ``email_addresses_email_1``, ...); the slot
+    count is the widest array seen, and a contact with fewer elements has
+    NULL slots. The widths come from one aggregate over every landing, so
+    they never shrink when a later version has fewer elements. ``tag_ids``
+    is written as text ``[1, 2]``. Dates read ISO text as zoneless wall clock.
+    """
+    raw = landed(spark, base_dir, "contacts")
+    widths = array_widths(raw, WIDE_CONTACT_ARRAYS)
+    latest = latest_records(raw)
+    wide = latest.drop(*[c for c in LANDING_COLUMNS if c != "tenant"])
+    wide = wide.withColumns({"tag_ids": scalar_array_text(F.col("tag_ids")),
+                             **{c: iso_datetime(F.col(c)) for c in CONTACT_DATETIMES}})
+    for column in WIDE_CONTACT_ARRAYS:
+        wide = widen_array(wide, column, widths[column])
+    return audit_columns(wide, run_ts)
+
+
 def contact_history_scd2(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every version of each contact across landings, as validity intervals.
 

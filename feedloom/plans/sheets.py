@@ -91,6 +91,29 @@ def refresh_sessions_set(spark: SparkSession, base_dir: str, run_ts: str = DEFAU
     return _refresh(spark, base_dir, "SS Set", SESSIONS_COLUMNS, run_ts)
 
 
+# Lookup worksheets refreshed as text, with no conversions.
+LOOKUP_TITLES = ["Referral Partner Lookup", "Funnel Status Lookup"]
+
+
+def refresh_lookup_sheets(spark: SparkSession, base_dir: str, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
+    """The lookup tables, replaced from allowed lookup worksheets, all values text.
+
+    One row per data row with its worksheet title and a map from staged
+    header to cell; a lookup has free-form columns, so they stay a map and a
+    writer splits the table by ``title``.
+    """
+    grid = (read_table(spark, base_dir, "sheet_grid").where(F.col("title").isin(LOOKUP_TITLES))
+            .join(allowed_worksheets(spark, base_dir), SHEET_KEYS, "left_semi"))
+    rows = with_headers(grid)
+    staged = F.transform(F.col("header"), staged_name_extended_col)
+    cells = F.transform(padded_cells(F.lit(None).cast("string")), null_if_empty)
+    pairs = F.arrays_zip(staged.alias("k"), cells.alias("v"))
+    first = F.filter(pairs, lambda p, i: p["k"].isNotNull() & (F.array_position(staged, p["k"]) == i + 1))
+    out = rows.select("title", F.col("key").alias("sheet_key"), "gid", "row_no",
+                      F.map_from_entries(first).alias("record"))
+    return audit_columns(out, run_ts, "dest_upd_user", "dest_upd_date")
+
+
 def upsert_agent_names(spark: SparkSession, base_dir: str, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
     """Agent name mappings upserted by Id, later rows (key, gid, row_no order) winning."""
     rows = staged_sheet(spark, base_dir, "Agent Names")

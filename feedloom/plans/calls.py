@@ -167,39 +167,49 @@ def _text(raw: str) -> Column:
     return null_if_missing(F.try_element_at(F.col("record"), F.lit(raw)))
 
 
-def unique_calls(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each call once: of a Call Id's rows, the latest landed, then greatest file and row."""
-    rows = csv_rows(call_rows(spark, base_dir)).withColumn("call_id", _text("Call Id"))
+def unique_calls(spark: SparkSession, base_dir: str, fields: dict[str, str]) -> DataFrame:
+    """Each call once: of a Call Id's rows, the latest landed, then greatest file and row.
+
+    ``fields`` maps output column names to the raw headers they read; only
+    those cells (NA tokens as NULL) travel through the shuffle, never the
+    whole record. Calls whose start time does not read are left out; the
+    parsed time is ``call_time``.
+    """
+    rows = csv_rows(call_rows(spark, base_dir)).select(
+        "landed_ts", "file_name", "row_no", _text("Call Id").alias("call_id"),
+        _text("Flow Start Time").alias("__start"), *[_text(raw).alias(n) for n, raw in fields.items()])
     latest = latest_per_key(rows.where(F.col("call_id").isNotNull()), ["call_id"],
                             ["landed_ts", "file_name", "row_no"])
-    return (latest.withColumn("call_time", parse_us_timestamp(_text("Flow Start Time")))
-                  .where(F.col("call_time").isNotNull()))
+    return (latest.withColumn("call_time", parse_us_timestamp(F.col("__start")))
+                  .where(F.col("call_time").isNotNull()).drop("__start"))
 
 
 def agent_daily_call_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per agent and day: calls, talk and handle seconds, and sales."""
-    calls = unique_calls(spark, base_dir)
-    return (calls.groupBy(_text("Member").alias("member"), F.to_date("call_time").alias("call_date"))
+    calls = unique_calls(spark, base_dir, {"member": "Member", "talk": "Talk Time", "handle": "Handle Time",
+                                           "disposition": "Disposition"})
+    return (calls.groupBy("member", F.to_date("call_time").alias("call_date"))
                  .agg(F.count("*").alias("calls"),
-                      F.coalesce(F.sum(duration_seconds(_text("Talk Time"))), F.lit(0)).alias("talk_seconds"),
-                      F.coalesce(F.sum(duration_seconds(_text("Handle Time"))), F.lit(0)).alias("handle_seconds"),
-                      F.count_if(_text("Disposition") == "Sale").alias("sales")))
+                      F.coalesce(F.sum(duration_seconds(F.col("talk"))), F.lit(0)).alias("talk_seconds"),
+                      F.coalesce(F.sum(duration_seconds(F.col("handle"))), F.lit(0)).alias("handle_seconds"),
+                      F.count_if(F.col("disposition") == "Sale").alias("sales")))
 
 
 def approx_distinct_callers_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     """Estimated distinct remote parties per project and day (HyperLogLog++, 1% error)."""
-    calls = unique_calls(spark, base_dir)
-    return (calls.groupBy(_text("Project").alias("project"), F.to_date("call_time").alias("call_date"))
+    calls = unique_calls(spark, base_dir, {"project": "Project", "remote": "Remote Party"})
+    return (calls.groupBy("project", F.to_date("call_time").alias("call_date"))
                  .agg(F.count("*").alias("calls"),
-                      F.approx_count_distinct(_text("Remote Party"), 0.01).cast("double").alias("callers")))
+                      F.approx_count_distinct("remote", 0.01).cast("double").alias("callers")))
 
 
 def approx_talk_time_percentiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of talk seconds per project."""
-    calls = unique_calls(spark, base_dir).withColumn("talk", duration_seconds(_text("Talk Time")))
+    calls = unique_calls(spark, base_dir, {"project": "Project", "talk_text": "Talk Time"})
+    calls = calls.withColumn("talk", duration_seconds(F.col("talk_text")))
     q = F.percentile_approx("talk", [0.5, 0.9, 0.99], 10000)
     agg = (calls.where(F.col("talk").isNotNull())
-                .groupBy(_text("Project").alias("project"))
+                .groupBy("project")
                 .agg(F.count("*").alias("n"), q.alias("q")))
     return agg.select("project", "n", *[F.col("q")[i].cast("double").alias(n)
                                          for i, n in enumerate(["p50", "p90", "p99"])])

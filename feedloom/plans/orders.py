@@ -191,3 +191,48 @@ c AS (SELECT DISTINCT id FROM crm_contacts)
 SELECT c.id, CAST(coalesce(p.n, 0) AS BIGINT) AS n_orders, CAST(coalesce(p.tp, 0) AS DECIMAL(38, 2)) AS total_paid,
        p.lod AS last_order_date
 FROM c LEFT JOIN p ON c.id = p.cid"""
+
+# The published order-item table, as reference SQL: flatten, delete ';',
+# type the dates, keep the latest landing per (id, item id).
+PUBLISHED_ORDER_ITEMS_SQL = """
+WITH r AS (SELECT DISTINCT * FROM crm_orders),
+f AS (
+  SELECT r.run_ts, r.line_no, r.landed_path, r.id,
+         replace(r.title, ';', '') AS title, replace(r.status, ';', '') AS status, r.recurring, r.total, r.total_paid,
+         TRY_CAST(replace(r.creation_date, ';', '') AS TIMESTAMP) AS creation_date,
+         TRY_CAST(replace(r.modification_date, ';', '') AS TIMESTAMP) AS modification_date,
+         TRY_CAST(replace(r.order_date, ';', '') AS TIMESTAMP) AS order_date,
+         r.contact.id AS contact_id, replace(r.contact.email, ';', '') AS contact_email,
+         replace(r.contact.first_name, ';', '') AS contact_first_name,
+         replace(r.contact.last_name, ';', '') AS contact_last_name,
+         replace(r.contact.company_name, ';', '') AS contact_company_name,
+         r.shipping_information.id AS shipping_information_id,
+         replace(r.shipping_information.street1, ';', '') AS shipping_information_street1,
+         replace(r.shipping_information.city, ';', '') AS shipping_information_city,
+         replace(r.shipping_information.zip, ';', '') AS shipping_information_zip,
+         replace(r.shipping_information.country, ';', '') AS shipping_information_country,
+         r.payment_plan.auto_charge AS payment_plan_auto_charge,
+         r.payment_plan.number_of_payments AS payment_plan_number_of_payments,
+         TRY_CAST(replace(r.payment_plan.initial_payment_date, ';', '') AS DATE) AS payment_plan_initial_payment_date,
+         TRY_CAST(replace(r.payment_plan.plan_start_date, ';', '') AS DATE) AS payment_plan_plan_start_date,
+         r.payment_plan.payment_gateway.merchant_account_id AS payment_plan_payment_gateway_merchant_account_id,
+         r.payment_plan.payment_gateway.use_default AS payment_plan_payment_gateway_use_default,
+         unnest(CASE WHEN r.order_items IS NULL OR len(r.order_items) = 0 THEN [NULL] ELSE r.order_items END) AS it
+  FROM r),
+g AS (
+  SELECT * EXCLUDE (it), it.id AS order_items_id, replace(it.name, ';', '') AS order_items_name,
+         it.quantity AS order_items_quantity, it.price AS order_items_price, it.discount AS order_items_discount,
+         it.product.id AS order_items_product_id, replace(it.product.name, ';', '') AS order_items_product_name,
+         replace(it.product.sku, ';', '') AS order_items_product_sku, it.product.taxable AS order_items_product_taxable
+  FROM f)
+SELECT id, order_items_id, title, status, recurring, total, total_paid, creation_date, modification_date, order_date,
+       contact_id, contact_email, contact_first_name, contact_last_name, contact_company_name,
+       shipping_information_id, shipping_information_street1, shipping_information_city,
+       shipping_information_zip, shipping_information_country, payment_plan_auto_charge,
+       payment_plan_number_of_payments, payment_plan_initial_payment_date, payment_plan_plan_start_date,
+       payment_plan_payment_gateway_merchant_account_id, payment_plan_payment_gateway_use_default,
+       order_items_name, order_items_quantity, order_items_price, order_items_discount, order_items_product_id,
+       order_items_product_name, order_items_product_sku, order_items_product_taxable,
+       'pdl' AS upd_user, TIMESTAMP '2024-04-01 00:00:00' AS upd_date
+FROM g
+QUALIFY row_number() OVER (PARTITION BY id, order_items_id ORDER BY run_ts DESC, line_no DESC, landed_path DESC) = 1"""

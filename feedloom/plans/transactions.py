@@ -63,3 +63,28 @@ WITH t AS (SELECT * FROM crm_transactions
 s AS (SELECT id, amount, CAST(coalesce(len(orders), 0) AS INTEGER) AS n_orders,
              CAST(list_sum(list_transform(orders, lambda o: o.total)) AS DECIMAL(38, 2)) AS orders_total FROM t)
 SELECT * FROM s WHERE orders_total IS NULL OR amount IS NULL OR orders_total <> amount"""
+
+# The published transaction-item table, as reference SQL: two array levels,
+# ';' deleted, dates typed, the latest landing per key kept.
+PUBLISHED_TRANSACTION_ITEMS_SQL = """
+WITH r AS (SELECT DISTINCT * FROM crm_transactions),
+a AS (
+  SELECT run_ts, line_no, landed_path, id, contact_id, payment_id, amount,
+         replace(currency, ';', '') AS currency, replace(gateway, ';', '') AS gateway,
+         replace("type", ';', '') AS "type", replace(status, ';', '') AS status,
+         TRY_CAST(replace(transaction_date, ';', '') AS TIMESTAMP) AS transaction_date, test,
+         unnest(CASE WHEN orders IS NULL OR len(orders) = 0 THEN [NULL] ELSE orders END) AS o
+  FROM r),
+b AS (
+  SELECT * EXCLUDE (o), o.id AS orders_id, replace(o.title, ';', '') AS orders_title,
+         replace(o.status, ';', '') AS orders_status, o.total AS orders_total,
+         TRY_CAST(replace(o.order_date, ';', '') AS TIMESTAMP) AS orders_order_date,
+         unnest(CASE WHEN o.order_items IS NULL OR len(o.order_items) = 0 THEN [NULL] ELSE o.order_items END) AS it
+  FROM a)
+SELECT id, orders_id, it.id AS orders_order_items_id, contact_id, payment_id, amount, currency, gateway, "type",
+       status, transaction_date, test, orders_title, orders_status, orders_total, orders_order_date,
+       replace(it.name, ';', '') AS orders_order_items_name, it.quantity AS orders_order_items_quantity,
+       it.price AS orders_order_items_price, it.product.id AS orders_order_items_product_id,
+       'pdl' AS upd_user, TIMESTAMP '2024-04-01 00:00:00' AS upd_date
+FROM b
+QUALIFY row_number() OVER (PARTITION BY id, orders_id, it.id ORDER BY run_ts DESC, line_no DESC, landed_path DESC) = 1"""

@@ -36,7 +36,9 @@ CASES = [
     (contacts.newest_contacts, contacts.NEWEST_CONTACTS_PER_TENANT_SQL),
     (orders.check_order_keys, orders.ORDER_KEY_VIOLATIONS_SQL),
     (orders.contact_order_summary, orders.CONTACT_ORDER_TOTALS_SQL),
+    (orders.publish_orders, orders.PUBLISHED_ORDER_ITEMS_SQL),
     (transactions.transaction_amount_mismatch, transactions.TRANSACTION_TOTAL_MISMATCHES_SQL),
+    (transactions.publish_transactions, transactions.PUBLISHED_TRANSACTION_ITEMS_SQL),
     (staging.archive_snapshots, staging.LANDED_FILE_ZONES_SQL),
     (staging.stage_landed_entities, staging.STAGED_FILE_STATUS_SQL),
     (calls.late_call_rows, calls.LATE_ROWS_PER_LANDING_DAY_SQL),

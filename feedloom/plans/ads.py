@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ..functions.convert import integral_text
 from ..functions.names import staged_name_basic
+from ..functions.nulls import NA_TOKENS
 from ..operators.joins import broadcast_if_small
 from ..operators.publish import append_new_days, audit_columns
 from ..sources.exports import cell, staged_columns
@@ -107,3 +108,57 @@ def ad_campaign_daily_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
                    F.coalesce(F.sum("Amount_Spent__USD"), F.lit(0)).cast("decimal(38,2)").alias("spend")))
     ratio = lambda a, b: F.when(F.col(b) != 0, F.col(a).cast("double") / F.col(b).cast("double"))
     return agg.withColumns({"ctr": ratio("clicks", "impressions"), "cpc": ratio("spend", "clicks")})
+
+
+# Reference SQL (DuckDB dialect) for the ad loads; the tests compare each job
+# with it. Cells read with NA tokens as NULL, as in staging.
+def _na_cell(raw: str) -> str:
+    tokens = ", ".join(f"'{t}'" for t in NA_TOKENS)
+    return f"CASE WHEN record['{raw}'] = '' OR record['{raw}'] IN ({tokens}) THEN NULL ELSE record['{raw}'] END"
+
+
+_STAGED_ADS = f"""
+SELECT file_name, landed_ts,
+       CAST(try_strptime({_na_cell('Day')}, '%Y-%m-%d') AS DATE) AS "Day",
+       CAST(try_strptime({_na_cell('Reporting Starts')}, '%Y-%m-%d') AS DATE) AS Reporting_Starts,
+       CAST(try_strptime({_na_cell('Reporting Ends')}, '%Y-%m-%d') AS DATE) AS Reporting_Ends,
+       TRY_CAST({_na_cell('Account ID')} AS BIGINT) AS Account_ID, {_na_cell('Account Name')} AS Account_Name,
+       TRY_CAST({_na_cell('Campaign ID')} AS BIGINT) AS Campaign_ID, {_na_cell('Campaign Name')} AS Campaign_Name,
+       TRY_CAST({_na_cell('Ad Set ID')} AS BIGINT) AS Ad_Set_ID, {_na_cell('Ad Set Name')} AS Ad_Set_Name,
+       TRY_CAST({_na_cell('Ad ID')} AS BIGINT) AS Ad_ID, {_na_cell('Ad Name')} AS Ad_Name,
+       TRY_CAST({_na_cell('Impressions')} AS BIGINT) AS Impressions,
+       CAST(trunc(TRY_CAST({_na_cell('Link Clicks')} AS DECIMAL(38, 6))) AS BIGINT) AS Link_Clicks,
+       {_na_cell('Currency')} AS Currency,
+       TRY_CAST({_na_cell('Amount Spent (USD)')} AS DECIMAL(18, 2)) AS Amount_Spent__USD,
+       'pdl' AS upd_user, TIMESTAMP '2024-04-01 00:00:00' AS upd_date
+FROM ad_rows"""
+
+AD_TABLE_AFTER_NEW_DAYS_SQL = f"""
+WITH s AS ({_STAGED_ADS})
+SELECT * FROM ads_published
+UNION ALL
+SELECT * EXCLUDE (file_name, landed_ts) FROM s
+WHERE "Day" IS NULL OR "Day" NOT IN (SELECT "Day" FROM ads_published WHERE "Day" IS NOT NULL)"""
+
+AD_TABLE_AFTER_ORDERED_REPLAY_SQL = f"""
+WITH s AS ({_STAGED_ADS}),
+fresh AS (SELECT * FROM s WHERE "Day" IS NULL
+          OR "Day" NOT IN (SELECT "Day" FROM ads_published WHERE "Day" IS NOT NULL)),
+ranked AS (SELECT *, first_value(file_name) OVER (PARTITION BY "Day" ORDER BY landed_ts, file_name) AS first_file
+           FROM fresh)
+SELECT "Day", Ad_ID, Campaign_ID, Account_ID, Impressions, Link_Clicks, Amount_Spent__USD, upd_user, upd_date
+FROM ads_published
+UNION ALL
+SELECT "Day", Ad_ID, Campaign_ID, Account_ID, Impressions, Link_Clicks, Amount_Spent__USD, upd_user, upd_date
+FROM ranked WHERE "Day" IS NULL OR file_name = first_file"""
+
+CAMPAIGN_DAY_METRICS_SQL = f"""
+WITH a AS ({AD_TABLE_AFTER_NEW_DAYS_SQL}),
+g AS (SELECT Campaign_ID AS campaign_id, "Day" AS day,
+             CAST(coalesce(sum(Impressions), 0) AS BIGINT) AS impressions,
+             CAST(coalesce(sum(Link_Clicks), 0) AS BIGINT) AS clicks,
+             CAST(coalesce(sum(Amount_Spent__USD), 0) AS DECIMAL(38, 2)) AS spend
+      FROM a WHERE "Day" IS NOT NULL AND Campaign_ID IS NOT NULL GROUP BY 1, 2)
+SELECT *, CASE WHEN impressions <> 0 THEN CAST(clicks AS DOUBLE) / impressions END AS ctr,
+          CASE WHEN clicks <> 0 THEN CAST(spend AS DOUBLE) / clicks END AS cpc
+FROM g"""

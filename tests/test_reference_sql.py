@@ -13,9 +13,12 @@ from decimal import Decimal
 import duckdb
 import pytest
 
-from feedloom.plans import calls, contacts, dashboard, extraction, orders, sheets, staging, transactions
+from feedloom.plans import ads, calls, contacts, dashboard, extraction, orders, sheets, staging, transactions
 
 CASES = [
+    (ads.publish_ads_new_days, ads.AD_TABLE_AFTER_NEW_DAYS_SQL),
+    (ads.replay_ad_loads, ads.AD_TABLE_AFTER_ORDERED_REPLAY_SQL),
+    (ads.ad_campaign_daily_metrics, ads.CAMPAIGN_DAY_METRICS_SQL),
     (dashboard.report_slicers, dashboard.SLICED_INCIDENTS_SQL),
     (dashboard.report_kpi_count, dashboard.SLICED_INCIDENT_COUNT_SQL),
     (dashboard.report_count_by, dashboard.INCIDENTS_BY_ARREST_AND_TYPE_SQL),

@@ -271,3 +271,102 @@ def quarantined_reports(spark: SparkSession, base_dir: str) -> DataFrame:
     recs = report_records(spark, base_dir)
     return recs.where(F.exists(F.map_values("__fields"), _long_text)).select(
         "tenant", "api", "run_ts", "page_no", "pos", F.to_json("record").alias("record"))
+
+
+# Reference SQL (DuckDB dialect) for page unwrapping and assembly; the tests
+# compare each job with it. Per page: the first key, the value under it and
+# the number of records the body yields.
+_PAGE_YIELD = """
+WITH p0 AS (SELECT *, json_valid(body) AS ok FROM api_pages),
+p1 AS (SELECT *, CASE WHEN ok AND json_type(body) = 'OBJECT' THEN json_keys(body)[1] END AS first_key FROM p0),
+p2 AS (SELECT *, CASE WHEN first_key IS NOT NULL
+                      THEN json_extract(body, '$."' || replace(first_key, '"', '\\"') || '"') END AS v FROM p1)
+SELECT tenant, api, run_ts, page_no, "next", body, first_key, v,
+       CAST(CASE WHEN NOT ok THEN 0
+                 WHEN json_type(body) = 'ARRAY' THEN json_array_length(body)
+                 WHEN first_key IS NULL THEN 0
+                 WHEN json_type(v) = 'ARRAY' THEN json_array_length(v)
+                 ELSE 1 END AS INTEGER) AS n_records
+FROM p2"""
+
+_CURSOR_KEPT = f"""
+WITH y AS ({_PAGE_YIELD}),
+s AS (SELECT *, min(CASE WHEN "next" IS NULL OR n_records = 0 THEN page_no END)
+                  OVER (PARTITION BY tenant, api, run_ts) AS stop_at FROM y
+      WHERE api NOT IN ('payments', 'sales_report', 'goal_report'))
+SELECT * FROM s WHERE stop_at IS NULL OR page_no <= stop_at"""
+
+_NUMBERED_KEPT = f"""
+WITH y AS ({_PAGE_YIELD}),
+n AS (SELECT *, row_number() OVER (PARTITION BY tenant, api, run_ts ORDER BY page_no) - 1 AS rn FROM y
+      WHERE api IN ('payments', 'sales_report', 'goal_report') AND page_no >= 0),
+s AS (SELECT *, least(min(CASE WHEN page_no <> rn THEN rn END) OVER w,
+                      min(CASE WHEN first_key = 'message' OR n_records = 0 THEN page_no END) OVER w) AS stop_before
+      FROM n WINDOW w AS (PARTITION BY tenant, api, run_ts))
+SELECT * EXCLUDE (rn) FROM s WHERE stop_before IS NULL OR page_no < stop_before"""
+
+CURSOR_RUN_PAGES_SQL = f"""
+SELECT tenant, api, run_ts, page_no, n_records AS records FROM ({_CURSOR_KEPT})"""
+
+NUMBERED_RUN_PAGES_SQL = f"""
+SELECT tenant, api, run_ts, page_no, n_records AS records FROM ({_NUMBERED_KEPT})"""
+
+RECORDS_PER_RUN_SQL = f"""
+WITH k AS (SELECT tenant, api, run_ts, n_records FROM ({_CURSOR_KEPT})
+           UNION ALL SELECT tenant, api, run_ts, n_records FROM ({_NUMBERED_KEPT})),
+u AS (SELECT tenant, api, run_ts, count(*) AS pages_used, sum(n_records) AS records FROM k GROUP BY ALL),
+r AS (SELECT DISTINCT tenant, api, run_ts FROM api_pages)
+SELECT r.tenant, r.api, r.run_ts, CAST(coalesce(u.pages_used, 0) AS INTEGER) AS pages_used,
+       CAST(coalesce(u.records, 0) AS BIGINT) AS records
+FROM r LEFT JOIN u USING (tenant, api, run_ts)"""
+
+_NUMBERED_RECORDS = f"""
+WITH k AS (SELECT *, unnest(range(n_records)) AS pos FROM ({_NUMBERED_KEPT}))
+SELECT tenant, api, run_ts, page_no, CAST(pos AS INTEGER) AS pos,
+       CASE WHEN json_type(body) = 'ARRAY' THEN json_extract(body, '$[' || pos || ']')
+            WHEN json_type(v) = 'ARRAY' THEN json_extract(v, '$[' || pos || ']')
+            WHEN json_type(v) = 'OBJECT' THEN v
+            ELSE CAST(body AS JSON) END AS rec
+FROM k"""
+
+_PAYMENT_FIELDS_SQL = f"""
+SELECT tenant, run_ts, page_no, pos,
+       TRY_CAST(rec->>'Id' AS BIGINT) AS "Id", TRY_CAST(rec->>'ChargeId' AS BIGINT) AS ChargeId,
+       TRY_CAST(rec->>'ContactId' AS BIGINT) AS ContactId, TRY_CAST(rec->>'InvoiceId' AS BIGINT) AS InvoiceId,
+       TRY_CAST(rec->>'RefundId' AS BIGINT) AS RefundId, TRY_CAST(rec->>'UserId' AS BIGINT) AS UserId,
+       TRY_CAST(rec->>'Commission' AS BIGINT) AS Commission, TRY_CAST(rec->>'PayAmt' AS DECIMAL(18, 2)) AS PayAmt,
+       rec->>'PayType' AS PayType, rec->>'PayNote' AS PayNote, TRY_CAST(rec->>'Synced' AS BOOLEAN) AS Synced,
+       rec->>'PayDate' AS PayDate, rec->>'LastUpdated' AS LastUpdated
+FROM ({_NUMBERED_RECORDS}) WHERE api = 'payments'"""
+
+PUBLISHED_PAYMENTS_SQL = f"""
+SELECT tenant, "Id", ChargeId, ContactId, InvoiceId, RefundId, UserId, Commission, PayAmt, PayType, PayNote,
+       Synced, CAST(try_strptime(substr(PayDate, 1, 8), '%Y%m%d') AS TIMESTAMP) AS PayDate,
+       CAST(try_strptime(substr(LastUpdated, 1, 8), '%Y%m%d') AS TIMESTAMP) AS LastUpdated,
+       'pdl' AS upd_user, TIMESTAMP '2024-04-01 00:00:00' AS upd_date
+FROM ({_PAYMENT_FIELDS_SQL})
+WHERE starts_with(PayDate, strftime(CAST(run_ts AS DATE) - 1, '%Y%m%d')) AND "Id" IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY tenant, "Id" ORDER BY run_ts DESC, page_no DESC, pos DESC) = 1"""
+
+PAYMENTS_UPDATED_SINCE_SQL = f"""
+WITH f AS (SELECT tenant, run_ts, "Id", try_strptime(LastUpdated, '%Y%m%dT%H:%M:%S') AS LastUpdated
+           FROM ({_PAYMENT_FIELDS_SQL}))
+SELECT * FROM f WHERE LastUpdated >= CAST(CAST(run_ts AS DATE) - 1 AS TIMESTAMP)"""
+
+DAILY_PAYMENT_TOTALS_SQL = f"""
+SELECT tenant, CAST(PayDate AS DATE) AS pay_date, PayType AS pay_type, count(*) AS n,
+       CAST(sum(PayAmt) AS DECIMAL(38, 2)) AS amount
+FROM ({PUBLISHED_PAYMENTS_SQL}) GROUP BY 1, 2, 3"""
+
+PUBLISHED_COUNTRIES_SQL = f"""
+WITH y AS ({_PAGE_YIELD}),
+s AS (SELECT *, min(CASE WHEN "next" IS NULL THEN page_no END) OVER (PARTITION BY tenant, api, run_ts) AS stop_at
+      FROM y WHERE api = 'countries'),
+kept AS (SELECT * FROM s WHERE (stop_at IS NULL OR page_no <= stop_at) AND json_type(body) = 'ARRAY'
+         AND json_type(json_extract(body, '$[0]')) = 'OBJECT'),
+e AS (SELECT tenant, run_ts, page_no, body, unnest(json_keys(json_extract(body, '$[0]'))) AS country_code FROM kept)
+SELECT tenant, country_code,
+       json_extract_string(body, '$[0]."' || replace(country_code, '"', '\\"') || '"') AS country_name,
+       'pdl' AS upd_user, TIMESTAMP '2024-04-01 00:00:00' AS upd_date
+FROM e
+QUALIFY row_number() OVER (PARTITION BY tenant, country_code ORDER BY run_ts DESC, page_no DESC) = 1"""

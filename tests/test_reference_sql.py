@@ -13,9 +13,16 @@ from decimal import Decimal
 import duckdb
 import pytest
 
-from feedloom.plans import ads, calls, contacts, dashboard, extraction, orders, sheets, staging, transactions
+from feedloom.plans import ads, api_feeds, calls, contacts, dashboard, extraction, orders, sheets, staging, transactions
 
 CASES = [
+    (api_feeds.publish_payments, api_feeds.PUBLISHED_PAYMENTS_SQL),
+    (api_feeds.payments_changed_since, api_feeds.PAYMENTS_UPDATED_SINCE_SQL),
+    (api_feeds.payment_daily_totals, api_feeds.DAILY_PAYMENT_TOTALS_SQL),
+    (api_feeds.publish_countries, api_feeds.PUBLISHED_COUNTRIES_SQL),
+    (api_feeds.assemble_cursor_pages, api_feeds.CURSOR_RUN_PAGES_SQL),
+    (api_feeds.assemble_numbered_pages, api_feeds.NUMBERED_RUN_PAGES_SQL),
+    (api_feeds.rows_extracted_per_run, api_feeds.RECORDS_PER_RUN_SQL),
     (ads.publish_ads_new_days, ads.AD_TABLE_AFTER_NEW_DAYS_SQL),
     (ads.replay_ad_loads, ads.AD_TABLE_AFTER_ORDERED_REPLAY_SQL),
     (ads.ad_campaign_daily_metrics, ads.CAMPAIGN_DAY_METRICS_SQL),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ..functions.convert import integral_text
 from ..functions.names import staged_name_basic
-from ..functions.nulls import NA_TOKENS
+from ..functions.nulls import na_cell_sql
 from ..operators.joins import broadcast_if_small
 from ..operators.publish import append_new_days, audit_columns
 from ..sources.exports import cell, staged_columns
@@ -113,8 +113,7 @@ def ad_campaign_daily_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
 # Reference SQL (DuckDB dialect) for the ad loads; the tests compare each job
 # with it. Cells read with NA tokens as NULL, as in staging.
 def _na_cell(raw: str) -> str:
-    tokens = ", ".join(f"'{t}'" for t in NA_TOKENS)
-    return f"CASE WHEN record['{raw}'] = '' OR record['{raw}'] IN ({tokens}) THEN NULL ELSE record['{raw}'] END"
+    return na_cell_sql(f"record['{raw}']")
 
 
 _STAGED_ADS = f"""

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ..functions.convert import (DURATION_PATTERN, decimal_text, duration_seconds,
                                  export_stamp_from_file_name, parse_us_timestamp)
 from ..functions.names import staged_name_basic, staged_name_basic_col
-from ..functions.nulls import null_if_missing
+from ..functions.nulls import na_cell_sql, null_if_missing
 from ..operators.joins import broadcast_if_small
 from ..operators.latest import latest_per_key
 from ..operators.publish import audit_columns
@@ -299,3 +299,62 @@ SELECT file_name, n_rows,
             THEN 'rejected' ELSE 'accepted' END AS status,
        CAST(len(list_filter(schema, lambda x: NOT list_contains(header, x))) AS INTEGER) AS n_missing
 FROM f, s"""
+
+
+def _cell_sql(raw: str) -> str:
+    return na_cell_sql(f"record['{raw}']")
+
+
+_DURATION_SECONDS_SQL = """CASE WHEN regexp_full_match({0}, '[0-9]+:[0-5][0-9]:[0-5][0-9]')
+  THEN TRY_CAST(split_part({0}, ':', 1) AS BIGINT) * 3600 + CAST(split_part({0}, ':', 2) AS BIGINT) * 60
+       + CAST(split_part({0}, ':', 3) AS BIGINT) END"""
+
+_CSV_CELLS = f"""
+SELECT replace(translate(k, ' .(-', '____'), ')', '') AS column_name, {na_cell_sql('v')} AS value
+FROM (SELECT unnest(map_keys(record)) AS k, unnest(map_values(record)) AS v
+      FROM call_rows WHERE suffix(file_name, '.csv'))"""
+
+CALL_CONVERSION_REJECTS_SQL = f"""
+WITH c AS ({_CSV_CELLS})
+SELECT column_name, count(value) AS present,
+       count(*) FILTER (WHERE value IS NOT NULL AND CASE
+           WHEN column_name = 'Flow_Start_Time' THEN try_strptime(value, '%m/%d/%Y %H:%M:%S') IS NULL
+           WHEN column_name = 'Connection_Duration_Seconds' THEN TRY_CAST(value AS DECIMAL(10, 3)) IS NULL
+           ELSE NOT regexp_full_match(value, '[0-9]+:[0-5][0-9]:[0-5][0-9]') END) AS rejects
+FROM c
+WHERE column_name IN ('Flow_Start_Time', 'Connection_Duration_Seconds', {", ".join(f"'{d}'" for d in DURATIONS)})
+GROUP BY column_name"""
+
+CALL_COLUMN_TYPES_SQL = f"""
+WITH c AS ({_CSV_CELLS}),
+n AS (SELECT count(*) AS total FROM call_rows WHERE suffix(file_name, '.csv'))
+SELECT column_name,
+       CASE WHEN count(*) FILTER (WHERE regexp_full_match(value, '-?[0-9]+') AND TRY_CAST(value AS BIGINT) IS NOT NULL)
+                 = any_value(total) THEN 'bigint'
+            WHEN count(*) FILTER (WHERE lower(value) IN ('true', 'false')) = any_value(total) THEN 'boolean'
+            ELSE 'text' END AS inferred_type
+FROM c, n GROUP BY column_name"""
+
+_UNIQUE_CALLS = f"""
+WITH r AS (SELECT landed_ts, file_name, row_no, {_cell_sql('Call Id')} AS call_id,
+                  {_cell_sql('Flow Start Time')} AS st, {_cell_sql('Member')} AS member,
+                  {_cell_sql('Talk Time')} AS talk, {_cell_sql('Handle Time')} AS handle,
+                  {_cell_sql('Disposition')} AS disposition
+           FROM call_rows WHERE suffix(file_name, '.csv')),
+u AS (SELECT * FROM r WHERE call_id IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY call_id ORDER BY landed_ts DESC, file_name DESC, row_no DESC) = 1)
+SELECT *, try_strptime(st, '%m/%d/%Y %H:%M:%S') AS call_time FROM u"""
+
+AGENT_DAY_CALL_TOTALS_SQL = f"""
+SELECT member, CAST(call_time AS DATE) AS call_date, count(*) AS calls,
+       CAST(coalesce(sum({_DURATION_SECONDS_SQL.format('talk')}), 0) AS BIGINT) AS talk_seconds,
+       CAST(coalesce(sum({_DURATION_SECONDS_SQL.format('handle')}), 0) AS BIGINT) AS handle_seconds,
+       count(*) FILTER (WHERE disposition = 'Sale') AS sales
+FROM ({_UNIQUE_CALLS}) WHERE call_time IS NOT NULL GROUP BY 1, 2"""
+
+STAMPED_EXPORT_ROWS_SQL = r"""
+SELECT file_name, row_no,
+       strftime(make_timestamp(TRY_CAST(regexp_extract(file_name, '-([0-9]+)\.csv$', 1) AS BIGINT) * 1000),
+                '%m_%d_%Y_%H_%M_%S') AS export_stamp,
+       record
+FROM call_rows WHERE suffix(file_name, '.csv')"""

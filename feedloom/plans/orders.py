@@ -236,3 +236,23 @@ SELECT id, order_items_id, title, status, recurring, total, total_paid, creation
        'pdl' AS upd_user, TIMESTAMP '2024-04-01 00:00:00' AS upd_date
 FROM g
 QUALIFY row_number() OVER (PARTITION BY id, order_items_id ORDER BY run_ts DESC, line_no DESC, landed_path DESC) = 1"""
+
+PRODUCT_MONTH_REVENUE_SQL = f"""
+SELECT order_items_product_id AS product_id, CAST(date_trunc('month', order_date) AS DATE) AS month,
+       count(*) AS items, CAST(sum(order_items_quantity) AS BIGINT) AS quantity,
+       CAST(sum(order_items_price * order_items_quantity - order_items_discount) AS DECIMAL(38, 2)) AS revenue
+FROM ({PUBLISHED_ORDER_ITEMS_SQL}) WHERE order_items_id IS NOT NULL GROUP BY 1, 2"""
+
+ORDER_FILE_UPSERT_COUNTS_SQL = """
+WITH k AS (
+  SELECT DISTINCT landed_path, run_ts, id,
+         unnest(CASE WHEN order_items IS NULL OR len(order_items) = 0 THEN [CAST(NULL AS BIGINT)]
+                     ELSE list_transform(order_items, lambda x: x.id) END) AS item
+  FROM crm_orders),
+f AS (SELECT *, first_value(landed_path) OVER (PARTITION BY id, item ORDER BY run_ts, landed_path) AS first_path
+      FROM k)
+SELECT landed_path, run_ts, count(*) FILTER (WHERE landed_path = first_path) AS inserted,
+       count(*) FILTER (WHERE landed_path <> first_path) AS replaced,
+       count(*) FILTER (WHERE landed_path = first_path) + 2 * count(*) FILTER (WHERE landed_path <> first_path)
+         AS affected
+FROM f GROUP BY landed_path, run_ts"""

@@ -16,6 +16,12 @@ import pytest
 from feedloom.plans import ads, api_feeds, calls, contacts, dashboard, extraction, orders, sheets, staging, transactions
 
 CASES = [
+    (calls.conversion_rejects, calls.CALL_CONVERSION_REJECTS_SQL),
+    (calls.infer_call_types, calls.CALL_COLUMN_TYPES_SQL),
+    (calls.agent_daily_call_stats, calls.AGENT_DAY_CALL_TOTALS_SQL),
+    (calls.ingest_call_drops, calls.STAMPED_EXPORT_ROWS_SQL),
+    (orders.order_revenue_by_product_month, orders.PRODUCT_MONTH_REVENUE_SQL),
+    (orders.upsert_impact_orders, orders.ORDER_FILE_UPSERT_COUNTS_SQL),
     (api_feeds.publish_payments, api_feeds.PUBLISHED_PAYMENTS_SQL),
     (api_feeds.payments_changed_since, api_feeds.PAYMENTS_UPDATED_SINCE_SQL),
     (api_feeds.payment_daily_totals, api_feeds.DAILY_PAYMENT_TOTALS_SQL),

@@ -142,3 +142,69 @@ WITH h AS (SELECT DISTINCT unnest(cells) AS raw_header FROM sheet_grid WHERE row
 SELECT raw_header,
        replace(replace(translate(raw_header, ' .(-)''&:', '____'), '/', 'or'), '+', 'plus') AS staged_name
 FROM h"""
+
+_STAGED_SQL = "replace(replace(translate({0}, ' .(-)''&:', '____'), '/', 'or'), '+', 'plus')"
+
+GRID_RECORDS_SQL = """
+WITH h AS (SELECT key, gid, cells AS header FROM sheet_grid WHERE row_no = 1),
+d AS (SELECT g.key, g.gid, g.title, g.row_no, g.cells, h.header FROM sheet_grid g JOIN h USING (key, gid)
+      WHERE g.row_no > 1),
+z AS (SELECT *, list_zip(header, list_transform(range(len(header)), lambda j: coalesce(cells[j + 1], ''))) AS pairs
+      FROM d)
+SELECT key, gid, title, row_no,
+       map_from_entries(list_filter(pairs, lambda p, i: p[1] IS NOT NULL AND list_position(header, p[1]) = i))
+         AS record
+FROM z"""
+
+
+def _sheet_rows_sql(title: str) -> str:
+    """Data rows of allowed worksheets titled ``title`` with their staged header list."""
+    staged = _STAGED_SQL.format("x")
+    return f"""
+WITH a AS (SELECT DISTINCT sheet_key AS key, unnest(gids) AS gid FROM source_config WHERE kind = 'sheet' AND status),
+g AS (SELECT s.* FROM sheet_grid s WHERE title = '{title}'
+      AND EXISTS (SELECT 1 FROM a WHERE a.key = s.key AND a.gid = s.gid)),
+h AS (SELECT key, gid, list_transform(cells, lambda x: {staged}) AS names FROM g WHERE row_no = 1)
+SELECT g.key AS sheet_key, g.gid, g.row_no, g.cells, h.names FROM g JOIN h USING (key, gid) WHERE g.row_no > 1"""
+
+
+def _sheet_cell_sql(name: str) -> str:
+    return f"nullif(cells[list_position(names, '{name}')], '')"
+
+
+_US_TIME_SQL = "try_strptime({0}, '%m/%d/%Y %H:%M:%S')"
+_US_DATE_SQL = "CAST(try_strptime(split_part({0}, ' ', 1), '%m/%d/%Y') AS DATE)"
+_NAMED_MONTH_SQL = "CAST(coalesce(try_strptime({0}, '%d-%B-%Y'), try_strptime({0}, '%d-%b-%Y')) AS DATE)"
+
+
+def _refresh_sql(title: str, columns: list[tuple[str, str | None]]) -> str:
+    cells = ",\n       ".join(
+        (conv.format(_sheet_cell_sql(n)) if conv else _sheet_cell_sql(n)) + f' AS "{n}"' for n, conv in columns)
+    return f"""
+SELECT sheet_key, gid, row_no,
+       {cells},
+       'pdl' AS dest_upd_user, TIMESTAMP '2024-04-01 00:00:00' AS dest_upd_date
+FROM ({_sheet_rows_sql(title)})"""
+
+
+GOAL_TABLE_SQL = _refresh_sql("Goals", [
+    ("Timestamp", _US_TIME_SQL), ("Date", _US_DATE_SQL), ("Email_Address", None), ("Type_of_Goal", None),
+    ("Amount_of_Calls", None), ("Strategy_Sessions_Set", None), ("Quantity_of_Sales", None),
+    ("Volume_Of_Sales", None)])
+
+ENERGY_BOARD_TABLE_SQL = _refresh_sql("Energy Board", [
+    ("SS_Date", _NAMED_MONTH_SQL), ("date", _NAMED_MONTH_SQL), ("Rep", None), ("Energy__1_10", None),
+    ("Wins__Losses", None)])
+
+SESSIONS_SET_TABLE_SQL = _refresh_sql("SS Set", [
+    ("Timestamp", _US_TIME_SQL), ("Todays_Date", _US_DATE_SQL), ("Email_Address", None), ("Sessions_Set", None),
+    ("Notes", None)])
+
+AGENT_NAME_TABLE_SQL = f"""
+WITH r AS (SELECT sheet_key, gid, row_no,
+                  {", ".join(_sheet_cell_sql(n) + f' AS "{n}"' for n in AGENT_NAME_COLUMNS)}
+           FROM ({_sheet_rows_sql("Agent Names")}))
+SELECT {", ".join(f'"{n}"' for n in AGENT_NAME_COLUMNS)},
+       'pdl' AS dest_upd_user, TIMESTAMP '2024-04-01 00:00:00' AS dest_upd_date
+FROM r WHERE "Id" IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY "Id" ORDER BY sheet_key DESC, gid DESC, row_no DESC) = 1"""

@@ -16,6 +16,11 @@ import pytest
 from feedloom.plans import ads, api_feeds, calls, contacts, dashboard, extraction, orders, sheets, staging, transactions
 
 CASES = [
+    (sheets.sheet_grid_records, sheets.GRID_RECORDS_SQL),
+    (sheets.refresh_goal_sheets, sheets.GOAL_TABLE_SQL),
+    (sheets.refresh_energy_board, sheets.ENERGY_BOARD_TABLE_SQL),
+    (sheets.refresh_sessions_set, sheets.SESSIONS_SET_TABLE_SQL),
+    (sheets.upsert_agent_names, sheets.AGENT_NAME_TABLE_SQL),
     (calls.conversion_rejects, calls.CALL_CONVERSION_REJECTS_SQL),
     (calls.infer_call_types, calls.CALL_COLUMN_TYPES_SQL),
     (calls.agent_daily_call_stats, calls.AGENT_DAY_CALL_TOTALS_SQL),

@@ -370,3 +370,77 @@ SELECT tenant, country_code,
        'pdl' AS upd_user, TIMESTAMP '2024-04-01 00:00:00' AS upd_date
 FROM e
 QUALIFY row_number() OVER (PARTITION BY tenant, country_code ORDER BY run_ts DESC, page_no DESC) = 1"""
+
+
+def _records_sql(kept: str) -> str:
+    """One row per record of the pages in ``kept``, with ``pos`` and the record as JSON."""
+    return f"""
+WITH k AS (SELECT *, unnest(range(n_records)) AS pos FROM ({kept}))
+SELECT *, CASE WHEN json_type(body) = 'ARRAY' THEN json_extract(body, '$[' || pos || ']')
+               WHEN json_type(v) = 'ARRAY' THEN json_extract(v, '$[' || pos || ']')
+               WHEN json_type(v) = 'OBJECT' THEN v
+               ELSE CAST(body AS JSON) END AS rec
+FROM k"""
+
+
+_PAGE_COLUMNS = "tenant, api, run_ts, page_no, body, v, first_key, n_records"
+
+_ENABLED_RUN_PAGES = f"""
+WITH k AS (SELECT {_PAGE_COLUMNS} FROM ({_CURSOR_KEPT}) UNION ALL SELECT {_PAGE_COLUMNS} FROM ({_NUMBERED_KEPT}))
+SELECT *, coalesce(sum(n_records) OVER (PARTITION BY tenant, api, run_ts ORDER BY page_no
+                                        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS "offset"
+FROM k WHERE EXISTS (SELECT 1 FROM source_config c WHERE c.kind IN ('api', 'report') AND c.status
+                     AND c.tenant = k.tenant AND c.name = k.api)"""
+
+_LANDED_RECORDS = f"""
+SELECT tenant, api, run_ts, CAST("offset" + pos AS INTEGER) AS seq, rec FROM ({_records_sql(_ENABLED_RUN_PAGES)})"""
+
+LANDED_RUN_RECORDS_SQL = f"""
+SELECT tenant, api, run_ts, seq, CAST(rec AS VARCHAR) AS record FROM ({_LANDED_RECORDS})"""
+
+UNWRAPPED_PAGE_RECORDS_SQL = f"""
+SELECT tenant, api, run_ts, page_no, CAST(pos AS INTEGER) AS pos,
+       CASE WHEN json_type(body) = 'ARRAY' THEN 'array' WHEN json_type(v) = 'ARRAY' THEN 'list'
+            WHEN json_type(v) = 'OBJECT' THEN 'object' ELSE 'scalar' END AS shape,
+       CAST(rec AS VARCHAR) AS record
+FROM ({_records_sql(_PAGE_YIELD)})"""
+
+WINDOWED_RECORDS_SQL = f"""
+WITH r AS (SELECT *, strftime(run_ts, '%Y-%m-%d') AS event_id, TRY_CAST(rec->>'last_updated' AS TIMESTAMP) AS lu
+           FROM ({_LANDED_RECORDS})),
+w AS (SELECT tenant, api, event_id,
+             arg_max(TRY_CAST(since AS TIMESTAMP), TRY_CAST(until AS TIMESTAMP)) AS since,
+             max(TRY_CAST(until AS TIMESTAMP)) AS until
+      FROM run_history WHERE isExecuted = 'yes' GROUP BY ALL)
+SELECT r.tenant, r.api, r.run_ts, r.seq, r.lu AS last_updated
+FROM r JOIN w USING (tenant, api, event_id) WHERE r.lu >= w.since AND r.lu < w.until"""
+
+_REPORT_RECORDS = f"""
+WITH k AS (SELECT * FROM ({_NUMBERED_KEPT}) n
+           WHERE api IN ('sales_report', 'goal_report')
+             AND EXISTS (SELECT 1 FROM source_config c WHERE c.kind = 'report' AND c.status
+                         AND c.tenant = n.tenant AND c.name = n.api))
+SELECT tenant, api, run_ts, page_no, CAST(pos AS INTEGER) AS pos, rec FROM ({_records_sql("SELECT * FROM k")})"""
+
+_REPORT_FIELDS = f"""
+SELECT *, unnest(json_keys(rec)) AS field FROM ({_REPORT_RECORDS}) WHERE json_type(rec) = 'OBJECT'"""
+
+LONG_REPORT_TEXTS_SQL = f"""
+SELECT tenant, api AS report, run_ts, page_no, pos, field,
+       CAST(length(json_extract_string(rec, '$."' || field || '"')) AS INTEGER) AS length
+FROM ({_REPORT_FIELDS})
+WHERE json_type(json_extract(rec, '$."' || field || '"')) = 'VARCHAR'
+  AND length(json_extract_string(rec, '$."' || field || '"')) > 255"""
+
+APPENDED_REPORT_ROWS_SQL = f"""
+WITH bad AS (SELECT DISTINCT tenant, report, run_ts, page_no, pos FROM ({LONG_REPORT_TEXTS_SQL}))
+SELECT r.tenant, r.api AS report, r.run_ts,
+       TRY_CAST(rec->>'InvoiceId' AS BIGINT) AS InvoiceId, TRY_CAST(rec->>'ContactId' AS BIGINT) AS ContactId,
+       rec->>'Name' AS "Name", rec->>'ReferralPartner' AS ReferralPartner, rec->>'Products' AS Products,
+       TRY_CAST(rec->>'InvTotal' AS DECIMAL(18, 2)) AS InvTotal,
+       regexp_replace(rec->>'Date', '^([0-9]{{4}})([0-9]{{2}})([0-9]{{2}})T', '\\1-\\2-\\3T') AS "Date",
+       rec->>'Custom_LeadSourceData0' AS Custom_LeadSourceData0, rec->>'Custom_OrderID' AS Custom_OrderID,
+       'pdl' AS upd_user, TIMESTAMP '2024-04-01 00:00:00' AS upd_date
+FROM ({_REPORT_RECORDS}) r
+WHERE NOT EXISTS (SELECT 1 FROM bad b WHERE b.tenant = r.tenant AND b.report = r.api AND b.run_ts = r.run_ts
+                  AND b.page_no = r.page_no AND b.pos = r.pos)"""

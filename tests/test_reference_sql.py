@@ -1,11 +1,13 @@
 """Jobs against their reference SQL, run by DuckDB over the same Parquet tables.
 
 Each job's result must equal its SQL's result as a multiset of rows, with
-doubles compared to nine significant digits.
+doubles compared to nine significant digits and JSON text compared as
+parsed JSON (key order free, numbers by value).
 """
 
 from __future__ import annotations
 
+import json
 import math
 import os
 from decimal import Decimal
@@ -16,6 +18,11 @@ import pytest
 from feedloom.plans import ads, api_feeds, calls, contacts, dashboard, extraction, orders, sheets, staging, transactions
 
 CASES = [
+    (api_feeds.land_api_extracts, api_feeds.LANDED_RUN_RECORDS_SQL),
+    (api_feeds.unwrap_envelopes, api_feeds.UNWRAPPED_PAGE_RECORDS_SQL),
+    (api_feeds.records_in_window, api_feeds.WINDOWED_RECORDS_SQL),
+    (api_feeds.check_report_text_width, api_feeds.LONG_REPORT_TEXTS_SQL),
+    (api_feeds.append_sales_reports, api_feeds.APPENDED_REPORT_ROWS_SQL),
     (sheets.sheet_grid_records, sheets.GRID_RECORDS_SQL),
     (sheets.refresh_goal_sheets, sheets.GOAL_TABLE_SQL),
     (sheets.refresh_energy_board, sheets.ENERGY_BOARD_TABLE_SQL),
@@ -70,9 +77,25 @@ CASES = [
 ]
 
 
+def _json_numbers(v):
+    """Parsed JSON with every number as a float, so 997 and 997.0 compare equal."""
+    if isinstance(v, bool) or v is None or isinstance(v, str):
+        return v
+    if isinstance(v, (int, float)):
+        return float(v)
+    if isinstance(v, dict):
+        return {k: _json_numbers(x) for k, x in v.items()}
+    return [_json_numbers(x) for x in v]
+
+
 def _norm(v):
     if isinstance(v, float):
         return None if math.isnan(v) else float(f"{v:.9g}")
+    if isinstance(v, str) and v[:1] in "[{":
+        try:
+            return json.dumps(_json_numbers(json.loads(v)), sort_keys=True)
+        except ValueError:
+            return v
     if isinstance(v, Decimal):
         return v.normalize()
     if isinstance(v, dict):

@@ -147,3 +147,18 @@ r AS (SELECT tenant, id, TRY_CAST(date_created AS TIMESTAMP) AS date_created,
                                      id ASC) AS INTEGER) AS rank
       FROM c)
 SELECT * FROM r WHERE rank <= 50"""
+
+CONTACT_VERSIONS_SQL = """
+WITH p AS (SELECT *, struct_pack(*COLUMNS(* EXCLUDE (landed_path, line_no, run_ts))) AS payload FROM crm_contacts),
+m AS (SELECT *, CASE WHEN lag(payload) OVER w IS NULL OR payload IS DISTINCT FROM lag(payload) OVER w
+                     THEN 1 ELSE 0 END AS new
+      FROM p WINDOW w AS (PARTITION BY id ORDER BY run_ts, line_no, landed_path)),
+v AS (SELECT *, sum(new) OVER (PARTITION BY id ORDER BY run_ts, line_no, landed_path
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS version FROM m),
+firsts AS (SELECT * FROM v
+           QUALIFY row_number() OVER (PARTITION BY id, version ORDER BY run_ts, line_no, landed_path) = 1)
+SELECT id, CAST(version AS INTEGER) AS version, run_ts AS valid_from,
+       lead(run_ts) OVER (PARTITION BY id ORDER BY version) AS valid_to,
+       lead(run_ts) OVER (PARTITION BY id ORDER BY version) IS NULL AS is_current,
+       given_name, email_opted_in, email_status, TRY_CAST(last_updated AS TIMESTAMP) AS last_updated
+FROM firsts"""

@@ -157,3 +157,33 @@ def alarm_open_intervals(spark: SparkSession, base_dir: str) -> DataFrame:
     opens = marked.where(F.col("is_alarm") & F.coalesce(~F.col("__prev"), F.lit(True)))
     return opens.select("alarm_name", F.col("t").alias("opened_at"), "closed_at",
                         F.timestamp_diff("SECOND", F.col("t"), F.col("closed_at")).alias("seconds_open"))
+
+
+# Reference SQL (DuckDB dialect) for the alarm jobs; the tests compare each
+# job with it.
+_ALARMS = """
+SELECT msg_id, payload->>'AlarmName' AS alarm_name, payload->>'AlarmDescription' AS description,
+       payload->>'OldStateValue' AS old_state, payload->>'NewStateValue' AS new_state,
+       try_strptime(payload->>'StateChangeTime', '%Y-%m-%dT%H:%M:%S.%g%z') AS change_ts, payload->'Trigger' AS t
+FROM ops_messages WHERE kind = 'alarm' AND json_valid(payload)"""
+
+ALARM_NOTIFICATION_ROWS_SQL = f"""
+SELECT msg_id, alarm_name, description, old_state, new_state,
+       CASE new_state WHEN 'ALARM' THEN 'danger' WHEN 'OK' THEN 'good' END AS severity,
+       epoch(change_ts) AS change_epoch,
+       concat_ws(' ', t->>'Statistic', t->>'MetricName', t->>'ComparisonOperator',
+                 CAST(TRY_CAST(t->>'Threshold' AS DOUBLE) AS VARCHAR), 'for', t->>'EvaluationPeriods',
+                 'period(s) of', t->>'Period', 'seconds.') AS trigger_text
+FROM ({_ALARMS})"""
+
+ALARM_STATE_INTERVALS_SQL = f"""
+WITH a AS (SELECT alarm_name, msg_id, CAST(change_ts AT TIME ZONE 'UTC' AS TIMESTAMP) AS t,
+                  coalesce(new_state = 'ALARM', false) AS is_alarm FROM ({_ALARMS})),
+m AS (SELECT *, lag(is_alarm) OVER w AS prev,
+             min(CASE WHEN NOT is_alarm THEN t END) OVER (w ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING)
+               AS next_other
+      FROM a WINDOW w AS (PARTITION BY alarm_name ORDER BY t, msg_id)),
+o AS (SELECT * FROM m WHERE is_alarm AND coalesce(NOT prev, true))
+SELECT alarm_name, t AS opened_at, next_other AS closed_at,
+       CAST(floor(epoch(next_other) - epoch(t)) AS BIGINT) AS seconds_open
+FROM o"""

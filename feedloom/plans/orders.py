@@ -256,3 +256,18 @@ SELECT landed_path, run_ts, count(*) FILTER (WHERE landed_path = first_path) AS
        count(*) FILTER (WHERE landed_path = first_path) + 2 * count(*) FILTER (WHERE landed_path <> first_path)
          AS affected
 FROM f GROUP BY landed_path, run_ts"""
+
+ORDER_VERSION_SUMMARY_SQL = """
+WITH p AS (SELECT *, struct_pack(*COLUMNS(* EXCLUDE (landed_path, line_no, tenant, run_ts))) AS payload
+           FROM crm_orders),
+m AS (SELECT *, CASE WHEN lag(payload) OVER w IS NULL OR payload IS DISTINCT FROM lag(payload) OVER w
+                     THEN 1 ELSE 0 END AS new
+      FROM p WINDOW w AS (PARTITION BY id ORDER BY run_ts, line_no, landed_path)),
+f AS (SELECT id, run_ts, status, total_paid FROM m
+      QUALIFY row_number() OVER (PARTITION BY id ORDER BY run_ts, line_no, landed_path) = 1),
+l AS (SELECT id, run_ts, status, total_paid FROM m
+      QUALIFY row_number() OVER (PARTITION BY id ORDER BY run_ts DESC, line_no DESC, landed_path DESC) = 1),
+g AS (SELECT id, CAST(sum(new) AS INTEGER) AS versions FROM m GROUP BY id)
+SELECT g.id, g.versions, f.run_ts AS first_landed, l.run_ts AS last_landed, f.status AS status_first,
+       l.status AS status_last, f.total_paid AS total_paid_first, l.total_paid AS total_paid_last
+FROM g JOIN f USING (id) JOIN l USING (id)"""

@@ -15,9 +15,14 @@ from decimal import Decimal
 import duckdb
 import pytest
 
-from feedloom.plans import ads, api_feeds, calls, contacts, dashboard, extraction, orders, sheets, staging, transactions
+from feedloom.plans import (ads, api_feeds, calls, contacts, dashboard, extraction, ops, orders, sheets, staging,
+                            transactions)
 
 CASES = [
+    (ops.alarm_events, ops.ALARM_NOTIFICATION_ROWS_SQL),
+    (ops.alarm_open_intervals, ops.ALARM_STATE_INTERVALS_SQL),
+    (orders.order_version_changes, orders.ORDER_VERSION_SUMMARY_SQL),
+    (contacts.contact_history_scd2, contacts.CONTACT_VERSIONS_SQL),
     (api_feeds.land_api_extracts, api_feeds.LANDED_RUN_RECORDS_SQL),
     (api_feeds.unwrap_envelopes, api_feeds.UNWRAPPED_PAGE_RECORDS_SQL),
     (api_feeds.records_in_window, api_feeds.WINDOWED_RECORDS_SQL),

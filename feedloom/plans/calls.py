@@ -358,3 +358,39 @@ SELECT file_name, row_no,
                 '%m_%d_%Y_%H_%M_%S') AS export_stamp,
        record
 FROM call_rows WHERE suffix(file_name, '.csv')"""
+
+_STAGED_KEY_SQL = "replace(translate({0}, ' .(-', '____'), ')', '')"
+
+
+def _staged_cell_sql(name: str) -> str:
+    """The cell of the first raw header (in sorted order) that stages to ``name``, NA tokens NULL."""
+    hit = (f"list_filter(list_sort(map_entries(record)), lambda e: {_STAGED_KEY_SQL.format('e.key')} = '{name}')"
+           "[1].value")
+    return na_cell_sql(hit)
+
+
+def _typed_call_sql(name: str, dtype: str) -> str:
+    cell = _staged_cell_sql(name)
+    if name == "Flow_Start_Time":
+        return f"try_strptime({cell}, '%m/%d/%Y %H:%M:%S')"
+    if name in DURATIONS:
+        return _DURATION_SECONDS_SQL.format(cell)
+    if name == "Connection_Duration_Seconds":
+        return f"TRY_CAST({cell} AS DECIMAL(10, 3))"
+    return cell
+
+
+PUBLISHED_CALL_DAY_SQL = f"""
+WITH b AS (SELECT * FROM call_rows
+           WHERE suffix(file_name, '.csv') AND CAST(landed_ts AS DATE) = DATE '2024-02-15'),
+f AS (SELECT file_name,
+             list_sort(list_distinct(list_transform(flatten(list(map_keys(record))),
+                                                    lambda k: {_STAGED_KEY_SQL.format('k')}))) AS header
+      FROM b GROUP BY file_name),
+s AS (SELECT header AS schema FROM f ORDER BY file_name LIMIT 1),
+ok AS (SELECT file_name FROM f, s WHERE len(list_filter(header, lambda x: NOT list_contains(schema, x))) = 0),
+r AS (SELECT * FROM b WHERE file_name IN (SELECT file_name FROM ok)
+      AND starts_with({_staged_cell_sql('Flow_Start_Time')}, '02/14/2024'))
+SELECT {", ".join(f'{_typed_call_sql(n, t)} AS "{n}"' for n, t in CALL_COLUMNS)},
+       'pdl' AS upd_user, TIMESTAMP '2024-02-15 00:00:00' AS upd_date
+FROM r"""

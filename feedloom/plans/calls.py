@@ -196,11 +196,20 @@ def agent_daily_call_stats(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def approx_distinct_callers_daily(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Estimated distinct remote parties per project and day (HyperLogLog++, 1% error)."""
+    """Distinct remote parties and calls per project and day.
+
+    The distinct count is exact: one aggregation by (project, day, remote
+    party) followed by one by (project, day), both combining map-side, so
+    no task ever holds a group's set of callers. A sketch (HyperLogLog)
+    cannot keep its promised error on the many small groups, where a
+    single register collision is already more than 5% of the count.
+    """
     calls = unique_calls(spark, base_dir, {"project": "Project", "remote": "Remote Party"})
-    return (calls.groupBy("project", F.to_date("call_time").alias("call_date"))
-                 .agg(F.count("*").alias("calls"),
-                      F.approx_count_distinct("remote", 0.01).cast("double").alias("callers")))
+    day = calls.select("project", F.to_date("call_time").alias("call_date"), "remote")
+    per_caller = day.groupBy("project", "call_date", "remote").agg(F.count("*").alias("__calls"))
+    return (per_caller.groupBy("project", "call_date")
+                      .agg(F.sum("__calls").alias("calls"),
+                           F.count("remote").cast("double").alias("callers")))
 
 
 def approx_talk_time_percentiles(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -21,6 +21,16 @@ COMPACT_TIMESTAMP = "yyyyMMdd'T'HH:mm:ss"
 # Duration text: any number of hours, then two-digit minutes and seconds.
 DURATION_PATTERN = r"^([0-9]+):([0-5][0-9]):([0-5][0-9])$"
 _EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
+# Shapes a text must have before a parser sees it. A failed parse is far
+# more costly than a regular-expression test, so on dirty columns these
+# guards keep the work proportional to the text that can parse at all;
+# each guard is looser than its parser, so it never changes a result.
+_US_TIMESTAMP_SHAPE = r"^[0-9]+/[0-9]+/[+-]?[0-9]+ [0-9]+:[0-9]+:[0-9]+$"
+_COMPACT_SHAPE = r"^[+-]?[0-9]+T[0-9]+:[0-9]+:[0-9]+$"
+# Decimal text may use any Unicode digit and be padded with blanks or
+# control characters, as the decimal cast accepts.
+_PAD = r"[\s\p{Z}\p{Cc}]*"
+_DECIMAL_SHAPE = (rf"^{_PAD}[+-]?(\p{{Nd}}+\.?\p{{Nd}}*|\.\p{{Nd}}+)([eE][+-]?\p{{Nd}}+)?[dDfF]?{_PAD}$")
 
 
 def _ntz(c: Column) -> Column:
@@ -29,7 +39,7 @@ def _ntz(c: Column) -> Column:
 
 def parse_us_timestamp(c: Column) -> Column:
     """``1/5/2024 9:03:07`` to a zoneless date-time; impossible dates are NULL."""
-    return _ntz(F.try_to_timestamp(c, F.lit(US_TIMESTAMP)))
+    return F.when(c.rlike(_US_TIMESTAMP_SHAPE), _ntz(F.try_to_timestamp(c, F.lit(US_TIMESTAMP))))
 
 
 def parse_us_date(c: Column) -> Column:
@@ -59,7 +69,7 @@ def compact_to_iso_text(c: Column) -> Column:
 
 def compact_timestamp(c: Column) -> Column:
     """``20240105T23:30:00`` to a zoneless date-time."""
-    return _ntz(F.try_to_timestamp(c, F.lit(COMPACT_TIMESTAMP)))
+    return F.when(c.rlike(_COMPACT_SHAPE), _ntz(F.try_to_timestamp(c, F.lit(COMPACT_TIMESTAMP))))
 
 
 def compact_to_midnight(c: Column) -> Column:
@@ -78,12 +88,12 @@ def duration_seconds(c: Column) -> Column:
 
 def decimal_text(c: Column, precision: int = 10, scale: int = 3) -> Column:
     """Decimal text rounded half up to ``scale`` places; NULL on overflow."""
-    return c.try_cast(f"decimal({precision},{scale})")
+    return F.when(c.rlike(_DECIMAL_SHAPE), c.try_cast(f"decimal({precision},{scale})"))
 
 
 def integral_text(c: Column) -> Column:
     """Numeric text read through decimal, so ``12.0`` gives 12."""
-    return c.try_cast("decimal(38,6)").try_cast("bigint")
+    return F.when(c.rlike(_DECIMAL_SHAPE), c.try_cast("decimal(38,6)").try_cast("bigint"))
 
 
 def epoch_millis_to_ntz(ms: Column) -> Column:

@@ -102,3 +102,34 @@ def test_export_stamp(spark):
     df = spark.createDataFrame([("calls-1707890400000.csv",), ("a-b-0.csv",), ("calls.csv",)], "f string")
     got = [r[0] for r in df.select(export_stamp_from_file_name(F.col("f"))).collect()]
     assert got == ["02_14_2024_06_00_00", "01_01_1970_00_00_00", None]
+
+
+def test_parse_guards_never_change_a_result(spark):
+    """The shape guards in front of the parsers only skip text that cannot parse."""
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    from feedloom.functions.convert import COMPACT_TIMESTAMP, US_TIMESTAMP
+
+    alphabet = st.sampled_from(list("0123456789/ :.+-eEdDfT\t\n ١٢\x01x"))
+    texts = st.lists(st.text(alphabet, max_size=22), min_size=50, max_size=50)
+    seeds = ["1/5/2024 9:03:07", "20240105T23:30:00", " +1.5e3 ", "١.٢", "12.0", "1/5/+2024 1:1:1"]
+
+    @settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(texts)
+    def check(values):
+        df = spark.createDataFrame([(v,) for v in values + seeds], "t string")
+        t = F.col("t")
+        pairs = [
+            (parse_us_timestamp(t), F.try_to_timestamp(t, F.lit(US_TIMESTAMP)).cast("timestamp_ntz")),
+            (compact_timestamp(t), F.try_to_timestamp(t, F.lit(COMPACT_TIMESTAMP)).cast("timestamp_ntz")),
+            (decimal_text(t, 10, 3), t.try_cast("decimal(10,3)")),
+            (integral_text(t), t.try_cast("decimal(38,6)").try_cast("bigint")),
+        ]
+        cond = None
+        for guarded, plain in pairs:
+            c = ~guarded.eqNullSafe(plain)
+            cond = c if cond is None else cond | c
+        assert df.where(cond).count() == 0
+
+    check()

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions.convert import (compact_timestamp, compact_to_iso_text, compact_to_midnight,
                                  iso_datetime)
+from ..operators.flatten import flatten_to_rows
 from ..operators.joins import broadcast_if_small
 from ..operators.latest import latest_per_key
 from ..operators.publish import audit_columns
@@ -184,42 +185,88 @@ def publish_countries(spark: SparkSession, base_dir: str, run_ts: str = DEFAULT_
 
 
 # Upsert key of each CRM entity published from landed pages; entities not
-# listed are keyed by ``id``.
+# listed, and records that lack their entity's key field, are keyed by ``id``.
 ENTITY_KEYS = {
     "affiliateCommissions": "invoice_id",
     "merchants": "merchant_accounts_id",
     "userInfo": "global_user_id",
 }
+# Fields of an entity's records read as ISO date-times or dates when its
+# table is typed; other fields keep the type the records carry.
+ENTITY_DATETIMES = {
+    "affiliateCommissions": ["date_earned"],
+    "campaigns": ["date_created", "published_date"],
+    "opportunities": ["last_updated", "date_created", "estimated_close_date", "next_action_date"],
+}
+ENTITY_DATES = {
+    "files": ["date_created", "last_updated"],
+    "subscriptions": ["start_date", "next_bill_date", "end_date"],
+}
 # Entities with their own feed jobs (order items, transactions, contacts,
 # payments, country dictionaries, saved reports).
 OWN_FEEDS = ["orders", "transactions", "contacts", "payments", "countries", *REPORT_APIS]
 
 
+def _entity_key() -> Column:
+    key = F.lit(None).cast("string")
+    for entity, field in ENTITY_KEYS.items():
+        key = F.when(F.col("api") == entity, _field(F.col("record"), field, "string")).otherwise(key)
+    return F.coalesce(key, _field(F.col("record"), "id", "string"))
+
+
 def publish_crm_entities(spark: SparkSession, base_dir: str, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
     """The other CRM entities from landed pages, upserted by each entity's key.
 
-    One row per (entity, tenant, key value) holding the latest record as JSON
-    text; :func:`entity_table` types and flattens one entity's records.
+    One row per (entity, tenant, key value) holding the record of the
+    latest run (then the latest position in it) as JSON text; records with
+    no key at all are kept apart by ``unkeyed_entity_records``.
+    :func:`entity_tables` types and flattens each entity's records.
     """
     recs = landed_records(spark, base_dir, kinds=("api",)).where(~F.col("api").isin(OWN_FEEDS))
-    key_expr = F.lit(None).cast("string")
-    for entity, key in ENTITY_KEYS.items():
-        key_expr = F.when(F.col("api") == entity, _field(F.col("record"), key, "string")).otherwise(key_expr)
-    key_expr = F.coalesce(key_expr, F.when(~F.col("api").isin(list(ENTITY_KEYS)),
-                                           _field(F.col("record"), "id", "string")))
-    keyed = recs.select(F.col("api").alias("entity"), "tenant", key_expr.alias("key"),
+    keyed = recs.select(F.col("api").alias("entity"), "tenant", _entity_key().alias("key"),
                         "run_ts", "seq", F.to_json("record").alias("record"))
     latest = latest_per_key(keyed.where(F.col("key").isNotNull()), ["entity", "tenant", "key"], ["run_ts", "seq"])
     return audit_columns(latest, run_ts)
 
 
+def unkeyed_entity_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Landed entity records without any key value, which an upsert cannot place."""
+    recs = landed_records(spark, base_dir, kinds=("api",)).where(~F.col("api").isin(OWN_FEEDS))
+    return recs.where(_entity_key().isNull()).select("api", "tenant", "run_ts", "seq",
+                                                     F.to_json("record").alias("record"))
+
+
 def entity_table(published: DataFrame, entity: str, schema: str) -> DataFrame:
     """Type and flatten one entity's published records with a declared schema."""
-    from ..operators.flatten import flatten_to_rows
-
     rows = published.where(F.col("entity") == entity).select(
-        "tenant", F.from_json("record", schema).alias("r"), "upd_user", "upd_date")
-    return flatten_to_rows(rows.select("tenant", "r.*", "upd_user", "upd_date"))
+        "tenant", "key", F.from_json("record", schema).alias("r"), "upd_user", "upd_date")
+    flat = flatten_to_rows(rows.select("tenant", "key", "r.*", "upd_user", "upd_date"))
+    casts = {c: iso_datetime(F.col(c)) for c in ENTITY_DATETIMES.get(entity, []) if c in flat.columns}
+    casts.update({c: F.col(c).try_cast("date") for c in ENTITY_DATES.get(entity, []) if c in flat.columns})
+    return flat.withColumns(casts) if casts else flat
+
+
+def entity_schemas(published: DataFrame) -> dict[str, str]:
+    """Per entity, the merged schema of its records, from one aggregate (one row per entity)."""
+    merged = (published.groupBy("entity")
+                       .agg(F.schema_of_variant_agg(F.parse_json("record")).alias("schema")))
+    return {r["entity"]: r["schema"] for r in merged.collect()}
+
+
+def entity_tables(spark: SparkSession, base_dir: str, run_ts: str = DEFAULT_RUN_TS) -> dict[str, DataFrame]:
+    """One typed, flattened table per published CRM entity, its schema merged from its records."""
+    published = publish_crm_entities(spark, base_dir, run_ts)
+    schemas = entity_schemas(published)
+    return {e: entity_table(published, e, _struct_fields(s)) for e, s in sorted(schemas.items())}
+
+
+def _struct_fields(variant_schema: str) -> str:
+    """``OBJECT<a: BIGINT, b: STRING>`` as the field list ``a BIGINT, b STRING`` for ``from_json``."""
+    inner = variant_schema.strip()
+    if inner.upper().startswith("OBJECT<") and inner.endswith(">"):
+        inner = inner[len("OBJECT<"):-1]
+    return (inner.replace("OBJECT<", "STRUCT<").replace(": ", " ")
+                 .replace("VARIANT", "STRING"))
 
 
 # Saved-report record fields and their published types.
@@ -444,3 +491,13 @@ SELECT r.tenant, r.api AS report, r.run_ts,
 FROM ({_REPORT_RECORDS}) r
 WHERE NOT EXISTS (SELECT 1 FROM bad b WHERE b.tenant = r.tenant AND b.report = r.api AND b.run_ts = r.run_ts
                   AND b.page_no = r.page_no AND b.pos = r.pos)"""
+
+_ENTITY_KEY_SQL = ("coalesce(CASE api " + " ".join(f"WHEN '{e}' THEN rec->>'{k}'" for e, k in ENTITY_KEYS.items())
+                   + " END, rec->>'id')")
+
+PUBLISHED_ENTITY_RECORDS_SQL = f"""
+WITH r AS (SELECT api AS entity, tenant, {_ENTITY_KEY_SQL} AS "key", run_ts, seq, CAST(rec AS VARCHAR) AS record
+           FROM ({_LANDED_RECORDS}) WHERE api NOT IN ({", ".join(f"'{a}'" for a in OWN_FEEDS)}))
+SELECT *, 'pdl' AS upd_user, TIMESTAMP '2024-04-01 00:00:00' AS upd_date FROM r
+WHERE "key" IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY entity, tenant, "key" ORDER BY run_ts DESC, seq DESC) = 1"""

@@ -19,6 +19,7 @@ from feedloom.plans import (ads, api_feeds, calls, contacts, dashboard, extracti
                             transactions)
 
 CASES = [
+    (api_feeds.publish_crm_entities, api_feeds.PUBLISHED_ENTITY_RECORDS_SQL),
     (calls.publish_calls_day, calls.PUBLISHED_CALL_DAY_SQL),
     (ops.alarm_events, ops.ALARM_NOTIFICATION_ROWS_SQL),
     (ops.alarm_open_intervals, ops.ALARM_STATE_INTERVALS_SQL),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.convert import (DURATION_PATTERN, decimal_text, duration_seconds,
                                  export_stamp_from_file_name, parse_us_timestamp)
-from ..functions.names import staged_name_basic, staged_name_basic_col
+from ..functions.names import staged_name_basic_col
 from ..functions.nulls import na_cell_sql, null_if_missing
 from ..operators.joins import broadcast_if_small
 from ..operators.latest import latest_per_key
@@ -261,17 +261,18 @@ def export_rows(rows: DataFrame) -> DataFrame:
                                  "record")
 
 
-def ingest_new_files(rows: DataFrame, out_path: str, seen: DataFrame | None = None) -> DataFrame:
+def ingest_new_files(rows: DataFrame, out_path: str, seen: DataFrame | None = None) -> None:
     """Append the rows of files not yet ingested at ``out_path``, partitioned by export stamp.
 
-    ``seen`` holds the file names already written; files are taken whole, so
-    a rerun over the same drops adds nothing.
+    ``seen`` holds the rows (or just the file names) already written, usually
+    ``out_path`` itself read back; files are taken whole, so a rerun over the
+    same drops adds nothing. The file list is read when the write is planned,
+    before any new file lands.
     """
     fresh = export_rows(rows)
     if seen is not None:
         fresh = fresh.join(broadcast_if_small(seen.select("file_name").distinct()), "file_name", "left_anti")
     fresh.write.mode("append").partitionBy("export_stamp").parquet(out_path)
-    return fresh
 
 
 # Reference SQL (DuckDB dialect) for the export checks; the tests compare

@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import functions as F
 
 from feedloom.operators.sinks import label_current_runs, promote_zone, write_csv
 from feedloom.sources.files import (entity_route, on_run_date, read_call_drop, read_csv_files,
@@ -69,3 +68,30 @@ def test_zone_promotion_keeps_history_and_replaces_a_rerun(spark, scratch_dir):
     read = spark.read.parquet(zone).drop("__run")
     labelled = sorted((r["v"], r["zone"]) for r in label_current_runs(read, ["entity"]).collect())
     assert labelled == [(1, "archive"), (2, "current")]
+
+
+def test_staging_tables_load_each_entity_once(spark, small_dir, scratch_dir):
+    from feedloom.plans.staging import stage_landed_entities, write_staging_tables
+
+    root = os.path.join(scratch_dir, "staging")
+    status = {r["entity"]: r["status"] for r in write_staging_tables(spark, small_dir, root).collect()}
+    assert status == {"orders": "loaded", "contacts": "loaded", "transactions": "loaded"}
+    loaded = stage_landed_entities(spark, small_dir).where("status = 'loaded'")
+    for entity in status:
+        written = spark.read.parquet(os.path.join(root, entity))
+        expected = loaded.where(f"entity = '{entity}'").agg({"n_rows": "sum"}).first()[0] or 0
+        assert written.count() == expected
+
+
+def test_file_ingest_takes_each_file_once(spark, small_dir, scratch_dir):
+    from feedloom.plans.calls import call_rows, ingest_call_drops, ingest_new_files
+
+    out = os.path.join(scratch_dir, "ingested")
+    rows = call_rows(spark, small_dir)
+    files = sorted(r[0] for r in rows.select("file_name").distinct().collect())
+    ingest_new_files(rows.where(rows.file_name.isin(files[: len(files) // 2])), out)
+    ingest_new_files(rows, out, seen=spark.read.parquet(out))
+    ingest_new_files(rows, out, seen=spark.read.parquet(out))
+    got = spark.read.parquet(out)
+    assert got.count() == ingest_call_drops(spark, small_dir).count()
+    assert got.groupBy("file_name", "row_no").count().where("count > 1").count() == 0

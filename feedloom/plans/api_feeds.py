@@ -116,7 +116,9 @@ def records_in_window(spark: SparkSession, base_dir: str) -> DataFrame:
                                           iso_datetime(F.col("until")).alias("until")),
                                  iso_datetime(F.col("until"))).alias("w")))
     r = recs.withColumn("event_id", F.date_format("run_ts", "yyyy-MM-dd"))
-    j = r.join(windows, ["tenant", "api", "event_id"], "inner")
+    # One window per source and day: a checked broadcast side, so a run that
+    # holds a third of the records is never one shuffle partition.
+    j = r.join(broadcast_if_small(windows), ["tenant", "api", "event_id"], "inner")
     last = iso_datetime(_field(F.col("record"), "last_updated", "string"))
     return (j.withColumn("last_updated", last)
              .where((F.col("last_updated") >= F.col("w.since")) & (F.col("last_updated") < F.col("w.until")))

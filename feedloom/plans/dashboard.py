@@ -108,7 +108,8 @@ def report_drill_through(spark: SparkSession, base_dir: str) -> DataFrame:
     df = incidents(spark, base_dir)
     busiest = (df.where(F.col("Block").isNotNull()).groupBy("Block").agg(F.count("*").alias("n"))
                  .orderBy(F.col("n").desc(), F.col("Block").asc()).limit(1).select("Block"))
-    return df.join(busiest, "Block", "left_semi").select(
+    # One row by construction (limit 1), so broadcasting it is always safe.
+    return df.join(F.broadcast(busiest), "Block", "left_semi").select(
         "ID", "Block", "Case_Number", "Date", "Primary_Type", "Description", "Location_Description", "Arrest")
 
 

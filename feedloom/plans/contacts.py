@@ -9,6 +9,7 @@ from pyspark.sql.window import Window
 from ..functions.convert import iso_datetime
 from ..operators.flatten import array_widths, row_fanout, scalar_array_text, widen_array
 from ..operators.publish import audit_columns
+from ..operators.versions import mark_versions
 from . import DEFAULT_RUN_TS
 from .landed import LANDING_COLUMNS, LANDING_ORDER, landed, latest_records
 
@@ -46,27 +47,24 @@ def contact_history_scd2(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every version of each contact across landings, as validity intervals.
 
     A row opens a new version when anything but its landing position differs
-    from the previous row of the same id. The ordered window only marks
-    changes; each version's first row is then an aggregate.
+    from the previous row of the same id (:func:`mark_versions`, which
+    splits a hot id into ordered chunks). Each version's first row is an
+    aggregate, and its end is the next version's start, found by a join on
+    (id, version + 1) rather than a window over all of an id's versions.
     """
     raw = landed(spark, base_dir, "contacts")
-    payload_cols = [c for c in raw.columns if c not in ("landed_path", "line_no", "run_ts")]
-    payload = F.struct(*[F.col(c) for c in payload_cols])
-    w = Window.partitionBy("id").orderBy(*LANDING_ORDER)
-    prev = F.lag(payload).over(w)
-    new = F.when(prev.isNull() | ~payload.eqNullSafe(prev), 1).otherwise(0)
-    versioned = (raw.withColumn("__new", new)
-                    .withColumn("version", F.sum("__new").over(w.rowsBetween(Window.unboundedPreceding, 0))))
+    compare = [c for c in raw.columns if c not in ("landed_path", "line_no", "run_ts")]
+    versioned = mark_versions(raw, ["id"], LANDING_ORDER, compare)
     order = F.struct(*LANDING_ORDER)
     firsts = (versioned.groupBy("id", "version")
                        .agg(F.min_by(F.struct("run_ts", "given_name", "email_opted_in", "email_status",
                                               "last_updated"), order).alias("r")))
-    wv = Window.partitionBy("id").orderBy("version")
-    nxt = F.lead(F.col("r.run_ts")).over(wv)
-    return firsts.select(
+    starts = firsts.select("id", (F.col("version") - 1).alias("version"), F.col("r.run_ts").alias("valid_to"))
+    j = firsts.join(starts, ["id", "version"], "left")
+    return j.select(
         "id", F.col("version").cast("int").alias("version"),
-        F.col("r.run_ts").alias("valid_from"), nxt.alias("valid_to"),
-        nxt.isNull().alias("is_current"),
+        F.col("r.run_ts").alias("valid_from"), "valid_to",
+        F.col("valid_to").isNull().alias("is_current"),
         F.col("r.given_name").alias("given_name"),
         F.col("r.email_opted_in").alias("email_opted_in"),
         F.col("r.email_status").alias("email_status"),

@@ -10,9 +10,9 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from ..functions.convert import epoch_micros_to_ntz
+from ..operators.versions import mark_versions
 from ..sources.tables import read_table
 
 LOG_ENVELOPE = ("struct<messageType:string, logGroup:string, logStream:string, "
@@ -143,20 +143,27 @@ def alarm_notifications(events: DataFrame) -> DataFrame:
 def alarm_open_intervals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Intervals during which each alarm was in the ALARM state.
 
-    A run of consecutive ALARM messages opens one interval at its first
-    message; the next message after the run closes it.
+    Along each alarm's messages (by time, then id) the state flag changes
+    at version boundaries (:func:`mark_versions`, which splits a busy alarm
+    into ordered chunks): a version of ALARM messages is one interval,
+    opened by its first message and closed by the first message of the next
+    version, found by a join on (alarm, version + 1).
     """
     a = parsed_alarms(spark, base_dir).select(
         F.col("a.AlarmName").alias("alarm_name"), "msg_id",
         epoch_micros_to_ntz(F.unix_micros("change_ts")).alias("t"),
         F.coalesce(F.col("a.NewStateValue") == "ALARM", F.lit(False)).alias("is_alarm"))
-    w = Window.partitionBy("alarm_name").orderBy("t", "msg_id")
-    after = w.rowsBetween(1, Window.unboundedFollowing)
-    marked = (a.withColumn("__prev", F.lag("is_alarm").over(w))
-               .withColumn("closed_at", F.first(F.when(~F.col("is_alarm"), F.col("t")), ignorenulls=True).over(after)))
-    opens = marked.where(F.col("is_alarm") & F.coalesce(~F.col("__prev"), F.lit(True)))
-    return opens.select("alarm_name", F.col("t").alias("opened_at"), "closed_at",
-                        F.timestamp_diff("SECOND", F.col("t"), F.col("closed_at")).alias("seconds_open"))
+    versions = mark_versions(a, ["alarm_name"], ["t", "msg_id"], ["is_alarm"])
+    firsts = (versions.groupBy("alarm_name", "version")
+                      .agg(F.min_by(F.struct("t", "is_alarm"), F.struct("t", "msg_id")).alias("f")))
+    opens = firsts.where(F.col("f.is_alarm")).alias("o")
+    nexts = firsts.select("alarm_name", (F.col("version") - 1).alias("version"),
+                          F.col("f.t").alias("closed_at")).alias("n")
+    j = opens.join(nexts, F.col("o.alarm_name").eqNullSafe(F.col("n.alarm_name"))
+                   & (F.col("o.version") == F.col("n.version")), "left")
+    return j.select(F.col("o.alarm_name").alias("alarm_name"), F.col("o.f.t").alias("opened_at"),
+                    F.col("n.closed_at").alias("closed_at"),
+                    F.timestamp_diff("SECOND", F.col("o.f.t"), F.col("n.closed_at")).alias("seconds_open"))
 
 
 # Reference SQL (DuckDB dialect) for the alarm jobs; the tests compare each

@@ -10,11 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from ..functions.convert import iso_date, iso_datetime
 from ..operators.flatten import flatten_to_rows, strip_chars_everywhere
 from ..operators.latest import latest_per_key
+from ..operators.versions import mark_versions
 from ..operators.publish import audit_columns, upsert_counts
 from . import DEFAULT_RUN_TS
 from .landed import LANDING_COLUMNS, LANDING_ORDER, landed, latest_records
@@ -131,17 +131,15 @@ def order_version_changes(spark: SparkSession, base_dir: str) -> DataFrame:
 
     A row is a new version when its document differs from the previous row
     of the same id in landing order (NULLs equal, nested values compared
-    fully). First and last rows are aggregates; only the change test needs
-    the ordered window.
+    fully); :func:`mark_versions` finds those rows without giving any id a
+    task of its own. First and last rows are aggregates.
     """
     raw = landed(spark, base_dir, "orders")
-    payload = F.struct(*[F.col(c) for c in raw.columns if c not in LANDING_COLUMNS])
-    w = Window.partitionBy("id").orderBy(*LANDING_ORDER)
-    prev = F.lag(payload).over(w)
-    marked = raw.withColumn("__new", F.when(prev.isNull() | ~payload.eqNullSafe(prev), 1).otherwise(0))
+    compare = [c for c in raw.columns if c not in LANDING_COLUMNS]
+    marked = mark_versions(raw, ["id"], LANDING_ORDER, compare)
     order = F.struct(*LANDING_ORDER)
     return (marked.groupBy("id")
-                  .agg(F.sum("__new").cast("int").alias("versions"),
+                  .agg(F.sum("is_new").cast("int").alias("versions"),
                        F.min("run_ts").alias("first_landed"),
                        F.max("run_ts").alias("last_landed"),
                        F.min_by("status", order).alias("status_first"),

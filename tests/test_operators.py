@@ -94,3 +94,33 @@ def test_broadcast_only_below_bound(spark):
     small = spark.range(10)
     assert "broadcast" in small.join(broadcast_if_small(small, 100), "id")._jdf.queryExecution().logical().toString().lower()
     assert broadcast_if_small(small, 5) is small
+
+
+def test_mark_versions_across_chunks_matches_brute_force(spark):
+    import random
+
+    from feedloom.operators.versions import mark_versions
+
+    rng = random.Random(7)
+    rows = []
+    # A hot key with long runs of equal payloads (so runs cross chunk
+    # boundaries), returning values (A B A) and NULL payloads, plus small keys.
+    for i in range(600):
+        rows.append((1, i, ["a", "b", None, "a"][(i // 37) % 4], (i // 90) % 2))
+    for k in range(2, 40):
+        for i in range(rng.randint(1, 6)):
+            rows.append((k, i, rng.choice(["x", "y", None]), rng.choice([0, 1])))
+    rng.shuffle(rows)
+    df = spark.createDataFrame(rows, "k bigint, pos int, a string, b int")
+    got = {(r["k"], r["pos"]): (r["is_new"], r["version"])
+           for r in mark_versions(df, ["k"], ["pos"], ["a", "b"], chunks=9).collect()}
+    want = {}
+    for k in {r[0] for r in rows}:
+        seq = sorted((r for r in rows if r[0] == k), key=lambda r: r[1])
+        version, prev = 0, object()
+        for r in seq:
+            new = 1 if (r[2], r[3]) != prev else 0
+            version += new
+            prev = (r[2], r[3])
+            want[(k, r[1])] = (new, version)
+    assert got == want

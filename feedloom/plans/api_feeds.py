@@ -98,6 +98,19 @@ def landing_history(records: DataFrame) -> DataFrame:
     return records.groupBy(*RUN_KEYS).agg(F.count("*").alias("rows_extracted"))
 
 
+def landed_run_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The history rows a landing appends: one per enabled source's run, with its record count.
+
+    A run whose used pages yield no records still gets a row, with 0.
+    """
+    p = pages(spark, base_dir).join(enabled_sources(spark, base_dir, ["api", "report"]),
+                                    ["tenant", "api"], "left_semi")
+    runs = p.select(*RUN_KEYS).distinct()
+    counts = assemble(p).groupBy(*RUN_KEYS).agg(F.sum("n_records").alias("__n"))
+    return (runs.join(counts, RUN_KEYS, "left")
+                .select(*RUN_KEYS, F.coalesce("__n", F.lit(0)).cast("bigint").alias("rows_extracted")))
+
+
 def write_landing(records: DataFrame, root: str) -> None:
     """Write raw records as JSON lines partitioned by entity, run date and run stamp."""
     (records.select(F.col("api").alias("entity"),
@@ -503,3 +516,18 @@ WITH r AS (SELECT api AS entity, tenant, {_ENTITY_KEY_SQL} AS "key", run_ts, seq
 SELECT *, 'pdl' AS upd_user, TIMESTAMP '2024-04-01 00:00:00' AS upd_date FROM r
 WHERE "key" IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY entity, tenant, "key" ORDER BY run_ts DESC, seq DESC) = 1"""
+
+LANDED_RUN_HISTORY_SQL = f"""
+WITH e AS (SELECT DISTINCT p.tenant, p.api, p.run_ts FROM api_pages p
+           WHERE EXISTS (SELECT 1 FROM source_config c WHERE c.kind IN ('api', 'report') AND c.status
+                         AND c.tenant = p.tenant AND c.name = p.api)),
+n AS (SELECT tenant, api, run_ts, count(*) AS n FROM ({_LANDED_RECORDS}) GROUP BY ALL)
+SELECT e.tenant, e.api, e.run_ts, CAST(coalesce(n.n, 0) AS BIGINT) AS rows_extracted
+FROM e LEFT JOIN n USING (tenant, api, run_ts)"""
+
+QUARANTINED_REPORT_RECORDS_SQL = f"""
+WITH bad AS (SELECT DISTINCT tenant, report, run_ts, page_no, pos FROM ({LONG_REPORT_TEXTS_SQL}))
+SELECT r.tenant, r.api, r.run_ts, r.page_no, r.pos, CAST(r.rec AS VARCHAR) AS record
+FROM ({_REPORT_RECORDS}) r
+WHERE EXISTS (SELECT 1 FROM bad b WHERE b.tenant = r.tenant AND b.report = r.api AND b.run_ts = r.run_ts
+              AND b.page_no = r.page_no AND b.pos = r.pos)"""

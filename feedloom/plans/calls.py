@@ -83,9 +83,9 @@ def publish_calls_day(spark: SparkSession, base_dir: str, run_date: str = "2024-
 
 
 def call_file_status(spark: SparkSession, base_dir: str, run_date: str = "2024-02-15") -> DataFrame:
-    """Per batch file of ``run_date``: accepted or rejected, with missing columns."""
+    """Per batch file of ``run_date``: accepted or rejected (with the staged header), missing columns."""
     batch = csv_rows(call_rows(spark, base_dir)).where(F.to_date("landed_ts") == F.to_date(F.lit(run_date)))
-    return accepted_rows(batch)[1]
+    return accepted_rows(batch)[1].select("file_name", "n_rows", "status", "n_missing")
 
 
 def union_call_files(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -404,3 +404,17 @@ r AS (SELECT * FROM b WHERE file_name IN (SELECT file_name FROM ok)
 SELECT {", ".join(f'{_typed_call_sql(n, t)} AS "{n}"' for n, t in CALL_COLUMNS)},
        'pdl' AS upd_user, TIMESTAMP '2024-02-15 00:00:00' AS upd_date
 FROM r"""
+
+DAY_BATCH_FILE_STATUS_SQL = f"""
+WITH b AS (SELECT * FROM call_rows
+           WHERE suffix(file_name, '.csv') AND CAST(landed_ts AS DATE) = DATE '2024-02-15'),
+f AS (SELECT file_name, count(*) AS n_rows,
+             list_sort(list_distinct(list_transform(flatten(list(map_keys(record))),
+                                                    lambda k: {_STAGED_KEY_SQL.format('k')}))) AS header
+      FROM b GROUP BY file_name),
+s AS (SELECT header AS schema FROM f ORDER BY file_name LIMIT 1)
+SELECT file_name, n_rows,
+       CASE WHEN len(list_filter(header, lambda x: NOT list_contains(schema, x))) > 0
+            THEN 'rejected' ELSE 'accepted' END AS status,
+       CAST(len(list_filter(schema, lambda x: NOT list_contains(header, x))) AS INTEGER) AS n_missing
+FROM f, s"""

@@ -90,6 +90,8 @@ def test_digest_matches_python_decode(spark, data_root, scale):
             want[msg_id] = d
     got = {r["msg_id"]: (r["job"], r["n_events"], r["digest"]) for r in ops.digest_error_logs(spark, data_dir).collect()}
     assert got == want
+    batches = con.execute("SELECT count(*) FROM ops_messages WHERE kind = 'log_batch'").fetchall()[0][0]
+    assert ops.undecodable_log_batches(spark, data_dir).first()["undecodable"] == batches - len(want)
     daily = {(r["job"], r["day"]): (r["batches"], r["events"]) for r in ops.job_error_daily(spark, data_dir).collect()}
     assert sum(b for b, _ in daily.values()) == len(want)
     assert sum(e for _, e in daily.values()) == sum(n for _, n, _ in want.values())

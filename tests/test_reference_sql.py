@@ -19,6 +19,9 @@ from feedloom.plans import (ads, api_feeds, calls, contacts, dashboard, extracti
                             transactions)
 
 CASES = [
+    (calls.call_file_status, calls.DAY_BATCH_FILE_STATUS_SQL),
+    (api_feeds.landed_run_history, api_feeds.LANDED_RUN_HISTORY_SQL),
+    (api_feeds.quarantined_reports, api_feeds.QUARANTINED_REPORT_RECORDS_SQL),
     (api_feeds.publish_crm_entities, api_feeds.PUBLISHED_ENTITY_RECORDS_SQL),
     (calls.publish_calls_day, calls.PUBLISHED_CALL_DAY_SQL),
     (ops.alarm_events, ops.ALARM_NOTIFICATION_ROWS_SQL),

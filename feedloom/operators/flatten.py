@@ -93,27 +93,60 @@ def array_widths(df: DataFrame, columns: list[str]) -> dict[str, int]:
     return {c: int(row[c] or 0) for c in columns}
 
 
-def widen_array(df: DataFrame, column: str, width: int | None = None, sep: str = "_") -> DataFrame:
+def _size_of(field: str):
+    return lambda x: F.size(x[field])
+
+
+def _longer_than(field: str, n: int):
+    return lambda x: F.size(x[field]) > n
+
+
+def widen_array(df: DataFrame, column: str, width: int | None = None, sep: str = "_",
+                inner_width: int | None = None) -> DataFrame:
     """Spread an array-of-struct column into ``<col>_<field>_<i>`` slots, i from 0.
 
-    A struct field inside an element gives ``<col>_<field>_<sub>_<i>``. The row
-    count is unchanged and the source column is dropped. ``width`` fixes the
-    slot count (streams need it); otherwise it comes from one aggregate.
+    A struct field inside an element gives ``<col>_<field>_<sub>_<i>``. An
+    array field inside an element follows the wide layout's rule: a scalar
+    array gives one slot per outer index holding that element's last inner
+    value; an array of structs gives ``<col>_<field>_<sub>_<j>`` per inner
+    index j, taken from the last outer element that has an inner element j.
+    The row count is unchanged and the source column is dropped. ``width``
+    (and ``inner_width`` for nested arrays) fix the slot counts, as streams
+    need; otherwise they come from one aggregate.
     """
     if width is None:
         width = array_width(df, column)
     elem = df.schema[column].dataType.elementType
+    nested = [f.name for f in elem.fields if isinstance(f.dataType, ArrayType)
+              and isinstance(f.dataType.elementType, StructType)]
+    if nested and inner_width is None:
+        row = df.agg(*[F.max(F.coalesce(F.array_max(F.transform(col(column), _size_of(n))),
+                                        F.lit(0))).alias(n) for n in nested]).first()
+        inner_width = max(int(row[n] or 0) for n in nested)
     new_cols: list[Column] = []
     for field in elem.fields:
+        name = field.name
         if isinstance(field.dataType, StructType):
             for sub in field.dataType.fields:
                 for i in range(width):
-                    new_cols.append(F.get(col(column), i).getField(field.name).getField(sub.name)
-                                    .alias(f"{column}{sep}{field.name}{sep}{sub.name}{sep}{i}"))
+                    new_cols.append(F.get(col(column), i).getField(name).getField(sub.name)
+                                    .alias(f"{column}{sep}{name}{sep}{sub.name}{sep}{i}"))
+        elif isinstance(field.dataType, ArrayType) and isinstance(field.dataType.elementType, StructType):
+            for sub in field.dataType.elementType.fields:
+                for j in range(inner_width or 0):
+                    having = F.filter(col(column), _longer_than(name, j))
+                    last = F.try_element_at(having, F.lit(-1))
+                    new_cols.append(F.get(last.getField(name), j).getField(sub.name)
+                                    .alias(f"{column}{sep}{name}{sep}{sub.name}{sep}{j}"))
+        elif isinstance(field.dataType, ArrayType):
+            for i in range(width):
+                inner = F.get(col(column), i).getField(name)
+                new_cols.append(F.when(F.size(inner) > 0, F.try_element_at(inner, F.lit(-1)))
+                                .alias(f"{column}{sep}{name}{sep}{i}"))
         else:
             for i in range(width):
-                new_cols.append(F.get(col(column), i).getField(field.name)
-                                .alias(f"{column}{sep}{field.name}{sep}{i}"))
+                new_cols.append(F.get(col(column), i).getField(name)
+                                .alias(f"{column}{sep}{name}{sep}{i}"))
     return df.select(*[col(c) for c in df.columns if c != column], *new_cols)
 
 

@@ -39,6 +39,16 @@ def entity_from_path(path) -> F.Column:
     return F.substring_index(F.substring_index(path, "/", -1), "-", 1)
 
 
+def entity_from_path_spaced(path) -> F.Column:
+    """Base file name up to its first '-', with spaces as '_': ``Sales Report-...`` gives ``Sales_Report``."""
+    return F.replace(entity_from_path(path), F.lit(" "), F.lit("_"))
+
+
+def entity_from_segment(path, segment: int = 3) -> F.Column:
+    """The ``segment``-th '/'-separated part of the path (from 1) with spaces removed."""
+    return F.replace(F.split_part(path, F.lit("/"), F.lit(segment)), F.lit(" "), F.lit(""))
+
+
 def stage_landed_entities(spark: SparkSession, base_dir: str) -> DataFrame:
     """Status per landed file: loaded, or superseded by a later file of the same entity and day."""
     files = landed_files(spark, base_dir).select(

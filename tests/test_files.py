@@ -95,3 +95,28 @@ def test_file_ingest_takes_each_file_once(spark, small_dir, scratch_dir):
     got = spark.read.parquet(out)
     assert got.count() == ingest_call_drops(spark, small_dir).count()
     assert got.groupBy("file_name", "row_no").count().where("count > 1").count() == 0
+
+
+def test_landing_sink_partitions_by_entity_date_and_stamp(spark, small_dir, scratch_dir):
+    from feedloom.plans.api_feeds import landed_records, write_landing
+
+    root = os.path.join(scratch_dir, "landing")
+    records = landed_records(spark, small_dir)
+    write_landing(records, root)
+    back = spark.read.json(root)
+    assert {"entity", "run_date", "run_stamp", "tenant", "seq", "record"} <= set(back.columns)
+    assert back.count() == records.count()
+    one = back.select("entity", "run_stamp").first()
+    assert os.path.isdir(os.path.join(root, f"entity={one['entity']}"))
+
+
+def test_day_slice_replaces_only_its_day(spark, scratch_dir):
+    from feedloom.operators.publish import overwrite_partitions
+
+    path = os.path.join(scratch_dir, "calls")
+    day1 = spark.createDataFrame([("c1", dt.date(2024, 2, 13)), ("c2", dt.date(2024, 2, 14))], "id string, day date")
+    overwrite_partitions(day1, path, ["day"])
+    rerun = spark.createDataFrame([("c3", dt.date(2024, 2, 14))], "id string, day date")
+    overwrite_partitions(rerun, path, ["day"])
+    got = sorted((r["id"], str(r["day"])) for r in spark.read.parquet(path).collect())
+    assert got == [("c1", "2024-02-13"), ("c3", "2024-02-14")]

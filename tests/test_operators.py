@@ -124,3 +124,27 @@ def test_mark_versions_across_chunks_matches_brute_force(spark):
             prev = (r[2], r[3])
             want[(k, r[1])] = (new, version)
     assert got == want
+
+
+def test_widen_nested_arrays(spark):
+    schema = ("id int, f array<struct<k:string, vals:array<int>, subs:array<struct<s:string>>>>")
+    rows = [(1, [("a", [1, 2], [("x",), ("y",)]), ("b", [3], [("z",)])]),
+            (2, [("c", [], None)]),
+            (3, [])]
+    wide = widen_array(spark.createDataFrame(rows, schema), "f")
+    assert wide.columns == ["id", "f_k_0", "f_k_1", "f_vals_0", "f_vals_1", "f_subs_s_0", "f_subs_s_1"]
+    got = {r["id"]: tuple(r)[1:] for r in wide.collect()}
+    # Scalars take the outer index and the last inner value; struct fields take
+    # the inner index from the last outer element that has it.
+    assert got[1] == ("a", "b", 2, 3, "z", "y")
+    assert got[2] == ("c", None, None, None, None, None)
+    assert got[3] == (None, None, None, None, None, None)
+
+
+def test_entity_path_rules(spark):
+    from feedloom.plans.staging import entity_from_path, entity_from_path_spaced, entity_from_segment
+
+    df = spark.createDataFrame([("t1/staging/Sales Report/2024-01-01/Sales Report-2024-01-01.json",)], "p string")
+    r = df.select(entity_from_path(F.col("p")), entity_from_path_spaced(F.col("p")),
+                  entity_from_segment(F.col("p"))).first()
+    assert tuple(r) == ("Sales Report", "Sales_Report", "SalesReport")

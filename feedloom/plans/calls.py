@@ -147,7 +147,10 @@ def backfill_calls(spark: SparkSession, base_dir: str) -> DataFrame:
     names = staged_columns(rows)
     cast = {"bigint": lambda c: c.try_cast("bigint"), "boolean": lambda c: F.lower(c) == "true",
             "text": lambda c: c}
-    cols = [cast[types.get(n, "text")](cell(F.col("record"), names[n])).alias(n) for n in sorted(names)]
+    # Columns come grouped by type (integers, then text, then flags), by name within a group.
+    group = {"bigint": 0, "text": 1, "boolean": 2}
+    ordered = sorted(names, key=lambda n: (group[types.get(n, "text")], n))
+    cols = [cast[types.get(n, "text")](cell(F.col("record"), names[n])).alias(n) for n in ordered]
     return rows.select("file_name", "row_no", *cols)
 
 

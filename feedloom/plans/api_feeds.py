@@ -17,7 +17,7 @@ from ..operators.joins import broadcast_if_small
 from ..operators.latest import latest_per_key
 from ..operators.publish import audit_columns
 from ..sources.envelopes import (RUN_KEYS, assemble, assemble_cursor, assemble_numbered,
-                                 explode_records, with_record_offsets, with_records)
+                                 explode_records, with_records)
 from ..sources.tables import read_table
 from . import DEFAULT_RUN_TS
 
@@ -81,8 +81,7 @@ def landed_records(spark: SparkSession, base_dir: str, kinds=("api", "report"))
     """Records of enabled sources' runs: tenant, api, run_ts, page_no, pos, seq, record (variant)."""
     p = pages(spark, base_dir).join(enabled_sources(spark, base_dir, list(kinds)),
                                     ["tenant", "api"], "left_semi")
-    kept = with_record_offsets(assemble(p))
-    recs = explode_records(kept)
+    recs = explode_records(assemble(p))
     return recs.select(*RUN_KEYS, "page_no", "pos",
                        (F.col("offset") + F.col("pos")).cast("int").alias("seq"), "record")
 
@@ -189,7 +188,8 @@ def payment_daily_totals(spark: SparkSession, base_dir: str) -> DataFrame:
 def publish_countries(spark: SparkSession, base_dir: str, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
     """Country dictionaries to (tenant, code, name), the latest run and page winning."""
     p = read_table(spark, base_dir, "api_pages").where(F.col("api") == "countries")
-    p = p.withColumn("n_records", F.lit(1))
+    # Any country page counts as yielding; only the next link ends a run.
+    p = p.withColumns({"n_records": F.lit(1), "first_key": F.lit(None).cast("string")})
     kept = assemble_cursor(p, stop_on_empty=False)
     first = F.get(F.from_json(F.col("body"), "array<map<string,string>>"), 0)
     entries = kept.select("tenant", "run_ts", "page_no",

@@ -5,9 +5,11 @@ a JSON array yields its elements; an object yields, by its first key (in
 the body's own key order), the elements of a list, that object, or for a
 scalar the whole body; an empty object yields nothing.
 
-Runs are assembled from pages without moving bodies: per-page flags are
-computed in place, one small row per run says where the run stops, and that
-row is joined back to the pages.
+Runs are assembled from pages without moving bodies: each body is parsed
+into slim per-page facts (next link, first key, record count), one window
+pass over the facts decides which pages each run keeps and every kept
+page's record offset, and the kept (run, page, offset) rows are joined back
+to the pages.
 """
 
 from __future__ import annotations
@@ -64,54 +66,56 @@ def explode_records(pages: DataFrame) -> DataFrame:
                         F.posexplode("records").alias("pos", "record"))
 
 
-def _numbered_stops(flags: DataFrame) -> DataFrame:
-    """Per run, the first page number that is missing, unauthorised or empty."""
+def page_facts(pages: DataFrame) -> DataFrame:
+    """Slim per-page facts: run keys, page number, next link, first key and record count."""
+    return pages.select(*RUN_KEYS, "page_no", "next", "first_key", "n_records")
+
+
+def kept_pages(facts: DataFrame, stop_on_empty: bool = True) -> DataFrame:
+    """The pages each run really returned, with ``offset``: records of its earlier kept pages.
+
+    Numbered APIs keep pages 0, 1, 2, ... before the first missing page
+    number, ``message`` page or empty page; cursor APIs keep pages in order
+    up to and including the first without a next link (or, with
+    ``stop_on_empty``, the first empty one). Kept pages are a prefix of the
+    run in page order, so a page's offset is the record count of all pages
+    before it. One window pass over the slim facts decides everything; no
+    body moves.
+    """
+    numbered = F.col("api").isin(NUMBERED_APIS)
+    facts = facts.where(~numbered | (F.col("page_no") >= 0))
     w = Window.partitionBy(*RUN_KEYS).orderBy("page_no")
-    ordered = (flags.where(F.col("page_no") >= 0)
-                    .withColumn("__rn", F.row_number().over(w) - 1))
+    run = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    empty = F.col("n_records") == 0
+    last = F.col("next").isNull() | empty if stop_on_empty else F.col("next").isNull()
     gap = F.when(F.col("page_no") != F.col("__rn"), F.col("__rn"))
-    bad = F.when(F.col("__bad"), F.col("page_no"))
-    return ordered.groupBy(*RUN_KEYS).agg(F.least(F.min(gap), F.min(bad)).alias("stop_before"))
+    bad = F.when((F.col("first_key") == "message") | empty, F.col("page_no"))
+    ranked = facts.withColumn("__rn", F.row_number().over(w) - 1)
+    stops = (ranked.withColumn("__stop_numbered", F.least(F.min(gap).over(run), F.min(bad).over(run)))
+                   .withColumn("__stop_cursor", F.min(F.when(last, F.col("page_no"))).over(run))
+                   .withColumn("offset", F.coalesce(F.sum("n_records").over(
+                       w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).cast("bigint")))
+    keep = F.when(numbered, F.col("__stop_numbered").isNull() | (F.col("page_no") < F.col("__stop_numbered"))) \
+            .otherwise(F.col("__stop_cursor").isNull() | (F.col("page_no") <= F.col("__stop_cursor")))
+    return stops.where(keep).select(*RUN_KEYS, "page_no", "offset")
+
+
+def assemble(pages: DataFrame, stop_on_empty: bool = True) -> DataFrame:
+    """Pages (with records) that their runs really returned, each with its record ``offset``.
+
+    The kept (run, page, offset) rows are a checked broadcast side while the
+    page count is under the bound; beyond it they meet the pages in a
+    shuffle join on raw rows.
+    """
+    kept = broadcast_if_small(kept_pages(page_facts(pages), stop_on_empty))
+    return pages.join(kept, [*RUN_KEYS, "page_no"], "inner")
 
 
 def assemble_numbered(pages: DataFrame) -> DataFrame:
     """Pages 0, 1, 2, ... before the first missing, ``message`` or empty page."""
-    flags = pages.select(*RUN_KEYS, "page_no",
-                         ((F.col("first_key") == "message") | (F.col("n_records") == 0))
-                         .alias("__bad"))
-    stops = broadcast_if_small(_numbered_stops(flags))
-    j = pages.join(stops, RUN_KEYS, "left")
-    keep = ((F.col("page_no") >= 0)
-            & (F.col("stop_before").isNull() | (F.col("page_no") < F.col("stop_before"))))
-    # A missing page 0 is a gap at 0, so such a run keeps nothing.
-    return j.where(keep).drop("stop_before")
+    return assemble(pages.where(F.col("api").isin(NUMBERED_APIS)))
 
 
 def assemble_cursor(pages: DataFrame, stop_on_empty: bool = True) -> DataFrame:
     """Pages in order up to and including the first without a next link (or empty)."""
-    last = F.col("next").isNull()
-    if stop_on_empty:
-        last = last | (F.col("n_records") == 0)
-    stops = broadcast_if_small(
-        pages.groupBy(*RUN_KEYS).agg(F.min(F.when(last, F.col("page_no"))).alias("stop_at")))
-    j = pages.join(stops, RUN_KEYS, "left")
-    return j.where(F.col("stop_at").isNull() | (F.col("page_no") <= F.col("stop_at"))).drop("stop_at")
-
-
-def assemble(pages: DataFrame) -> DataFrame:
-    """Assemble every run by its paging style."""
-    numbered = pages.where(F.col("api").isin(NUMBERED_APIS))
-    cursor = pages.where(~F.col("api").isin(NUMBERED_APIS))
-    return assemble_numbered(numbered).unionByName(assemble_cursor(cursor))
-
-
-def with_record_offsets(pages: DataFrame) -> DataFrame:
-    """Add ``offset``: records yielded by the run's earlier kept pages.
-
-    The running sum is computed on a slim (run, page, count) projection and
-    joined back, so bodies never pass through the window.
-    """
-    slim = pages.select(*RUN_KEYS, "page_no", "n_records")
-    w = Window.partitionBy(*RUN_KEYS).orderBy("page_no").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = slim.withColumn("offset", F.coalesce(F.sum("n_records").over(w), F.lit(0))).drop("n_records")
-    return pages.join(offsets, RUN_KEYS + ["page_no"], "left")
+    return assemble(pages.where(~F.col("api").isin(NUMBERED_APIS)), stop_on_empty)

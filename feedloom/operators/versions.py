@@ -68,3 +68,34 @@ def mark_versions(df: DataFrame, keys: list[str], order: list[str], compare: lis
                    (F.col("__m.__chg") - F.when(first_in_chunk, F.col("__s.__fix")).otherwise(0)).alias("is_new"),
                    (F.col("__s.__before") + F.col("__m.__cum") - F.col("__s.__fix")).cast("int").alias("version"))
     return out
+
+
+def running_position(df: DataFrame, keys: list[str], order: list[str], value: str,
+                     chunks: int | None = None) -> DataFrame:
+    """Add ``position`` (1-based rank along ``order`` within each key) and ``sum_before``.
+
+    ``sum_before`` is the total of ``value`` over the key's earlier rows (0
+    for the first; NULLs add nothing). Like :func:`mark_versions`, the rows
+    are cut into ordered ranges so a hot key runs in many tasks; each range
+    adds the counts and totals of the ranges before it from a per-range
+    summary.
+    """
+    spark = df.sparkSession
+    n = chunks or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (df.repartitionByRange(n, *[col(k) for k in keys], *[col(o) for o in order])
+                .withColumn("__chunk", F.spark_partition_id()))
+    w = Window.partitionBy(*[col(k) for k in keys], "__chunk").orderBy(*[col(o) for o in order])
+    v = F.coalesce(col(value), F.lit(0))
+    local = (ranged.withColumn("__rn", F.row_number().over(w))
+                   .withColumn("__sb", F.coalesce(F.sum(v).over(w.rowsBetween(Window.unboundedPreceding, -1)),
+                                                  F.lit(0))))
+    summary = local.groupBy(*[col(k) for k in keys], "__chunk").agg(F.count("*").alias("__n"), F.sum(v).alias("__t"))
+    wc = Window.partitionBy(*[col(k) for k in keys]).orderBy("__chunk").rowsBetween(Window.unboundedPreceding, -1)
+    summary = summary.select(*keys, "__chunk",
+                             F.coalesce(F.sum("__n").over(wc), F.lit(0)).alias("__n_before"),
+                             F.coalesce(F.sum("__t").over(wc), F.lit(0)).alias("__t_before")).alias("__s")
+    m = local.alias("__m")
+    j = m.join(summary, _null_safe(keys, "__m", "__s") & (F.col("__m.__chunk") == F.col("__s.__chunk")))
+    return j.select(*[F.col(f"__m.{c}").alias(c) for c in df.columns],
+                    (F.col("__s.__n_before") + F.col("__m.__rn")).cast("int").alias("position"),
+                    (F.col("__s.__t_before") + F.col("__m.__sb")).alias("sum_before"))

@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from ..functions.convert import iso_datetime
 from ..operators.joins import broadcast_if_small
+from ..operators.versions import running_position
 from ..sources.tables import read_table
 
 ATTEMPT_KEYS = ["tenant", "api", "event_id"]
@@ -85,13 +85,24 @@ def retry_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def attempt_timeline(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each attempt's start: the first attempt's start plus earlier attempts' durations."""
+    """Each attempt's start: the first attempt's start plus earlier attempts' durations.
+
+    Positions and running durations come from :func:`running_position`,
+    which splits a source and day with very many attempts into ordered
+    ranges; the first attempt's start is an aggregate joined back.
+    """
     h = run_history(spark, base_dir)
-    w = Window.partitionBy(*ATTEMPT_KEYS).orderBy("id")
-    earlier = F.coalesce(F.sum("time_taken").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
-    return h.select("id", "tenant", "api", "event_id",
-                    F.row_number().over(w).cast("int").alias("attempt_no"),
-                    (F.first("startingEpochTime").over(w) + earlier).alias("attempt_start"))
+    ranked = running_position(h, ATTEMPT_KEYS, ["id"], "time_taken")
+    first = h.groupBy(*ATTEMPT_KEYS).agg(F.min_by("startingEpochTime", "id").alias("__start")).alias("f")
+    r = ranked.alias("r")
+    cond = None
+    for k in ATTEMPT_KEYS:
+        c = F.col(f"r.{k}").eqNullSafe(F.col(f"f.{k}"))
+        cond = c if cond is None else cond & c
+    j = r.join(first, cond)
+    return j.select(F.col("r.id").alias("id"), *[F.col(f"r.{k}").alias(k) for k in ATTEMPT_KEYS],
+                    F.col("r.position").alias("attempt_no"),
+                    (F.col("f.__start") + F.col("r.sum_before").cast("double")).alias("attempt_start"))
 
 
 def extraction_health_daily(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -148,3 +148,24 @@ def test_entity_path_rules(spark):
     r = df.select(entity_from_path(F.col("p")), entity_from_path_spaced(F.col("p")),
                   entity_from_segment(F.col("p"))).first()
     assert tuple(r) == ("Sales Report", "Sales_Report", "SalesReport")
+
+
+def test_running_position_across_chunks_matches_brute_force(spark):
+    import random
+
+    from feedloom.operators.versions import running_position
+
+    rng = random.Random(11)
+    rows = [(1, i, float(rng.randint(0, 9)) if i % 13 else None) for i in range(500)]
+    rows += [(k, i, float(rng.randint(0, 9))) for k in range(2, 30) for i in range(rng.randint(1, 5))]
+    rng.shuffle(rows)
+    df = spark.createDataFrame(rows, "k bigint, pos int, v double")
+    got = {(r["k"], r["pos"]): (r["position"], r["sum_before"])
+           for r in running_position(df, ["k"], ["pos"], "v", chunks=8).collect()}
+    want = {}
+    for k in {r[0] for r in rows}:
+        total = 0.0
+        for n, r in enumerate(sorted((r for r in rows if r[0] == k), key=lambda r: r[1]), start=1):
+            want[(k, r[1])] = (n, total)
+            total += r[2] or 0.0
+    assert got == want

@@ -120,3 +120,15 @@ def test_day_slice_replaces_only_its_day(spark, scratch_dir):
     overwrite_partitions(rerun, path, ["day"])
     got = sorted((r["id"], str(r["day"])) for r in spark.read.parquet(path).collect())
     assert got == [("c1", "2024-02-13"), ("c3", "2024-02-14")]
+
+
+def test_snapshots_never_overwrite(spark, scratch_dir):
+    from feedloom.operators.publish import write_snapshot
+
+    root = os.path.join(scratch_dir, "published")
+    df = spark.createDataFrame([(1, "a")], "k bigint, v string")
+    first = write_snapshot(df, root)
+    second = write_snapshot(df.union(df), root)
+    assert first != second
+    assert spark.read.parquet(first).count() == 1
+    assert spark.read.parquet(second).count() == 2

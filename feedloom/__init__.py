@@ -6,10 +6,12 @@ messages) into typed, audited tables. Every job is a function of DataFrames
 that Spark plans and runs; nothing is gathered on the driver.
 
 Layout:
-  sources    reading landed tables, response envelopes, export rows, grids
+  sources    reading landed tables and files, response envelopes and page
+             assembly, export rows, grids
   functions  column expressions: header naming, null tokens, text-to-type
-  operators  reusable DataFrame operators: flatten, latest-per-key, upsert,
-             new-day append, checks, type inference, version tracking
+  operators  reusable DataFrame operators: flatten and widen, latest-per-key,
+             publish modes (append, refresh, upsert, day slice, new days),
+             checked broadcasts, sinks, skew-proof version tracking
   plans      the feed jobs and reports, one function per published result
   streaming  Structured Streaming forms of the file-driven jobs
 """

@@ -3,7 +3,8 @@
 The package turns raw landed feeds (nested CRM documents, API response pages,
 call-centre and ad CSV exports, spreadsheet grids, run history and operational
 messages) into typed, audited tables. Every job is a function of DataFrames
-that Spark plans and runs; nothing is gathered on the driver.
+that Spark plans and runs; only bounded facts (a header row, column names,
+array widths) ever reach the driver.
 
 Layout:
   sources    reading landed tables and files, response envelopes and page

@@ -101,3 +101,37 @@ def test_ad_days_stream_matches_ordered_replay(spark, small_dir, scratch_dir):
             stream_new_ad_days(spark, landing, out_dir=out, max_files_per_trigger=1)
     got = stream_new_ad_days(spark, landing, out_dir=out, max_files_per_trigger=1)
     assert same_rows(got, replayed_ad_table(spark, small_dir))
+
+
+def test_replayed_micro_batches_change_nothing(spark, small_dir, scratch_dir):
+    from feedloom.streaming.feeds import (ad_append_batch, empty_order_snapshot, latest_order_snapshot,
+                                          order_upsert_batch)
+
+    orders = read_table(spark, small_dir, "crm_orders")
+    paths = sorted(r[0] for r in orders.select("landed_path").distinct().collect())
+    first, second = orders.where(F.col("landed_path").isin(paths[::2])), orders.where(F.col("landed_path").isin(paths[1::2]))
+    root = os.path.join(scratch_dir, "orders")
+    empty_order_snapshot(spark, root)
+    upsert = order_upsert_batch(root)
+    upsert(first, 0)
+    upsert(second, 1)
+    checked = [c for c in STREAMED_ORDER_COLUMNS if c != "upd_date"]
+    expected = publish_orders(spark, small_dir).select(*checked)
+    assert same_rows(latest_order_snapshot(spark, root).select(*checked), expected)
+    # The replay rewrites snapshot 1 from snapshot 0 and the same batch: same rows.
+    upsert(second, 1)
+    assert same_rows(latest_order_snapshot(spark, root).select(*checked), expected)
+
+    ads_root = os.path.join(scratch_dir, "ads")
+    target = read_table(spark, small_dir, "ads_published")
+    target.limit(0).write.parquet(os.path.join(ads_root, "batch=-1"))
+    rows = read_table(spark, small_dir, "ad_rows")
+    files = [r[0] for r in rows.groupBy("file_name").agg(F.min("landed_ts").alias("t"))
+             .orderBy("t", "file_name").collect()]
+    append = ad_append_batch(target, ads_root, "2024-04-01 00:00:00")
+    half = len(files) // 2
+    append(rows.where(F.col("file_name").isin(files[:half])), 0)
+    for _ in range(2):
+        append(rows.where(F.col("file_name").isin(files[half:])), 1)
+        appended = spark.read.parquet(ads_root).drop("batch")
+        assert same_rows(target.unionByName(appended.select(*target.columns)), replayed_ad_table(spark, small_dir))

@@ -4,8 +4,9 @@ Every job reads landed files as a file stream and keeps its progress in a
 checkpoint folder, so a stopped job restarts where it left off: files
 already committed are never read again and a micro-batch that failed
 half way is replayed. Sinks are exactly-once either by the file sink's own
-commit log (append-only results) or by writing each micro-batch to a folder
-named after its batch id, so a replay overwrites rather than repeats.
+commit log (append-only results) or by writing each micro-batch attempt to
+a new folder and recording its commit, readers taking each batch's first
+committed attempt; nothing is ever overwritten or deleted.
 
 The ``stream_*`` entry points run the stream over everything that has
 arrived (``availableNow``) and return the resulting table.
@@ -17,10 +18,11 @@ import os
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from ..operators.joins import broadcast_if_small
 from ..operators.publish import audit_columns, upsert_latest
 from ..plans import DEFAULT_RUN_TS
 from ..plans.ads import first_file_rows_per_new_day, staged_ads
@@ -121,27 +123,63 @@ def stream_error_digest(spark: SparkSession, base_dir: str, out_dir: str | None
     return spark.read.schema(DIGEST_SCHEMA).parquet(out)
 
 
-# --- order upsert ---------------------------------------------------------------------
+# --- attempts: replay-safe micro-batch output without deleting anything -----------------
+
+def write_attempt(df: DataFrame, root: str, batch_id: int) -> None:
+    """Write one micro-batch attempt to its own new folder, then record its commit.
+
+    Nothing is ever overwritten: a replayed batch writes a second attempt,
+    and readers take each batch's first committed attempt, so a crash at any
+    point leaves either no commit (the attempt is ignored) or a complete one.
+    """
+    spark = df.sparkSession
+    attempt = f"a{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(os.path.join(root, "data", f"batch={batch_id}", f"attempt={attempt}"))
+    (spark.createDataFrame([(True,)], "committed boolean").write.mode("errorifexists")
+          .parquet(os.path.join(root, "commits", f"batch={batch_id}", f"attempt={attempt}")))
+
+
+def committed_attempts(spark: SparkSession, root: str) -> DataFrame:
+    """(batch, attempt) of each batch's first committed attempt; one row per batch."""
+    try:
+        commits = spark.read.parquet(os.path.join(root, "commits"))
+    except AnalysisException:
+        return spark.createDataFrame([], "batch int, attempt string")
+    return commits.groupBy("batch").agg(F.min("attempt").alias("attempt"))
+
+
+def committed_rows(spark: SparkSession, root: str, batches: Column | None = None) -> DataFrame:
+    """The rows of every batch's chosen attempt (optionally only batches matching ``batches``)."""
+    chosen = committed_attempts(spark, root)
+    if batches is not None:
+        chosen = chosen.where(batches)
+    data = spark.read.parquet(os.path.join(root, "data"))
+    if batches is not None:
+        data = data.where(batches)
+    return data.join(broadcast_if_small(chosen), ["batch", "attempt"], "left_semi")
 
-def _version_path(root: str, batch_id: int) -> str:
-    return os.path.join(root, f"version={batch_id}")
 
+def _has_batch(spark: SparkSession, root: str, batch_id: int) -> bool:
+    return committed_attempts(spark, root).where(F.col("batch") == batch_id).limit(1).count() > 0
+
+
+# --- order upsert ---------------------------------------------------------------------
 
 def order_upsert_batch(root: str):
     """A ``foreachBatch`` function upserting one micro-batch into versioned snapshots.
 
-    Micro-batch ``n`` reads snapshot ``n - 1`` and writes snapshot ``n``
-    (overwriting it on a replay), so replaying a batch writes the same
-    table again. The landing order columns travel with every row, so a
+    Micro-batch ``n`` reads snapshot ``n - 1`` and writes snapshot ``n`` as a
+    new attempt (see :func:`write_attempt`), so replaying a batch writes the
+    same table again. The landing order columns travel with every row, so a
     late-arriving older landing of a key never replaces a newer one.
     """
     def upsert_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = publish_order_items(batch, F.current_timestamp().cast("timestamp_ntz"),
                                    keep_landing=True)
-        previous = spark.read.parquet(_version_path(root, batch_id - 1))
+        previous = committed_rows(spark, root, F.col("batch") == batch_id - 1).drop("batch", "attempt")
         merged = upsert_latest(previous, rows, ORDER_KEYS, LANDING_ORDER)
-        merged.write.mode("overwrite").parquet(_version_path(root, batch_id))
+        write_attempt(merged, root, batch_id)
 
     return upsert_batch
 
@@ -150,20 +188,17 @@ def empty_order_snapshot(spark: SparkSession, root: str) -> None:
     """Write the empty snapshot ``-1`` that the first micro-batch starts from, once."""
     ddl = ", ".join([f"{n} {t}" for n, t in ORDER_COLUMNS]
                     + ["run_ts timestamp_ntz", "line_no int", "landed_path string"])
-    schema = ddl
-    first = _version_path(root, -1)
-    try:
-        spark.read.schema(schema).parquet(first).limit(0).count()
-    except AnalysisException:
-        spark.createDataFrame([], schema).write.mode("overwrite").parquet(first)
+    if not _has_batch(spark, root, -1):
+        write_attempt(spark.createDataFrame([], ddl), root, -1)
 
 
 def latest_order_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    """The newest complete snapshot, without the landing order columns."""
-    every = spark.read.parquet(root)
-    newest = every.agg(F.max("version").alias("version"))
-    snap = every.join(F.broadcast(newest), "version", "left_semi")
-    return snap.drop("version", *LANDING_ORDER)
+    """The newest committed snapshot, without the landing order columns."""
+    newest = committed_attempts(spark, root).agg(F.max("batch").alias("batch"))
+    data = spark.read.parquet(os.path.join(root, "data"))
+    chosen = committed_attempts(spark, root).join(F.broadcast(newest), "batch", "left_semi")
+    snap = data.join(F.broadcast(chosen), ["batch", "attempt"], "left_semi")
+    return snap.drop("batch", "attempt", *LANDING_ORDER)
 
 
 def stream_upsert_orders(spark: SparkSession, base_dir: str, out_dir: str | None = None,
@@ -182,34 +217,36 @@ def stream_upsert_orders(spark: SparkSession, base_dir: str, out_dir: str | None
 def ad_append_batch(target: DataFrame, root: str, run_ts):
     """A ``foreachBatch`` function appending one micro-batch of ad export rows by unseen day.
 
-    Micro-batch ``n`` writes its appended rows to ``batch=n`` (overwritten on
-    a replay); the days it must skip are the target's and those appended by
-    batches before ``n``. Within a batch, files apply in landing order.
+    Micro-batch ``n`` writes its appended rows as a new attempt of batch
+    ``n``; the days it must skip are the target's and those appended by the
+    committed batches before ``n``. Within a batch, files apply in landing
+    order.
     """
     def append_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = staged_ads(batch, target, keep=("file_name", "landed_ts"))
-        earlier = spark.read.parquet(root).where(F.col("batch") < batch_id)
+        earlier = committed_rows(spark, root, F.col("batch") < batch_id)
         known = target.select("Day").unionByName(earlier.select("Day")).where(F.col("Day").isNotNull()).distinct()
         fresh = audit_columns(first_file_rows_per_new_day(rows, known), run_ts).select(*target.columns)
-        fresh.write.mode("overwrite").parquet(os.path.join(root, f"batch={batch_id}"))
+        write_attempt(fresh, root, batch_id)
 
     return append_batch
 
 
+def appended_ad_rows_of(spark: SparkSession, root: str, target: DataFrame) -> DataFrame:
+    """Rows appended by every committed micro-batch."""
+    return committed_rows(spark, root).select(*target.columns)
+
+
 def stream_new_ad_days(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                        max_files_per_trigger: int | None = None,
                        run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
     """Append arriving ad export rows for unseen days; returns the whole ad table."""
     out, cp = stream_folders(spark, "new_ad_days", out_dir)
     target = read_table(spark, base_dir, "ads_published")
-    seed = os.path.join(out, "batch=-1")
-    try:
-        spark.read.parquet(seed).limit(0).count()
-    except AnalysisException:
-        target.limit(0).write.mode("overwrite").parquet(seed)
+    if not _has_batch(spark, out, -1):
+        write_attempt(target.limit(0), out, -1)
     stream = landed_stream(spark, base_dir, "ad_rows", max_files_per_trigger)
     run_available(stream.writeStream.foreachBatch(ad_append_batch(target, out, run_ts))
                   .option("checkpointLocation", cp))
-    appended = spark.read.parquet(out).drop("batch")
-    return target.unionByName(appended.select(*target.columns))
+    return target.unionByName(appended_ad_rows_of(spark, out, target))

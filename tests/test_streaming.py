@@ -104,8 +104,8 @@ def test_ad_days_stream_matches_ordered_replay(spark, small_dir, scratch_dir):
 
 
 def test_replayed_micro_batches_change_nothing(spark, small_dir, scratch_dir):
-    from feedloom.streaming.feeds import (ad_append_batch, empty_order_snapshot, latest_order_snapshot,
-                                          order_upsert_batch)
+    from feedloom.streaming.feeds import (ad_append_batch, appended_ad_rows_of, empty_order_snapshot,
+                                          latest_order_snapshot, order_upsert_batch, write_attempt)
 
     orders = read_table(spark, small_dir, "crm_orders")
     paths = sorted(r[0] for r in orders.select("landed_path").distinct().collect())
@@ -124,7 +124,7 @@ def test_replayed_micro_batches_change_nothing(spark, small_dir, scratch_dir):
 
     ads_root = os.path.join(scratch_dir, "ads")
     target = read_table(spark, small_dir, "ads_published")
-    target.limit(0).write.parquet(os.path.join(ads_root, "batch=-1"))
+    write_attempt(target.limit(0), ads_root, -1)
     rows = read_table(spark, small_dir, "ad_rows")
     files = [r[0] for r in rows.groupBy("file_name").agg(F.min("landed_ts").alias("t"))
              .orderBy("t", "file_name").collect()]
@@ -133,5 +133,5 @@ def test_replayed_micro_batches_change_nothing(spark, small_dir, scratch_dir):
     append(rows.where(F.col("file_name").isin(files[:half])), 0)
     for _ in range(2):
         append(rows.where(F.col("file_name").isin(files[half:])), 1)
-        appended = spark.read.parquet(ads_root).drop("batch")
-        assert same_rows(target.unionByName(appended.select(*target.columns)), replayed_ad_table(spark, small_dir))
+        appended = appended_ad_rows_of(spark, ads_root, target)
+        assert same_rows(target.unionByName(appended), replayed_ad_table(spark, small_dir))

@@ -1,8 +1,8 @@
 """Publish modes as pure functions of (target, batch) -> new target.
 
 Each mode returns the table as it stands after the load; thin writers put a
-result in place. A result is always written to a fresh snapshot folder,
-never over the folder it was read from, so a failed load leaves the previous
+result in place. A result is always written to a fresh snapshot folder and
+nothing is overwritten or deleted, so a failed load leaves the previous
 snapshot intact.
 """
 
@@ -96,21 +96,27 @@ def append_new_days(target: DataFrame, batch: DataFrame, day: str) -> DataFrame:
 
 
 def day_slice(batch: DataFrame, condition: Column) -> DataFrame:
-    """The rows of one business day, to overwrite that day's partition."""
+    """The rows of one business day."""
     return batch.where(condition)
 
 
-def write_snapshot(df: DataFrame, root: str, partition_by: list[str] | None = None) -> str:
-    """Write ``df`` to a new snapshot folder under ``root`` and return its path."""
-    path = os.path.join(root, f"snapshot={uuid.uuid4().hex}")
+def replace_day(published: DataFrame, day_rows: DataFrame, day_col: str, day) -> DataFrame:
+    """The published table with one day's slice replaced by ``day_rows`` (other days untouched)."""
+    kept = published.where(~F.col(day_col).eqNullSafe(F.lit(day).cast(published.schema[day_col].dataType)))
+    return kept.unionByName(day_rows.select(*published.columns))
+
+
+def write_snapshot(df: DataFrame, root: str, partition_by: list[str] | None = None,
+                   name: str | None = None) -> str:
+    """Write ``df`` to a new snapshot folder under ``root`` and return its path.
+
+    ``name`` (for example the run stamp) makes snapshots sort by load; an
+    existing snapshot is never replaced, so a failed load leaves every
+    earlier snapshot intact and readers take the newest complete one.
+    """
+    path = os.path.join(root, f"snapshot={name or uuid.uuid4().hex}")
     w = df.write.mode("errorifexists")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
     return path
-
-
-def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Replace only the partitions present in ``df`` (for a day slice)."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy(*partition_by).parquet(path))

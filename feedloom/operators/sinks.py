@@ -2,10 +2,14 @@
 
 Each writer takes the table as a DataFrame and a target folder; the
 table itself is computed by the publish modes in ``operators.publish``.
+Writers only add new files and folders; none overwrites or deletes.
 """
 
 from __future__ import annotations
 
+import os
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,15 +22,20 @@ def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None) -
     w.csv(path)
 
 
-def promote_zone(df: DataFrame, path: str, run_col: str = "run_ts") -> None:
-    """Carry one run's rows unchanged into the next zone, replacing only that run's partition.
+def promote_zone(df: DataFrame, path: str, run_stamp: str) -> bool:
+    """Carry one run's rows unchanged into the next zone as that run's own partition.
 
-    Earlier runs stay in place, so the zone keeps its history while a rerun
-    of the same run replaces rather than duplicates it.
+    Earlier runs stay in place, so the zone keeps its history. The run's
+    folder is written once: a rerun of a run already promoted adds nothing
+    and returns False, and nothing in the zone is ever overwritten.
     """
-    (df.withColumn("__run", F.date_format(F.col(run_col), "yyyy-MM-dd-HH-mm-ss"))
-       .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy("__run").parquet(path))
+    target = os.path.join(path, f"__run={run_stamp}")
+    try:
+        df.sparkSession.read.parquet(target).limit(0).count()
+        return False
+    except AnalysisException:
+        df.write.mode("errorifexists").parquet(target)
+        return True
 
 
 def label_current_runs(zone: DataFrame, keys: list[str], run_col: str = "run_ts") -> DataFrame:
@@ -35,8 +44,3 @@ def label_current_runs(zone: DataFrame, keys: list[str], run_col: str = "run_ts"
     return (zone.join(newest, keys)
                 .withColumn("zone", F.when(F.col(run_col) == F.col("__newest"), "current").otherwise("archive"))
                 .drop("__newest"))
-
-
-def overwrite_table(df: DataFrame, path: str) -> None:
-    """Replace a staging table with the frame, its schema taken from the frame."""
-    df.write.mode("overwrite").parquet(path)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,23 +60,28 @@ def stage_landed_entities(spark: SparkSession, base_dir: str) -> DataFrame:
                                        .otherwise("superseded"))
 
 
-def write_staging_tables(spark: SparkSession, base_dir: str, root: str) -> DataFrame:
+def write_staging_tables(spark: SparkSession, base_dir: str, root: str, load: str | None = None) -> DataFrame:
     """Write the loaded file's rows of every (tenant, entity) to its own staging table.
 
-    Each entity is written separately, so a failing entity leaves the others
-    loaded; the returned status table has one row per entity.
+    Each entity's table is a new snapshot folder (``load`` names it, a fresh
+    id by default), so reloading recreates the table without touching an
+    earlier load. Each entity is written separately, so a failing entity
+    leaves the others loaded; the returned status table has one row per
+    entity with the folder it wrote.
     """
+    load = load or uuid.uuid4().hex
     status = stage_landed_entities(spark, base_dir)
     loaded = broadcast_if_small(status.where(F.col("status") == "loaded").select("landed_path"))
     results = []
     for e in ENTITIES:
         rows = landed(spark, base_dir, e).join(loaded, "landed_path", "left_semi")
         try:
-            rows.write.mode("overwrite").partitionBy("tenant").parquet(os.path.join(root, e))
-            results.append((e, "loaded", None))
+            path = os.path.join(root, e, f"snapshot={load}")
+            rows.write.mode("errorifexists").partitionBy("tenant").parquet(path)
+            results.append((e, "loaded", path, None))
         except Exception as err:  # a failed entity is reported, the others still load
-            results.append((e, "failed", str(err)[:500]))
-    return spark.createDataFrame(results, "entity string, status string, error string")
+            results.append((e, "failed", None, str(err)[:500]))
+    return spark.createDataFrame(results, "entity string, status string, path string, error string")
 
 
 # Reference SQL (DuckDB dialect) for the landing bookkeeping; the tests

@@ -62,9 +62,9 @@ def test_zone_promotion_keeps_history_and_replaces_a_rerun(spark, scratch_dir):
     zone = os.path.join(scratch_dir, "zone")
     run1 = spark.createDataFrame([("orders", 1, dt.datetime(2024, 1, 1))], "entity string, v int, run_ts timestamp_ntz")
     run2 = spark.createDataFrame([("orders", 2, dt.datetime(2024, 1, 2))], "entity string, v int, run_ts timestamp_ntz")
-    promote_zone(run1, zone)
-    promote_zone(run2, zone)
-    promote_zone(run2, zone)
+    assert promote_zone(run1, zone, "2024-01-01-00-00-00")
+    assert promote_zone(run2, zone, "2024-01-02-00-00-00")
+    assert not promote_zone(run2, zone, "2024-01-02-00-00-00")
     read = spark.read.parquet(zone).drop("__run")
     labelled = sorted((r["v"], r["zone"]) for r in label_current_runs(read, ["entity"]).collect())
     assert labelled == [(1, "archive"), (2, "current")]
@@ -111,15 +111,18 @@ def test_landing_sink_partitions_by_entity_date_and_stamp(spark, small_dir, scra
 
 
 def test_day_slice_replaces_only_its_day(spark, scratch_dir):
-    from feedloom.operators.publish import overwrite_partitions
+    from feedloom.operators.publish import replace_day, write_snapshot
 
-    path = os.path.join(scratch_dir, "calls")
-    day1 = spark.createDataFrame([("c1", dt.date(2024, 2, 13)), ("c2", dt.date(2024, 2, 14))], "id string, day date")
-    overwrite_partitions(day1, path, ["day"])
+    root = os.path.join(scratch_dir, "calls")
+    published = spark.createDataFrame([("c1", dt.date(2024, 2, 13)), ("c2", dt.date(2024, 2, 14))],
+                                      "id string, day date")
+    first = write_snapshot(published, root, name="2024-02-15")
     rerun = spark.createDataFrame([("c3", dt.date(2024, 2, 14))], "id string, day date")
-    overwrite_partitions(rerun, path, ["day"])
-    got = sorted((r["id"], str(r["day"])) for r in spark.read.parquet(path).collect())
+    second = write_snapshot(replace_day(spark.read.parquet(first), rerun, "day", "2024-02-14"), root,
+                            name="2024-02-16")
+    got = sorted((r["id"], str(r["day"])) for r in spark.read.parquet(second).collect())
     assert got == [("c1", "2024-02-13"), ("c3", "2024-02-14")]
+    assert spark.read.parquet(first).count() == 2
 
 
 def test_snapshots_never_overwrite(spark, scratch_dir):

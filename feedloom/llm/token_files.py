@@ -13,10 +13,12 @@ doc_id are all written, one after the other; an empty table gives no segment.
 from __future__ import annotations
 
 import os
-import re
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -34,13 +36,18 @@ VOCABULARY = "word_bpe_49k.json"
 END_ID = 1
 # A segment is closed once it has this many ids.
 SEGMENT_IDS = 1 << 20
-# Words whose ids a task remembers; when full it starts anew.
-REMEMBERED_WORDS = 400_000
+# Words and stems whose ids a worker remembers from task to task; when full it starts anew.
+REMEMBERED_WORDS = 500_000
+REMEMBERED_STEMS = 500_000
 SEGMENTS = "part int, segment int, start long, n_ids long, doc_ids array<long>, lengths binary, ids binary"
 
-# Letters followed by plain punctuation: the vocabulary's split pattern always cuts between the two.
-_STEM = re.compile(r"([^\W\d_]+)([.,;:!?()|]*)\Z")
-_SIMPLE = re.compile(r"[A-Za-zÀ-ſ]+\Z")
+PUNCTUATION = ".,;:!?()|"
+# Up to this letter, lower case never depends on a letter's neighbours.
+LAST_LATIN = "\u017f"
+
+
+def _decoded(word: bytes) -> str:
+    return word.decode("utf-8", "replace")
 
 
 class WordEncoder:
@@ -56,48 +63,53 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.words: dict[bytes, bytes] = {}
-        self.pieces: dict[str, bytes] = {}
-
-    def _encode(self, parts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, dtype="<u4").tobytes()
-                for e in self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
+        self.pieces: dict[str, bytes] = {"": b""}
 
     def learn(self, words: set[bytes]) -> None:
-        if len(self.words) + len(words) > REMEMBERED_WORDS:
-            self.words.clear()
-            self.pieces.clear()
-        split: dict[bytes, tuple[str, ...]] = {}
-        for word in words:
-            text = word.decode("utf-8", "replace")
-            m = _STEM.match(text)
-            if m:
-                stem, tail = m.groups()
-                stem = stem.lower() if _SIMPLE.match(stem) else stem
-                split[word] = (stem, tail) if tail else (stem,)
-            else:
-                split[word] = (text,)
-        new = list({p for parts in split.values() for p in parts} - self.pieces.keys())
-        self.pieces.update(zip(new, self._encode(new)))
+        if len(self.pieces) > REMEMBERED_STEMS:
+            self.pieces = {"": b""}
+        own, stems, tails = list(words), [], []
+        for text in map(_decoded, own):
+            # The vocabulary's split pattern always cuts between letters and plain punctuation.
+            stem = text.rstrip(PUNCTUATION)
+            if not stem.isalpha():
+                stem = text
+            elif stem.isascii() or max(stem) <= LAST_LATIN:
+                tails.append(text[len(stem):])
+                stems.append(stem.lower())
+                continue
+            stems.append(stem)
+            tails.append(text[len(stem):])
+        new = list({*stems, *tails} - self.pieces.keys())
+        encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
+        self.pieces.update((piece, array("I", e.ids).tobytes()) for piece, e in zip(new, encoded))
         get = self.pieces.__getitem__
-        self.words.update((w, b"".join(map(get, parts))) for w, parts in split.items())
+        self.words.update(zip(own, map(add, map(get, stems), map(get, tails))))
 
     def ids(self, texts: list[str | None]) -> list[np.ndarray]:
         split = [(t or "").encode("utf-8", "replace").split() for t in texts]
         wanted = set().union(*split)
         missing = wanted - self.words.keys()
         if missing:
+            if len(self.words) + len(missing) > REMEMBERED_WORDS:
+                self.words.clear()
+                missing = wanted
             self.learn(missing)
-            if len(missing) < len(wanted) and not wanted <= self.words.keys():
-                self.learn(wanted - self.words.keys())
         get = self.words.__getitem__
         return [np.frombuffer(b"".join(map(get, words)), dtype="<u4") for words in split]
 
 
+@lru_cache(maxsize=1)
+def word_encoder(path: str) -> WordEncoder:
+    """The worker's encoder for a vocabulary file."""
+    return WordEncoder(path)
+
+
 def write_token_files(docs: DataFrame, vocabulary: str, path: str, end_id: int = END_ID,
                       segment_ids: int = SEGMENT_IDS) -> None:
     """Encode every text, append ``end_id`` and write the segments to ``path``."""
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(vocabulary)
+        encoder = word_encoder(vocabulary)
         end = np.array([end_id], dtype="<u4")
         part, number, start, held = TaskContext.get().partitionId(), 0, 0, 0
         doc_ids: list[int | None] = []

@@ -247,8 +247,10 @@ def repeated_ranges(docs: DataFrame, length: int = WINDOW_WORDS, group_fragments
 
 def without_repeats(docs: DataFrame, length: int = WINDOW_WORDS) -> DataFrame:
     """Each document's kept words as ``kept`` (joined by one space), with n_words and n_removed."""
+    # A range is one number: its start in the upper half, its end in the lower.
+    packed = F.shiftleft("start", 32).bitwiseOR(F.col("stop"))
     ranges = stored(repeated_ranges(docs, length).groupBy("doc_id")
-                    .agg(F.collect_list(F.struct("start", "stop")).alias("removed")), "ranges")
+                    .agg(F.collect_list(packed).alias("removed")), "ranges")
     size = ranges.agg(F.sum(F.size("removed")).alias("n")).first().n or 0
     rows = max(1, ranges.count())
 
@@ -259,10 +261,10 @@ def without_repeats(docs: DataFrame, length: int = WINDOW_WORDS) -> DataFrame:
                 words = (text or "").encode("utf-8", "surrogatepass").split()
                 total.append(len(words))
                 if removed.is_valid:
-                    ends = removed.values
+                    ends = removed.values.to_numpy()
                     step = np.zeros(len(words) + 1, dtype=np.int64)
-                    np.add.at(step, ends.field("start").to_numpy(), 1)
-                    np.add.at(step, ends.field("stop").to_numpy(), -1)
+                    np.add.at(step, ends >> 32, 1)
+                    np.add.at(step, ends & 0xFFFFFFFF, -1)
                     words = list(compress(words, (np.cumsum(step[:-1]) == 0).tolist()))
                 gone.append(total[-1] - len(words))
                 kept.append(b" ".join(words))
@@ -271,7 +273,7 @@ def without_repeats(docs: DataFrame, length: int = WINDOW_WORDS) -> DataFrame:
                                   names=["doc_id", "n_words", "n_removed", "kept"])
 
     return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-                .join(hinted(ranges, 32 + 16 * size // rows), "doc_id", "left")
+                .join(hinted(ranges, 48 + 8 * size // rows), "doc_id", "left")
                 .mapInArrow(cut, "doc_id long, n_words long, n_removed long, kept string"))
 
 

@@ -55,8 +55,9 @@ def budgets(supply: DataFrame, total: int | None, weights: dict[tuple[str, ...],
     rows = [("/".join(k), len(k), float(w)) for k, w in weights.items()]
     given = spark.createDataFrame(rows, "path string, depth int, weight double")
     supply = supply.withColumn("most", F.col("tokens") * max_epochs)
-    whole = F.lit(total) if total is not None else F.sum("tokens")
-    level = supply.agg(F.coalesce(whole, F.lit(0)).cast("double").alias("budget"))
+    if total is None:
+        total = supply.agg(F.sum("tokens").alias("n")).first().n or 0
+    level = None
     above: list[str] = []
     for depth, name in enumerate(LEVELS, 1):
         here = [*above, name]
@@ -64,7 +65,7 @@ def budgets(supply: DataFrame, total: int | None, weights: dict[tuple[str, ...],
         nodes = (nodes.withColumn("path", F.concat_ws("/", *here))
                       .join(F.broadcast(given.filter(F.col("depth") == depth).drop("depth")), "path", "left")
                       .withColumn("weight", F.coalesce("weight", F.lit(1.0))).filter("weight > 0"))
-        nodes = nodes.join(level, above) if above else nodes.crossJoin(F.broadcast(level))
+        nodes = nodes.join(level, above) if above else nodes.withColumn("budget", F.lit(float(total)))
         # Children fill up in the order of capacity by weight; the highest water level is the true one.
         order = Window.partitionBy(*above).orderBy(F.col("most") / F.col("weight"), name)
         before, rest = order.rowsBetween(Window.unboundedPreceding, -1), order.rowsBetween(0, Window.unboundedFollowing)

@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from .store import stored
+from .store import hinted, stored
 from .words import Words, text_chunks
 
 SAMPLE = 20_000
@@ -185,9 +185,9 @@ def in_held_out_fold(doc_id: str = "doc_id") -> Column:
 
 def train_on_labels(docs: DataFrame, labels: DataFrame) -> Model:
     """Learn from the documents that ``labels`` marks as good, without the held-out fold."""
-    good = labels.filter("quality = 1").select(F.col("doc_id").alias("labelled_id")).distinct()
+    good = stored(labels.filter("quality = 1").select(F.col("doc_id").alias("labelled_id")).distinct(), "good")
     rows = docs.select("doc_id", "text").filter(~in_held_out_fold())
-    return train(rows.join(good, F.col("doc_id") == F.col("labelled_id"), "left"), F.col("labelled_id").isNotNull())
+    return train(rows.join(hinted(good, 16), F.col("doc_id") == F.col("labelled_id"), "left"), F.col("labelled_id").isNotNull())
 
 
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:

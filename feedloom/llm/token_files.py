@@ -37,8 +37,8 @@ END_ID = 1
 # A segment is closed once it has this many ids.
 SEGMENT_IDS = 1 << 20
 # Words and stems whose ids a worker remembers from task to task; when full it starts anew.
-REMEMBERED_WORDS = 500_000
-REMEMBERED_STEMS = 500_000
+REMEMBERED_WORDS = 600_000
+REMEMBERED_STEMS = 900_000
 SEGMENTS = "part int, segment int, start long, n_ids long, doc_ids array<long>, lengths binary, ids binary"
 
 PUNCTUATION = ".,;:!?()|"

@@ -2,9 +2,10 @@
 
 A row starts a new version when its payload differs from the previous row
 of the same key. A window partitioned by key would put every row of a hot
-key (say one id landed again and again) into one task, so the rows are
-range-partitioned on (key, order) instead: a hot key is cut into ordered
-chunks that run in parallel. Each chunk marks its changes with a window
+key (say one id landed again and again) into one task, so a hot key is cut
+into ordered chunks that run in parallel. A row's chunk follows from its own
+first order column and fixed boundaries, so it is the same however often
+Spark computes the row. Each chunk marks its changes with a window
 over (key, chunk); a per-chunk summary (its first and last payload and its
 change count; one row per key and chunk) then repairs the first row of each
 chunk against the last row of the chunk before it and gives each chunk the
@@ -28,6 +29,27 @@ def _null_safe(keys: list[str], left: str, right: str) -> Column:
     return cond
 
 
+SAMPLE_ROWS = 5000
+
+
+def _chunk(df: DataFrame, keys: list[str], order: list[str], chunks: int) -> Column:
+    """The ordered chunk of each row: how many boundaries its first order column has reached.
+
+    The boundaries are quantiles of a sample and become literals. Any
+    boundaries give the same result; even ones only spread the work. NULLs
+    sort first and fall into chunk 0.
+    """
+    first = col(order[0])
+    sample = (df.where(first.isNotNull()).select(first.alias("v"), F.xxhash64(*[col(c) for c in keys + order]).alias("h"))
+                .orderBy("h").limit(SAMPLE_ROWS).select("v").collect())
+    values = sorted(r.v for r in sample)
+    bounds = sorted({values[i * len(values) // chunks] for i in range(1, chunks)}) if values else []
+    if not bounds:
+        return F.lit(0)
+    kind = df.select(first).schema[0].dataType
+    return F.size(F.filter(F.array(*[F.lit(b).cast(kind) for b in bounds]), lambda b: b <= first))
+
+
 def mark_versions(df: DataFrame, keys: list[str], order: list[str], compare: list[str],
                   chunks: int | None = None) -> DataFrame:
     """Add ``is_new`` (1 when ``compare`` differs from the key's previous row) and ``version``.
@@ -38,10 +60,10 @@ def mark_versions(df: DataFrame, keys: list[str], order: list[str], compare: lis
     """
     spark = df.sparkSession
     n = chunks or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(n, *[col(k) for k in keys], *[col(o) for o in order])
-                .withColumn("__chunk", F.spark_partition_id()))
+    ranged = df.withColumn("__chunk", _chunk(df, keys, order, n))
     w = Window.partitionBy(*[col(k) for k in keys], "__chunk").orderBy(*[col(o) for o in order])
-    payload = F.struct(*[col(c) for c in compare])
+    # A digest stands for the compared columns, so whole documents aren't shuffled.
+    payload = F.sha2(F.to_json(F.struct(*[col(c) for c in compare])), 256)
     marked = (ranged.withColumn("__p", payload)
                     .withColumn("__prev", F.lag("__p").over(w))
                     .withColumn("__chg", F.when(F.col("__prev").isNull()
@@ -82,8 +104,7 @@ def running_position(df: DataFrame, keys: list[str], order: list[str], value: st
     """
     spark = df.sparkSession
     n = chunks or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(n, *[col(k) for k in keys], *[col(o) for o in order])
-                .withColumn("__chunk", F.spark_partition_id()))
+    ranged = df.withColumn("__chunk", _chunk(df, keys, order, n))
     w = Window.partitionBy(*[col(k) for k in keys], "__chunk").orderBy(*[col(o) for o in order])
     v = F.coalesce(col(value), F.lit(0))
     local = (ranged.withColumn("__rn", F.row_number().over(w))

@@ -16,7 +16,7 @@ from ..operators.flatten import flatten_to_rows
 from ..operators.joins import broadcast_if_small
 from ..operators.latest import latest_per_key
 from ..operators.publish import audit_columns
-from ..sources.envelopes import (RUN_KEYS, assemble, assemble_cursor, assemble_numbered,
+from ..sources.envelopes import (JSON_SPACE, RUN_KEYS, assemble, assemble_cursor, assemble_numbered,
                                  explode_records, with_records)
 from ..sources.tables import read_table
 from . import DEFAULT_RUN_TS
@@ -193,7 +193,7 @@ def publish_countries(spark: SparkSession, base_dir: str, run_ts: str = DEFAULT_
     kept = assemble_cursor(p, stop_on_empty=False)
     first = F.get(F.from_json(F.col("body"), "array<map<string,string>>"), 0)
     entries = kept.select("tenant", "run_ts", "page_no",
-                          F.explode(F.when(F.ltrim("body").startswith("["), first))
+                          F.explode(F.when(F.ltrim("body", F.lit(JSON_SPACE)).startswith("["), first))
                            .alias("country_code", "country_name"))
     latest = latest_per_key(entries, ["tenant", "country_code"], ["run_ts", "page_no"])
     return audit_columns(latest.select("tenant", "country_code", "country_name"), run_ts)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ..functions.convert import iso_datetime
-from ..operators.flatten import array_widths, row_fanout, scalar_array_text, widen_array
+from ..operators.flatten import array_widths, row_fanout, scalar_array_text, strip_chars_everywhere, widen_array
 from ..operators.publish import audit_columns
 from ..operators.versions import mark_versions
 from . import DEFAULT_RUN_TS
@@ -30,11 +30,11 @@ def publish_contacts(spark: SparkSession, base_dir: str, run_ts: str = DEFAULT_R
     count is the widest array seen, and a contact with fewer elements has
     NULL slots. The widths come from one aggregate over every landing, so
     they never shrink when a later version has fewer elements. ``tag_ids``
-    is written as text ``[1, 2]``. Dates read ISO text as zoneless wall clock.
+    is written as text ``[1, 2]`` and ``;`` is deleted from all texts. Dates read ISO text as zoneless wall clock.
     """
     raw = landed(spark, base_dir, "contacts")
     widths = array_widths(raw, WIDE_CONTACT_ARRAYS)
-    latest = latest_records(raw)
+    latest = strip_chars_everywhere(latest_records(raw), ";", skip=tuple(LANDING_COLUMNS))
     wide = latest.drop(*[c for c in LANDING_COLUMNS if c != "tenant"])
     wide = wide.withColumns({"tag_ids": scalar_array_text(F.col("tag_ids")),
                              **{c: iso_datetime(F.col(c)) for c in CONTACT_DATETIMES}})

@@ -114,10 +114,15 @@ def _severity(state: Column) -> Column:
     return out
 
 
+def _plain_number(value: Column) -> Column:
+    """A number as decimal text with at least one decimal place, never with an exponent."""
+    return F.regexp_replace(value.cast("decimal(38,12)").cast("string"), r"(\.[0-9]*?[1-9]|\.0)0*$", "$1")
+
+
 def trigger_sentence(t: Column) -> Column:
     """'SUM Errors GreaterThanThreshold 80.0 for 2 period(s) of 300 seconds.'"""
     return F.concat_ws(" ", t.Statistic, t.MetricName, t.ComparisonOperator,
-                       t.Threshold.cast("string"), F.lit("for"), t.EvaluationPeriods.cast("string"),
+                       _plain_number(t.Threshold), F.lit("for"), t.EvaluationPeriods.cast("string"),
                        F.lit("period(s) of"), t.Period.cast("string"), F.lit("seconds."))
 
 

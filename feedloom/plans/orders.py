@@ -154,8 +154,10 @@ def contact_order_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     Orders are aggregated per contact before the join, so a house contact
     that holds a large share of the orders reaches the join as one row.
     """
-    orders = latest_records(landed(spark, base_dir, "orders"))
-    per_contact = (orders.groupBy(F.col("contact").getField("id").alias("id"))
+    orders = latest_records(landed(spark, base_dir, "orders")
+                            .select("id", "contact.id", "total_paid", "order_date", *LANDING_ORDER)
+                            .toDF("id", "contact_id", "total_paid", "order_date", *LANDING_ORDER))
+    per_contact = (orders.groupBy(F.col("contact_id").alias("id"))
                          .agg(F.count("*").alias("n_orders"),
                               F.sum("total_paid").alias("total_paid"),
                               F.max(iso_datetime(F.col("order_date"))).alias("last_order_date")))

@@ -80,7 +80,7 @@ def write_staging_tables(spark: SparkSession, base_dir: str, root: str, load: st
             rows.write.mode("errorifexists").partitionBy("tenant").parquet(path)
             results.append((e, "loaded", path, None))
         except Exception as err:  # a failed entity is reported, the others still load
-            results.append((e, "failed", None, str(err)[:500]))
+            results.append((e, "failed", None, str(err)))
     return spark.createDataFrame(results, "entity string, status string, path string, error string")
 
 

@@ -38,12 +38,14 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
     """A folder under the cluster's shared checkpoint directory.
 
     The directory comes from ``spark.checkpoint.dir``. Only when the session
-    has none (a local run or a test) is a fresh scratch folder created and
+    has none and runs on one machine (a local run or a test) is a fresh scratch folder created and
     registered, so that checkpoints and written tables always live in one
     place every executor can reach.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
         root = tempfile.mkdtemp(prefix="feedloom-")
         spark.conf.set("spark.checkpoint.dir", root)
         spark.sparkContext.setCheckpointDir(root)

@@ -24,6 +24,10 @@ RUN_KEYS = ["tenant", "api", "run_ts"]
 # APIs paged by number (0, 1, 2, ...) rather than by a next link.
 NUMBERED_APIS = ["payments", "sales_report", "goal_report"]
 
+# White space that JSON allows around values.
+JSON_SPACE = " \t\r\n"
+
+
 def _first_key() -> Column:
     """The first key of a JSON object body, in the body's own key order."""
     return F.get(F.json_object_keys(F.col("body")), 0)
@@ -38,7 +42,7 @@ def with_records(pages: DataFrame) -> DataFrame:
 
     Bodies that are not valid JSON get no shape and no records.
     """
-    is_array = F.ltrim(F.col("body")).startswith("[")
+    is_array = F.ltrim(F.col("body"), F.lit(JSON_SPACE)).startswith("[")
     top = F.from_json(F.col("body"), "array<variant>")
     v = F.col("__v")
     vtype = F.schema_of_variant(v)

@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from ..operators.joins import broadcast_if_small
-from ..operators.publish import audit_columns, upsert_latest
+from ..operators.latest import latest_per_key
+from ..operators.publish import audit_columns
 from ..plans import DEFAULT_RUN_TS
 from ..plans.ads import first_file_rows_per_new_day, staged_ads
 from ..plans.calls import export_rows
@@ -166,20 +167,19 @@ def _has_batch(spark: SparkSession, root: str, batch_id: int) -> bool:
 # --- order upsert ---------------------------------------------------------------------
 
 def order_upsert_batch(root: str):
-    """A ``foreachBatch`` function upserting one micro-batch into versioned snapshots.
+    """A ``foreachBatch`` function upserting one micro-batch of landed orders.
 
-    Micro-batch ``n`` reads snapshot ``n - 1`` and writes snapshot ``n`` as a
-    new attempt (see :func:`write_attempt`), so replaying a batch writes the
-    same table again. The landing order columns travel with every row, so a
-    late-arriving older landing of a key never replaces a newer one.
+    Each micro-batch writes only its own rows; readers take the newest row of
+    each key. The landing order columns travel with every row, so a
+    late-arriving older landing of a key never replaces a newer one. A batch
+    that is already committed is left as it is.
     """
     def upsert_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
+        if _has_batch(batch.sparkSession, root, batch_id):
+            return
         rows = publish_order_items(batch, F.current_timestamp().cast("timestamp_ntz"),
                                    keep_landing=True)
-        previous = committed_rows(spark, root, F.col("batch") == batch_id - 1).drop("batch", "attempt")
-        merged = upsert_latest(previous, rows, ORDER_KEYS, LANDING_ORDER)
-        write_attempt(merged, root, batch_id)
+        write_attempt(rows, root, batch_id)
 
     return upsert_batch
 
@@ -193,12 +193,9 @@ def empty_order_snapshot(spark: SparkSession, root: str) -> None:
 
 
 def latest_order_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    """The newest committed snapshot, without the landing order columns."""
-    newest = committed_attempts(spark, root).agg(F.max("batch").alias("batch"))
-    data = spark.read.parquet(os.path.join(root, "data"))
-    chosen = committed_attempts(spark, root).join(F.broadcast(newest), "batch", "left_semi")
-    snap = data.join(F.broadcast(chosen), ["batch", "attempt"], "left_semi")
-    return snap.drop("batch", "attempt", *LANDING_ORDER)
+    """The newest row of each key over all committed batches, without the landing order columns."""
+    rows = committed_rows(spark, root).drop("attempt")
+    return latest_per_key(rows, ORDER_KEYS, [*LANDING_ORDER, "batch"]).drop("batch", *LANDING_ORDER)
 
 
 def stream_upsert_orders(spark: SparkSession, base_dir: str, out_dir: str | None = None,
@@ -218,21 +215,35 @@ def ad_append_batch(target: DataFrame, root: str, run_ts):
     """A ``foreachBatch`` function appending one micro-batch of ad export rows by unseen day.
 
     Micro-batch ``n`` writes its appended rows as a new attempt of batch
-    ``n``; the days it must skip are the target's and those appended by the
-    committed batches before ``n``. Within a batch, files apply in landing
-    order.
+    ``n``, unless it is committed already. It skips the target's days and those
+    that another file filled in an earlier batch; a file that is split over
+    micro-batches keeps adding to its own days. Within a batch, files apply in
+    landing order.
     """
     def append_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        if _has_batch(spark, root, batch_id):
+            return
         rows = staged_ads(batch, target, keep=("file_name", "landed_ts"))
         earlier = committed_rows(spark, root, F.col("batch") < batch_id)
-        known = target.select("Day").unionByName(earlier.select("Day")).where(F.col("Day").isNotNull()).distinct()
-        fresh = audit_columns(first_file_rows_per_new_day(rows, known), run_ts).select(*target.columns)
+        known = target.select("Day").where(F.col("Day").isNotNull()).distinct()
+        filled = (earlier.where(F.col("Day").isNotNull()).groupBy("Day")
+                         .agg(F.min("file_name").alias("__filled_by")))
+        rows = (rows.join(filled, "Day", "left")
+                    .where(F.col("__filled_by").isNull() | (F.col("__filled_by") == F.col("file_name")))
+                    .drop("__filled_by"))
+        fresh = audit_columns(first_file_rows_per_new_day(rows, known), run_ts).select(*target.columns, "file_name")
         write_attempt(fresh, root, batch_id)
 
     return append_batch
 
 
+def empty_ad_batch(target: DataFrame, root: str) -> None:
+    """Write the empty batch ``-1`` that gives the appended rows their columns, once."""
+    if not _has_batch(target.sparkSession, root, -1):
+        write_attempt(target.limit(0).withColumn("file_name", F.lit(None).cast("string")), root, -1)
+
+
 def appended_ad_rows_of(spark: SparkSession, root: str, target: DataFrame) -> DataFrame:
     """Rows appended by every committed micro-batch."""
     return committed_rows(spark, root).select(*target.columns)
@@ -244,8 +255,7 @@ def stream_new_ad_days(spark: SparkSession, base_dir: str, out_dir: str | None =
     """Append arriving ad export rows for unseen days; returns the whole ad table."""
     out, cp = stream_folders(spark, "new_ad_days", out_dir)
     target = read_table(spark, base_dir, "ads_published")
-    if not _has_batch(spark, out, -1):
-        write_attempt(target.limit(0), out, -1)
+    empty_ad_batch(target, out)
     stream = landed_stream(spark, base_dir, "ad_rows", max_files_per_trigger)
     run_available(stream.writeStream.foreachBatch(ad_append_batch(target, out, run_ts))
                   .option("checkpointLocation", cp))

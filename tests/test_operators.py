@@ -169,3 +169,43 @@ def test_running_position_across_chunks_matches_brute_force(spark):
             want[(k, r[1])] = (n, total)
             total += r[2] or 0.0
     assert got == want
+
+
+def test_versions_and_positions_keep_every_row_of_a_large_hot_key(spark):
+    from feedloom.operators.versions import mark_versions, running_position
+
+    n = 60_000
+    df = (spark.range(n).select(F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 997).alias("k"),
+                                F.pmod(F.col("id") * 7919, F.lit(n)).alias("pos"), (F.col("id") % 5).alias("v"))
+               .repartition(16))
+    before = spark.conf.get("spark.sql.exchange.reuse")
+    try:
+        for reuse in ("true", "false"):
+            spark.conf.set("spark.sql.exchange.reuse", reuse)
+            marked = mark_versions(df, ["k"], ["pos"], ["v"])
+            assert marked.agg(F.count("*"), F.countDistinct("k", "pos")).first() == (n, n)
+            placed = running_position(df, ["k"], ["pos"], "v")
+            row = placed.where("k = 0").agg(F.count("*"), F.max("position"), F.countDistinct("position")).first()
+            assert len(set(row)) == 1 and row[0] >= n // 3
+            assert placed.count() == n
+    finally:
+        spark.conf.set("spark.sql.exchange.reuse", before)
+
+
+def test_array_bodies_may_start_with_any_white_space(spark):
+    from feedloom.sources.envelopes import with_records
+
+    bodies = ['[{"id":1}]', '\n\t [{"id":1},{"id":2}]', '\r\n{"tags":[{"id":3}]}']
+    rows = with_records(spark.createDataFrame([(b,) for b in bodies], "body string"))
+    assert [r.n_records for r in rows.select("n_records").collect()] == [1, 2, 1]
+
+
+def test_alarm_thresholds_are_plain_decimals(spark):
+    from feedloom.plans.ops import trigger_sentence
+
+    schema = ("t struct<Statistic:string,MetricName:string,ComparisonOperator:string,Threshold:double,"
+              "EvaluationPeriods:int,Period:int>")
+    values = [80.0, 20000000.0, 0.25, 0.00001]
+    df = spark.createDataFrame([(("SUM", "Errors", "GreaterThanThreshold", v, 2, 300),) for v in values], schema)
+    texts = [r[0].split()[3] for r in df.select(trigger_sentence(F.col("t"))).collect()]
+    assert texts == ["80.0", "20000000.0", "0.25", "0.00001"]

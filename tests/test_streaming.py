@@ -104,8 +104,8 @@ def test_ad_days_stream_matches_ordered_replay(spark, small_dir, scratch_dir):
 
 
 def test_replayed_micro_batches_change_nothing(spark, small_dir, scratch_dir):
-    from feedloom.streaming.feeds import (ad_append_batch, appended_ad_rows_of, empty_order_snapshot,
-                                          latest_order_snapshot, order_upsert_batch, write_attempt)
+    from feedloom.streaming.feeds import (ad_append_batch, appended_ad_rows_of, empty_ad_batch,
+                                          empty_order_snapshot, latest_order_snapshot, order_upsert_batch)
 
     orders = read_table(spark, small_dir, "crm_orders")
     paths = sorted(r[0] for r in orders.select("landed_path").distinct().collect())
@@ -118,20 +118,35 @@ def test_replayed_micro_batches_change_nothing(spark, small_dir, scratch_dir):
     checked = [c for c in STREAMED_ORDER_COLUMNS if c != "upd_date"]
     expected = publish_orders(spark, small_dir).select(*checked)
     assert same_rows(latest_order_snapshot(spark, root).select(*checked), expected)
-    # The replay rewrites snapshot 1 from snapshot 0 and the same batch: same rows.
+    before = latest_order_snapshot(spark, root).select(*STREAMED_ORDER_COLUMNS).collect()
     upsert(second, 1)
-    assert same_rows(latest_order_snapshot(spark, root).select(*checked), expected)
+    after = latest_order_snapshot(spark, root).select(*STREAMED_ORDER_COLUMNS).collect()
+    assert sorted(map(str, before)) == sorted(map(str, after))
 
     ads_root = os.path.join(scratch_dir, "ads")
     target = read_table(spark, small_dir, "ads_published")
-    write_attempt(target.limit(0), ads_root, -1)
+    empty_ad_batch(target, ads_root)
     rows = read_table(spark, small_dir, "ad_rows")
     files = [r[0] for r in rows.groupBy("file_name").agg(F.min("landed_ts").alias("t"))
              .orderBy("t", "file_name").collect()]
     append = ad_append_batch(target, ads_root, "2024-04-01 00:00:00")
     half = len(files) // 2
     append(rows.where(F.col("file_name").isin(files[:half])), 0)
-    for _ in range(2):
+    for _ in range(2):  # the second time is a replay
         append(rows.where(F.col("file_name").isin(files[half:])), 1)
         appended = appended_ad_rows_of(spark, ads_root, target)
         assert same_rows(target.unionByName(appended), replayed_ad_table(spark, small_dir))
+
+
+def test_ad_file_split_over_micro_batches_keeps_all_rows(spark, small_dir, scratch_dir):
+    from feedloom.streaming.feeds import ad_append_batch, appended_ad_rows_of, empty_ad_batch
+
+    target = read_table(spark, small_dir, "ads_published").limit(0)
+    empty_ad_batch(target, scratch_dir)
+    rows = read_table(spark, small_dir, "ad_rows")
+    first = rows.agg(F.min("file_name")).first()[0]
+    own = rows.where(F.col("file_name") == first)
+    append = ad_append_batch(target, scratch_dir, "2024-04-01 00:00:00")
+    append(own.where("row_no % 2 = 0"), 0)
+    append(own.where("row_no % 2 = 1"), 1)
+    assert appended_ad_rows_of(spark, scratch_dir, target).count() == own.count()

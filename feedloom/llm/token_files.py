@@ -37,17 +37,24 @@ END_ID = 1
 # A segment is closed once it has this many ids.
 SEGMENT_IDS = 1 << 20
 # Words and stems whose ids a worker remembers from task to task; when full it starts anew.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 450_000
 REMEMBERED_STEMS = 900_000
+# Words given to the tokenizer at once; its full results take far more memory than the ids.
+ENCODED_AT_ONCE = 4096
 SEGMENTS = "part int, segment int, start long, n_ids long, doc_ids array<long>, lengths binary, ids binary"
 
-PUNCTUATION = ".,;:!?()|"
+PUNCTUATION = b".,;:!?()|"
 # Up to this letter, lower case never depends on a letter's neighbours.
 LAST_LATIN = "\u017f"
 
 
-def _decoded(word: bytes) -> str:
-    return word.decode("utf-8", "replace")
+def _split_word(word: bytes) -> tuple[bytes, bytes]:
+    """A word beyond ASCII as the part that is encoded once for all its spellings, and its punctuation."""
+    stem = word.rstrip(PUNCTUATION)
+    text = stem.decode("utf-8")
+    if not text.isalpha():
+        return word, b""
+    return text.lower().encode("utf-8") if max(text) <= LAST_LATIN else stem, word[len(stem):]
 
 
 class WordEncoder:
@@ -63,27 +70,27 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.words: dict[bytes, bytes] = {}
-        self.pieces: dict[str, bytes] = {"": b""}
+        self.stems: dict[bytes, bytes] = {b"": b""}
 
     def learn(self, words: set[bytes]) -> None:
-        if len(self.pieces) > REMEMBERED_STEMS:
-            self.pieces = {"": b""}
+        if len(self.stems) > REMEMBERED_STEMS:
+            self.stems = {b"": b""}
         own, stems, tails = list(words), [], []
-        for text in map(_decoded, own):
-            # The vocabulary's split pattern always cuts between letters and plain punctuation.
-            stem = text.rstrip(PUNCTUATION)
-            if not stem.isalpha():
-                stem = text
-            elif stem.isascii() or max(stem) <= LAST_LATIN:
-                tails.append(text[len(stem):])
-                stems.append(stem.lower())
-                continue
+        for word in own:
+            # The vocabulary ignores case and always cuts between letters and plain punctuation.
+            stem = word.rstrip(PUNCTUATION)
+            if stem.isalpha():
+                stem, tail = stem.lower(), word[len(stem):]
+            else:
+                stem, tail = (word, b"") if word.isascii() else _split_word(word)
             stems.append(stem)
-            tails.append(text[len(stem):])
-        new = list({*stems, *tails} - self.pieces.keys())
-        encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.pieces.update((piece, array("I", e.ids).tobytes()) for piece, e in zip(new, encoded))
-        get = self.pieces.__getitem__
+            tails.append(tail)
+        new = list({*stems, *tails} - self.stems.keys())
+        for at in range(0, len(new), ENCODED_AT_ONCE):
+            part = new[at:at + ENCODED_AT_ONCE]
+            encoded = self.tokenizer.encode_batch_fast([w.decode("utf-8") for w in part], add_special_tokens=False)
+            self.stems.update((word, array("I", e.ids).tobytes()) for word, e in zip(part, encoded))
+        get = self.stems.__getitem__
         self.words.update(zip(own, map(add, map(get, stems), map(get, tails))))
 
     def ids(self, texts: list[str | None]) -> list[np.ndarray]:
@@ -92,7 +99,7 @@ class WordEncoder:
         missing = wanted - self.words.keys()
         if missing:
             if len(self.words) + len(missing) > REMEMBERED_WORDS:
-                self.words.clear()
+                self.words = {}
                 missing = wanted
             self.learn(missing)
         get = self.words.__getitem__

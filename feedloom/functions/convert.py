@@ -10,14 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Month-first date-time as exported by the call centre and spreadsheets;
-# single-digit months, days and hours are accepted.
-US_TIMESTAMP = "M/d/yyyy H:m:s"
+# Month-first dates as exported by the call centre and spreadsheets;
+# single-digit months and days are accepted.
 US_DATE = "M/d/yyyy"
 # Day, English month name (full or abbreviated) and year: 5-January-2024.
 MONTH_NAME_DATES = ("d-MMMM-yyyy", "d-MMM-yyyy")
-# Compact date-time used by payment and report records: 20240105T23:30:00.
-COMPACT_TIMESTAMP = "yyyyMMdd'T'HH:mm:ss"
 # Duration text: any number of hours, then two-digit minutes and seconds.
 DURATION_PATTERN = r"^([0-9]+):([0-5][0-9]):([0-5][0-9])$"
 _EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
@@ -26,7 +23,7 @@ _EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 # guards keep the work proportional to the text that can parse at all;
 # each guard is looser than its parser, so it never changes a result.
 _US_TIMESTAMP_SHAPE = r"^[0-9]+/[0-9]+/[+-]?[0-9]+ [0-9]+:[0-9]+:[0-9]+$"
-_COMPACT_SHAPE = r"^[+-]?[0-9]+T[0-9]+:[0-9]+:[0-9]+$"
+_COMPACT_SHAPE = r"^[0-9]{8}T[0-9]{2}:[0-9]{2}:[0-9]{2}$"
 # Decimal text may use any Unicode digit and be padded with blanks or
 # control characters, as the decimal cast accepts.
 _PAD = r"[\s\p{Z}\p{Cc}]*"
@@ -37,9 +34,15 @@ def _ntz(c: Column) -> Column:
     return c.cast("timestamp_ntz")
 
 
+def _at_time(day: Column, time: Column) -> Column:
+    """A date at ``H:M:S``, built without the session zone, so that no clock change moves it."""
+    h, m, s = (F.split_part(time, F.lit(":"), F.lit(k)).try_cast("int") for k in (1, 2, 3))
+    return F.when((h < 24) & (m < 60) & (s < 60), F.timestamp_add("SECOND", h * 3600 + m * 60 + s, _ntz(day)))
+
+
 def parse_us_timestamp(c: Column) -> Column:
     """``1/5/2024 9:03:07`` to a zoneless date-time; impossible dates are NULL."""
-    return F.when(c.rlike(_US_TIMESTAMP_SHAPE), _ntz(F.try_to_timestamp(c, F.lit(US_TIMESTAMP))))
+    return F.when(c.rlike(_US_TIMESTAMP_SHAPE), _at_time(parse_us_date(c), F.substring_index(c, " ", -1)))
 
 
 def parse_us_date(c: Column) -> Column:
@@ -69,7 +72,8 @@ def compact_to_iso_text(c: Column) -> Column:
 
 def compact_timestamp(c: Column) -> Column:
     """``20240105T23:30:00`` to a zoneless date-time."""
-    return F.when(c.rlike(_COMPACT_SHAPE), _ntz(F.try_to_timestamp(c, F.lit(COMPACT_TIMESTAMP))))
+    day = F.try_to_date(F.substring(c, 1, 8), "yyyyMMdd")
+    return F.when(c.rlike(_COMPACT_SHAPE), _at_time(day, F.substring_index(c, "T", -1)))
 
 
 def compact_to_midnight(c: Column) -> Column:

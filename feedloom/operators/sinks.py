@@ -27,14 +27,15 @@ def promote_zone(df: DataFrame, path: str, run_stamp: str) -> bool:
 
     Earlier runs stay in place, so the zone keeps its history. The run's
     folder is written once: a rerun of a run already promoted adds nothing
-    and returns False, and nothing in the zone is ever overwritten.
+    and returns False, and nothing in the zone is ever overwritten. A folder
+    that a crashed promotion left without rows is filled by the rerun.
     """
     target = os.path.join(path, f"__run={run_stamp}")
     try:
         df.sparkSession.read.parquet(target).limit(0).count()
         return False
     except AnalysisException:
-        df.write.mode("errorifexists").parquet(target)
+        df.write.mode("append").parquet(target)
         return True
 
 

@@ -7,8 +7,8 @@ import os
 
 
 from feedloom.operators.sinks import label_current_runs, promote_zone, write_csv
-from feedloom.sources.files import (entity_route, on_run_date, read_call_drop, read_csv_files,
-                                    read_json_batches, run_stamp_from_path)
+from feedloom.sources.files import (entity_route, export_file_status, json_batch_status, on_run_date, read_call_drop,
+                                    read_csv_files, read_export_rows, read_json_batches, run_stamp_from_path)
 
 
 def _write(path: str, text: str) -> None:
@@ -135,3 +135,36 @@ def test_snapshots_never_overwrite(spark, scratch_dir):
     assert first != second
     assert spark.read.parquet(first).count() == 1
     assert spark.read.parquet(second).count() == 2
+
+
+def test_exports_with_other_headers_keep_their_cells(spark, scratch_dir):
+    # Made-up exports: another column order, another column, and a file cut off in its last row.
+    _write(os.path.join(scratch_dir, "a-1.csv"), "Call Id,Agent\nc1,Ann\nc2,Bob\n")
+    _write(os.path.join(scratch_dir, "a-2.csv"), "Agent,Call Id,Queue\nCid,c3,q\n")
+    _write(os.path.join(scratch_dir, "a-3.csv"), "Call Id,Agent\nc4,Dan\nc5")
+    got = {r["Call Id"]: (r["Agent"], r["Queue"]) for r in read_csv_files(spark, scratch_dir).collect()}
+    assert got == {"c1": ("Ann", None), "c2": ("Bob", None), "c3": ("Cid", "q"), "c4": ("Dan", None), "c5": (None, None)}
+    rows = read_export_rows(spark, scratch_dir)
+    landed = {(r["file_name"], r["row_no"]): r["record"] for r in rows.collect()}
+    assert landed["a-1.csv", 2] == {"Call Id": "c2", "Agent": "Bob"}
+    assert landed["a-2.csv", 1] == {"Agent": "Cid", "Call Id": "c3", "Queue": "q"}
+    status = {r["file_name"]: (r["status"], r["n_rows"]) for r in export_file_status(rows).collect()}
+    assert status == {"a-1.csv": ("loaded", 2), "a-2.csv": ("loaded", 1), "a-3.csv": ("malformed", 2)}
+
+
+def test_corrupt_json_batch_is_reported_and_others_load(spark, scratch_dir):
+    # Made-up batches: the second is cut off.
+    _write(os.path.join(scratch_dir, "good.json"), '[{"id": 1}, {"id": 2}]')
+    _write(os.path.join(scratch_dir, "cut.json"), '[{"id": 3}, {"id": ')
+    status = {os.path.basename(r["landed_path"]): (r["status"], r["n_records"])
+              for r in json_batch_status(spark, scratch_dir, "id bigint").collect()}
+    assert status == {"good.json": ("loaded", 2), "cut.json": ("corrupt", 0)}
+    assert sorted(r["id"] for r in read_json_batches(spark, scratch_dir, "id bigint").collect()) == [1, 2]
+
+
+def test_promotion_fills_a_folder_left_by_a_crash(spark, scratch_dir):
+    os.makedirs(os.path.join(scratch_dir, "__run=r1", "_temporary"))
+    rows = spark.createDataFrame([(1,)], "v int")
+    assert promote_zone(rows, scratch_dir, "r1")
+    assert not promote_zone(rows, scratch_dir, "r1")
+    assert spark.read.parquet(os.path.join(scratch_dir, "__run=r1")).count() == 1

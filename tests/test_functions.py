@@ -109,8 +109,6 @@ def test_parse_guards_never_change_a_result(spark):
     from hypothesis import HealthCheck, given, settings
     from hypothesis import strategies as st
 
-    from feedloom.functions.convert import COMPACT_TIMESTAMP, US_TIMESTAMP
-
     alphabet = st.sampled_from(list("0123456789/ :.+-eEdDfT\t\n ١٢\x01x"))
     texts = st.lists(st.text(alphabet, max_size=22), min_size=50, max_size=50)
     seeds = ["1/5/2024 9:03:07", "20240105T23:30:00", " +1.5e3 ", "١.٢", "12.0", "1/5/+2024 1:1:1"]
@@ -121,8 +119,8 @@ def test_parse_guards_never_change_a_result(spark):
         df = spark.createDataFrame([(v,) for v in values + seeds], "t string")
         t = F.col("t")
         pairs = [
-            (parse_us_timestamp(t), F.try_to_timestamp(t, F.lit(US_TIMESTAMP)).cast("timestamp_ntz")),
-            (compact_timestamp(t), F.try_to_timestamp(t, F.lit(COMPACT_TIMESTAMP)).cast("timestamp_ntz")),
+            (parse_us_timestamp(t), F.try_to_timestamp(t, F.lit("M/d/yyyy H:m:s")).cast("timestamp_ntz")),
+            (compact_timestamp(t), F.try_to_timestamp(t, F.lit("yyyyMMdd'T'HH:mm:ss")).cast("timestamp_ntz")),
             (decimal_text(t, 10, 3), t.try_cast("decimal(10,3)")),
             (integral_text(t), t.try_cast("decimal(38,6)").try_cast("bigint")),
         ]
@@ -133,3 +131,18 @@ def test_parse_guards_never_change_a_result(spark):
         assert df.where(cond).count() == 0
 
     check()
+
+
+def test_wall_clock_times_do_not_depend_on_the_session_zone(spark):
+    from feedloom.functions.convert import compact_timestamp, parse_us_timestamp
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        # Half past two does not exist in New York on this day.
+        row = spark.createDataFrame([("3/10/2024 2:30:00", "20240310T02:30:00", "3/10/2024 24:00:00")], "a string, b string, c string")
+        got = row.select(parse_us_timestamp(row.a).cast("string"), compact_timestamp(row.b).cast("string"),
+                         parse_us_timestamp(row.c).cast("string")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert tuple(got) == ("2024-03-10 02:30:00", "2024-03-10 02:30:00", None)

@@ -170,17 +170,19 @@ def _text(raw: str) -> Column:
     return null_if_missing(F.try_element_at(F.col("record"), F.lit(raw)))
 
 
-def unique_calls(spark: SparkSession, base_dir: str, fields: dict[str, str]) -> DataFrame:
+def unique_calls(spark: SparkSession, base_dir: str, fields: dict[str, str],
+                 exact: dict[str, str] | None = None) -> DataFrame:
     """Each call once: of a Call Id's rows, the latest landed, then greatest file and row.
 
     ``fields`` maps output column names to the raw headers they read; only
     those cells (NA tokens as NULL) travel through the shuffle, never the
-    whole record. Calls whose start time does not read are left out; the
+    whole record. ``exact`` does the same for cells copied as they are. Calls whose start time does not read are left out; the
     parsed time is ``call_time``.
     """
     rows = csv_rows(call_rows(spark, base_dir)).select(
         "landed_ts", "file_name", "row_no", _text("Call Id").alias("call_id"),
-        _text("Flow Start Time").alias("__start"), *[_text(raw).alias(n) for n, raw in fields.items()])
+        _text("Flow Start Time").alias("__start"), *[_text(raw).alias(n) for n, raw in fields.items()],
+        *[F.try_element_at("record", F.lit(raw)).alias(n) for n, raw in (exact or {}).items()])
     latest = latest_per_key(rows.where(F.col("call_id").isNotNull()), ["call_id"],
                             ["landed_ts", "file_name", "row_no"])
     return (latest.withColumn("call_time", parse_us_timestamp(F.col("__start")))
@@ -348,11 +350,12 @@ SELECT column_name,
             ELSE 'text' END AS inferred_type
 FROM c, n GROUP BY column_name"""
 
-_UNIQUE_CALLS = f"""
+UNIQUE_CALLS_SQL = f"""
 WITH r AS (SELECT landed_ts, file_name, row_no, {_cell_sql('Call Id')} AS call_id,
                   {_cell_sql('Flow Start Time')} AS st, {_cell_sql('Member')} AS member,
                   {_cell_sql('Talk Time')} AS talk, {_cell_sql('Handle Time')} AS handle,
-                  {_cell_sql('Disposition')} AS disposition
+                  {_cell_sql('Disposition')} AS disposition, {_cell_sql('Ext CRMID')} AS crm_id,
+                  record['Member'] AS raw_member
            FROM call_rows WHERE suffix(file_name, '.csv')),
 u AS (SELECT * FROM r WHERE call_id IS NOT NULL
       QUALIFY row_number() OVER (PARTITION BY call_id ORDER BY landed_ts DESC, file_name DESC, row_no DESC) = 1)
@@ -363,7 +366,7 @@ SELECT member, CAST(call_time AS DATE) AS call_date, count(*) AS calls,
        CAST(coalesce(sum({_DURATION_SECONDS_SQL.format('talk')}), 0) AS BIGINT) AS talk_seconds,
        CAST(coalesce(sum({_DURATION_SECONDS_SQL.format('handle')}), 0) AS BIGINT) AS handle_seconds,
        count(*) FILTER (WHERE disposition = 'Sale') AS sales
-FROM ({_UNIQUE_CALLS}) WHERE call_time IS NOT NULL GROUP BY 1, 2"""
+FROM ({UNIQUE_CALLS_SQL}) WHERE call_time IS NOT NULL GROUP BY 1, 2"""
 
 STAMPED_EXPORT_ROWS_SQL = r"""
 SELECT file_name, row_no,

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from ..functions.convert import iso_date, iso_datetime
 from ..operators.latest import latest_per_key
@@ -192,3 +193,99 @@ def publish_account_profile(spark: SparkSession, base_dir: str, run_ts: str = DE
                         "time_zone string, logo_url string, currency_code string, language_tag string, "
                         "business_type string, business_primary_color string, business_secondary_color string",
                         run_ts, ("address",))
+
+
+# The fields that name a row of each entity's table; an element's own fields follow the name of its list.
+ENTITY_KEYS = {
+    "accountProfile": [], "affiliateCommissions": ["invoice_id"], "affiliateModel": ["id"], "affiliatePrograms": ["id"],
+    "affiliateRedirects": ["id", "program_ids"], "affiliates": ["id"], "campaigns": ["id"], "companies": ["id"],
+    "files": ["id"], "merchants": ["merchant_accounts.id"], "opportunities": ["id"],
+    "products": ["id", "subscription_plans.id"], "subscriptions": ["id"], "tags": ["id"], "userInfo": ["global_user_id"],
+}
+ENTITY_LISTS = {"affiliateRedirects": "program_ids", "merchants": "merchant_accounts", "products": "subscription_plans"}
+
+
+def _by_api(values: dict[str, Column]) -> Column:
+    """The value that belongs to the row's API, NULL for all others."""
+    return F.coalesce(*[F.when(F.col("api") == api, v) for api, v in values.items()])
+
+
+def _key(api: str, place: int) -> Column:
+    names, rows_of = ENTITY_KEYS[api], ENTITY_LISTS.get(api)
+    if place >= len(names):
+        return F.lit(None).cast("bigint")
+    if rows_of and names[place].startswith(rows_of):
+        return F.try_variant_get("element", "$" + names[place][len(rows_of):], "bigint")
+    return F.try_variant_get("record", f"$.{names[place]}", "bigint")
+
+
+def entity_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each landing changed in the published entity tables.
+
+    Per landing: its flattened rows, those without a key, the keys it added
+    and replaced, and the size of the tenant's table afterwards. All entities
+    are read in one pass; a key is added by the first landing that holds it.
+    """
+    pages = _pages(spark, base_dir).where(F.col("api").isin(list(ENTITY_KEYS)))
+    landing = ["tenant", "api", "run_ts"]
+    records = explode_records(assemble_cursor(with_records(pages)))
+    elements = _by_api({a: F.try_variant_get("record", f"$.{name}", "array<variant>") for a, name in ENTITY_LISTS.items()})
+    rows = records.select(*landing, "record", F.explode_outer(elements).alias("element"))
+    keyed = rows.select(*landing, *[_by_api({a: _key(a, i) for a in ENTITY_KEYS}).alias(f"key{i}") for i in (0, 1)])
+    has_key = F.col("key0").isNotNull() | F.col("api").isin([a for a, names in ENTITY_KEYS.items() if not names])
+    per_key = keyed.groupBy(*landing, "key0", "key1").agg(F.count("*").alias("n"))
+    first = (per_key.groupBy("tenant", "api", "key0", "key1").agg(F.min("run_ts").alias("run_ts"))
+                    .where(has_key).groupBy(*landing).agg(F.count("*").alias("inserted")))
+    counts = per_key.groupBy(*landing).agg(F.sum("n").alias("n_rows"), F.sum(F.when(~has_key, F.col("n"))).alias("unkeyed"),
+                                           F.count_if(has_key).alias("keys"))
+    count = {c: F.coalesce(c, F.lit(0)).cast("bigint") for c in ("n_rows", "unkeyed", "keys", "inserted")}
+    so_far = Window.partitionBy("tenant", "api").orderBy("run_ts").rowsBetween(Window.unboundedPreceding, 0)
+    return (pages.select(*landing).distinct().join(counts, landing, "left").join(first, landing, "left").withColumns(count)
+                 .select(*landing, "n_rows", "unkeyed", "inserted", (F.col("keys") - F.col("inserted")).alias("replaced"),
+                         F.sum("inserted").over(so_far).alias("table_rows")))
+
+
+def opportunity_stage_times(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How often and how long opportunities stayed in each stage, per tenant.
+
+    A stay begins where an opportunity's stage differs from that of its
+    previous landing and ends where the next begins. Windows hold at most one
+    row per landing of one opportunity.
+    """
+    pages = _pages(spark, base_dir).where(F.col("api") == "opportunities")
+    records = explode_records(assemble_cursor(with_records(pages))).select(
+        "tenant", "run_ts", "page_no", "pos", F.try_variant_get("record", "$.id", "bigint").alias("id"),
+        F.try_variant_get("record", "$.stage.id", "bigint").alias("stage_id"))
+    landed = latest_per_key(records.where("id IS NOT NULL"), ["tenant", "id", "run_ts"], ["page_no", "pos"])
+    w = Window.partitionBy("tenant", "id").orderBy("run_ts")
+    begins = F.lag("run_ts").over(w).isNull() | ~F.col("stage_id").eqNullSafe(F.lag("stage_id").over(w))
+    stays = landed.withColumn("begins", begins).where("begins").withColumn("until", F.lead("run_ts").over(w))
+    seconds = (F.col("until") - F.col("run_ts")).cast("interval second").cast("decimal(18,6)")
+    return (stays.groupBy("tenant", "stage_id")
+                 .agg(F.count("*").alias("stays"), F.count_if(F.col("until").isNull()).alias("open_stays"),
+                      (F.avg(seconds.cast("double")) / 86400).alias("avg_days")))
+
+
+def subscription_churn_monthly(spark: SparkSession, base_dir: str, last_month: str = "2024-03-01") -> DataFrame:
+    """Subscriptions started, ended and still active per tenant, product and month.
+
+    Those without a start or with an end before it don't count. Months without
+    a start or end appear while subscriptions remain active.
+    """
+    group = ["tenant", "product_id"]
+    subscriptions = publish_subscriptions(spark, base_dir).where("start_date IS NOT NULL AND (end_date IS NULL OR end_date >= start_date)")
+    changes = subscriptions.select(*group, F.inline(F.array(
+        F.struct(F.col("start_date").alias("day"), F.lit(1).alias("started"), F.lit(0).alias("ended")),
+        F.struct(F.col("end_date").alias("day"), F.lit(0).alias("started"), F.lit(1).alias("ended")))))
+    last = F.lit(last_month).cast("date")
+    monthly = (changes.groupBy(*group, F.trunc("day", "month").cast("date").alias("month"))
+                      .agg(F.sum("started").alias("started"), F.sum("ended").alias("ended")).where(F.col("month") <= last))
+    w = Window.partitionBy(*group).orderBy("month")
+    active = F.sum(F.col("started") - F.col("ended")).over(w.rowsBetween(Window.unboundedPreceding, 0))
+    until = F.coalesce(F.add_months(F.lead("month").over(w), -1), last)
+    spread = monthly.select("*", active.alias("active_at_end"), until.alias("until")).select(
+        *group, "started", "ended", "active_at_end",
+        F.posexplode(F.sequence("month", "until", F.expr("INTERVAL 1 MONTH"))).alias("later", "month"))
+    own = {c: F.when(F.col("later") == 0, F.col(c)).otherwise(0).cast("bigint") for c in ("started", "ended")}
+    return (spread.withColumns(own).where("started > 0 OR ended > 0 OR active_at_end > 0")
+                  .select(*group, "month", "started", "ended", "active_at_end"))

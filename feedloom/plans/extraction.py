@@ -9,11 +9,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from ..functions.convert import iso_datetime
 from ..operators.joins import broadcast_if_small
 from ..operators.versions import running_position
 from ..sources.tables import read_table
+from .api_feeds import RECORDS_PER_RUN_SQL, rows_extracted_per_run
 
 ATTEMPT_KEYS = ["tenant", "api", "event_id"]
 
@@ -117,9 +119,32 @@ def extraction_health_daily(spark: SparkSession, base_dir: str) -> DataFrame:
                    .cast("bigint").alias("rows_extracted")))
 
 
-def history_rows(attempts: DataFrame, run_id_cols: list[str]) -> DataFrame:
-    """Persistable history rows with a deterministic id from the attempt's identity."""
-    return attempts.withColumn("id", F.xxhash64(*run_id_cols))
+def append_run_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The extraction history: one row per run of an enabled API source, and per run date that a source missed.
+
+    The window of a run date reaches back to the tenant's previous run date,
+    or one day for its first.
+    """
+    config = read_table(spark, base_dir, "source_config")
+    sources = config.where((F.col("kind") == "api") & F.col("status")).select("tenant", F.col("name").alias("api")).distinct()
+    runs = (rows_extracted_per_run(spark, base_dir).join(sources, ["tenant", "api"], "left_semi")
+            .select("tenant", "api", F.to_date("run_ts").alias("day"), "run_ts", "records"))
+    previous = F.lag("day").over(Window.partitionBy("tenant").orderBy("day"))
+    days = (runs.select("tenant", "day").distinct()
+                .withColumn("since", F.coalesce(previous, F.date_sub("day", 1)).cast("timestamp_ntz")))
+    return (sources.join(days, "tenant").join(runs, ["tenant", "api", "day"], "left")
+                   .select("tenant", "api", F.col("day").cast("string").alias("event_id"),
+                           F.when(F.col("run_ts").isNotNull(), "yes").otherwise("no").alias("isExecuted"),
+                           F.col("run_ts").alias("startingTime"), F.col("records").alias("rows_extracted"),
+                           "since", F.col("day").cast("timestamp_ntz").alias("until")))
+
+
+def write_run_history(history: DataFrame, table_path: str, known: DataFrame | None = None) -> None:
+    """Append the history rows that ``known``, usually the table read back, does not hold yet."""
+    if known is not None:
+        same = [history[c].eqNullSafe(known[c]) for c in ("tenant", "api", "event_id", "startingTime")]
+        history = history.join(known, same, "left_anti")
+    history.write.mode("append").parquet(table_path)
 
 
 # Reference SQL (DuckDB dialect) for the run-history reports; the tests
@@ -175,3 +200,14 @@ SELECT s.tenant, s.name AS api, coalesce(last.u, TIMESTAMP '2024-03-31 00:00:00'
        TIMESTAMP '2024-04-01 00:00:00' AS until
 FROM source_config s LEFT JOIN last ON s.tenant = last.tenant AND s.name = last.api
 WHERE s.kind = 'api' AND s.status"""
+
+
+RUN_AND_MISSED_DAY_HISTORY_SQL = f"""
+WITH s AS (SELECT DISTINCT tenant, name AS api FROM source_config WHERE kind = 'api' AND status),
+r AS (SELECT tenant, api, run_ts, CAST(run_ts AS DATE) AS day, records
+      FROM ({RECORDS_PER_RUN_SQL}) SEMI JOIN s USING (tenant, api)),
+d AS (SELECT tenant, day, coalesce(lag(day) OVER (PARTITION BY tenant ORDER BY day), day - 1) AS since
+      FROM (SELECT DISTINCT tenant, day FROM r))
+SELECT tenant, api, CAST(day AS VARCHAR) AS event_id, CASE WHEN run_ts IS NULL THEN 'no' ELSE 'yes' END AS isExecuted,
+       run_ts AS startingTime, records AS rows_extracted, CAST(since AS TIMESTAMP) AS since, CAST(day AS TIMESTAMP) AS until
+FROM s JOIN d USING (tenant) LEFT JOIN r USING (tenant, api, day)"""

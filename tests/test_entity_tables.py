@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from datetime import datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 
@@ -68,3 +68,57 @@ def test_entities_equal_a_plain_reading(spark, folder):
     assert got.keys() == want.keys()
     assert all((got[k].name, got[k].published_status) == (text(r.get("name")), r.get("published_status"))
                for k, (r, _) in want.items())
+
+
+def test_landings_add_up_to_the_published_tables(spark, folder):
+    changes = entities.entity_tables(spark, folder).collect()
+    pages = spark.read.parquet(f"{folder}/entity_pages.parquet")
+    assert len(changes) == pages.select("tenant", "api", "run_ts").distinct().count()
+    jobs = {"tags": entities.publish_tags, "products": entities.publish_products, "merchants": entities.publish_merchants,
+            "accountProfile": entities.publish_account_profile, "affiliateRedirects": entities.publish_affiliate_redirects,
+            "userInfo": entities.publish_user_info, "affiliateCommissions": entities.publish_affiliate_commissions}
+    for api, job in jobs.items():
+        size, last = {}, {}
+        for r in sorted((r for r in changes if r.api == api), key=lambda r: r.run_ts):
+            size[r.tenant] = size.get(r.tenant, 0) + r.inserted
+            assert r.table_rows == size[r.tenant] and r.n_rows >= r.unkeyed + r.inserted + r.replaced
+            last[r.tenant] = r.table_rows
+        assert {t: n for t, n in last.items() if n} == {r.tenant: r["count"] for r in job(spark, folder).groupBy("tenant").count().collect()}
+
+
+def test_stage_stays_equal_a_plain_reading(spark, folder):
+    pages = spark.read.parquet(f"{folder}/entity_pages.parquet").where("api = 'opportunities'").collect()
+    seen, stays = {}, {}
+    for run in sorted({p.run_ts for p in pages}):
+        for (tenant, key, _), (r, _) in plain_table([p for p in pages if p.run_ts == run], "opportunities", "id").items():
+            stage = (r.get("stage") or {}).get("id")
+            before = seen.get((tenant, key))
+            if before is None or before[0] != stage:
+                if before:
+                    stays[tenant, before[0]].append((run - before[1]).total_seconds() / 86400)
+                    stays[tenant, before[0]].remove(None)
+                seen[tenant, key] = (stage, run)
+                stays.setdefault((tenant, stage), []).append(None)
+    got = {(r.tenant, r.stage_id): r for r in entities.opportunity_stage_times(spark, folder).collect()}
+    assert got.keys() == stays.keys() and got
+    for k, days in stays.items():
+        ended = [d for d in days if d is not None]
+        assert (got[k].stays, got[k].open_stays) == (len(days), days.count(None))
+        assert got[k].avg_days == (pytest.approx(sum(ended) / len(ended)) if ended else None)
+
+
+def test_monthly_churn_equals_a_count_per_month(spark, folder):
+    rows = [r for r in entities.publish_subscriptions(spark, folder).collect()
+            if r.start_date and not (r.end_date and r.end_date < r.start_date)]
+    want, month = {}, min(r.start_date for r in rows).replace(day=1)
+    while month <= date(2024, 3, 1):
+        after = (month + timedelta(days=31)).replace(day=1)
+        for r in rows:
+            n = want.setdefault((r.tenant, r.product_id, month), [0, 0, 0])
+            n[0] += month <= r.start_date < after
+            n[1] += bool(r.end_date and month <= r.end_date < after)
+            n[2] += r.start_date < after and not (r.end_date and r.end_date < after)
+        month = after
+    got = {(r.tenant, r.product_id, r.month): [r.started, r.ended, r.active_at_end]
+           for r in entities.subscription_churn_monthly(spark, folder).collect()}
+    assert got == {k: n for k, n in want.items() if any(n)}

@@ -15,10 +15,13 @@ from decimal import Decimal
 import duckdb
 import pytest
 
-from feedloom.plans import (ads, api_feeds, calls, contacts, dashboard, extraction, ops, orders, sheets, staging,
-                            transactions)
+from feedloom.plans import (activity, ads, api_feeds, calls, contacts, dashboard, extraction, ops, orders, sheets,
+                            staging, transactions)
 
 CASES = [
+    (activity.contact_timeline, activity.CONTACT_ACTIVITIES_SQL),
+    (activity.credit_orders_to_calls, activity.ORDERS_WITH_LAST_CALL_SQL),
+    (extraction.append_run_history, extraction.RUN_AND_MISSED_DAY_HISTORY_SQL),
     (calls.call_file_status, calls.DAY_BATCH_FILE_STATUS_SQL),
     (api_feeds.landed_run_history, api_feeds.LANDED_RUN_HISTORY_SQL),
     (api_feeds.quarantined_reports, api_feeds.QUARANTINED_REPORT_RECORDS_SQL),

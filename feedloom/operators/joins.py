@@ -16,9 +16,13 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 200_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast for ``df`` only when it holds at most ``max_rows`` rows."""
-    n = df.limit(max_rows + 1).count()
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, source: DataFrame | None = None) -> DataFrame:
+    """Hint a broadcast for ``df`` only when it holds at most ``max_rows`` rows.
+
+    ``source`` is a DataFrame with at least as many rows that is cheaper to
+    count, such as the table from which ``df`` picks rows.
+    """
+    n = (df if source is None else source).limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
 
 

@@ -108,10 +108,10 @@ def assemble(pages: DataFrame, stop_on_empty: bool = True) -> DataFrame:
     """Pages (with records) that their runs really returned, each with its record ``offset``.
 
     The kept (run, page, offset) rows are a checked broadcast side while the
-    page count is under the bound; beyond it they meet the pages in a
+    page count, which needs no body, is under the bound; beyond it they meet the pages in a
     shuffle join on raw rows.
     """
-    kept = broadcast_if_small(kept_pages(page_facts(pages), stop_on_empty))
+    kept = broadcast_if_small(kept_pages(page_facts(pages), stop_on_empty), source=pages.select(*RUN_KEYS))
     return pages.join(kept, [*RUN_KEYS, "page_no"], "inner")
 
 

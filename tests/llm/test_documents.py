@@ -173,6 +173,18 @@ def test_strict_personal_data_and_added_spans(docs, nothing):
     assert personal_data.find_personal_data(nothing).count() == 0
 
 
+def test_personal_data_without_strict_marks_is_added(spark):
+    # Made-up numbers and addresses.
+    rows = [f"and so +1 ({200 + i}) 555-{1000 + 7 * i} or n{i}.b@mail{i % 9}.example.com on 2021-0{i % 9 + 1}-1{i % 10} "
+            f"for $ {i + 10} 500 {100 + i} with {7000000000000000 + 982451653 * i} it" for i in range(300)]
+    loose = ["(212) 555-0199", "jane.doe (at) mail (dot) org", "call 2125550147", "call 212 5550148"]
+    texts = rows + [f"and so {x} it was" for x in loose] + ["on 2021-03-04 10 it was", "for $ 2125550147 it was"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: [texts[r.doc_id][s.start:s.end] for s in r.added or []]
+             for r in personal_data.find_personal_data(docs).filter("doc_id >= 300").collect()}
+    assert [found[300 + i] for i in range(6)] == [[x.removeprefix("call ")] for x in loose] + [[], []]
+
+
 def test_strict_patterns_equal_regular_expressions():
     patterns = [r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"]
     # Made-up addresses that touch each other.

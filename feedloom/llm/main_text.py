@@ -7,7 +7,9 @@ how often words and each kind of tag stand inside and outside of it.
 
 Elements that never hold main text (menus, forms, scripts, adverts, reader
 comments and the like, known by their names, roles and classes) are left out
-before the scan.
+before the scan. Headings are never left out for their class, nor are elements
+whose class only tells what they hold (has-sidebar). A page that would come out
+empty is scanned again without the rule for classes.
 
 Defined results: NULL and empty pages have an empty text; tags and comments that
 a page leaves open end with the page or where its article begins; an empty table
@@ -46,6 +48,9 @@ _MARKS = frozenset(
     "consent contentinfo cookie cookies disqus footer form header login masthead menu nav navbar navigation newsletter "
     "notice notices pagination popup promo promotion related replies reply search share sharing sidebar signup social "
     "sponsor sponsored subscribe toolbar widget".split())
+# Words that make a class describe a wrapper: what it holds or how it is laid out.
+_WRAPPER = frozenset("has with without no fixed sticky".split())
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q ruby rt rp s samp small "
     "span strike strong sub sup time tt u var wbr".split())
@@ -53,17 +58,23 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _PARTS = re.compile(r"[^a-zA-Z]+|(?<=[a-z])(?=[A-Z])")
 
 
-def _beside(name: str, attributes: str) -> bool:
+def _beside(name: str, attributes: str, by_class: bool) -> bool:
     if name in _LEFT_OUT:
         return True
-    if name in ("body", "html") or name in _CONTENT or not attributes:
+    if not by_class or name in ("body", "html") or name in _CONTENT or name in _HEADINGS or not attributes:
         return False
-    marks = " ".join("".join(m) for m in _ATTRIBUTE.findall(attributes))
-    return any(p.lower() in _MARKS for p in _PARTS.split(marks) if p)
+    for mark in " ".join("".join(m) for m in _ATTRIBUTE.findall(attributes)).split():
+        parts = {p.lower() for p in _PARTS.split(mark)}
+        if not parts.isdisjoint(_MARKS) and parts.isdisjoint(_WRAPPER):
+            return True
+    return False
 
 
-def tokens(page: str) -> Iterator[tuple[str, str]]:
-    """Pairs of a tag's name (closing ones with a slash; empty for text) and the text."""
+def tokens(page: str, by_class: bool = True) -> Iterator[tuple[str, str]]:
+    """Pairs of a tag's name (closing ones with a slash; empty for text) and the text.
+
+    ``by_class`` leaves out elements for their classes, ids and roles too.
+    """
     at, skipped, depth = 0, "", 0
     for m in _TOKEN.finditer(page):
         if m.start() > at and not skipped:
@@ -81,7 +92,7 @@ def tokens(page: str) -> Iterator[tuple[str, str]]:
             if name not in _CONTENT or m["close"]:
                 continue
             skipped = ""
-        if not m["close"] and name not in _VOID and _beside(name, m["attributes"]):
+        if not m["close"] and name not in _VOID and _beside(name, m["attributes"], by_class):
             skipped, depth = name, 1
             yield name, ""
             continue
@@ -104,7 +115,11 @@ def best_region(scores: list[float]) -> tuple[int, int]:
 
 def main_text(page: str | None, weights: dict[str, float]) -> str:
     """The page's main text, one line per block."""
-    parts = list(tokens(page or ""))
+    return _scan(page or "", weights, True) or _scan(page or "", weights, False)
+
+
+def _scan(page: str, weights: dict[str, float], by_class: bool) -> str:
+    parts = list(tokens(page, by_class))
     word, unknown = weights.get("", 1.0), UNKNOWN_TAG
     text = [html.unescape(t) if t else "" for _, t in parts]
     scores = [len(t.split()) * word if not name else weights.get(name, unknown) for (name, _), t in zip(parts, text)]

@@ -24,6 +24,12 @@ def test_main_text(spark):
     assert main_text.extract(pages.limit(0), main_text.learn_weights(pages.limit(0))).count() == 0
 
 
+def test_classes_of_wrappers_and_headings_leave_no_text_out():
+    for wrapper in ("class='page has-sidebar'", "id='content' class='fixed-header'", "class='search'"):
+        page = f"<body><div {wrapper}><h2 class='section-header'>A title</h2><p>Some text.</p></div></body>"
+        assert main_text.main_text(page, {"": 1.0, "h2": -0.1, "/h2": -0.1, "p": -0.1}) == "A title\nSome text."
+
+
 def test_best_region_equals_all_regions():
     rng = np.random.default_rng(3)
     for _ in range(200):

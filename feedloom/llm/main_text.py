@@ -3,7 +3,8 @@
 A page is a sequence of words and tags. Words score positive and tags negative,
 and one linear scan finds the stretch with the largest sum. The weights come from
 labelled pages: those that mark their content with an article or main element show
-how often words and each kind of tag stand inside and outside of it.
+how often words and each kind of tag stand inside and outside of it. Tags inside
+such an element cost nothing, as they don't part its text.
 
 Elements that never hold main text (menus, forms, scripts, adverts, reader
 comments and the like, known by their names, roles and classes) are left out
@@ -113,6 +114,13 @@ def best_region(scores: list[float]) -> tuple[int, int]:
     return found
 
 
+def _content_depth(name: str, depth: int) -> int:
+    """How many content elements are open after a tag, given the number before it."""
+    if name.lstrip("/") not in _CONTENT:
+        return depth
+    return max(depth - 1, 0) if name[0] == "/" else depth + 1
+
+
 def main_text(page: str | None, weights: dict[str, float]) -> str:
     """The page's main text, one line per block."""
     return _scan(page or "", weights, True) or _scan(page or "", weights, False)
@@ -122,7 +130,10 @@ def _scan(page: str, weights: dict[str, float], by_class: bool) -> str:
     parts = list(tokens(page, by_class))
     word, unknown = weights.get("", 1.0), UNKNOWN_TAG
     text = [html.unescape(t) if t else "" for _, t in parts]
-    scores = [len(t.split()) * word if not name else weights.get(name, unknown) for (name, _), t in zip(parts, text)]
+    scores, depth = [], 0
+    for (name, _), t in zip(parts, text):
+        depth = _content_depth(name, depth)
+        scores.append(len(t.split()) * word if not name else 0.0 if depth else weights.get(name, unknown))
     first, last = best_region(scores)
     lines, line = [], []
     for (name, _), t in zip(parts[first:last], text[first:last]):
@@ -143,12 +154,12 @@ def learn_weights(pages: DataFrame, kinds: int = KINDS) -> dict[str, float]:
         seen: Counter = Counter()
         for chunk in text_chunks(batches, "html"):
             for page in chunk.column("html").to_pylist():
-                inside = False
+                depth = 0
                 for name, text in tokens(page):
+                    depth = _content_depth(name, depth)
                     if name.lstrip("/") in _CONTENT:
-                        inside = name[0] != "/"
                         continue
-                    seen[name, inside] += len(text.split()) if not name else 1
+                    seen[name, depth > 0] += len(text.split()) if not name else 1
         yield pa.RecordBatch.from_pylist([{"name": k, "inside": i, "n": n} for (k, i), n in seen.items()], schema=schema)
 
     schema = pa.schema([("name", pa.string()), ("inside", pa.bool_()), ("n", pa.int64())])

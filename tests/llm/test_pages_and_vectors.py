@@ -30,6 +30,13 @@ def test_classes_of_wrappers_and_headings_leave_no_text_out():
         assert main_text.main_text(page, {"": 1.0, "h2": -0.1, "/h2": -0.1, "p": -0.1}) == "A title\nSome text."
 
 
+def test_tags_inside_an_article_do_not_part_its_text():
+    page = ("<div>Menu</div><main><article><h1>Short title</h1><div class='lead'>" + "long text " * 30
+            + "</div><div class='ad'>Buy</div></article><p>Last words.</p></main><div>Imprint</div>")
+    text = main_text.main_text(page, {"": 1.0, "div": -20.0, "/div": -20.0, "p": -5.0})
+    assert text == "Short title\n" + ("long text " * 30).strip() + "\nLast words."
+
+
 def test_best_region_equals_all_regions():
     rng = np.random.default_rng(3)
     for _ in range(200):

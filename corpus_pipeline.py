@@ -10,6 +10,9 @@ Each stage takes (spark, docs, base_dir), with the tables of labels and benchmar
 items in ``base_dir``, and all but the last return the columns of ``docs``. Every
 result is written to the shared folder before the next stage reads it, so a lost
 executor costs no more than the running stage.
+
+Stages that look for documents number their input's rows and choose by these
+numbers, so repeated and missing doc_ids are rows like any other.
 """
 
 from __future__ import annotations
@@ -22,6 +25,16 @@ from feedloom.llm.store import hinted, stored
 from feedloom.sources.tables import read_table
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """The rows with a number each (``_row``), stored so that the numbers stay."""
+    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+
+
+def by_row(rows: DataFrame) -> DataFrame:
+    """Numbered rows with their number in place of the doc_id."""
+    return rows.withColumn("doc_id", F.col("_row"))
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
     model = quality.train_on_labels(docs, read_table(spark, base_dir, "labels"))
@@ -29,25 +42,30 @@ def keep_good(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """The document with the smallest doc_id of each group of near duplicates."""
-    groups = simhash.near_duplicates(docs)
-    kept = stored(groups.filter("doc_id = component_id").select("doc_id"), "kept")
-    return docs.join(hinted(kept, 16), "doc_id", "left_semi").select(docs.columns)
+    """One row of each group of near duplicates: that with the smallest doc_id."""
+    rows = numbered(docs)
+    groups = simhash.near_duplicates(by_row(rows)).select(F.col("doc_id").alias("_row"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))
+    kept = stored(rows.select("_row", "doc_id").join(groups, "_row")
+                      .groupBy("component_id").agg(first.alias("first")).select("first._row"), "kept")
+    return rows.join(hinted(kept, 16), "_row", "left_semi").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    found = contamination.contained_items(docs, read_table(spark, base_dir, "benchmark"))
-    gone = stored(found.select("doc_id").distinct(), "contaminated")
-    return docs.join(hinted(gone, 16), "doc_id", "left_anti").select(docs.columns)
+    rows = numbered(docs)
+    found = contamination.contained_items(by_row(rows), read_table(spark, base_dir, "benchmark"))
+    gone = stored(found.select(F.col("doc_id").alias("_row")).distinct(), "contaminated")
+    return rows.join(hinted(gone, 16), "_row", "left_anti").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents as often as the mixture takes them; the one in which a budget ends is taken whole."""
-    taken = mixture.mix(docs, mixture.source_domain(), mixture.WEIGHTS)
+    rows = numbered(docs)
+    taken = mixture.mix(by_row(rows), mixture.source_domain(), mixture.WEIGHTS)
     taken = taken.groupBy(F.col("doc_id").alias("_taken_id")).agg(F.countDistinct("epoch").alias("_taken_epochs"))
     taken = stored(taken, "mixture")
-    return (docs.join(hinted(taken, 32), F.col("doc_id") == F.col("_taken_id"))
+    return (rows.join(hinted(taken, 32), F.col("_row") == F.col("_taken_id"))
                 .withColumn("_taken_epoch", F.explode(F.sequence(F.lit(1), F.col("_taken_epochs"))))
                 .select(docs.columns))
 

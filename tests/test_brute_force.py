@@ -30,7 +30,7 @@ def _con(data_dir: str) -> duckdb.DuckDBPyConnection:
 def test_distinct_callers_within_five_percent(spark, data_root, scale):
     data_dir = os.path.join(data_root, scale)
     con = _con(data_dir)
-    unique = calls._UNIQUE_CALLS.replace(
+    unique = calls.UNIQUE_CALLS_SQL.replace(
         f"{calls._cell_sql('Member')} AS member",
         f"{calls._cell_sql('Project')} AS member, {calls._cell_sql('Remote Party')} AS remote")
     exact = {(r[0], r[1]): (r[2], r[3]) for r in con.execute(
@@ -48,8 +48,8 @@ def test_distinct_callers_within_five_percent(spark, data_root, scale):
 def test_talk_percentiles_within_rank_band(spark, data_root, scale):
     data_dir = os.path.join(data_root, scale)
     con = _con(data_dir)
-    unique = calls._UNIQUE_CALLS.replace(f"{calls._cell_sql('Member')} AS member",
-                                         f"{calls._cell_sql('Project')} AS member")
+    unique = calls.UNIQUE_CALLS_SQL.replace(f"{calls._cell_sql('Member')} AS member",
+                                            f"{calls._cell_sql('Project')} AS member")
     secs = calls._DURATION_SECONDS_SQL.format("talk")
     rows = con.execute(f"SELECT member, list_sort(list({secs})) FROM ({unique}) "
                        f"WHERE call_time IS NOT NULL AND {secs} IS NOT NULL GROUP BY 1").fetchall()

@@ -13,15 +13,15 @@ from ..session import shared_dir
 BROADCAST_BYTES = 128 << 20
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once as Parquet to the cluster's shared folder and read it back.
+def stored(df: DataFrame, name: str, by: str | None = None) -> DataFrame:
+    """Write ``df`` once as Parquet to the cluster's shared folder and read it back, in one folder per value of ``by``.
 
     This cuts the lineage: later stages, and retries after a lost executor,
     read files that every executor can reach instead of computing ``df`` again.
     """
     spark = df.sparkSession
     path = f"{shared_dir(spark)}/corpus-{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.parquet(path, partitionBy=by)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -8,11 +8,25 @@ Writers only add new files and folders; none overwrites or deletes.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import shared_dir
+
+
+def stored(df: DataFrame, name: str, by: str | None = None) -> DataFrame:
+    """Write ``df`` once as Parquet to the cluster's shared folder and read it back, in one folder per value of ``by``.
+
+    This cuts the lineage: later stages, and retries after a lost executor,
+    read files that every executor can reach instead of computing ``df`` again.
+    """
+    path = shared_dir(df.sparkSession, f"stored-{name}-{uuid.uuid4().hex}")
+    df.write.parquet(path, partitionBy=by)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
 
 def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """A flat table as CSV files with a header, optionally one folder per partition value."""

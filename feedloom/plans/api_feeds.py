@@ -189,12 +189,11 @@ def publish_countries(spark: SparkSession, base_dir: str, run_ts: str = DEFAULT_
     """Country dictionaries to (tenant, code, name), the latest run and page winning."""
     p = read_table(spark, base_dir, "api_pages").where(F.col("api") == "countries")
     # Any country page counts as yielding; only the next link ends a run.
-    p = p.withColumns({"n_records": F.lit(1), "first_key": F.lit(None).cast("string")})
-    kept = assemble_cursor(p, stop_on_empty=False)
     first = F.get(F.from_json(F.col("body"), "array<map<string,string>>"), 0)
-    entries = kept.select("tenant", "run_ts", "page_no",
-                          F.explode(F.when(F.ltrim("body", F.lit(JSON_SPACE)).startswith("["), first))
-                           .alias("country_code", "country_name"))
+    p = p.withColumns({"n_records": F.lit(1), "first_key": F.lit(None).cast("string"),
+                       "names": F.when(F.ltrim("body", F.lit(JSON_SPACE)).startswith("["), first)})
+    kept = assemble_cursor(p, stop_on_empty=False)
+    entries = kept.select("tenant", "run_ts", "page_no", F.explode("names").alias("country_code", "country_name"))
     latest = latest_per_key(entries, ["tenant", "country_code"], ["run_ts", "page_no"])
     return audit_columns(latest.select("tenant", "country_code", "country_name"), run_ts)
 

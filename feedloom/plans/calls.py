@@ -19,7 +19,7 @@ from ..operators.joins import broadcast_if_small
 from ..operators.latest import latest_per_key
 from ..operators.publish import audit_columns
 from ..sources.exports import (accepted_rows, cell, csv_rows, file_headers, raw_headers,
-                               staged_columns, union_by_first_file)
+                               staged_columns, staged_header, union_by_first_file)
 from ..sources.tables import read_table
 
 DURATIONS = ["Agent_Ring_Duration", "Preview_Time", "Handle_Time", "Talk_Time", "Hold_Time",
@@ -82,6 +82,25 @@ def publish_calls_day(spark: SparkSession, base_dir: str, run_date: str = "2024-
     return audit_columns(typed, run_ts)
 
 
+def calls_of_all_days(rows: DataFrame) -> DataFrame:
+    """What :func:`publish_calls_day` gives for every day on which files landed, with that ``landed_date``.
+
+    All days are read in one pass; each day's first file fixes that day's columns.
+    """
+    rows = csv_rows(rows).withColumn("landed_date", F.to_date("landed_ts"))
+    day_files = rows.select("landed_date", "file_name").distinct()
+    files = day_files.join(file_headers(rows).select("file_name", staged_header(F.col("header")).alias("header")), "file_name")
+    columns = files.groupBy("landed_date").agg(F.min_by("header", "file_name").alias("columns"))
+    accepted = files.join(columns, "landed_date").where(F.size(F.array_except("header", "columns")) == 0)
+    names = staged_columns(rows)
+    texts = {n: (cell(F.col("record"), names[n]) if n in names else F.lit(None).cast("string")) for n, _ in CALL_COLUMNS}
+    yesterday = F.date_format(F.date_sub("landed_date", 1), "MM/dd/yyyy")
+    days = (rows.where(texts["Flow_Start_Time"].startswith(yesterday))
+                .join(accepted.select("landed_date", "file_name"), ["landed_date", "file_name"], "left_semi"))
+    typed = days.select("landed_date", *[_convert(n, texts[n]).cast(t).alias(n) for n, t in CALL_COLUMNS])
+    return audit_columns(typed, F.col("landed_date").cast("timestamp_ntz"))
+
+
 def call_file_status(spark: SparkSession, base_dir: str, run_date: str = "2024-02-15") -> DataFrame:
     """Per batch file of ``run_date``: accepted or rejected (with the staged header), missing columns."""
     batch = csv_rows(call_rows(spark, base_dir)).where(F.to_date("landed_ts") == F.to_date(F.lit(run_date)))

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ..functions.convert import iso_datetime
-from ..operators.flatten import array_widths, row_fanout, scalar_array_text, strip_chars_everywhere, widen_array
+from ..operators.flatten import row_fanout, scalar_array_text, strip_chars_everywhere
 from ..operators.publish import audit_columns
 from ..operators.versions import mark_versions
+from ..sources.tables import read_table
 from . import DEFAULT_RUN_TS
 from .landed import LANDING_COLUMNS, LANDING_ORDER, landed, latest_records
 
@@ -17,30 +20,53 @@ CONTACT_ARRAYS = ["tag_ids", "email_addresses", "addresses", "custom_fields"]
 NEWEST_LIMIT = 50
 
 
-# Array-of-struct columns spread into numbered slots in the wide contact table.
+# Lists of objects whose published elements become columns of the wide contact table.
 WIDE_CONTACT_ARRAYS = ["email_addresses", "addresses", "custom_fields"]
 CONTACT_DATETIMES = ["date_created", "last_updated"]
 
 
-def publish_contacts(spark: SparkSession, base_dir: str, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
-    """One wide row per contact from its latest landing.
-
-    Each array of structs becomes numbered slot columns
-    (``custom_fields_content_0``, ``email_addresses_email_1``, ...); the slot
-    count is the widest array seen, and a contact with fewer elements has
-    NULL slots. The widths come from one aggregate over every landing, so
-    they never shrink when a later version has fewer elements. ``tag_ids``
-    is written as text ``[1, 2]`` and ``;`` is deleted from all texts. Dates read ISO text as zoneless wall clock.
+def contact_rows(raw: DataFrame, slots: DataFrame) -> DataFrame:
+    """Landed contacts as wide rows; landing columns stay.
+
+    ``slots`` is the column catalogue: it lists, per tenant, list and field, the
+    positions that are published, as ``<list>_<field>_<position>``. A column
+    exists if any tenant publishes it and is NULL for the others, so the columns
+    never depend on the contacts. What the catalogue leaves out is in
+    :func:`unpublished_contact_values`. ``tag_ids`` is written as text ``[1, 2]``,
+    ``;`` is deleted from all texts and dates read ISO text as zoneless wall clock.
     """
-    raw = landed(spark, base_dir, "contacts")
-    widths = array_widths(raw, WIDE_CONTACT_ARRAYS)
-    latest = strip_chars_everywhere(latest_records(raw), ";", skip=tuple(LANDING_COLUMNS))
-    wide = latest.drop(*[c for c in LANDING_COLUMNS if c != "tenant"])
-    wide = wide.withColumns({"tag_ids": scalar_array_text(F.col("tag_ids")),
-                             **{c: iso_datetime(F.col(c)) for c in CONTACT_DATETIMES}})
-    for column in WIDE_CONTACT_ARRAYS:
-        wide = widen_array(wide, column, widths[column])
-    return audit_columns(wide, run_ts)
+    clean = strip_chars_everywhere(raw, ";", skip=tuple(LANDING_COLUMNS))
+    columns: dict[tuple[str, str, int], list[str]] = {}
+    for row in slots.collect():
+        for place in row["slots"]:
+            columns.setdefault((row["list_column"], row["field"], place), []).append(row["tenant"])
+    wide = [F.when(F.col("tenant").isin(tenants), F.get(name, F.lit(place))[field]).alias(f"{name}_{field}_{place}")
+            for (name, field, place), tenants in sorted(columns.items())]
+    typed = {"tag_ids": scalar_array_text(F.col("tag_ids")), **{c: iso_datetime(F.col(c)) for c in CONTACT_DATETIMES}}
+    return clean.select(*[typed.get(c, F.col(c)).alias(c) for c in raw.columns if c not in WIDE_CONTACT_ARRAYS], *wide)
+
+
+def publish_contacts(spark: SparkSession, base_dir: str, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
+    """One wide row per contact from its latest landing, with the columns that its tenant publishes."""
+    latest = latest_records(landed(spark, base_dir, "contacts"))
+    rows = contact_rows(latest, read_table(spark, base_dir, "contact_slots"))
+    return audit_columns(rows.drop(*[c for c in LANDING_COLUMNS if c != "tenant"]), run_ts)
+
+
+def unpublished_contact_values(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Values in contacts' lists that no published column holds: one row per contact, list, field and position."""
+    latest = latest_records(landed(spark, base_dir, "contacts"))
+    values = []
+    for name in WIDE_CONTACT_ARRAYS:
+        fields = latest.schema[name].dataType.elementType.names
+        elements = latest.select("tenant", "id", F.posexplode(name).alias("slot", "element"))
+        values.append(elements.select("tenant", "id", F.lit(name).alias("list_column"), "slot", F.explode(F.create_map(
+            *[c for f in fields for c in (F.lit(f), F.col("element")[f].cast("string"))])).alias("field", "value")))
+    published = read_table(spark, base_dir, "contact_slots").select("tenant", "list_column", "field",
+                                                                    F.explode("slots").alias("slot"))
+    return (reduce(DataFrame.unionByName, values).where("value IS NOT NULL")
+            .join(published, ["tenant", "list_column", "field", "slot"], "left_anti")
+            .select("tenant", "id", "list_column", "field", "slot", "value"))
 
 
 def contact_history_scd2(spark: SparkSession, base_dir: str) -> DataFrame:

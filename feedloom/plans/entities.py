@@ -9,6 +9,9 @@ key replaces the earlier one whole, and keys that a later landing lacks stay.
 
 from __future__ import annotations
 
+import re
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -31,38 +34,134 @@ def _typed(source: Column, path: str, kind: str) -> Column:
     return F.try_variant_get(source, path, kind)
 
 
-def entity_table(pages: DataFrame, api: str, keys: list[str], columns: str, run_ts: str = DEFAULT_RUN_TS,
-                 objects: tuple[str, ...] = (), rows_of: str | None = None) -> DataFrame:
-    """The published table of one entity.
+class Entity(NamedTuple):
+    """How records of one API become rows.
 
     ``columns`` lists names and types after ``tenant``; ``objects`` are the
-    record's nested objects; ``rows_of`` is a nested list whose elements
-    become rows (one row without them if it is empty). Rows whose first key
-    is NULL are dropped.
+    record's nested objects; ``rows_of`` is a nested list whose elements become
+    rows (one row without them if it is empty). Rows are named by ``keys``.
     """
-    records = explode_records(assemble_cursor(with_records(pages.where(F.col("api") == api))))
+
+    api: str
+    keys: list[str]
+    columns: str
+    objects: tuple[str, ...] = ()
+    rows_of: str | None = None
+
+    @property
+    def table_keys(self) -> list[str]:
+        return ["tenant", *self.keys]
+
+
+# What makes a row newer than another of its key: its landing, then its place there.
+PLACE = ["run_ts", "page_no", "pos", "place"]
+
+
+def landed_records(pages: DataFrame) -> DataFrame:
+    """The records of the pages that each landing really returned."""
+    return explode_records(assemble_cursor(with_records(pages)))
+
+
+def entity_rows(records: DataFrame, entity: Entity) -> DataFrame:
+    """An entity's typed rows from landed records, each with its ``_order``; their keys can be NULL."""
+    records = records.where(F.col("api") == entity.api)
+    rows_of = entity.rows_of
     if rows_of:
         elements = F.try_variant_get("record", f"$.{rows_of}", "array<variant>")
         records = records.select("*", F.posexplode_outer(elements).alias("place", "element"))
     else:
         records = records.withColumn("place", F.lit(0))
     values = []
-    for name, kind in (c.split(" ", 1) for c in columns.split(", ")):
+    for name, kind in (c.split() for c in re.split(r",\s+", entity.columns)):
         source, path = F.col("record"), f"$.{name}"
         if name == rows_of:
             source, path = F.col("element"), "$"
         elif rows_of and name.startswith(f"{rows_of}_"):
             source, path = F.col("element"), f"$.{name[len(rows_of) + 1:]}"
-        for o in objects:
+        for o in entity.objects:
             if name.startswith(f"{o}_"):
                 path = f"$.{o}.{name[len(o) + 1:]}"
         values.append(_typed(source, path, kind).alias(name))
-    order = ["run_ts", "page_no", "pos", "place"]
-    rows = records.select("tenant", *values, *[F.col(c).alias(f"landed_{c}") for c in order])
-    if keys:
-        rows = rows.where(F.col(keys[0]).isNotNull())
-    latest = latest_per_key(rows, ["tenant", *keys], [f"landed_{c}" for c in order])
-    return audit_columns(latest.drop(*[f"landed_{c}" for c in order]), run_ts)
+    return records.select("tenant", *values, F.struct(*PLACE).alias("_order"))
+
+
+def with_key(rows: DataFrame, entity: Entity) -> DataFrame:
+    """The rows that a table can hold: those whose first key isn't NULL."""
+    return rows.where(F.col(entity.keys[0]).isNotNull()) if entity.keys else rows
+
+
+def entity_table(pages: DataFrame, entity: Entity, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
+    """The published table of one entity."""
+    rows = with_key(entity_rows(landed_records(pages.where(F.col("api") == entity.api)), entity), entity)
+    return audit_columns(latest_per_key(rows, entity.table_keys, ["_order"]).drop("_order"), run_ts)
+
+
+TAGS = Entity("tags", ["id"], """
+    id bigint, name string, description string, category_id bigint, category_name string, category_description
+    string""", objects=("category",))
+COMPANIES = Entity("companies", ["id"], """
+    id bigint, website string, address_line1 string, address_line2 string, address_locality string,
+    address_region string, address_zip_code string, address_zip_four string, address_country_code string,
+    email_address string, company_name string, phone_number_number string, phone_number_extension string,
+    phone_number_type string, email_status string, email_opted_in boolean""", objects=("address", "phone_number"))
+OPPORTUNITIES = Entity("opportunities", ["id"], """
+    id bigint, affiliate_id bigint, stage_id bigint, contact_id bigint, include_in_forecast bigint, user_id
+    bigint, last_updated timestamp_ntz, opportunity_notes string, opportunity_title string, date_created
+    timestamp_ntz, estimated_close_date timestamp_ntz, next_action_notes string, stage_name string,
+    stage_details string, next_action_date timestamp_ntz, contact_email string, contact_first_name string,
+    contact_last_name string, contact_company_name string, contact_job_title string, contact_phone_number
+    string, projected_revenue_low decimal(18,2), user_first_name string, user_last_name string,
+    projected_revenue_high decimal(18,2)""", objects=("contact", "stage", "user"))
+PRODUCTS = Entity("products", ["id", "subscription_plans_id"], """
+    id bigint, subscription_plans_id bigint, status bigint, sub_category_id bigint, sku string, url string,
+    product_name string, product_desc string, product_price decimal(18,2), product_short_desc string,
+    subscription_plans_cycle string, subscription_plans_frequency bigint, subscription_plans_url string,
+    subscription_plans_active boolean, subscription_plans_subscription_plan_name string,
+    subscription_plans_number_of_cycles bigint, subscription_plans_plan_price decimal(18,2),
+    subscription_plans_subscription_plan_index bigint, subscription_only boolean""", rows_of="subscription_plans")
+SUBSCRIPTIONS = Entity("subscriptions", ["id"], """
+    id bigint, quantity bigint, contact_id bigint, product_id bigint, subscription_plan_id bigint,
+    billing_frequency bigint, payment_gateway_id bigint, credit_card_id bigint, sale_affiliate_id bigint,
+    billing_amount decimal(18,2), billing_cycle string, start_date date, next_bill_date date, end_date date,
+    active boolean, auto_charge boolean, use_default_payment_gateway boolean, allow_tax boolean""")
+CAMPAIGNS = Entity("campaigns", ["id"], """
+    id bigint, active_contact_count bigint, completed_contact_count bigint, error_message boolean, date_created
+    timestamp_ntz, name string, published_time_zone string, time_zone string, published_date timestamp_ntz,
+    published_status boolean""")
+AFFILIATES = Entity("affiliates", ["id"], """
+    id bigint, contact_id bigint, parent_id bigint, track_leads_for bigint, code string, name string, status
+    string, notify_on_lead boolean, notify_on_sale boolean""")
+AFFILIATE_COMMISSIONS = Entity("affiliateCommissions", ["invoice_id"], """
+    invoice_id bigint, contact_id bigint, sales_affiliate_id bigint, amount_earned decimal(18,2), description
+    string, contact_first_name string, contact_last_name string, date_earned timestamp_ntz, sold_by_first_name
+    string, sold_by_last_name string, product_name string""")
+AFFILIATE_PROGRAMS = Entity("affiliatePrograms", ["id"], """
+    id bigint, priority bigint, affiliate_id bigint, name string, notes string""")
+AFFILIATE_REDIRECTS = Entity("affiliateRedirects", ["id", "program_ids"], """
+    id bigint, program_ids bigint, affiliate_id bigint, name string, local_url_code string, redirect_url string""", rows_of="program_ids")
+AFFILIATE_MODEL = Entity("affiliateModel", ["id"], """
+    id bigint, label string, record_type string, field_type string, field_name string""")
+FILES = Entity("files", ["id"], """
+    id bigint, file_size bigint, created_by bigint, contact_id bigint, category string, date_created date,
+    last_updated date, file_name string, remote_file_key string, file_box_type string, download_url string,
+    public boolean""")
+MERCHANTS = Entity("merchants", ["merchant_accounts_id"], """
+    merchant_accounts_id bigint, default_merchant_account bigint, merchant_accounts_type string,
+    merchant_accounts_account_name string, merchant_accounts_is_test boolean""", rows_of="merchant_accounts")
+USER_INFO = Entity("userInfo", ["global_user_id"], """
+    global_user_id bigint, sub string, email string, given_name string, family_name string, middle_name string,
+    preferred_name string""")
+ACCOUNT_PROFILE = Entity("accountProfile", [], """
+    address_postal_code string, address_zip_code string, name string, email string, website string, phone
+    string, address_line1 string, address_line2 string, address_locality string, address_region string,
+    address_field string, address_zip_four string, address_country_code string, phone_ext string, time_zone
+    string, logo_url string, currency_code string, language_tag string, business_type string,
+    business_primary_color string, business_secondary_color string""", objects=("address",))
+
+ENTITIES = [
+    TAGS, COMPANIES, OPPORTUNITIES, PRODUCTS, SUBSCRIPTIONS, CAMPAIGNS, AFFILIATES, AFFILIATE_COMMISSIONS,
+    AFFILIATE_PROGRAMS, AFFILIATE_REDIRECTS, AFFILIATE_MODEL, FILES, MERCHANTS, USER_INFO, ACCOUNT_PROFILE,
+]
 
 
 def _pages(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -71,128 +170,77 @@ def _pages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def publish_tags(spark: SparkSession, base_dir: str, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
     """Contact tags with their category."""
-    return entity_table(_pages(spark, base_dir), "tags", ["id"], "id bigint, name string, description string, "
-                        "category_id bigint, category_name string, category_description string", run_ts, ("category",))
+    return entity_table(_pages(spark, base_dir), TAGS, run_ts)
 
 
 def publish_companies(spark: SparkSession, base_dir: str, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
     """Companies with their address and phone number."""
-    return entity_table(_pages(spark, base_dir), "companies", ["id"], "id bigint, website string, address_line1 string, "
-                        "address_line2 string, address_locality string, address_region string, address_zip_code string, "
-                        "address_zip_four string, address_country_code string, email_address string, company_name string, "
-                        "phone_number_number string, phone_number_extension string, phone_number_type string, "
-                        "email_status string, email_opted_in boolean", run_ts, ("address", "phone_number"))
+    return entity_table(_pages(spark, base_dir), COMPANIES, run_ts)
 
 
 def publish_opportunities(spark: SparkSession, base_dir: str, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
     """Sales opportunities with their contact, stage and owner."""
-    return entity_table(_pages(spark, base_dir), "opportunities", ["id"], "id bigint, affiliate_id bigint, stage_id bigint, "
-                        "contact_id bigint, include_in_forecast bigint, user_id bigint, last_updated timestamp_ntz, "
-                        "opportunity_notes string, opportunity_title string, date_created timestamp_ntz, "
-                        "estimated_close_date timestamp_ntz, next_action_notes string, stage_name string, "
-                        "stage_details string, next_action_date timestamp_ntz, contact_email string, "
-                        "contact_first_name string, contact_last_name string, contact_company_name string, "
-                        "contact_job_title string, contact_phone_number string, projected_revenue_low decimal(18,2), "
-                        "user_first_name string, user_last_name string, projected_revenue_high decimal(18,2)",
-                        run_ts, ("contact", "stage", "user"))
+    return entity_table(_pages(spark, base_dir), OPPORTUNITIES, run_ts)
 
 
 def publish_products(spark: SparkSession, base_dir: str, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
     """The product catalogue, one row per product and subscription plan."""
-    return entity_table(_pages(spark, base_dir), "products", ["id", "subscription_plans_id"],
-                        "id bigint, subscription_plans_id bigint, status bigint, sub_category_id bigint, sku string, "
-                        "url string, product_name string, product_desc string, product_price decimal(18,2), "
-                        "product_short_desc string, subscription_plans_cycle string, subscription_plans_frequency bigint, "
-                        "subscription_plans_url string, subscription_plans_active boolean, "
-                        "subscription_plans_subscription_plan_name string, subscription_plans_number_of_cycles bigint, "
-                        "subscription_plans_plan_price decimal(18,2), "
-                        "subscription_plans_subscription_plan_index bigint, subscription_only boolean",
-                        run_ts, rows_of="subscription_plans")
+    return entity_table(_pages(spark, base_dir), PRODUCTS, run_ts)
 
 
 def publish_subscriptions(spark: SparkSession, base_dir: str, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
     """Customer subscriptions with their billing terms and dates."""
-    return entity_table(_pages(spark, base_dir), "subscriptions", ["id"], "id bigint, quantity bigint, contact_id bigint, "
-                        "product_id bigint, subscription_plan_id bigint, billing_frequency bigint, "
-                        "payment_gateway_id bigint, credit_card_id bigint, sale_affiliate_id bigint, "
-                        "billing_amount decimal(18,2), billing_cycle string, start_date date, next_bill_date date, "
-                        "end_date date, active boolean, auto_charge boolean, use_default_payment_gateway boolean, "
-                        "allow_tax boolean", run_ts)
+    return entity_table(_pages(spark, base_dir), SUBSCRIPTIONS, run_ts)
 
 
 def publish_campaigns(spark: SparkSession, base_dir: str, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
     """Marketing campaigns with their contact counts and publication state."""
-    return entity_table(_pages(spark, base_dir), "campaigns", ["id"], "id bigint, active_contact_count bigint, "
-                        "completed_contact_count bigint, error_message boolean, date_created timestamp_ntz, name string, "
-                        "published_time_zone string, time_zone string, published_date timestamp_ntz, "
-                        "published_status boolean", run_ts)
+    return entity_table(_pages(spark, base_dir), CAMPAIGNS, run_ts)
 
 
 def publish_affiliates(spark: SparkSession, base_dir: str, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
     """Affiliates with their parent, code and notification settings."""
-    return entity_table(_pages(spark, base_dir), "affiliates", ["id"], "id bigint, contact_id bigint, parent_id bigint, "
-                        "track_leads_for bigint, code string, name string, status string, notify_on_lead boolean, "
-                        "notify_on_sale boolean", run_ts)
+    return entity_table(_pages(spark, base_dir), AFFILIATES, run_ts)
 
 
 def publish_affiliate_commissions(spark: SparkSession, base_dir: str, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
     """Commissions that affiliates earned, by invoice."""
-    return entity_table(_pages(spark, base_dir), "affiliateCommissions", ["invoice_id"], "invoice_id bigint, "
-                        "contact_id bigint, sales_affiliate_id bigint, amount_earned decimal(18,2), description string, "
-                        "contact_first_name string, contact_last_name string, date_earned timestamp_ntz, "
-                        "sold_by_first_name string, sold_by_last_name string, product_name string", run_ts)
+    return entity_table(_pages(spark, base_dir), AFFILIATE_COMMISSIONS, run_ts)
 
 
 def publish_affiliate_programs(spark: SparkSession, base_dir: str, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
     """Affiliate programs with their priority and notes."""
-    return entity_table(_pages(spark, base_dir), "affiliatePrograms", ["id"], "id bigint, priority bigint, "
-                        "affiliate_id bigint, name string, notes string", run_ts)
+    return entity_table(_pages(spark, base_dir), AFFILIATE_PROGRAMS, run_ts)
 
 
 def publish_affiliate_redirects(spark: SparkSession, base_dir: str, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
     """Affiliate redirect links, one row per link and program."""
-    return entity_table(_pages(spark, base_dir), "affiliateRedirects", ["id", "program_ids"], "id bigint, "
-                        "program_ids bigint, affiliate_id bigint, name string, local_url_code string, "
-                        "redirect_url string", run_ts, rows_of="program_ids")
+    return entity_table(_pages(spark, base_dir), AFFILIATE_REDIRECTS, run_ts)
 
 
 def publish_affiliate_model(spark: SparkSession, base_dir: str, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
     """Custom fields defined for affiliates."""
-    return entity_table(_pages(spark, base_dir), "affiliateModel", ["id"], "id bigint, label string, record_type string, "
-                        "field_type string, field_name string", run_ts)
+    return entity_table(_pages(spark, base_dir), AFFILIATE_MODEL, run_ts)
 
 
 def publish_files(spark: SparkSession, base_dir: str, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
     """Metadata of files stored for contacts."""
-    return entity_table(_pages(spark, base_dir), "files", ["id"], "id bigint, file_size bigint, created_by bigint, "
-                        "contact_id bigint, category string, date_created date, last_updated date, file_name string, "
-                        "remote_file_key string, file_box_type string, download_url string, public boolean", run_ts)
+    return entity_table(_pages(spark, base_dir), FILES, run_ts)
 
 
 def publish_merchants(spark: SparkSession, base_dir: str, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
     """Each tenant's merchant accounts, one row per account."""
-    return entity_table(_pages(spark, base_dir), "merchants", ["merchant_accounts_id"], "merchant_accounts_id bigint, "
-                        "default_merchant_account bigint, merchant_accounts_type string, "
-                        "merchant_accounts_account_name string, merchant_accounts_is_test boolean", run_ts,
-                        rows_of="merchant_accounts")
+    return entity_table(_pages(spark, base_dir), MERCHANTS, run_ts)
 
 
 def publish_user_info(spark: SparkSession, base_dir: str, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
     """The CRM users behind each tenant's connection."""
-    return entity_table(_pages(spark, base_dir), "userInfo", ["global_user_id"], "global_user_id bigint, sub string, "
-                        "email string, given_name string, family_name string, middle_name string, "
-                        "preferred_name string", run_ts)
+    return entity_table(_pages(spark, base_dir), USER_INFO, run_ts)
 
 
 def publish_account_profile(spark: SparkSession, base_dir: str, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
     """Each tenant's current account profile."""
-    return entity_table(_pages(spark, base_dir), "accountProfile", [], "address_postal_code string, "
-                        "address_zip_code string, name string, email string, website string, phone string, "
-                        "address_line1 string, address_line2 string, address_locality string, address_region string, "
-                        "address_field string, address_zip_four string, address_country_code string, phone_ext string, "
-                        "time_zone string, logo_url string, currency_code string, language_tag string, "
-                        "business_type string, business_primary_color string, business_secondary_color string",
-                        run_ts, ("address",))
+    return entity_table(_pages(spark, base_dir), ACCOUNT_PROFILE, run_ts)
 
 
 # The fields that name a row of each entity's table; an element's own fields follow the name of its list.

@@ -5,11 +5,10 @@ a JSON array yields its elements; an object yields, by its first key (in
 the body's own key order), the elements of a list, that object, or for a
 scalar the whole body; an empty object yields nothing.
 
-Runs are assembled from pages without moving bodies: each body is parsed
-into slim per-page facts (next link, first key, record count), one window
-pass over the facts decides which pages each run keeps and every kept
-page's record offset, and the kept (run, page, offset) rows are joined back
-to the pages.
+Each body is parsed once: the pages are stored with their records. One window
+pass over slim facts (next link, first key, record count) then decides which
+pages each run keeps and every kept page's record offset, and these rows are
+joined back to the stored pages.
 """
 
 from __future__ import annotations
@@ -18,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from ..operators.joins import broadcast_if_small
+from ..operators.sinks import stored
 
 RUN_KEYS = ["tenant", "api", "run_ts"]
 # APIs paged by number (0, 1, 2, ...) rather than by a next link.
@@ -105,14 +104,9 @@ def kept_pages(facts: DataFrame, stop_on_empty: bool = True) -> DataFrame:
 
 
 def assemble(pages: DataFrame, stop_on_empty: bool = True) -> DataFrame:
-    """Pages (with records) that their runs really returned, each with its record ``offset``.
-
-    The kept (run, page, offset) rows are a checked broadcast side while the
-    page count, which needs no body, is under the bound; beyond it they meet the pages in a
-    shuffle join on raw rows.
-    """
-    kept = broadcast_if_small(kept_pages(page_facts(pages), stop_on_empty), source=pages.select(*RUN_KEYS))
-    return pages.join(kept, [*RUN_KEYS, "page_no"], "inner")
+    """Pages (with records, without bodies) that their runs really returned, each with its record ``offset``."""
+    pages = stored(pages.drop("body"), "pages")
+    return pages.join(kept_pages(page_facts(pages), stop_on_empty), [*RUN_KEYS, "page_no"])
 
 
 def assemble_numbered(pages: DataFrame) -> DataFrame:

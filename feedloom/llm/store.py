@@ -2,29 +2,17 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import shared_dir
+from ..operators.sinks import stored
+
+__all__ = ["hinted", "stored"]
 
 # A side is broadcast only while rows * row width stays below this many bytes.
 BROADCAST_BYTES = 128 << 20
 
 
-def stored(df: DataFrame, name: str, by: str | None = None) -> DataFrame:
-    """Write ``df`` once as Parquet to the cluster's shared folder and read it back, in one folder per value of ``by``.
-
-    This cuts the lineage: later stages, and retries after a lost executor,
-    read files that every executor can reach instead of computing ``df`` again.
-    """
-    spark = df.sparkSession
-    path = f"{shared_dir(spark)}/corpus-{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path, partitionBy=by)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def hinted(df: DataFrame, row_bytes: int, limit: int = BROADCAST_BYTES) -> DataFrame:
     """Hint a broadcast of the stored table ``df`` if it is small enough.
 

@@ -15,12 +15,11 @@ from __future__ import annotations
 import os
 import uuid
 import zlib
-from array import array
 from collections.abc import Iterator
-from functools import lru_cache
-from operator import add
+from functools import lru_cache, partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -30,38 +29,48 @@ from pyspark.sql.window import Window
 from ..session import shared_dir
 from ..sources.tables import read_table
 from . import blocks
-from .words import text_chunks
+from .words import Words, span_hashes, text_chunks
 
 VOCABULARY = "word_bpe_49k.json"
 END_ID = 1
 # A segment is closed once it has this many ids.
 SEGMENT_IDS = 1 << 20
-# Words and stems whose ids a worker remembers from task to task; when full it starts anew.
-REMEMBERED_WORDS = 450_000
-REMEMBERED_STEMS = 900_000
-# Words given to the tokenizer at once; its full results take far more memory than the ids.
+# Pieces of words whose ids a worker remembers from task to task, at some 30 bytes each; when full it starts anew.
+REMEMBERED_PIECES = 2_000_000
+# Text encoded at once; the arrays on the way take some thirty times as much memory.
+CHUNK_BYTES = 4 << 20
+# Words given to the tokenizer at once.
 ENCODED_AT_ONCE = 4096
 SEGMENTS = "part int, segment int, start long, n_ids long, doc_ids array<long>, lengths binary, ids binary"
 
-PUNCTUATION = b".,;:!?()|"
-# Up to this letter, lower case never depends on a letter's neighbours.
-LAST_LATIN = "\u017f"
+# Marks that the vocabulary always cuts off a letter or digit before them; not ">", which ends its special tokens.
+MARKS = np.zeros(256, dtype=bool)
+MARKS[list(b'!"#$%&()*+,-./:;<=?@[]^_{|}~')] = True
+# Bytes that end such a letter or digit: plain ones, and those after 0xC3, which begins the accented Latin letters.
+PLAIN = np.zeros(256, dtype=bool)
+PLAIN[list(b"0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz")] = True
+LATIN, LATIN_SIGNS = 0xC3, (0x97, 0xB7)
+WORD_END = "</w>"
 
 
-def _split_word(word: bytes) -> tuple[bytes, bytes]:
-    """A word beyond ASCII as the part that is encoded once for all its spellings, and its punctuation."""
-    stem = word.rstrip(PUNCTUATION)
-    text = stem.decode("utf-8")
-    if not text.isalpha():
-        return word, b""
-    return text.lower().encode("utf-8") if max(text) <= LAST_LATIN else stem, word[len(stem):]
+def _pieces(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of each word's two pieces: the word, and the marks after its last letter or digit."""
+    data, starts, ends = words.data, words.starts, words.ends
+    if not len(starts):
+        return starts, ends
+    last = np.maximum.accumulate(np.where(MARKS[data], 0, np.arange(len(data))))[ends - 1]
+    final, before = data[last], data[np.maximum(last - 1, 0)]
+    cuts = (last >= starts) & (PLAIN[final] | ((before == LATIN) & (last > starts) & ~np.isin(final, LATIN_SIGNS)))
+    cut = np.where(cuts, last + 1, ends)
+    return np.stack([starts, cut], 1).ravel(), np.stack([cut, ends], 1).ravel()
 
 
 class WordEncoder:
-    """Token ids of texts, computed once per distinct word.
+    """Token ids of texts, computed once per distinct piece of a word.
 
-    The vocabulary drops white space and never joins text across it, so a
-    text's ids are those of its words one after the other.
+    The vocabulary ignores case, drops white space and never joins text across
+    it, so a text's ids are those of its pieces one after the other. Pieces are
+    known by 64-bit hashes; their ids lie in flat arrays.
     """
 
     def __init__(self, path: str):
@@ -69,41 +78,76 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.words: dict[bytes, bytes] = {}
-        self.stems: dict[bytes, bytes] = {b"": b""}
-
-    def learn(self, words: set[bytes]) -> None:
-        if len(self.stems) > REMEMBERED_STEMS:
-            self.stems = {b"": b""}
-        own, stems, tails = list(words), [], []
-        for word in own:
-            # The vocabulary ignores case and always cuts between letters and plain punctuation.
-            stem = word.rstrip(PUNCTUATION)
-            if stem.isalpha():
-                stem, tail = stem.lower(), word[len(stem):]
-            else:
-                stem, tail = (word, b"") if word.isascii() else _split_word(word)
-            stems.append(stem)
-            tails.append(tail)
-        new = list({*stems, *tails} - self.stems.keys())
-        for at in range(0, len(new), ENCODED_AT_ONCE):
-            part = new[at:at + ENCODED_AT_ONCE]
-            encoded = self.tokenizer.encode_batch_fast([w.decode("utf-8") for w in part], add_special_tokens=False)
-            self.stems.update((word, array("I", e.ids).tobytes()) for word, e in zip(part, encoded))
-        get = self.stems.__getitem__
-        self.words.update(zip(own, map(add, map(get, stems), map(get, tails))))
-
-    def ids(self, texts: list[str | None]) -> list[np.ndarray]:
-        split = [(t or "").encode("utf-8", "replace").split() for t in texts]
-        wanted = set().union(*split)
-        missing = wanted - self.words.keys()
-        if missing:
-            if len(self.words) + len(missing) > REMEMBERED_WORDS:
-                self.words = {}
-                missing = wanted
-            self.learn(missing)
-        get = self.words.__getitem__
-        return [np.frombuffer(b"".join(map(get, words)), dtype="<u4") for words in split]
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith(WORD_END)]] = True
+        self.forget()
+
+    def forget(self) -> None:
+        # Hashes ascend; ``places`` are positions in ``starts`` and ``lengths``, which say where a piece's ids lie.
+        self.hashes, self.places = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        self.starts, self.lengths, self.ids_held = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
+
+    def encode(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all pieces one after the other, and how many each has."""
+        encode = partial(self.tokenizer.encode_batch_fast, add_special_tokens=False)
+        if all(map(str.isalpha, pieces)):
+            # A run of letters has one token that ends a word, so many are encoded as one text.
+            ids = np.array(encode([" ".join(pieces)])[0].ids, dtype=np.uint32)
+            ends = np.flatnonzero(self.ends_word[ids]) + 1
+            if len(ends) == len(pieces):
+                return ids, np.diff(ends, prepend=0)
+        found = [e.ids for e in encode(pieces)]
+        return np.array([i for ids in found for i in ids], dtype=np.uint32), np.array([len(ids) for ids in found])
+
+    def learn(self, hashes: np.ndarray, pieces: list[str]) -> None:
+        letters = np.fromiter(map(str.isalpha, pieces), bool, len(pieces))
+        ids, lengths, order = [self.ids_held], [self.lengths], []
+        for own in (np.flatnonzero(letters), np.flatnonzero(~letters)):
+            for at in range(0, len(own), ENCODED_AT_ONCE):
+                part = own[at:at + ENCODED_AT_ONCE]
+                new, sizes = self.encode([pieces[i] for i in part])
+                ids.append(new)
+                lengths.append(sizes)
+                order.append(part)
+        places = np.concatenate([self.places, len(self.lengths) + np.arange(len(pieces))])
+        hashes = np.concatenate([self.hashes, hashes[np.concatenate(order)]])
+        by_hash = np.argsort(hashes, kind="stable")
+        self.hashes, self.places = hashes[by_hash], places[by_hash]
+        self.ids_held, self.lengths = np.concatenate(ids), np.concatenate(lengths)
+        self.starts = np.cumsum(self.lengths) - self.lengths
+
+    def _known(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        at = np.minimum(np.searchsorted(self.hashes, hashes), max(len(self.hashes) - 1, 0))
+        return at, self.hashes[at] == hashes if len(self.hashes) else np.zeros(len(hashes), bool)
+
+    def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts one after the other, and how many each text has."""
+        words = Words(texts)
+        if not len(words):
+            return np.zeros(0, np.uint32), np.zeros(len(texts), np.int64)
+        starts, ends = _pieces(words)
+        full = np.flatnonzero(ends > starts)
+        starts, ends = starts[full], ends[full]
+        codes, distinct = pd.factorize(span_hashes(words.data, starts, ends, lower=True))
+        at, known = self._known(distinct)
+        if not known.all():
+            if len(self.hashes) + len(distinct) > REMEMBERED_PIECES:
+                self.forget()
+                known = np.zeros(len(distinct), bool)
+            first = np.zeros(len(distinct), np.int64)
+            first[codes[::-1]] = np.arange(len(codes))[::-1]
+            new, data = np.flatnonzero(~known), words.data.tobytes()
+            spans = zip(starts[first[new]].tolist(), ends[first[new]].tolist())
+            self.learn(distinct[new], [data[x:y].decode("utf-8").lower() if data[x:y].isascii() else data[x:y].decode("utf-8")
+                                       for x, y in spans])
+            at, _ = self._known(distinct)
+        place = self.places[at][codes]
+        lengths = self.lengths[place]
+        sums = np.concatenate(([0], np.cumsum(lengths)))
+        ids = self.ids_held[np.repeat(self.starts[place] - sums[:-1], lengths) + np.arange(sums[-1])]
+        # Pieces before a text's first word end the texts before it.
+        return ids, np.diff(sums[np.searchsorted(full, 2 * words.bounds)])
 
 
 @lru_cache(maxsize=1)
@@ -128,8 +172,9 @@ def write_token_files(docs: DataFrame, vocabulary: str, path: str, end_id: int =
                 "part": part, "segment": number, "start": start, "n_ids": held, "doc_ids": doc_ids,
                 "lengths": blocks.encode(np.array(lengths)), "ids": blocks.encode(np.concatenate(ids))}], schema=schema)
 
-        for b in text_chunks(batches):
-            for doc_id, own in zip(b.column("doc_id").to_pylist(), encoder.ids(b.column("text").to_pylist())):
+        for b in text_chunks(batches, limit=CHUNK_BYTES):
+            found, sizes = encoder.ids(b.column("text"))
+            for doc_id, own in zip(b.column("doc_id").to_pylist(), np.split(found, np.cumsum(sizes)[:-1])):
                 doc_ids.append(doc_id)
                 lengths.append(len(own) + 1)
                 ids += [own, end]

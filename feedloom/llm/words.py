@@ -61,6 +61,19 @@ def _between(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, powers: _
     return mix((sums[ends] - sums[starts]) * down[starts])
 
 
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: bool = False) -> np.ndarray:
+    """A hash of data[start:end] for each pair; spans ascend and don't overlap."""
+    values = _LOWER_VALUE if lower else _BYTE_VALUE
+    hashes = np.zeros(len(starts), dtype=np.uint64)
+    at = 0
+    while at < len(starts):
+        base = starts[at]
+        to = max(at + 1, int(np.searchsorted(ends, base + _BLOCK, side="right")))
+        hashes[at:to] = _between(values[data[base:ends[to - 1]]], starts[at:to] - base, ends[at:to] - base, _BYTES)
+        at = to
+    return hashes
+
+
 def text_chunks(batches: Iterator[pa.RecordBatch], column: str = "text",
                 limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that each holds about ``limit`` bytes of text, or one longer text."""
@@ -104,15 +117,7 @@ class Words:
         starts = np.flatnonzero(inside & ~before)
         self.starts, self.ends = starts, np.flatnonzero(inside & ~after) + 1
         self.bounds = np.searchsorted(starts, offsets)
-        values = _LOWER_VALUE if lower else _BYTE_VALUE
-        self.hashes = np.zeros(len(starts), dtype=np.uint64)
-        at = 0
-        while at < len(starts):
-            base = starts[at]
-            to = max(at + 1, int(np.searchsorted(self.ends, base + _BLOCK, side="right")))
-            part = self.data[base:self.ends[to - 1]]
-            self.hashes[at:to] = _between(values[part], starts[at:to] - base, self.ends[at:to] - base, _BYTES)
-            at = to
+        self.hashes = span_hashes(self.data, starts, self.ends, lower)
 
     def __len__(self) -> int:
         return len(self.hashes)

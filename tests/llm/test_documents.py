@@ -157,11 +157,22 @@ def test_token_files_hold_the_library_s_ids(docs, nothing):
 
 def test_odd_words_have_the_ids_of_whole_texts():
     import os
+    import random
+
+    import numpy as np
+    import pyarrow as pa
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], token_files.VOCABULARY)
     texts = ["ΟΔΟΣ Σ. don't İstanbul, été! (x)|y a b 東京タワー。 <|endoftext|> ﬁne ... ?!;: 12.5% x\x1fy \x85z 😀😀"]
+    # Made-up words of letters, marks and spaces that the vocabulary treats in different ways.
+    signs = [*"aZéÉß'.,!#-_ \n\t3½Σσς…»×İ ́é|>", "'s", "don't", "ÇA", "….", "<|endoftext|>"]
+    rng = random.Random(1)
+    texts += [None, "", "  ", *("".join(rng.choices(signs, k=rng.randrange(1, 14))) for _ in range(20_000))]
     encoder = token_files.WordEncoder(path)
-    assert encoder.ids(texts)[0].tolist() == encoder.tokenizer.encode(texts[0], add_special_tokens=False).ids
+    for _ in range(2):
+        ids, sizes = encoder.ids(pa.array(texts))
+        found = [own.tolist() for own in np.split(ids, np.cumsum(sizes)[:-1])]
+        assert found == [encoder.tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
 
 
 def test_strict_personal_data_and_added_spans(docs, nothing):

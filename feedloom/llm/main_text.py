@@ -8,9 +8,11 @@ such an element cost nothing, as they don't part its text.
 
 Elements that never hold main text (menus, forms, scripts, adverts, reader
 comments and the like, known by their names, roles and classes) are left out
-before the scan. Headings are never left out for their class, nor are elements
-whose class only tells what they hold (has-sidebar). A page that would come out
-empty is scanned again without the rule for classes.
+before the scan. Headings and inline elements are never left out for their class,
+nor are elements whose class only tells what they hold (has-sidebar). Inside an
+article or main element, where any word can be part of a class, every part of its
+name must say so (comment-list, not market-share), and headers stay: they hold the
+title. A page that would come out empty is scanned again without the rule for classes.
 
 Defined results: NULL and empty pages have an empty text; tags and comments that
 a page leaves open end with the page or where its article begins; an empty table
@@ -35,7 +37,7 @@ from .words import text_chunks
 KINDS = 2000
 UNKNOWN_TAG = -1.0
 
-_RAW = "script|style|title|textarea|noscript|template|iframe|svg|math|select|object"
+_RAW = "script|style|title|textarea|noscript|template|iframe|svg|select|object"
 _TOKEN = re.compile(
     rf"<!--.*?(?:-->|\Z)|<(?P<raw>{_RAW})\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
     r"|<(?P<close>/?)(?P<name>[a-zA-Z][^\s/>]*)(?P<attributes>(?:[^<>\"']|\"[^\"<]*\"|'[^'<]*')*+|[^<>]*)>"
@@ -51,22 +53,29 @@ _MARKS = frozenset(
     "sponsor sponsored subscribe toolbar widget".split())
 # Words that make a class describe a wrapper: what it holds or how it is laid out.
 _WRAPPER = frozenset("has with without no fixed sticky".split())
+# Words that say nothing about what an element with such a mark holds.
+_NEUTRAL = frozenset(
+    "area articles bar block bottom box button buttons container content group icons inner item items left link links "
+    "list main outer page posts right section site text top unit user wrap wrapper".split())
 _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q ruby rt rp s samp small "
-    "span strike strong sub sup time tt u var wbr".split())
+    "span strike strong sub sup time tt u var wbr "
+    "math mfrac mi mn mo mrow msqrt mstyle msub msubsup msup mtext semantics".split())
+# Elements that stay whatever their class says.
+_KEPT = _CONTENT | _HEADINGS | _INLINE
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _PARTS = re.compile(r"[^a-zA-Z]+|(?<=[a-z])(?=[A-Z])")
 
 
-def _beside(name: str, attributes: str, by_class: bool) -> bool:
-    if name in _LEFT_OUT:
+def _beside(name: str, attributes: str, by_class: bool, inside: bool) -> bool:
+    if name in _LEFT_OUT and not (inside and name == "header"):
         return True
-    if not by_class or name in ("body", "html") or name in _CONTENT or name in _HEADINGS or not attributes:
+    if not by_class or name in ("body", "html") or name in _KEPT or not attributes:
         return False
     for mark in " ".join("".join(m) for m in _ATTRIBUTE.findall(attributes)).split():
         parts = {p.lower() for p in _PARTS.split(mark)}
-        if not parts.isdisjoint(_MARKS) and parts.isdisjoint(_WRAPPER):
+        if not parts.isdisjoint(_MARKS) and parts.isdisjoint(_WRAPPER) and (not inside or parts <= _MARKS | _NEUTRAL | {""}):
             return True
     return False
 
@@ -76,7 +85,7 @@ def tokens(page: str, by_class: bool = True) -> Iterator[tuple[str, str]]:
 
     ``by_class`` leaves out elements for their classes, ids and roles too.
     """
-    at, skipped, depth = 0, "", 0
+    at, skipped, depth, content = 0, "", 0, 0
     for m in _TOKEN.finditer(page):
         if m.start() > at and not skipped:
             yield "", page[at:m.start()]
@@ -93,7 +102,8 @@ def tokens(page: str, by_class: bool = True) -> Iterator[tuple[str, str]]:
             if name not in _CONTENT or m["close"]:
                 continue
             skipped = ""
-        if not m["close"] and name not in _VOID and _beside(name, m["attributes"], by_class):
+        content = _content_depth(m["close"] + name, content)
+        if not m["close"] and name not in _VOID and _beside(name, m["attributes"], by_class, content > 0):
             skipped, depth = name, 1
             yield name, ""
             continue

@@ -37,6 +37,15 @@ def test_tags_inside_an_article_do_not_part_its_text():
     assert text == "Short title\n" + ("long text " * 30).strip() + "\nLast words."
 
 
+def test_an_article_keeps_what_only_looks_like_something_beside_it():
+    page = ("<header>Shop</header><article><header><h1>The title</h1></header>"
+            "<p>The <span class='market-share'>42%</span> figure, <math><mi>x</mi></math>, rose.</p>"
+            "<div class='market-share'>It was 40%.</div><p>See <a class='related'>this study</a> of it.</p>"
+            "<div class='comment-list'>Nice one, says a reader.</div><div class='ad'>Buy</div><footer>Imprint</footer></article>")
+    weights = {"": 1.0, "header": -1.0}
+    assert main_text.main_text(page, weights) == "The title\nThe 42% figure, x, rose.\nIt was 40%.\nSee this study of it."
+
+
 def test_best_region_equals_all_regions():
     rng = np.random.default_rng(3)
     for _ in range(200):

@@ -20,11 +20,6 @@ def null_if_empty(c: Column) -> Column:
     return F.when(c == "", F.lit(None).cast("string")).otherwise(c)
 
 
-def null_map_values(m: Column) -> Column:
-    """Apply :func:`null_if_missing` to every value of a string map."""
-    return F.transform_values(m, lambda _k, v: null_if_missing(v))
-
-
 def na_cell_sql(expr: str) -> str:
     """SQL (DuckDB dialect) for :func:`null_if_missing` over the text expression ``expr``."""
     tokens = ", ".join(f"'{t}'" for t in NA_TOKENS)

@@ -45,7 +45,8 @@ def _collapse_nested(c: Column, dt: ArrayType) -> tuple[Column, ArrayType]:
     while isinstance(dt.elementType, ArrayType):
         inner: ArrayType = dt.elementType
         elem: DataType = inner.elementType
-        c = F.flatten(F.transform(c, lambda x, e=elem: F.coalesce(x, F.array(F.lit(None).cast(e)))))
+        missing = F.array(F.lit(None).cast(elem))
+        c = F.flatten(F.transform(c, lambda x: F.coalesce(x, missing)))
         dt = ArrayType(elem, True)
     return c, dt
 
@@ -87,12 +88,6 @@ def array_width(df: DataFrame, column: str) -> int:
     return int(row["w"] or 0)
 
 
-def array_widths(df: DataFrame, columns: list[str]) -> dict[str, int]:
-    """Widest array of each column, from one aggregate row."""
-    row = df.agg(*[F.max(F.coalesce(F.size(col(c)), F.lit(0))).alias(c) for c in columns]).first()
-    return {c: int(row[c] or 0) for c in columns}
-
-
 def _size_of(field: str):
     return lambda x: F.size(x[field])
 

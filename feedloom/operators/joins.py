@@ -24,11 +24,3 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, sourc
     """
     n = (df if source is None else source).limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
-
-
-def null_safe_condition(left: DataFrame, right: DataFrame, keys: list[str]):
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond

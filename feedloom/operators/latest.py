@@ -23,8 +23,3 @@ def latest_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFram
                               F.struct(*[col(c) for c in order])).alias("__row")))
     return picked.select(*[col(c) if c in keys else F.col("__row").getField(c).alias(c)
                            for c in df.columns])
-
-
-def one_row_per(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Drop copies: rows equal in ``keys`` are the same landed row."""
-    return df.dropDuplicates(keys)

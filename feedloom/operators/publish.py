@@ -95,11 +95,6 @@ def append_new_days(target: DataFrame, batch: DataFrame, day: str) -> DataFrame:
     return target.unionByName(fresh.select(*target.columns))
 
 
-def day_slice(batch: DataFrame, condition: Column) -> DataFrame:
-    """The rows of one business day."""
-    return batch.where(condition)
-
-
 def replace_day(published: DataFrame, day_rows: DataFrame, day_col: str, day) -> DataFrame:
     """The published table with one day's slice replaced by ``day_rows`` (other days untouched)."""
     kept = published.where(~F.col(day_col).eqNullSafe(F.lit(day).cast(published.schema[day_col].dataType)))

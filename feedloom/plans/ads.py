@@ -51,14 +51,6 @@ def publish_ads_new_days(spark: SparkSession, base_dir: str, run_ts: str = DEFAU
     return append_new_days(target, batch, "Day")
 
 
-def appended_ad_rows(spark: SparkSession, base_dir: str, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
-    """Only the rows the new-days load appends (their count is the load's row count)."""
-    target = read_table(spark, base_dir, "ads_published")
-    batch = audit_columns(staged_ads(read_table(spark, base_dir, "ad_rows"), target), run_ts)
-    days = broadcast_if_small(target.select("Day").where(F.col("Day").isNotNull()).distinct())
-    return batch.join(days, "Day", "left_anti")
-
-
 # The measure and key columns a replayed load is reconciled on.
 REPLAY_COLUMNS = ["Day", "Ad_ID", "Campaign_ID", "Account_ID", "Impressions", "Link_Clicks",
                   "Amount_Spent__USD", "upd_user", "upd_date"]

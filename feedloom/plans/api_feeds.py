@@ -92,11 +92,6 @@ def land_api_extracts(spark: SparkSession, base_dir: str) -> DataFrame:
     return recs.select(*RUN_KEYS, "seq", F.to_json("record").alias("record"))
 
 
-def landing_history(records: DataFrame) -> DataFrame:
-    """One history row per landed run with its record count."""
-    return records.groupBy(*RUN_KEYS).agg(F.count("*").alias("rows_extracted"))
-
-
 def landed_run_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """The history rows a landing appends: one per enabled source's run, with its record count.
 

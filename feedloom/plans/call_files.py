@@ -17,7 +17,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
+from ..functions.names import staged_name_basic_col
+from ..functions.nulls import null_if_missing
+from ..operators.loads import ORDER
 from ..sources.tables import read_table
+from .calls import call_value
+
+# Columns of the table of calls from raw files, and their types.
+FILE_CALL_COLUMNS = [
+    ("Call_Id", "string"), ("Project", "string"), ("Member", "string"), ("Flow_Start_Time", "timestamp_ntz"),
+    ("Interaction_Type", "string"), ("Remote_Party", "string"), ("Talk_Time", "bigint"), ("Email_Subject", "string"),
+    ("Connection_Duration_Seconds", "decimal(10,3)"), ("Disposition", "string"), ("firstName__Lead", "string"),
+    ("lastName__Lead", "string"),
+]
 
 # A cell and what ends it: the quoted part, its closing quote, the plain text, then a comma, a line end or the file's end.
 CELL = re.compile(r'(?:"((?:[^"]++|"")*+)("?))?([^,\n]*?)(,|\r?\n|\Z)')
@@ -63,12 +75,30 @@ def parsed_call_files(files: DataFrame) -> DataFrame:
 
 def landed_file_rows(files: DataFrame) -> DataFrame:
     """One row per data row of every good file: its number from 1 and its cells by header."""
-    good = parsed_call_files(files).where(F.col("status") == "landed")
+    return rows_of_parsed(parsed_call_files(files))
+
+
+def rows_of_parsed(files: DataFrame) -> DataFrame:
+    good = files.where(F.col("status") == "landed")
     rows = good.select("file_name", "landed_ts", "header", F.posexplode("lines").alias("row_no", "cells")).where("row_no > 0")
     cells = F.transform("header", lambda _, i: F.get("cells", i))
     return rows.select("file_name", "landed_ts", "row_no", F.map_from_arrays("header", cells).alias("record"))
 
 
+def call_batch(rows: DataFrame) -> DataFrame:
+    """Rows of raw files as typed calls to upsert by Call_Id; rows without one are left out.
+
+    Of a call's rows the one that landed last is the newest, then that of the
+    greatest file name and row. Headers that the table lacks are ignored.
+    """
+    cells = F.transform(F.map_entries("record"), lambda e: F.struct(staged_name_basic_col(e["key"]).alias("name"), e["value"]))
+    staged = rows.withColumn("cells", cells)
+    value = lambda name: null_if_missing(F.get(F.filter("cells", lambda c: c["name"] == name), F.lit(0))["value"])
+    typed = staged.select(*[call_value(n, value(n)).cast(t).alias(n) for n, t in FILE_CALL_COLUMNS], "file_name",
+                          F.struct("landed_ts", "file_name", "row_no").alias(ORDER))
+    return typed.where("Call_Id IS NOT NULL")
+
+
 def land_call_files(spark: SparkSession, base_dir: str) -> DataFrame:
     """The rows of all raw call export files, whatever each file's column order."""
     return landed_file_rows(read_table(spark, base_dir, "call_files"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from ..functions.convert import (DURATION_PATTERN, decimal_text, duration_seconds,
                                  export_stamp_from_file_name, parse_us_timestamp)
@@ -47,7 +48,8 @@ def call_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "call_rows")
 
 
-def _convert(name: str, text: Column) -> Column:
+def call_value(name: str, text: Column) -> Column:
+    """A call's text under a staged name as its typed value; NULL if it doesn't read."""
     if name == "Flow_Start_Time":
         return parse_us_timestamp(text)
     if name in DURATIONS:
@@ -78,7 +80,7 @@ def publish_calls_day(spark: SparkSession, base_dir: str, run_date: str = "2024-
     texts = {n: (cell(F.col("record"), names[n]) if n in names else F.lit(None).cast("string"))
              for n, _ in CALL_COLUMNS}
     day = ok.where(texts["Flow_Start_Time"].startswith(business_day_text(run_date)))
-    typed = day.select(*[_convert(n, texts[n]).cast(t).alias(n) for n, t in CALL_COLUMNS])
+    typed = day.select(*[call_value(n, texts[n]).cast(t).alias(n) for n, t in CALL_COLUMNS])
     return audit_columns(typed, run_ts)
 
 
@@ -97,7 +99,7 @@ def calls_of_all_days(rows: DataFrame) -> DataFrame:
     yesterday = F.date_format(F.date_sub("landed_date", 1), "MM/dd/yyyy")
     days = (rows.where(texts["Flow_Start_Time"].startswith(yesterday))
                 .join(accepted.select("landed_date", "file_name"), ["landed_date", "file_name"], "left_semi"))
-    typed = days.select("landed_date", *[_convert(n, texts[n]).cast(t).alias(n) for n, t in CALL_COLUMNS])
+    typed = days.select("landed_date", *[call_value(n, texts[n]).cast(t).alias(n) for n, t in CALL_COLUMNS])
     return audit_columns(typed, F.col("landed_date").cast("timestamp_ntz"))
 
 
@@ -219,6 +221,30 @@ def agent_daily_call_stats(spark: SparkSession, base_dir: str) -> DataFrame:
                       F.count_if(F.col("disposition") == "Sale").alias("sales")))
 
 
+def peak_concurrent_calls(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The most calls that each project held at one moment of each day, and when it first did.
+
+    Every call adds one when it starts and takes it back when it ends, on each
+    day that it touches. Changes at the same moment are summed before they are
+    put in order.
+    """
+    calls = unique_calls(spark, base_dir, {"project": "Project", "held": "Connection Duration(Seconds)"})
+    seconds = decimal_text(F.col("held"), 10, 3)
+    zero = F.lit(0)
+    calls = calls.withColumn("until", F.col("call_time") + F.make_dt_interval(zero, zero, zero, seconds.cast("decimal(18,6)")))
+    last_moment = F.col("until") - F.expr("INTERVAL 0.000001 SECOND")
+    days = calls.where(seconds > 0).select("project", "call_time", "until", F.explode(
+        F.sequence(F.to_date("call_time"), F.to_date(last_moment))).alias("call_date"))
+    begins = F.greatest("call_time", F.col("call_date").cast("timestamp_ntz"))
+    changes = days.select("project", "call_date", F.inline(F.array(
+        F.struct(begins.alias("at"), F.lit(1).alias("change")), F.struct(F.col("until").alias("at"), F.lit(-1).alias("change")))))
+    moments = changes.where(F.to_date("at") == F.col("call_date")).groupBy("project", "call_date", "at").agg(F.sum("change").alias("change"))
+    so_far = Window.partitionBy("project", "call_date").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    held = moments.withColumn("calls", F.sum("change").over(so_far))
+    busiest = held.groupBy("project", "call_date").agg(F.max("calls").alias("peak"), F.min_by("at", F.struct(-F.col("calls"), "at")).alias("peak_at"))
+    return busiest.select("project", "call_date", "peak", "peak_at")
+
+
 def approx_distinct_callers_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct remote parties and calls per project and day.
 
@@ -443,3 +469,21 @@ SELECT file_name, n_rows,
             THEN 'rejected' ELSE 'accepted' END AS status,
        CAST(len(list_filter(schema, lambda x: NOT list_contains(header, x))) AS INTEGER) AS n_missing
 FROM f, s"""
+
+
+# The peak of a day is reached when a call starts or the day begins, so those moments are tried one by one.
+PEAK_CALLS_SQL = f"""
+WITH r AS (SELECT landed_ts, file_name, row_no, {_cell_sql('Call Id')} AS call_id, {_cell_sql('Flow Start Time')} AS st,
+                  {_cell_sql('Project')} AS project, {_cell_sql('Connection Duration(Seconds)')} AS held
+           FROM call_rows WHERE suffix(file_name, '.csv')),
+u AS (SELECT project, try_strptime(st, '%m/%d/%Y %H:%M:%S') AS a, TRY_CAST(held AS DECIMAL(10, 3)) AS d
+      FROM r WHERE call_id IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY call_id ORDER BY landed_ts DESC, file_name DESC, row_no DESC) = 1),
+c AS (SELECT project, a, a + to_microseconds(CAST(d * 1000000 AS BIGINT)) AS z FROM u WHERE a IS NOT NULL AND d > 0),
+m AS (SELECT DISTINCT project, t, CAST(t AS DATE) AS call_date
+      FROM (SELECT project, a AS t FROM c UNION SELECT project, CAST(CAST(z AS DATE) AS TIMESTAMP) FROM c
+            WHERE CAST(z AS DATE) > CAST(a AS DATE) AND z > CAST(z AS DATE))),
+n AS (SELECT m.project, m.call_date, m.t, count(*) AS calls FROM m JOIN c
+      ON m.project IS NOT DISTINCT FROM c.project AND c.a <= m.t AND m.t < c.z GROUP BY ALL)
+SELECT project, call_date, calls AS peak, t AS peak_at FROM n
+QUALIFY row_number() OVER (PARTITION BY project, call_date ORDER BY calls DESC, t) = 1"""

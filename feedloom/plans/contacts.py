@@ -55,7 +55,7 @@ def publish_contacts(spark: SparkSession, base_dir: str, run_ts: str = DEFAULT_R
 
 def unpublished_contact_values(spark: SparkSession, base_dir: str) -> DataFrame:
     """Values in contacts' lists that no published column holds: one row per contact, list, field and position."""
-    latest = latest_records(landed(spark, base_dir, "contacts"))
+    latest = strip_chars_everywhere(latest_records(landed(spark, base_dir, "contacts")), ";", skip=tuple(LANDING_COLUMNS))
     values = []
     for name in WIDE_CONTACT_ARRAYS:
         fields = latest.schema[name].dataType.elementType.names

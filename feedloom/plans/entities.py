@@ -10,6 +10,8 @@ key replaces the earlier one whole, and keys that a later landing lacks stay.
 from __future__ import annotations
 
 import re
+import uuid
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,7 +20,10 @@ from pyspark.sql.window import Window
 
 from ..functions.convert import iso_date, iso_datetime
 from ..operators.latest import latest_per_key
+from ..operators.loads import LOAD, add_new_slices, published_table, table_state
 from ..operators.publish import audit_columns
+from ..operators.sinks import stored
+from ..session import shared_dir
 from ..sources.envelopes import assemble_cursor, explode_records, with_records
 from ..sources.tables import read_table
 from . import DEFAULT_RUN_TS
@@ -293,6 +298,64 @@ def entity_tables(spark: SparkSession, base_dir: str) -> DataFrame:
                          F.sum("inserted").over(so_far).alias("table_rows")))
 
 
+def record_fields(records: DataFrame) -> DataFrame:
+    """The scalar fields of landed records: per landing, API and column, its values by kind.
+
+    A column is named by the path to it, joined by ``_``; elements of lists
+    share their list's name. Nesting is opened one level at a time.
+    """
+    group = ["tenant", "api", "run_ts"]
+    kind = F.schema_of_variant("value")
+    level = records.select(*group, F.lit(None).cast("string").alias("name"), F.col("record").alias("value")).where(kind.startswith("OBJECT"))
+    found = []
+    while True:
+        level = stored(level.withColumn("kind", kind), "fields")
+        found.append(level.where("NOT kind LIKE 'OBJECT%' AND NOT kind LIKE 'ARRAY%'"))
+        nested = level.where("kind LIKE 'OBJECT%' OR kind LIKE 'ARRAY%'")
+        if nested.isEmpty():
+            break
+        parts = F.map_entries(F.try_variant_get("value", "$", "map<string,variant>"))
+        elements = F.transform(F.try_variant_get("value", "$", "array<variant>"),
+                               lambda v: F.struct(F.lit(None).cast("string").alias("key"), v.alias("value")))
+        level = nested.select(*group, "name", F.explode(F.when(F.col("kind").startswith("ARRAY"), elements).otherwise(parts)).alias("part")).select(
+            *group, F.concat_ws("_", "name", "part.key").alias("name"), F.col("part.value").alias("value"))
+    values = reduce(DataFrame.unionByName, found)
+    whole = (F.col("kind") == "BIGINT") | F.col("kind").rlike("^(TINYINT|SMALLINT|INT)$")
+    number = whole | F.col("kind").rlike("^(DECIMAL|DOUBLE|FLOAT)")
+    return values.groupBy(*group, F.col("name").alias("column_name")).agg(
+        F.count_if(F.col("kind") != "VOID").alias("n_values"), F.count_if(F.col("kind") == "BOOLEAN").alias("n_flags"),
+        F.count_if(whole).alias("n_whole"), F.count_if(number).alias("n_numbers"))
+
+
+def field_register(fields: DataFrame) -> DataFrame:
+    """One row per API and column that landings ever held, with a type that fits all its values."""
+    total = {c: F.sum(c) for c in ("n_values", "n_flags", "n_whole", "n_numbers")}
+    n = total["n_values"]
+    kind = (F.when(n == 0, None).when(total["n_flags"] == n, "boolean").when(total["n_whole"] == n, "bigint")
+             .when(total["n_numbers"] == n, "decimal").otherwise("string"))
+    return fields.groupBy("api", "column_name").agg(kind.alias("type"), n.alias("n_values"), F.min("run_ts").alias("first_run_ts"),
+                                                    F.max("run_ts").alias("last_run_ts"))
+
+
+def register_entity_fields(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Add the fields of landings that aren't registered yet, and return the register.
+
+    The register lies in ``out_dir``, or in a new folder under the cluster's
+    shared one. Landings only add to it, so a new field becomes a column and a
+    type can only widen.
+    """
+    root = out_dir or shared_dir(spark, "registers", uuid.uuid4().hex)
+    pages = _pages(spark, base_dir)
+    loads = sorted(r[0] for r in pages.select(F.col("run_ts").cast("string")).distinct().collect())
+    known = table_state(spark, root).loads
+    new = [name for name in loads if name not in known]
+    if new:
+        landings = pages.where(F.col("run_ts").cast("string").isin(new))
+        fields = record_fields(landed_records(landings)).withColumn(LOAD, F.col("run_ts").cast("string"))
+        add_new_slices(fields, root, new, F.lit(None))
+    return field_register(published_table(spark, root))
+
+
 def opportunity_stage_times(spark: SparkSession, base_dir: str) -> DataFrame:
     """How often and how long opportunities stayed in each stage, per tenant.
 

@@ -29,6 +29,32 @@ def _succeeded():
     return F.col("isExecuted") == "yes"
 
 
+def extraction_gaps(spark: SparkSession, base_dir: str, run_date: str = "2024-04-01") -> DataFrame:
+    """Time ranges until ``run_date`` that no successful extraction covered, per enabled API source.
+
+    A source should be covered from its tenant's first extraction window on.
+    Windows include their start and exclude their end; unreadable and empty ones don't count.
+    """
+    source = ["tenant", "api"]
+    end = F.lit(run_date).cast("timestamp_ntz")
+    windows = run_history(spark, base_dir).select(*source, "id", _succeeded().alias("ok"), iso_datetime(F.col("since")).alias("since"),
+                                                  iso_datetime(F.col("until")).alias("until")).where("since < until")
+    enabled = (read_table(spark, base_dir, "source_config").where("kind = 'api' AND status")
+               .select("tenant", F.col("name").alias("api")).distinct())
+    begins = windows.groupBy("tenant").agg(F.min("since").alias("begin")).where(F.col("begin") < end)
+    # Empty windows at both ends make the ranges before the first and after the last window gaps like the others.
+    edges = enabled.join(begins, "tenant").select(*source, F.explode(F.array("begin", end)).alias("since")).withColumn("until", F.col("since"))
+    covered = windows.where("ok").join(enabled, source, "left_semi").select(
+        *source, F.least("since", end).alias("since"), F.least("until", end).alias("until"))
+    earlier = Window.partitionBy(*source).orderBy("since", "until").rowsBetween(Window.unboundedPreceding, -1)
+    gaps = (covered.unionByName(edges).distinct().withColumn("gap_start", F.max("until").over(earlier))
+                   .where("gap_start < since").select(*source, "gap_start", F.col("since").alias("gap_end")))
+    failed = windows.where("NOT ok").select(*source, "id", "since", "until")
+    overlaps = (F.col("since") < F.col("gap_end")) & (F.col("until") > F.col("gap_start"))
+    return (gaps.join(failed, source, "left").groupBy(*source, "gap_start", "gap_end")
+                .agg(F.count_if(overlaps).alias("failed_attempts")))
+
+
 def fold_attempts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Successes as they are; repeated failures of a source and day folded into one row."""
     h = run_history(spark, base_dir)
@@ -211,3 +237,22 @@ d AS (SELECT tenant, day, coalesce(lag(day) OVER (PARTITION BY tenant ORDER BY d
 SELECT tenant, api, CAST(day AS VARCHAR) AS event_id, CASE WHEN run_ts IS NULL THEN 'no' ELSE 'yes' END AS isExecuted,
        run_ts AS startingTime, records AS rows_extracted, CAST(since AS TIMESTAMP) AS since, CAST(day AS TIMESTAMP) AS until
 FROM s JOIN d USING (tenant) LEFT JOIN r USING (tenant, api, day)"""
+
+# Gaps are the ranges between neighbouring window edges that no successful window covers, joined where they touch.
+EXTRACTION_GAPS_SQL = """
+WITH h AS (SELECT DISTINCT ON (id) id, tenant, api, isExecuted = 'yes' AS ok, TRY_CAST(since AS TIMESTAMP) AS s,
+                  TRY_CAST(until AS TIMESTAMP) AS u FROM run_history),
+w AS (SELECT * FROM h WHERE s < u),
+src AS (SELECT DISTINCT c.tenant, c.name AS api, b.b FROM source_config c
+        JOIN (SELECT tenant, min(s) AS b FROM w GROUP BY 1) b USING (tenant) WHERE kind = 'api' AND status),
+p AS (SELECT tenant, api, b AS t FROM src UNION SELECT tenant, api, TIMESTAMP '2024-04-01' FROM src
+      UNION SELECT tenant, api, unnest([s, u]) FROM w SEMI JOIN src USING (tenant, api) WHERE ok),
+r AS (SELECT tenant, api, t AS a, lead(t) OVER (PARTITION BY tenant, api ORDER BY t) AS z FROM p WHERE t <= TIMESTAMP '2024-04-01'),
+g AS (SELECT * FROM r WHERE z IS NOT NULL AND NOT EXISTS (
+        SELECT 1 FROM w WHERE w.ok AND w.tenant = r.tenant AND w.api = r.api AND w.s <= r.a AND w.u >= r.z)),
+n AS (SELECT *, sum(CASE WHEN new THEN 1 ELSE 0 END) OVER (PARTITION BY tenant, api ORDER BY a) AS grp
+      FROM (SELECT *, coalesce(lag(z) OVER (PARTITION BY tenant, api ORDER BY a) <> a, true) AS new FROM g)),
+j AS (SELECT tenant, api, min(a) AS gap_start, max(z) AS gap_end FROM n GROUP BY tenant, api, grp)
+SELECT *, (SELECT count(*) FROM w WHERE NOT w.ok AND w.tenant = j.tenant AND w.api = j.api
+           AND w.s < j.gap_end AND w.u > j.gap_start) AS failed_attempts
+FROM j"""

@@ -29,7 +29,7 @@ from .calls import call_rows, calls_of_all_days, publish_calls_day
 from .contacts import contact_rows
 from .entities import ENTITIES, entity_rows, landed_records, with_key
 from .landed import LANDING_COLUMNS, LANDING_ORDER, landed
-from .orders import ORDER_COLUMNS, ORDER_KEYS, order_item_rows
+from .orders import ORDER_KEYS, order_batch
 from .sheets import refresh_energy_board, refresh_goal_sheets, refresh_sessions_set
 from .transactions import TRANSACTION_COLUMNS, TRANSACTION_KEYS, transaction_item_rows
 
@@ -56,9 +56,8 @@ def load_orders(spark: SparkSession, base_dir: str, root: str, dates: Sequence[s
     """Upsert order items by order and item."""
     raw = landed(spark, base_dir, "orders")
     dates = dates or landing_dates(raw)
-    rows = _newest_landing(order_item_rows(_of_dates(raw, dates)))
-    typed = rows.select(*[F.col(n).cast(t).alias(n) for n, t in ORDER_COLUMNS], LOAD, ORDER)
-    return upsert_rows(typed, root, dates, ORDER_KEYS)
+    batch = order_batch(_of_dates(raw, dates), F.col(LOAD).cast("timestamp_ntz"))
+    return upsert_rows(batch, root, dates, ORDER_KEYS)
 
 
 def load_transactions(spark: SparkSession, base_dir: str, root: str, dates: Sequence[str] | None = None) -> DataFrame:

@@ -86,12 +86,6 @@ def undecodable_log_batches(spark: SparkSession, base_dir: str) -> DataFrame:
     return d.agg(F.count_if(bad).alias("undecodable"))
 
 
-def digest_notifications(digests: DataFrame) -> DataFrame:
-    """The notification text per batch: subject naming the job, body the digest."""
-    return digests.select("msg_id", F.concat(F.lit("Errors in "), F.col("job")).alias("subject"),
-                          F.col("digest").alias("body"))
-
-
 def job_error_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     """Decodable error log batches and events per job and day."""
     d = digest_error_logs(spark, base_dir)
@@ -137,14 +131,6 @@ def alarm_events(spark: SparkSession, base_dir: str) -> DataFrame:
                     trigger_sentence(F.col("a.Trigger")).alias("trigger_text"))
 
 
-def alarm_notifications(events: DataFrame) -> DataFrame:
-    """One chat message per alarm event, as JSON text ready to deliver."""
-    return events.select("msg_id", F.to_json(F.struct(
-        F.col("severity").alias("color"), F.col("alarm_name").alias("title"),
-        F.col("description").alias("text"), F.col("trigger_text").alias("footer"),
-        F.col("change_epoch").alias("ts"))).alias("message"))
-
-
 def alarm_open_intervals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Intervals during which each alarm was in the ALARM state.
 

@@ -8,14 +8,16 @@ Rows are never deleted, so an item removed from a later version stays.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from ..functions.convert import iso_date, iso_datetime
 from ..operators.flatten import flatten_to_rows, strip_chars_everywhere
 from ..operators.latest import latest_per_key
+from ..operators.loads import LOAD, ORDER
 from ..operators.versions import mark_versions
-from ..operators.publish import audit_columns, upsert_counts
+from ..operators.publish import audit_columns
 from . import DEFAULT_RUN_TS
 from .landed import LANDING_COLUMNS, LANDING_ORDER, landed, latest_records
 
@@ -56,25 +58,16 @@ def order_item_rows(raw: DataFrame) -> DataFrame:
                              **{c: iso_date(F.col(c)) for c in ORDER_DATES}})
 
 
-def publish_order_items(raw: DataFrame, run_ts: str = DEFAULT_RUN_TS,
-                        keep_landing: bool = False) -> DataFrame:
-    """The published order-item table after upserting every landed batch.
-
-    With ``keep_landing`` the landing order columns stay, which a later
-    incremental upsert needs to decide which row is newer.
-    """
-    rows = order_item_rows(raw)
-    latest = latest_per_key(rows, ORDER_KEYS, LANDING_ORDER)
-    out = audit_columns(latest, run_ts)
-    cols = [F.col(n).cast(t).alias(n) for n, t in ORDER_COLUMNS]
-    if keep_landing:
-        cols += [F.col(c) for c in LANDING_ORDER]
-    return out.select(*cols)
+def publish_orders(spark: SparkSession, base_dir: str, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
+    """Published order items, one row per (order id, item id), after upserting every landed batch."""
+    latest = latest_per_key(order_item_rows(landed(spark, base_dir, "orders")), ORDER_KEYS, LANDING_ORDER)
+    return audit_columns(latest, run_ts).select(*[F.col(n).cast(t).alias(n) for n, t in ORDER_COLUMNS])
 
 
-def publish_orders(spark: SparkSession, base_dir: str, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
-    """Published order items, one row per (order id, item id)."""
-    return publish_order_items(landed(spark, base_dir, "orders"), run_ts)
+def order_batch(raw: DataFrame, run_ts: Column) -> DataFrame:
+    """Landed orders as a batch to upsert: published columns, and what makes a row newer than others of its key."""
+    rows = audit_columns(order_item_rows(raw).withColumn(ORDER, F.struct(*LANDING_ORDER)), run_ts)
+    return rows.select(*[F.col(n).cast(t).alias(n) for n, t in ORDER_COLUMNS], ORDER, *[c for c in raw.columns if c == LOAD])
 
 
 def order_key_rows(raw: DataFrame) -> DataFrame:
@@ -110,11 +103,6 @@ def upsert_impact_orders(spark: SparkSession, base_dir: str) -> DataFrame:
               .withColumn("affected", F.col("inserted") + 2 * F.col("replaced")))
 
 
-def batch_upsert_counts(target: DataFrame, batch: DataFrame) -> DataFrame:
-    """Inserted and replaced counts of one order batch against a target."""
-    return upsert_counts(target, batch, ORDER_KEYS)
-
-
 def order_revenue_by_product_month(spark: SparkSession, base_dir: str) -> DataFrame:
     """Monthly item revenue per product from the published order lines."""
     items = publish_orders(spark, base_dir).where(F.col("order_items_id").isNotNull())
@@ -126,6 +114,36 @@ def order_revenue_by_product_month(spark: SparkSession, base_dir: str) -> DataFr
                       F.sum(line).cast("decimal(38,2)").alias("revenue")))
 
 
+def receivables_month_end(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What customers owed at each month's end, as the order table stood then.
+
+    An order's state at a month's end is its latest landing so far. Each state
+    counts as its difference from the one before, so a month's figures are a
+    running sum over few rows and no month reads the table again.
+    """
+    key = ["tenant", "id"]
+    month = F.trunc("run_ts", "month").cast("date").alias("month")
+    rows = landed(spark, base_dir, "orders").select(*LANDING_COLUMNS, "id", "total", "total_paid", month)
+    states = latest_per_key(rows, [*key, "month"], LANDING_ORDER)
+    zero = F.lit(0).cast("decimal(38,2)")
+    owed = F.greatest(F.coalesce("total", zero) - F.coalesce("total_paid", zero), zero)
+    before = Window.partitionBy(*key).orderBy("month")
+    states = states.withColumn("owed", owed).withColumn("was", F.lag("owed").over(before))
+    was = F.coalesce("was", zero)
+    changes = states.groupBy("tenant", "month").agg(
+        F.count_if(F.col("was").isNull()).alias("orders"),
+        F.sum((F.col("owed") > 0).cast("long") - (was > 0).cast("long")).alias("open_orders"),
+        F.sum(F.col("owed") - was).cast("decimal(38,2)").alias("open_amount"))
+    last = rows.agg(F.max("month")).first()[0]
+    by_month = Window.partitionBy("tenant").orderBy("month")
+    so_far = by_month.rowsBetween(Window.unboundedPreceding, 0)
+    until = F.coalesce(F.add_months(F.lead("month").over(by_month), -1), F.lit(last).cast("date"))
+    return changes.select("tenant", F.sum("orders").over(so_far).alias("orders"), F.sum("open_orders").over(so_far).alias("open_orders"),
+                          F.sum("open_amount").over(so_far).cast("decimal(38,2)").alias("open_amount"),
+                          F.sequence("month", until, F.expr("INTERVAL 1 MONTH")).alias("months")).select(
+        "tenant", F.explode("months").alias("month"), "orders", "open_orders", "open_amount")
+
+
 def order_version_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Versions of each order across landings, with first and last status and amount paid.
 
@@ -271,3 +289,14 @@ g AS (SELECT id, CAST(sum(new) AS INTEGER) AS versions FROM m GROUP BY id)
 SELECT g.id, g.versions, f.run_ts AS first_landed, l.run_ts AS last_landed, f.status AS status_first,
        l.status AS status_last, f.total_paid AS total_paid_first, l.total_paid AS total_paid_last
 FROM g JOIN f USING (id) JOIN l USING (id)"""
+
+# Each month's end read for itself: the latest landing per order before the next month began.
+MONTH_END_RECEIVABLES_SQL = """
+WITH m AS (SELECT CAST(unnest(generate_series(date_trunc('month', min(run_ts)), date_trunc('month', max(run_ts)),
+                                              INTERVAL 1 MONTH)) AS DATE) AS month FROM crm_orders),
+s AS (SELECT month, o.* FROM m JOIN crm_orders o ON o.run_ts < month + INTERVAL 1 MONTH
+      QUALIFY row_number() OVER (PARTITION BY month, tenant, id ORDER BY run_ts DESC, line_no DESC, landed_path DESC) = 1),
+d AS (SELECT tenant, month, CAST(coalesce(total, 0) AS DECIMAL(38, 2)) - coalesce(total_paid, 0) AS owed FROM s)
+SELECT tenant, month, count(*) AS orders, count(*) FILTER (WHERE owed > 0) AS open_orders,
+       CAST(coalesce(sum(owed) FILTER (WHERE owed > 0), 0) AS DECIMAL(38, 2)) AS open_amount
+FROM d GROUP BY 1, 2"""

@@ -122,19 +122,6 @@ def upsert_agent_names(spark: SparkSession, base_dir: str, run_ts: str = DEFAULT
     return audit_columns(latest.select(*AGENT_NAME_COLUMNS), run_ts, "dest_upd_user", "dest_upd_date")
 
 
-def validate_refresh(batch: DataFrame, required: list[str]) -> DataFrame:
-    """Check a refresh batch before it replaces a table: every column present.
-
-    Raises instead of returning a partial table, so a bad sheet never
-    empties the published one.
-    """
-    missing = [c for c in required if c not in batch.columns]
-    if missing:
-        raise ValueError(f"refresh batch lacks columns: {missing}")
-    return batch
-
-
-
 # Reference SQL (DuckDB dialect) for the header rule; the tests compare the
 # job with it.
 STAGED_SHEET_HEADERS_SQL = """

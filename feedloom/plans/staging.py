@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import os
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ..operators.joins import broadcast_if_small
+from ..operators.loads import WHOLE_TABLE, replace_slice
+from ..sources.files import json_batch_status, read_json_batches
 from .landed import landed
 
 ENTITIES = ["orders", "contacts", "transactions"]
@@ -84,6 +87,20 @@ def write_staging_tables(spark: SparkSession, base_dir: str, root: str, load: st
     return spark.createDataFrame(results, "entity string, status string, path string, error string")
 
 
+def stage_json_files(spark: SparkSession, path: str, root: str, schemas: dict[str, str], load: str) -> DataFrame:
+    """Recreate each entity's staging table from its landed JSON files, and report a status row per file.
+
+    ``schemas`` gives the record fields of each entity. A file that can't be
+    parsed is reported as corrupt; the other files of its entity load.
+    """
+    status = []
+    for entity, schema in schemas.items():
+        files = f"{entity}-*.json"
+        replace_slice(read_json_batches(spark, path, schema, files), os.path.join(root, entity), load, WHOLE_TABLE)
+        status.append(json_batch_status(spark, path, schema, files).select(F.lit(entity).alias("entity"), "*"))
+    return reduce(DataFrame.unionByName, status)
+
+
 # Reference SQL (DuckDB dialect) for the landing bookkeeping; the tests
 # compare each job with it.
 _LANDED_FILES = """

@@ -4,9 +4,10 @@ Every job reads landed files as a file stream and keeps its progress in a
 checkpoint folder, so a stopped job restarts where it left off: files
 already committed are never read again and a micro-batch that failed
 half way is replayed. Sinks are exactly-once either by the file sink's own
-commit log (append-only results) or by writing each micro-batch attempt to
-a new folder and recording its commit, readers taking each batch's first
-committed attempt; nothing is ever overwritten or deleted.
+commit log (append-only results), by making each micro-batch a named load of a
+published table, or by writing each attempt to a new folder and recording its
+commit, readers taking each batch's first committed attempt; nothing is ever
+overwritten or deleted.
 
 The ``stream_*`` entry points run the stream over everything that has
 arrived (``availableNow``) and return the resulting table.
@@ -23,14 +24,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from ..operators.joins import broadcast_if_small
-from ..operators.latest import latest_per_key
+from ..operators.loads import published_table, replace_slice, upsert_rows
 from ..operators.publish import audit_columns
+from ..operators.sinks import stored
 from ..plans import DEFAULT_RUN_TS
 from ..plans.ads import first_file_rows_per_new_day, staged_ads
+from ..plans.call_files import FILE_CALL_COLUMNS, call_batch, parsed_call_files, rows_of_parsed
 from ..plans.calls import export_rows
-from ..plans.landed import LANDING_ORDER
 from ..plans.ops import decode_log_payload, log_digest
-from ..plans.orders import ORDER_COLUMNS, ORDER_KEYS, publish_order_items
+from ..plans.orders import ORDER_COLUMNS, ORDER_KEYS, order_batch
 from ..session import shared_dir
 from ..sources.tables import read_table
 
@@ -76,6 +78,7 @@ def stream_folders(spark: SparkSession, job: str, out_dir: str | None) -> tuple[
 # --- call file ingest -----------------------------------------------------------------
 
 INGESTED_CALL_COLUMNS = ["file_name", "row_no", "export_stamp", "record"]
+TASKS_PER_STAMP = 2
 INGESTED_CALL_SCHEMA = "file_name string, row_no int, export_stamp string, record map<string,string>"
 
 
@@ -85,7 +88,9 @@ def ingest_calls_stream(stream: DataFrame, out: str, checkpoint: str) -> DataStr
     The file sink commits each micro-batch in its own log, so rows are
     written once even when a batch is replayed after a failure.
     """
-    return (export_rows(stream).writeStream.format("parquet")
+    # A stamp's rows go to a few tasks, so that a micro-batch doesn't write a file per task and stamp.
+    spread = F.pmod(F.col("row_no"), F.lit(TASKS_PER_STAMP))
+    return (export_rows(stream).repartition("export_stamp", spread).writeStream.format("parquet")
             .option("path", out).option("checkpointLocation", checkpoint)
             .partitionBy("export_stamp").outputMode("append"))
 
@@ -167,35 +172,21 @@ def _has_batch(spark: SparkSession, root: str, batch_id: int) -> bool:
 # --- order upsert ---------------------------------------------------------------------
 
 def order_upsert_batch(root: str):
-    """A ``foreachBatch`` function upserting one micro-batch of landed orders.
+    """A ``foreachBatch`` function upserting one micro-batch of landed orders into the table under ``root``.
 
-    Each micro-batch writes only its own rows; readers take the newest row of
-    each key. The landing order columns travel with every row, so a
-    late-arriving older landing of a key never replaces a newer one. A batch
-    that is already committed is left as it is.
+    A micro-batch is a load named by its number, so a replayed one changes
+    nothing. The newest landing of a key wins, whichever batch brings it.
     """
     def upsert_batch(batch: DataFrame, batch_id: int) -> None:
-        if _has_batch(batch.sparkSession, root, batch_id):
-            return
-        rows = publish_order_items(batch, F.current_timestamp().cast("timestamp_ntz"),
-                                   keep_landing=True)
-        write_attempt(rows, root, batch_id)
+        upsert_rows(order_batch(batch, F.current_timestamp().cast("timestamp_ntz")), root, [f"batch-{batch_id}"], ORDER_KEYS)
 
     return upsert_batch
 
 
-def empty_order_snapshot(spark: SparkSession, root: str) -> None:
-    """Write the empty snapshot ``-1`` that the first micro-batch starts from, once."""
-    ddl = ", ".join([f"{n} {t}" for n, t in ORDER_COLUMNS]
-                    + ["run_ts timestamp_ntz", "line_no int", "landed_path string"])
-    if not _has_batch(spark, root, -1):
-        write_attempt(spark.createDataFrame([], ddl), root, -1)
-
-
-def latest_order_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    """The newest row of each key over all committed batches, without the landing order columns."""
-    rows = committed_rows(spark, root).drop("attempt")
-    return latest_per_key(rows, ORDER_KEYS, [*LANDING_ORDER, "batch"]).drop("batch", *LANDING_ORDER)
+def table_or_empty(spark: SparkSession, root: str, columns: list[tuple[str, str]]) -> DataFrame:
+    """The published table under ``root``; without rows before its first load."""
+    table = published_table(spark, root)
+    return spark.createDataFrame([], ", ".join(f"{n} {t}" for n, t in columns)) if table is None else table
 
 
 def stream_upsert_orders(spark: SparkSession, base_dir: str, out_dir: str | None = None,
@@ -203,10 +194,33 @@ def stream_upsert_orders(spark: SparkSession, base_dir: str, out_dir: str | None
     """Upsert arriving landed order rows into the order-item table; returns its checked columns."""
     out, cp = stream_folders(spark, "upsert_orders", out_dir)
     landed = landed_stream(spark, base_dir, "crm_orders", max_files_per_trigger)
-    empty_order_snapshot(spark, out)
-    run_available(landed.writeStream.foreachBatch(order_upsert_batch(out))
-                  .option("checkpointLocation", cp))
-    return latest_order_snapshot(spark, out).select(*STREAMED_ORDER_COLUMNS)
+    run_available(landed.writeStream.foreachBatch(order_upsert_batch(out)).option("checkpointLocation", cp))
+    return table_or_empty(spark, out, ORDER_COLUMNS).select(*STREAMED_ORDER_COLUMNS)
+
+
+# --- raw call files -------------------------------------------------------------------
+
+def call_file_batch(root: str):
+    """A ``foreachBatch`` function for raw call files: good ones update ``calls``, broken ones are listed in ``rejects``."""
+    def publish_batch(batch: DataFrame, batch_id: int) -> None:
+        files, load = stored(parsed_call_files(batch).drop("content"), "call-files"), f"batch-{batch_id}"
+        replace_slice(files.where("status = 'rejected'").select("file_name", "landed_ts", "reason"),
+                      os.path.join(root, "rejects"), load)
+        upsert_rows(call_batch(rows_of_parsed(files)), os.path.join(root, "calls"), [load], ["Call_Id"])
+
+    return publish_batch
+
+
+def stream_publish_call_files(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                              max_files_per_trigger: int | None = None) -> DataFrame:
+    """Keep a typed table of calls current from arriving raw export files; returns the table.
+
+    Rejected files and their reasons are in the table ``rejects`` beside ``calls``.
+    """
+    out, cp = stream_folders(spark, "publish_call_files", out_dir)
+    stream = landed_stream(spark, base_dir, "call_files", max_files_per_trigger)
+    run_available(stream.writeStream.foreachBatch(call_file_batch(out)).option("checkpointLocation", cp))
+    return table_or_empty(spark, os.path.join(out, "calls"), [*FILE_CALL_COLUMNS, ("file_name", "string")])
 
 
 # --- ad new-days append ---------------------------------------------------------------

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 from datetime import date, datetime, timedelta
 
 import pytest
@@ -122,3 +123,28 @@ def test_monthly_churn_equals_a_count_per_month(spark, folder):
     got = {(r.tenant, r.product_id, r.month): [r.started, r.ended, r.active_at_end]
            for r in entities.subscription_churn_monthly(spark, folder).collect()}
     assert got == {k: n for k, n in want.items() if any(n)}
+
+
+def test_field_register_only_widens(spark, scratch_dir):
+    import datetime
+
+    from feedloom.plans.entities import register_entity_fields
+
+    # Made-up pages: later landings bring new fields and values of other types.
+    def page(day: int, *records: str):
+        return ("t", "tags", datetime.datetime(2024, 1, day), 0, None, '{"tags": [' + ", ".join(records) + "]}")
+
+    landings = [page(1, '{"id": 1, "a": {"b": true, "c": null}, "n": 5}', '{"id": 2, "n": 7, "list": [], "o": {}}'),
+                page(2, '{"id": 3, "a_b": false, "n": 1.5, "list": [1, [2]]}'),
+                page(3, '{"id": 99999999999999999999, "n": "x", "list": [{"d": "y"}]}', "5")]
+    schema = "tenant string, api string, run_ts timestamp_ntz, page_no int, next string, body string"
+    register = os.path.join(scratch_dir, "register")
+    for n in (1, 3):
+        folder = os.path.join(scratch_dir, str(n))
+        spark.createDataFrame(landings[:n], schema).write.parquet(os.path.join(folder, "entity_pages.parquet"))
+        found = {r.column_name: (r.type, r.n_values, r.first_run_ts.day, r.last_run_ts.day)
+                 for r in register_entity_fields(spark, folder, register).collect()}
+        if n == 1:
+            assert found == {"id": ("bigint", 2, 1, 1), "a_b": ("boolean", 1, 1, 1), "a_c": (None, 0, 1, 1), "n": ("bigint", 2, 1, 1)}
+    assert found == {"id": ("decimal", 4, 1, 3), "a_b": ("boolean", 2, 1, 2), "a_c": (None, 0, 1, 1), "n": ("string", 4, 1, 3),
+                     "list": ("bigint", 2, 2, 2), "list_d": ("string", 1, 3, 3)}

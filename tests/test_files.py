@@ -168,3 +168,19 @@ def test_promotion_fills_a_folder_left_by_a_crash(spark, scratch_dir):
     assert promote_zone(rows, scratch_dir, "r1")
     assert not promote_zone(rows, scratch_dir, "r1")
     assert spark.read.parquet(os.path.join(scratch_dir, "__run=r1")).count() == 1
+
+
+def test_a_cut_json_file_leaves_its_entity_s_other_files(spark, scratch_dir):
+    from feedloom.operators.loads import published_table
+    from feedloom.plans.staging import stage_json_files
+
+    # Made-up landings; one file is cut off.
+    texts = {"orders-1": '[{"id": 1}]', "orders-2": '[{"id": 2}, {"i', "orders-3": '[{"id": 3}]', "tags-1": '[{"name": "a"}]'}
+    for name, text in texts.items():
+        _write(os.path.join(scratch_dir, "in", f"{name}.json"), text)
+    out = os.path.join(scratch_dir, "out")
+    status = stage_json_files(spark, os.path.join(scratch_dir, "in"), out, {"orders": "id bigint", "tags": "name string"}, "1")
+    assert {(r.entity, os.path.basename(r.landed_path), r.status) for r in status.collect()} == {
+        ("orders", "orders-1.json", "loaded"), ("orders", "orders-2.json", "corrupt"), ("orders", "orders-3.json", "loaded"),
+        ("tags", "tags-1.json", "loaded")}
+    assert {r.id for r in published_table(spark, os.path.join(out, "orders")).collect()} == {1, 3}

@@ -209,3 +209,15 @@ def test_alarm_thresholds_are_plain_decimals(spark):
     df = spark.createDataFrame([(("SUM", "Errors", "GreaterThanThreshold", v, 2, 300),) for v in values], schema)
     texts = [r[0].split()[3] for r in df.select(trigger_sentence(F.col("t"))).collect()]
     assert texts == ["80.0", "20000000.0", "0.25", "0.00001"]
+
+
+def test_arrays_of_arrays_and_structs_in_elements(spark):
+    from feedloom.operators.flatten import flatten_to_rows, normalize_structs, widen_array
+
+    rows = spark.createDataFrame([(1, [[], [7]], (2, ["a"]))], "id int, x array<array<int>>, s struct<b int, t array<string>>")
+    assert sorted(map(tuple, flatten_to_rows(rows.select("id", "x")).collect())) == [(1, 7)]
+    flat = normalize_structs(rows)
+    assert flat.columns == ["id", "x", "s.b", "s.t"] and tuple(flat.first()) == (1, [[], [7]], 2, ["a"])
+    nested = spark.createDataFrame([(1, [((5,),), ((6,),)])], "id int, c array<struct<k struct<m int>>>")
+    wide = widen_array(nested, "c")
+    assert wide.columns == ["id", "c_k_m_0", "c_k_m_1"] and tuple(wide.first()) == (1, 5, 6)

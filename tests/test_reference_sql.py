@@ -15,10 +15,14 @@ from decimal import Decimal
 import duckdb
 import pytest
 
-from feedloom.plans import (activity, ads, api_feeds, calls, contacts, dashboard, extraction, ops, orders, sheets,
+from feedloom.plans import (activity, ads, api_feeds, calls, contacts, dashboard, extraction, goals, ops, orders, sheets,
                             staging, transactions)
 
 CASES = [
+    (goals.goals_vs_actuals_daily, goals.GOALS_AND_ACTUALS_SQL),
+    (calls.peak_concurrent_calls, calls.PEAK_CALLS_SQL),
+    (extraction.extraction_gaps, extraction.EXTRACTION_GAPS_SQL),
+    (orders.receivables_month_end, orders.MONTH_END_RECEIVABLES_SQL),
     (activity.contact_timeline, activity.CONTACT_ACTIVITIES_SQL),
     (activity.credit_orders_to_calls, activity.ORDERS_WITH_LAST_CALL_SQL),
     (extraction.append_run_history, extraction.RUN_AND_MISSED_DAY_HISTORY_SQL),

@@ -104,23 +104,22 @@ def test_ad_days_stream_matches_ordered_replay(spark, small_dir, scratch_dir):
 
 
 def test_replayed_micro_batches_change_nothing(spark, small_dir, scratch_dir):
-    from feedloom.streaming.feeds import (ad_append_batch, appended_ad_rows_of, empty_ad_batch,
-                                          empty_order_snapshot, latest_order_snapshot, order_upsert_batch)
+    from feedloom.operators.loads import published_table
+    from feedloom.streaming.feeds import ad_append_batch, appended_ad_rows_of, empty_ad_batch, order_upsert_batch
 
     orders = read_table(spark, small_dir, "crm_orders")
     paths = sorted(r[0] for r in orders.select("landed_path").distinct().collect())
     first, second = orders.where(F.col("landed_path").isin(paths[::2])), orders.where(F.col("landed_path").isin(paths[1::2]))
     root = os.path.join(scratch_dir, "orders")
-    empty_order_snapshot(spark, root)
     upsert = order_upsert_batch(root)
     upsert(first, 0)
     upsert(second, 1)
     checked = [c for c in STREAMED_ORDER_COLUMNS if c != "upd_date"]
     expected = publish_orders(spark, small_dir).select(*checked)
-    assert same_rows(latest_order_snapshot(spark, root).select(*checked), expected)
-    before = latest_order_snapshot(spark, root).select(*STREAMED_ORDER_COLUMNS).collect()
+    assert same_rows(published_table(spark, root).select(*checked), expected)
+    before = published_table(spark, root).select(*STREAMED_ORDER_COLUMNS).collect()
     upsert(second, 1)
-    after = latest_order_snapshot(spark, root).select(*STREAMED_ORDER_COLUMNS).collect()
+    after = published_table(spark, root).select(*STREAMED_ORDER_COLUMNS).collect()
     assert sorted(map(str, before)) == sorted(map(str, after))
 
     ads_root = os.path.join(scratch_dir, "ads")
@@ -150,3 +149,25 @@ def test_ad_file_split_over_micro_batches_keeps_all_rows(spark, small_dir, scrat
     append(own.where("row_no % 2 = 0"), 0)
     append(own.where("row_no % 2 = 1"), 1)
     assert appended_ad_rows_of(spark, scratch_dir, target).count() == own.count()
+
+
+def test_call_files_in_any_arrivals_give_one_table(spark, small_dir, scratch_dir):
+    from feedloom.operators.latest import latest_per_key
+    from feedloom.operators.loads import published_table
+    from feedloom.plans.call_files import call_batch, land_call_files, landed_call_file_status
+    from feedloom.streaming.feeds import stream_publish_call_files
+
+    files = read_table(spark, small_dir, "call_files")
+    landing = os.path.join(scratch_dir, "landing", "call_files.parquet")
+    out = os.path.join(scratch_dir, "job")
+    # Later files arrive first, in two runs of the stream.
+    names = [r[0] for r in files.select("file_name").orderBy(F.desc("landed_ts"), "file_name").collect()]
+    for arrived in (names[:len(names) // 2], names[len(names) // 2:]):
+        for part in (arrived[::2], arrived[1::2]):
+            files.where(F.col("file_name").isin(part)).coalesce(1).write.mode("append").parquet(landing)
+        got = stream_publish_call_files(spark, os.path.dirname(landing), out_dir=out, max_files_per_trigger=1)
+    want = latest_per_key(call_batch(land_call_files(spark, small_dir)), ["Call_Id"], ["_order"]).drop("_order")
+    assert got.count() > 0 and same_rows(got, want)
+    rejects = published_table(spark, os.path.join(out, "table", "rejects"))
+    assert same_rows(rejects.select("file_name", "reason"),
+                     landed_call_file_status(spark, small_dir).where("status = 'rejected'").select("file_name", "reason"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import duckdb
+import pytest
 
 from feedloom.plans import calls, contacts
 
@@ -17,25 +18,30 @@ def _con(data_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def test_wide_contacts_hold_every_slot_of_the_latest_landing(spark, data_root):
-    data_dir = os.path.join(data_root, "sf0.01")
-    latest = _con(data_dir).execute("""
-        SELECT id, custom_fields, email_addresses, tag_ids FROM crm_contacts
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_contact_columns_follow_the_catalogue_and_no_value_is_lost(spark, data_root, scale):
+    data_dir = os.path.join(data_root, scale)
+    con = _con(data_dir)
+    latest = con.execute("""
+        SELECT id, tenant, email_addresses, addresses, custom_fields, tag_ids FROM crm_contacts
         QUALIFY row_number() OVER (PARTITION BY id ORDER BY run_ts DESC, line_no DESC, landed_path DESC) = 1
     """).fetchall()
-    wide = {r["id"]: r.asDict() for r in contacts.publish_contacts(spark, data_dir).collect()}
-    assert set(wide) == {r[0] for r in latest}
-    width = max(len(r[1] or []) for r in latest)
-    for cid, fields, emails, tags in latest:
-        row = wide[cid]
-        for i in range(width):
-            cell = fields[i] if fields and i < len(fields) else None
-            assert row[f"custom_fields_content_{i}"] == (cell["content"] if cell else None)
-            assert row[f"custom_fields_id_{i}"] == (cell["id"] if cell else None)
-        for i, e in enumerate(emails or []):
-            assert row[f"email_addresses_email_{i}"] == (e["email"] if e else None)
+    slots = {(t, name, field, i) for t, name, field, own in con.execute(
+        "SELECT tenant, list_column, field, slots FROM contact_slots").fetchall() for i in own}
+    table = contacts.publish_contacts(spark, data_dir)
+    assert {c for c in table.columns if c[-1].isdigit()} == {f"{name}_{field}_{i}" for _, name, field, i in slots}
+    wide = {r["id"]: r.asDict() for r in table.collect()}
+    found = {(r.id, r.list_column, r.field, r.slot): r.value for r in contacts.unpublished_contact_values(spark, data_dir).collect()}
+    assert set(wide) == {r[0] for r in latest} and not any((wide[i]["tenant"], *place) in slots for i, *place in found)
+    found |= {(i, name, field, slot): str(row[f"{name}_{field}_{slot}"]) for i, row in wide.items()
+              for tenant, name, field, slot in slots if tenant == row["tenant"] and row[f"{name}_{field}_{slot}"] is not None}
+    want = {(i, name, field, slot): str(value).replace(";", "") for i, _, *lists, _ in latest
+            for name, elements in zip(("email_addresses", "addresses", "custom_fields"), lists)
+            for slot, element in enumerate(elements or []) for field, value in (element or {}).items() if value is not None}
+    assert found == want
+    for i, *_, tags in latest:
         if tags is not None:
-            assert row["tag_ids"] == "[" + ", ".join(str(t) for t in tags if t is not None) + "]"
+            assert wide[i]["tag_ids"] == "[" + ", ".join(str(t) for t in tags if t is not None) + "]"
 
 
 def test_backfill_casts_each_column_to_its_inferred_type(spark, data_root):

@@ -63,11 +63,14 @@ def contained_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     words = docs.select("doc_id", _words("text").alias("words"))
     hashes = words.select("doc_id", F.explode(_shingles("words", F.xxhash64)).alias("hash"))
     pairs = stored(hashes.join(hinted(sketches, 32), "hash").select("doc_id", "item").distinct(), "candidates")
-    texts = (docs.join(hinted(pairs.select("doc_id").distinct(), 32), "doc_id", "left_semi")
+    pairs = pairs.withColumnRenamed("doc_id", "found_in")
+    # Rows without a doc_id are searched like any other.
+    same = F.col("doc_id").eqNullSafe(F.col("found_in"))
+    texts = (docs.join(hinted(pairs.select("found_in").distinct(), 32), same, "left_semi")
                  .select("doc_id", _words("text").alias("words"))
                  .select("doc_id", F.array_distinct(_shingles("words", _joined)).alias("held")))
     share = F.size(F.array_intersect("shingles", "held")) / F.size("shingles")
-    return (texts.join(hinted(pairs, 32), "doc_id").join(items, "item")
+    return (texts.join(hinted(pairs, 32), same).join(items, "item")
                  .select("doc_id", "item_id", share.alias("containment"))
                  .filter(F.col("containment") >= CONTAINED))
 

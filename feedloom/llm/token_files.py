@@ -29,16 +29,14 @@ from pyspark.sql.window import Window
 from ..session import shared_dir
 from ..sources.tables import read_table
 from . import blocks
-from .words import Words, span_hashes, text_chunks
+from .words import CHUNK_BYTES, Words, span_hashes, text_chunks
 
 VOCABULARY = "word_bpe_49k.json"
 END_ID = 1
 # A segment is closed once it has this many ids.
 SEGMENT_IDS = 1 << 20
 # Pieces of words whose ids a worker remembers from task to task, at some 30 bytes each; when full it starts anew.
-REMEMBERED_PIECES = 2_000_000
-# Text encoded at once; the arrays on the way take some thirty times as much memory.
-CHUNK_BYTES = 4 << 20
+REMEMBERED_PIECES = 1_000_000
 # Words given to the tokenizer at once.
 ENCODED_AT_ONCE = 4096
 SEGMENTS = "part int, segment int, start long, n_ids long, doc_ids array<long>, lengths binary, ids binary"
@@ -85,8 +83,8 @@ class WordEncoder:
 
     def forget(self) -> None:
         # Hashes ascend; ``places`` are positions in ``starts`` and ``lengths``, which say where a piece's ids lie.
-        self.hashes, self.places = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-        self.starts, self.lengths, self.ids_held = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
+        self.hashes, self.places = np.zeros(0, np.uint64), np.zeros(0, np.int32)
+        self.starts, self.lengths, self.ids_held = np.zeros(0, np.int64), np.zeros(0, np.int32), np.zeros(0, np.uint32)
 
     def encode(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all pieces one after the other, and how many each has."""
@@ -110,12 +108,12 @@ class WordEncoder:
                 ids.append(new)
                 lengths.append(sizes)
                 order.append(part)
-        places = np.concatenate([self.places, len(self.lengths) + np.arange(len(pieces))])
+        places = np.concatenate([self.places, len(self.lengths) + np.arange(len(pieces), dtype=np.int32)], dtype=np.int32)
         hashes = np.concatenate([self.hashes, hashes[np.concatenate(order)]])
         by_hash = np.argsort(hashes, kind="stable")
         self.hashes, self.places = hashes[by_hash], places[by_hash]
-        self.ids_held, self.lengths = np.concatenate(ids), np.concatenate(lengths)
-        self.starts = np.cumsum(self.lengths) - self.lengths
+        self.ids_held, self.lengths = np.concatenate(ids), np.concatenate(lengths, dtype=np.int32, casting="same_kind")
+        self.starts = np.cumsum(self.lengths, dtype=np.int64) - self.lengths
 
     def _known(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         at = np.minimum(np.searchsorted(self.hashes, hashes), max(len(self.hashes) - 1, 0))
@@ -144,7 +142,7 @@ class WordEncoder:
             at, _ = self._known(distinct)
         place = self.places[at][codes]
         lengths = self.lengths[place]
-        sums = np.concatenate(([0], np.cumsum(lengths)))
+        sums = np.concatenate(([0], np.cumsum(lengths, dtype=np.int64)))
         ids = self.ids_held[np.repeat(self.starts[place] - sums[:-1], lengths) + np.arange(sums[-1])]
         # Pieces before a text's first word end the texts before it.
         return ids, np.diff(sums[np.searchsorted(full, 2 * words.bounds)])
@@ -172,7 +170,7 @@ def write_token_files(docs: DataFrame, vocabulary: str, path: str, end_id: int =
                 "part": part, "segment": number, "start": start, "n_ids": held, "doc_ids": doc_ids,
                 "lengths": blocks.encode(np.array(lengths)), "ids": blocks.encode(np.concatenate(ids))}], schema=schema)
 
-        for b in text_chunks(batches, limit=CHUNK_BYTES):
+        for b in text_chunks(batches, limit=2 * CHUNK_BYTES):
             found, sizes = encoder.ids(b.column("text"))
             for doc_id, own in zip(b.column("doc_id").to_pylist(), np.split(found, np.cumsum(sizes)[:-1])):
                 doc_ids.append(doc_id)

@@ -12,7 +12,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-CHUNK_BYTES = 8 << 20
+# Text worked on at once; the arrays on the way take some thirty times as much memory, which workers keep.
+CHUNK_BYTES = 1 << 20
 _BLOCK = 1 << 20
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True

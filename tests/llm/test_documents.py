@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 import math
 import re
 import zlib
@@ -244,3 +243,19 @@ def test_quality_on_held_out_documents(spark, mid_dir, docs, nothing):
     scores = docs.select(quality.quality_score(model).alias("s")).collect()
     assert len(scores) == len(TEXTS) and all(r.s == 0.5 for r in scores)
     assert nothing.select(quality.quality_score(quality.train_on_labels(nothing, labels))).count() == 0
+
+
+def test_rows_with_repeated_and_missing_ids_are_judged_one_by_one(spark):
+    # Made-up texts; some share an id, some have none.
+    loose = [f"and so +1 ({200 + i}) 555-{1000 + 7 * i} or n{i}.b@mail{i % 9}.example.com on 2021-0{i % 9 + 1}-1{i % 10} "
+             f"for $ {i + 10} 500 {100 + i} with {7000000000000000 + 982451653 * i} it" for i in range(300)]
+    rows = [(None, "and so (212) 555-0199 it was"), (None, "short"), (7, "and so (212) 555-0188 it was"), (7, "brief"),
+            (8, words(100, 31)), (8, words(100, 31)), (None, words(100, 31))]
+    docs = spark.createDataFrame(rows + [(1000 + i, t) for i, t in enumerate(loose)], "doc_id long, text string")
+    own = F.col("doc_id").isNull() | (F.col("doc_id") < 1000)
+    spans = personal_data.find_personal_data(docs).filter(own).collect()
+    assert sorted((r.doc_id or 0, len(r.added or [])) for r in spans) == [(0, 0), (0, 0), (0, 1), (7, 0), (7, 1), (8, 0), (8, 0)]
+    scored = language_model.score_documents(docs, F.lit(True)).filter(own).collect()
+    assert len(scored) == 7 and all(r.n_known == r.n_tokens for r in scored)
+    items = spark.createDataFrame([(1, words(100, 31))], "item_id long, text string")
+    assert {r.doc_id for r in contamination.contained_items(docs, items).collect()} == {8, None}

@@ -13,8 +13,9 @@ epoch are summed in buckets of the order, so a leaf with much of the corpus is
 spread over many tasks.
 
 Defined results: NULL domains, languages and sources are nodes named "unknown";
-documents without tokens never enter the mixture; sources without a weight weigh
-1; rows with equal doc_id are taken one by one; an empty table gives an empty
+documents without tokens never enter the mixture; a name without a weight weighs
+half as much as the lightest sibling that has one, or as much as the others if none
+has; rows with equal doc_id are taken one by one; an empty table gives an empty
 result.
 """
 
@@ -30,6 +31,8 @@ from .store import stored
 LEVELS = ("domain", "lang", "source")
 MAX_EPOCHS = 4
 SEED = 17
+# What a name without a weight weighs, as a share of its lightest sibling that has one.
+UNLISTED = 0.5
 # The bulk crawl is a domain of its own; all other sources are curated.
 BULK_SOURCES = ("src0",)
 WEIGHTS = {("bulk",): 0.4, ("curated",): 0.6,
@@ -62,9 +65,11 @@ def budgets(supply: DataFrame, total: int | None, weights: dict[tuple[str, ...],
     for depth, name in enumerate(LEVELS, 1):
         here = [*above, name]
         nodes = supply.groupBy(*here).agg(F.sum("most").cast("double").alias("most"))
+        lightest = F.min(F.when(F.col("weight") > 0, F.col("weight"))).over(Window.partitionBy(*above))
         nodes = (nodes.withColumn("path", F.concat_ws("/", *here))
                       .join(F.broadcast(given.filter(F.col("depth") == depth).drop("depth")), "path", "left")
-                      .withColumn("weight", F.coalesce("weight", F.lit(1.0))).filter("weight > 0"))
+                      .withColumn("weight", F.coalesce("weight", lightest * UNLISTED, F.lit(1.0)))
+                      .filter("weight > 0"))
         nodes = nodes.join(level, above) if above else nodes.withColumn("budget", F.lit(float(total)))
         # Children fill up in the order of capacity by weight; the highest water level is the true one.
         order = Window.partitionBy(*above).orderBy(F.col("most") / F.col("weight"), name)

@@ -245,6 +245,14 @@ def test_quality_on_held_out_documents(spark, mid_dir, docs, nothing):
     assert nothing.select(quality.quality_score(quality.train_on_labels(nothing, labels))).count() == 0
 
 
+def test_names_without_a_weight_weigh_less_than_their_siblings(spark):
+    supply = spark.createDataFrame([("d", lang, source, 10_000) for lang in ("en", "de", "it") for source in "ab"],
+                                   "domain string, lang string, source string, tokens long")
+    weights = {("d", "en"): 0.6, ("d", "de"): 0.2, ("d", "no"): 0.0}
+    got = {(r.lang, r.source): r.budget for r in mixture.budgets(supply, 900, weights).collect()}
+    assert got == {(lang, source): n for lang, n in (("en", 300), ("de", 100), ("it", 50)) for source in "ab"}
+
+
 def test_rows_with_repeated_and_missing_ids_are_judged_one_by_one(spark):
     # Made-up texts; some share an id, some have none.
     loose = [f"and so +1 ({200 + i}) 555-{1000 + 7 * i} or n{i}.b@mail{i % 9}.example.com on 2021-0{i % 9 + 1}-1{i % 10} "

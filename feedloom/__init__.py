@@ -12,7 +12,7 @@ Layout:
   functions  column expressions: header naming, null tokens, text-to-type
   operators  reusable DataFrame operators: flatten and widen, latest-per-key,
              publish modes (append, refresh, upsert, day slice, new days),
-             checked broadcasts, sinks, skew-proof version tracking
+             published tables, sinks, skew-proof version tracking
   plans      the feed jobs and reports, one function per published result
   streaming  Structured Streaming forms of the file-driven jobs
 """

@@ -14,7 +14,6 @@ import uuid
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .joins import broadcast_if_small
 from .latest import latest_per_key
 from .names import col
 
@@ -87,10 +86,9 @@ def upsert_counts(target_keys: DataFrame, batch: DataFrame, keys: list[str]) ->
 def append_new_days(target: DataFrame, batch: DataFrame, day: str) -> DataFrame:
     """Append only batch rows whose day the target lacks; a NULL day always passes.
 
-    A day already present gets no rows, so a partly loaded day is never topped
-    up. The target's distinct days are a small, checked broadcast side.
+    A day already present gets no rows, so a partly loaded day is never topped up.
     """
-    days = broadcast_if_small(target.select(day).where(col(day).isNotNull()).distinct())
+    days = target.select(day).where(col(day).isNotNull()).distinct()
     fresh = batch.join(days, batch[day] == days[day], "left_anti")
     return target.unionByName(fresh.select(*target.columns))
 

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from ..functions.convert import integral_text
 from ..functions.names import staged_name_basic
 from ..functions.nulls import na_cell_sql
-from ..operators.joins import broadcast_if_small
 from ..operators.publish import append_new_days, audit_columns
 from ..sources.exports import cell, staged_columns
 from ..sources.tables import read_table
@@ -83,9 +82,8 @@ def first_file_rows_per_new_day(rows: DataFrame, known_days: DataFrame) -> DataF
     ``known_days`` only the rows of the first file (by landed_ts, then name)
     holding it are appended; rows with a NULL day always are.
     """
-    unseen = rows.join(broadcast_if_small(known_days), "Day", "left_anti")
-    first = broadcast_if_small(
-        unseen.where(F.col("Day").isNotNull()).groupBy("Day")
+    unseen = rows.join(known_days, "Day", "left_anti")
+    first = (unseen.where(F.col("Day").isNotNull()).groupBy("Day")
               .agg(F.min(F.struct("landed_ts", "file_name")).getField("file_name").alias("__first")))
     dated = unseen.join(first, "Day", "left")
     return dated.where(F.col("Day").isNull() | (F.col("file_name") == F.col("__first"))).drop("__first")

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from ..functions.convert import (compact_timestamp, compact_to_iso_text, compact_to_midnight,
                                  iso_datetime)
 from ..operators.flatten import flatten_to_rows
-from ..operators.joins import broadcast_if_small
 from ..operators.latest import latest_per_key
 from ..operators.publish import audit_columns
 from ..sources.envelopes import (JSON_SPACE, RUN_KEYS, assemble, assemble_cursor, assemble_numbered,
@@ -31,9 +30,9 @@ def pages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def enabled_sources(spark: SparkSession, base_dir: str, kinds: list[str]) -> DataFrame:
-    """(tenant, api) of enabled sources of the given kinds; a small, checked broadcast side."""
+    """(tenant, api) of enabled sources of the given kinds."""
     cfg = read_table(spark, base_dir, "source_config")
-    return broadcast_if_small(cfg.where(F.col("kind").isin(kinds) & F.col("status"))
+    return (cfg.where(F.col("kind").isin(kinds) & F.col("status"))
                                  .select("tenant", F.col("name").alias("api")).distinct())
 
 
@@ -123,9 +122,8 @@ def records_in_window(spark: SparkSession, base_dir: str) -> DataFrame:
                                           iso_datetime(F.col("until")).alias("until")),
                                  iso_datetime(F.col("until"))).alias("w")))
     r = recs.withColumn("event_id", F.date_format("run_ts", "yyyy-MM-dd"))
-    # One window per source and day: a checked broadcast side, so a run that
-    # holds a third of the records is never one shuffle partition.
-    j = r.join(broadcast_if_small(windows), ["tenant", "api", "event_id"], "inner")
+    # There is one window per source and day.
+    j = r.join(windows, ["tenant", "api", "event_id"], "inner")
     last = iso_datetime(_field(F.col("record"), "last_updated", "string"))
     return (j.withColumn("last_updated", last)
              .where((F.col("last_updated") >= F.col("w.since")) & (F.col("last_updated") < F.col("w.until")))

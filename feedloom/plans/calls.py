@@ -16,7 +16,6 @@ from ..functions.convert import (DURATION_PATTERN, decimal_text, duration_second
                                  export_stamp_from_file_name, parse_us_timestamp)
 from ..functions.names import staged_name_basic_col
 from ..functions.nulls import na_cell_sql, null_if_missing
-from ..operators.joins import broadcast_if_small
 from ..operators.latest import latest_per_key
 from ..operators.publish import audit_columns
 from ..sources.exports import (accepted_rows, cell, csv_rows, file_headers, raw_headers,
@@ -288,10 +287,10 @@ def late_call_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def duplicate_call_exports(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Calls exported more than once across all export files."""
+    """Calls exported more than once across all export files; records are compared by a checksum of their cells."""
     rows = csv_rows(call_rows(spark, base_dir))
     cid = F.try_element_at(F.col("record"), F.lit("Call Id"))
-    canon = F.array_sort(F.map_entries("record"))
+    canon = F.sha2(F.to_json(F.sort_array(F.map_entries("record"))), 256)
     agg = (rows.where(cid.isNotNull() & (cid != ""))
                .groupBy(cid.alias("call_id"))
                .agg(F.count("*").alias("rows"), F.countDistinct("file_name").alias("files"),
@@ -321,7 +320,7 @@ def ingest_new_files(rows: DataFrame, out_path: str, seen: DataFrame | None = No
     """
     fresh = export_rows(rows)
     if seen is not None:
-        fresh = fresh.join(broadcast_if_small(seen.select("file_name").distinct()), "file_name", "left_anti")
+        fresh = fresh.join(seen.select("file_name").distinct(), "file_name", "left_anti")
     fresh.write.mode("append").partitionBy("export_stamp").parquet(out_path)
 
 

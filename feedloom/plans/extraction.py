@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ..functions.convert import iso_datetime
-from ..operators.joins import broadcast_if_small
 from ..operators.versions import running_position
 from ..sources.tables import read_table
 from .api_feeds import RECORDS_PER_RUN_SQL, rows_extracted_per_run
@@ -75,7 +74,7 @@ def fold_attempts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _latest_day_per_tenant(h: DataFrame) -> DataFrame:
-    return broadcast_if_small(h.groupBy("tenant").agg(F.max("event_id").alias("L")))
+    return h.groupBy("tenant").agg(F.max("event_id").alias("L"))
 
 
 def plan_incremental_windows(spark: SparkSession, base_dir: str, run_date: str = "2024-04-01") -> DataFrame:

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from ..functions.convert import parse_month_name_date, parse_us_date, parse_us_timestamp
 from ..functions.names import staged_name_extended_col
 from ..functions.nulls import null_if_empty
-from ..operators.joins import broadcast_if_small
 from ..operators.latest import latest_per_key
 from ..operators.publish import audit_columns
 from ..sources.sheets import SHEET_KEYS, grid_records, padded_cells, with_headers
@@ -38,7 +37,7 @@ def allowed_worksheets(spark: SparkSession, base_dir: str) -> DataFrame:
     cfg = read_table(spark, base_dir, "source_config")
     allowed = (cfg.where((F.col("kind") == "sheet") & F.col("status"))
                   .select(F.col("sheet_key").alias("key"), F.explode("gids").alias("gid")).distinct())
-    return broadcast_if_small(allowed)
+    return allowed
 
 
 def staged_sheet(spark: SparkSession, base_dir: str, title: str) -> DataFrame:

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from ..operators.joins import broadcast_if_small
 from ..operators.loads import WHOLE_TABLE, replace_slice
 from ..sources.files import json_batch_status, read_json_batches
 from .landed import landed
@@ -32,7 +31,7 @@ def archive_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
     Archived runs stay readable: labelling is a view over the same files.
     """
     files = landed_files(spark, base_dir)
-    newest = broadcast_if_small(files.groupBy("tenant", "entity").agg(F.max("run_ts").alias("__max")))
+    newest = files.groupBy("tenant", "entity").agg(F.max("run_ts").alias("__max"))
     return (files.join(newest, ["tenant", "entity"])
                  .select("landed_path", "tenant", "entity", "run_ts", "n_rows",
                          F.when(F.col("run_ts") == F.col("__max"), "current").otherwise("archive").alias("zone")))
@@ -74,7 +73,7 @@ def write_staging_tables(spark: SparkSession, base_dir: str, root: str, load: st
     """
     load = load or uuid.uuid4().hex
     status = stage_landed_entities(spark, base_dir)
-    loaded = broadcast_if_small(status.where(F.col("status") == "loaded").select("landed_path"))
+    loaded = status.where(F.col("status") == "loaded").select("landed_path")
     results = []
     for e in ENTITIES:
         rows = landed(spark, base_dir, e).join(loaded, "landed_path", "left_semi")

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from ..functions.names import staged_name_basic, staged_name_basic_col
 from ..functions.nulls import null_if_missing
-from ..operators.joins import broadcast_if_small
 
 
 def csv_rows(df: DataFrame) -> DataFrame:
@@ -81,5 +80,5 @@ def accepted_rows(rows: DataFrame, staged: bool = True) -> tuple[DataFrame, Data
     if staged:
         files = files.withColumn("header", staged_header(F.col("header")))
     status = union_by_first_file(files)
-    ok = broadcast_if_small(status.where(F.col("status") == "accepted").select("file_name"))
+    ok = status.where(F.col("status") == "accepted").select("file_name")
     return rows.join(ok, "file_name", "left_semi"), status

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..operators.joins import broadcast_if_small
 
 SHEET_KEYS = ["key", "gid"]
 
@@ -22,7 +21,7 @@ def grid_headers(grid: DataFrame) -> DataFrame:
 def with_headers(grid: DataFrame) -> DataFrame:
     """Data rows (row_no above 1) with their worksheet's header; sheets without row 1 drop out."""
     data = grid.where(F.col("row_no") > 1)
-    return data.join(broadcast_if_small(grid_headers(grid)), SHEET_KEYS, "inner")
+    return data.join(grid_headers(grid), SHEET_KEYS, "inner")
 
 
 def padded_cells(missing: Column) -> Column:

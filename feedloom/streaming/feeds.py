@@ -23,7 +23,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from ..operators.joins import broadcast_if_small
 from ..operators.loads import published_table, replace_slice, upsert_rows
 from ..operators.publish import audit_columns
 from ..operators.sinks import stored
@@ -162,7 +161,7 @@ def committed_rows(spark: SparkSession, root: str, batches: Column | None = None
     data = spark.read.parquet(os.path.join(root, "data"))
     if batches is not None:
         data = data.where(batches)
-    return data.join(broadcast_if_small(chosen), ["batch", "attempt"], "left_semi")
+    return data.join(chosen, ["batch", "attempt"], "left_semi")
 
 
 def _has_batch(spark: SparkSession, root: str, batch_id: int) -> bool:

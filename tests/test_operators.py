@@ -7,7 +7,6 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from feedloom.operators.flatten import flatten_to_rows, row_fanout, strip_chars_everywhere, widen_array
-from feedloom.operators.joins import broadcast_if_small
 from feedloom.operators.latest import latest_per_key
 from feedloom.operators.publish import append_new_days, audit_columns, refresh, upsert, upsert_counts, upsert_latest
 
@@ -90,12 +89,6 @@ def test_refresh_and_audit(spark):
     assert (r["k"], r["upd_user"], r["upd_date"]) == (7, "pdl", dt.datetime(2024, 4, 1))
 
 
-def test_broadcast_only_below_bound(spark):
-    small = spark.range(10)
-    assert "broadcast" in small.join(broadcast_if_small(small, 100), "id")._jdf.queryExecution().logical().toString().lower()
-    assert broadcast_if_small(small, 5) is small
-
-
 def test_mark_versions_across_chunks_matches_brute_force(spark):
     import random
 

@@ -20,7 +20,7 @@ from pyspark.sql.window import Window
 
 from ..functions.convert import iso_date, iso_datetime
 from ..operators.latest import latest_per_key
-from ..operators.loads import LOAD, add_new_slices, published_table, table_state
+from ..operators.loads import LOAD, ORDER, published_table, table_state, upsert_rows
 from ..operators.publish import audit_columns
 from ..operators.sinks import stored
 from ..session import shared_dir
@@ -351,8 +351,8 @@ def register_entity_fields(spark: SparkSession, base_dir: str, out_dir: str | No
     new = [name for name in loads if name not in known]
     if new:
         landings = pages.where(F.col("run_ts").cast("string").isin(new))
-        fields = record_fields(landed_records(landings)).withColumn(LOAD, F.col("run_ts").cast("string"))
-        add_new_slices(fields, root, new, F.lit(None))
+        fields = record_fields(landed_records(landings)).withColumns({LOAD: F.col("run_ts").cast("string"), ORDER: F.lit(0)})
+        upsert_rows(fields, root, new, ["tenant", "api", "run_ts", "column_name"], buckets=1)
     return field_register(published_table(spark, root))
 
 

@@ -24,7 +24,8 @@ def stored(df: DataFrame, name: str, by: str | None = None) -> DataFrame:
     read files that every executor can reach instead of computing ``df`` again.
     """
     path = shared_dir(df.sparkSession, f"stored-{name}-{uuid.uuid4().hex}")
-    df.write.parquet(path, partitionBy=by)
+    # Smaller files are worth the time: several intermediate copies of a corpus can lie on disk at once.
+    df.write.parquet(path, partitionBy=by, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -1,4 +1,4 @@
-"""Removing long passages that occur earlier in the corpus, by partitioned suffix trees.
+"""Removing long passages that occur earlier in the corpus, by partitioned and sorted suffixes.
 
 A window is ``length`` consecutive words of one document. A word goes when a
 window that covers it has a word sequence that also starts earlier: in a
@@ -11,10 +11,9 @@ shingle that occurs only once in the corpus rules its suffixes out before any
 text is moved. A shingle so frequent that its suffixes would not fit one task
 is replaced by a longer key, the hash of the whole prefix.
 
-Each group's suffixes are sorted, which lays out the leaves of their suffix
-tree; the common prefix of neighbours is the depth of the node above them. Nodes
-at least ``length`` deep are repeats; all their leaves but the earliest are
-removed. Equal suffixes that meet in one input chunk are settled there, so even
+Each group's suffixes are sorted by their first ``length`` words, as the leaves of
+a suffix tree would lie; no tree is built. Neighbours that are equal so far are
+repeats, and all but the earliest are removed. Equal suffixes that meet in one input chunk are settled there, so even
 a passage of every document sends few rows.
 
 Defined results: NULL and empty texts have no words; documents shorter than a
@@ -35,7 +34,7 @@ from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
 from .store import hinted, stored
-from .words import Words, text_chunks
+from .words import WIDE_CHUNK_BYTES, Words, text_chunks
 
 WINDOW_WORDS = 20
 SHINGLE_WORDS = 6
@@ -184,7 +183,7 @@ def _compare(length: int):
 def _repeated_shingles(docs: DataFrame, length: int, group_fragments: int) -> DataFrame:
     """Key shingles that occur more than once in the corpus, and whether they are crowded."""
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches):
+        for chunk in text_chunks(batches, limit=WIDE_CHUNK_BYTES):
             s = _Suffixes(chunk, length)
             new = np.concatenate(([True], s.anchors[1:] != s.anchors[:-1])) if len(s.anchors) else s.anchors
             keys, n = np.unique(s.keys[new.astype(bool)], return_counts=True)
@@ -198,7 +197,7 @@ def _repeated_shingles(docs: DataFrame, length: int, group_fragments: int) -> Da
 def _document_shingles(docs: DataFrame, repeated: DataFrame, length: int) -> DataFrame:
     """Documents with the repeated shingles that they hold, found by a shuffle join."""
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches):
+        for chunk in text_chunks(batches, limit=WIDE_CHUNK_BYTES):
             s = _Suffixes(chunk, length)
             doc_ids = chunk.column("doc_id").cast(pa.int64()).to_numpy(zero_copy_only=False)
             pairs = np.unique(np.stack((s.doc[s.starts], s.keys.view(np.int64))), axis=1)
@@ -227,13 +226,13 @@ def repeated_ranges(docs: DataFrame, length: int = WINDOW_WORDS, group_fragments
             (values[order], table["crowded"].to_numpy(zero_copy_only=False)[order].astype(bool)))
 
         def fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for chunk in text_chunks(batches):
+            for chunk in text_chunks(batches, limit=WIDE_CHUNK_BYTES):
                 yield from _fragments(chunk, length, *shared.value)
     else:
         docs = _document_shingles(docs, repeated, length)
 
         def fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for chunk in text_chunks(batches):
+            for chunk in text_chunks(batches, limit=WIDE_CHUNK_BYTES):
                 own = chunk.column("shingles").flatten()
                 values = own.field("shingle").to_numpy(zero_copy_only=False).view(np.uint64)
                 values, first = np.unique(values, return_index=True)
@@ -255,7 +254,7 @@ def without_repeats(docs: DataFrame, length: int = WINDOW_WORDS) -> DataFrame:
     rows = max(1, ranges.count())
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches):
+        for chunk in text_chunks(batches, limit=WIDE_CHUNK_BYTES):
             total, gone, kept = [], [], []
             for text, removed in zip(chunk.column("text").to_pylist(), chunk.column("removed")):
                 words = (text or "").encode("utf-8", "surrogatepass").split()

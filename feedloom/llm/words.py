@@ -14,6 +14,8 @@ import pyarrow as pa
 
 # Text worked on at once; the arrays on the way take some thirty times as much memory, which workers keep.
 CHUNK_BYTES = 1 << 20
+# For work that combines equal words or passages of a chunk before it sends them on.
+WIDE_CHUNK_BYTES = 8 << 20
 _BLOCK = 1 << 20
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True

@@ -237,11 +237,12 @@ def peak_concurrent_calls(spark: SparkSession, base_dir: str) -> DataFrame:
     begins = F.greatest("call_time", F.col("call_date").cast("timestamp_ntz"))
     changes = days.select("project", "call_date", F.inline(F.array(
         F.struct(begins.alias("at"), F.lit(1).alias("change")), F.struct(F.col("until").alias("at"), F.lit(-1).alias("change")))))
-    moments = changes.where(F.to_date("at") == F.col("call_date")).groupBy("project", "call_date", "at").agg(F.sum("change").alias("change"))
+    moments = (changes.where(F.to_date("at") == F.col("call_date"))
+                      .groupBy("project", "call_date", "at").agg(F.sum("change").alias("change")))
     so_far = Window.partitionBy("project", "call_date").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
     held = moments.withColumn("calls", F.sum("change").over(so_far))
-    busiest = held.groupBy("project", "call_date").agg(F.max("calls").alias("peak"), F.min_by("at", F.struct(-F.col("calls"), "at")).alias("peak_at"))
-    return busiest.select("project", "call_date", "peak", "peak_at")
+    return held.groupBy("project", "call_date").agg(
+        F.max("calls").alias("peak"), F.min_by("at", F.struct(-F.col("calls"), "at")).alias("peak_at"))
 
 
 def approx_distinct_callers_daily(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -306,7 +306,8 @@ def record_fields(records: DataFrame) -> DataFrame:
     """
     group = ["tenant", "api", "run_ts"]
     kind = F.schema_of_variant("value")
-    level = records.select(*group, F.lit(None).cast("string").alias("name"), F.col("record").alias("value")).where(kind.startswith("OBJECT"))
+    level = records.select(*group, F.lit(None).cast("string").alias("name"), F.col("record").alias("value"))
+    level = level.where(kind.startswith("OBJECT"))
     found = []
     while True:
         level = stored(level.withColumn("kind", kind), "fields")
@@ -317,7 +318,8 @@ def record_fields(records: DataFrame) -> DataFrame:
         parts = F.map_entries(F.try_variant_get("value", "$", "map<string,variant>"))
         elements = F.transform(F.try_variant_get("value", "$", "array<variant>"),
                                lambda v: F.struct(F.lit(None).cast("string").alias("key"), v.alias("value")))
-        level = nested.select(*group, "name", F.explode(F.when(F.col("kind").startswith("ARRAY"), elements).otherwise(parts)).alias("part")).select(
+        opened = F.explode(F.when(F.col("kind").startswith("ARRAY"), elements).otherwise(parts)).alias("part")
+        level = nested.select(*group, "name", opened).select(
             *group, F.concat_ws("_", "name", "part.key").alias("name"), F.col("part.value").alias("value"))
     values = reduce(DataFrame.unionByName, found)
     whole = (F.col("kind") == "BIGINT") | F.col("kind").rlike("^(TINYINT|SMALLINT|INT)$")
@@ -333,8 +335,8 @@ def field_register(fields: DataFrame) -> DataFrame:
     n = total["n_values"]
     kind = (F.when(n == 0, None).when(total["n_flags"] == n, "boolean").when(total["n_whole"] == n, "bigint")
              .when(total["n_numbers"] == n, "decimal").otherwise("string"))
-    return fields.groupBy("api", "column_name").agg(kind.alias("type"), n.alias("n_values"), F.min("run_ts").alias("first_run_ts"),
-                                                    F.max("run_ts").alias("last_run_ts"))
+    return fields.groupBy("api", "column_name").agg(
+        kind.alias("type"), n.alias("n_values"), F.min("run_ts").alias("first_run_ts"), F.max("run_ts").alias("last_run_ts"))
 
 
 def register_entity_fields(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -36,13 +36,15 @@ def extraction_gaps(spark: SparkSession, base_dir: str, run_date: str = "2024-04
     """
     source = ["tenant", "api"]
     end = F.lit(run_date).cast("timestamp_ntz")
-    windows = run_history(spark, base_dir).select(*source, "id", _succeeded().alias("ok"), iso_datetime(F.col("since")).alias("since"),
-                                                  iso_datetime(F.col("until")).alias("until")).where("since < until")
+    windows = run_history(spark, base_dir).select(
+        *source, "id", _succeeded().alias("ok"), *[iso_datetime(F.col(c)).alias(c) for c in ("since", "until")])
+    windows = windows.where("since < until")
     enabled = (read_table(spark, base_dir, "source_config").where("kind = 'api' AND status")
                .select("tenant", F.col("name").alias("api")).distinct())
     begins = windows.groupBy("tenant").agg(F.min("since").alias("begin")).where(F.col("begin") < end)
     # Empty windows at both ends make the ranges before the first and after the last window gaps like the others.
-    edges = enabled.join(begins, "tenant").select(*source, F.explode(F.array("begin", end)).alias("since")).withColumn("until", F.col("since"))
+    edges = enabled.join(begins, "tenant").select(*source, F.explode(F.array("begin", end)).alias("since"))
+    edges = edges.withColumn("until", F.col("since"))
     covered = windows.where("ok").join(enabled, source, "left_semi").select(
         *source, F.least("since", end).alias("since"), F.least("until", end).alias("until"))
     earlier = Window.partitionBy(*source).orderBy("since", "until").rowsBetween(Window.unboundedPreceding, -1)

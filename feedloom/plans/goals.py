@@ -33,11 +33,13 @@ def goals_vs_actuals_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     goals = refresh_goal_sheets(spark, base_dir).select(
         F.col("Date").alias("day"), sheet_number(F.col("Amount_of_Calls")).alias("calls_goal"),
         sheet_number(F.col("Strategy_Sessions_Set")).alias("sessions_goal"),
-        sheet_number(F.col("Quantity_of_Sales")).alias("sales_goal"), sheet_number(F.col("Volume_Of_Sales")).alias("volume_goal"))
+        sheet_number(F.col("Quantity_of_Sales")).alias("sales_goal"),
+        sheet_number(F.col("Volume_Of_Sales")).alias("volume_goal"))
     sessions = refresh_sessions_set(spark, base_dir).select(
         F.col("Todays_Date").alias("day"), sheet_number(F.col("Sessions_Set")).alias("sessions"))
     calls = agent_daily_call_stats(spark, base_dir).select(F.col("call_date").alias("day"), "calls")
-    orders = latest_per_key(landed(spark, base_dir, "orders").select("tenant", "id", "order_date", "total", *LANDING_ORDER), ["tenant", "id"], LANDING_ORDER)
+    orders = latest_per_key(landed(spark, base_dir, "orders").select("tenant", "id", "order_date", "total", *LANDING_ORDER),
+                            ["tenant", "id"], LANDING_ORDER)
     sales = orders.select(F.to_date(iso_datetime(F.col("order_date"))).alias("day"), F.lit(1).alias("sales"),
                           F.col("total").alias("volume"))
     daily = []

@@ -138,10 +138,11 @@ def receivables_month_end(spark: SparkSession, base_dir: str) -> DataFrame:
     by_month = Window.partitionBy("tenant").orderBy("month")
     so_far = by_month.rowsBetween(Window.unboundedPreceding, 0)
     until = F.coalesce(F.add_months(F.lead("month").over(by_month), -1), F.lit(last).cast("date"))
-    return changes.select("tenant", F.sum("orders").over(so_far).alias("orders"), F.sum("open_orders").over(so_far).alias("open_orders"),
-                          F.sum("open_amount").over(so_far).cast("decimal(38,2)").alias("open_amount"),
-                          F.sequence("month", until, F.expr("INTERVAL 1 MONTH")).alias("months")).select(
-        "tenant", F.explode("months").alias("month"), "orders", "open_orders", "open_amount")
+    totals = changes.select(
+        "tenant", F.sum("orders").over(so_far).alias("orders"), F.sum("open_orders").over(so_far).alias("open_orders"),
+        F.sum("open_amount").over(so_far).cast("decimal(38,2)").alias("open_amount"),
+        F.sequence("month", until, F.expr("INTERVAL 1 MONTH")).alias("months"))
+    return totals.select("tenant", F.explode("months").alias("month"), "orders", "open_orders", "open_amount")
 
 
 def order_version_changes(spark: SparkSession, base_dir: str) -> DataFrame:

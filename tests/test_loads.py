@@ -34,7 +34,7 @@ def test_loads_in_any_order_keep_all_rows(spark, scratch_dir):
 def test_a_slice_is_replaced_alone(spark, scratch_dir):
     day = lambda *values: spark.createDataFrame([(v,) for v in values], "v string")
     replace_slice(day("a", "b"), scratch_dir, "1", "monday")
-    before = {f for f, _ in ((p.folder, p) for parts in tables.table_state(spark, scratch_dir).slices.values() for p in parts)}
+    before = {p.folder for parts in tables.table_state(spark, scratch_dir).slices.values() for p in parts}
     replace_slice(day("c"), scratch_dir, "2", "tuesday")
     row = replace_slice(day("d"), scratch_dir, "3", "monday")
     assert (row.inserted, row.replaced, row.table_rows) == (1, 2, 2)

@@ -226,7 +226,7 @@ def token_files_of(docs: DataFrame, vocabulary_dir: str | None = None) -> DataFr
     """Write ``docs`` as token files to the shared folder and return what the files hold."""
     spark = docs.sparkSession
     vocabulary = os.path.join(vocabulary_dir or os.environ["TOKENIZER_DIR"], VOCABULARY)
-    path = f"{shared_dir(spark)}/corpus-tokens-{uuid.uuid4().hex}"
+    path = f"{shared_dir(spark)}/stored-tokens-{uuid.uuid4().hex}"
     write_token_files(docs, vocabulary, path)
     return read_token_files(spark, path)
 

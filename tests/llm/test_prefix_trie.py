@@ -17,8 +17,8 @@ def plain(turns: list[tuple], ids: set) -> list[tuple]:
     own: dict = {conv: [] for conv in ids}
     for conv, *turn in turns:
         own[conv].append(tuple(turn))
-    order = {conv: [(r or "", t or "") for _, r, t in sorted(rows, key=lambda x: (x[0] is not None, x[0] or 0, x[1] or "", x[2] or ""))]
-             for conv, rows in own.items()}
+    place = lambda x: (x[0] is not None, x[0] or 0, x[1] or "", x[2] or "")
+    order = {conv: [(r or "", t or "") for _, r, t in sorted(rows, key=place)] for conv, rows in own.items()}
     members: dict = {}
     for conv, rows in order.items():
         for d in range(len(rows) + 1):

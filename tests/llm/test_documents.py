@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
 import re
 import zlib
@@ -183,6 +184,17 @@ def test_strict_personal_data_and_added_spans(docs, nothing):
     assert personal_data.find_personal_data(nothing).count() == 0
 
 
+def test_strict_spans_are_counted_by_kind(spark, scratch_dir):
+    # Made-up addresses and numbers.
+    texts = ["10.1.2.3 and 10.1.2.4 or 10.1.2.5", "a@b.example.com, 4111 1111 1111 1111", "+1 (555) 010-4477", None, "none"]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{scratch_dir}/documents.parquet")
+    found = personal_data.document_personal_data(spark, scratch_dir).orderBy("doc_id").collect()
+    assert [(r.n_email, r.n_ip, r.n_card, r.n_phone) for r in found] == [
+        (0, 3, 0, 0), (1, 0, 1, 0), (0, 0, 0, 1), (0, 0, 0, 0), (0, 0, 0, 0)]
+    spans = "email:0:15,card:17:36"
+    assert found[1].spans == spans and found[1].base_sha256 == hashlib.sha256(spans.encode()).hexdigest()
+
+
 def test_personal_data_without_strict_marks_is_added(spark):
     # Made-up numbers and addresses.
     rows = [f"and so +1 ({200 + i}) 555-{1000 + 7 * i} or n{i}.b@mail{i % 9}.example.com on 2021-0{i % 9 + 1}-1{i % 10} "

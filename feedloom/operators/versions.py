@@ -47,7 +47,10 @@ def _chunk(df: DataFrame, keys: list[str], order: list[str], chunks: int) -> Col
     if not bounds:
         return F.lit(0)
     kind = df.select(first).schema[0].dataType
-    return F.size(F.filter(F.array(*[F.lit(b).cast(kind) for b in bounds]), lambda b: b <= first))
+    reached = F.array(*[F.lit(b).cast(kind) for b in bounds])
+    # The outer function binds the row's value, so that a column which is parsed from text is parsed once a
+    # row and not once a boundary.
+    return F.transform(F.array(first), lambda v: F.size(F.filter(reached, lambda b: b <= v)))[0]
 
 
 def mark_versions(df: DataFrame, keys: list[str], order: list[str], compare: list[str],

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.convert import iso_datetime
 from ..operators.asof import with_latest_event
+from ..operators.sinks import stored
 from ..operators.versions import running_position
 from .calls import UNIQUE_CALLS_SQL, unique_calls
 from .landed import LANDING_ORDER, landed, latest_records
@@ -45,7 +46,8 @@ def contact_timeline(spark: SparkSession, base_dir: str) -> DataFrame:
         "contact_id", "event_time", F.lit("call").alias("kind"), F.col("call_id").alias("ref"),
         F.lit(None).cast("decimal(18,2)").alias("amount"))
     activities = orders.unionByName(payments).unionByName(calls).where("contact_id IS NOT NULL AND event_time IS NOT NULL")
-    placed = running_position(activities, ["contact_id"], ["event_time", "kind", "ref"], "amount")
+    # Positions need the activities several times; stored, they are read from the landed tables once.
+    placed = running_position(stored(activities, "activities"), ["contact_id"], ["event_time", "kind", "ref"], "amount")
     return placed.select("contact_id", F.col("position").cast("bigint").alias("seq"), "event_time", "kind", "ref", "amount")
 
 

@@ -185,6 +185,19 @@ def test_versions_and_positions_keep_every_row_of_a_large_hot_key(spark):
         spark.conf.set("spark.sql.exchange.reuse", before)
 
 
+def test_chunks_compute_a_rows_order_column_once(spark):
+    import re
+
+    from feedloom.operators.versions import _chunk
+
+    text = spark.range(40).select("id", F.concat(F.lit("2024-01-01 00:00:"), F.col("id") + 10).alias("text"))
+    df = text.select("id", F.expr("try_to_timestamp(text)").alias("t"))
+    plan = df.select(_chunk(df, ["id"], ["t"], 8).alias("chunk"))._jdf.queryExecution().optimizedPlan().toString()
+    compared = re.findall(r"<= ([a-z]+)", plan)
+    # Boundaries are compared with a bound value, not with an expression that is computed for each of them.
+    assert compared and set(compared) == {"lambda"}, plan
+
+
 def test_array_bodies_may_start_with_any_white_space(spark):
     from feedloom.sources.envelopes import with_records
 

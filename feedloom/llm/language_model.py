@@ -5,11 +5,13 @@ class that most raises the likelihood of the training text's class bigrams. A
 token's probability is that of its class after the previous token's class,
 times that of the word within its class.
 
-The most frequent words are clustered one by one. All other words are clustered
-by their last two bytes, as words with an equal ending are used alike; an ending
-is one unit, and a word's share of its unit is counted over the whole training
-text and smoothed by adding one, which also covers words never seen. Counts,
-bigrams and shares cover every training document.
+Clustering begins with the most frequent words and, for all others, their last
+two bytes, as words with an equal ending are used alike. Then every other word of
+the training text, however rare, moves to the class that best fits the classes
+before and after all its occurrences; these words move together, as Spark tasks
+judge them apart. Only words that the training text lacks go by their ending: they
+take the class of most words that share it. A word's share of its class is counted
+over the whole training text and smoothed by adding one.
 
 Defined results: NULL and empty texts hold the end token only; without training
 documents every count is zero; rows with equal doc_id are scored one by one and
@@ -32,21 +34,26 @@ from .words import WIDE_CHUNK_BYTES, Words, text_chunks
 
 CLASSES = 64
 SWEEPS = 8
-# Words and word endings that are clustered as units of their own.
+# Words and word endings that clustering begins with; all other words follow.
 FREQUENT_WORDS = 2000
 FREQUENT_ENDINGS = 1000
-# Words that occur less often, or don't fit among the counts that every task may hold (16 bytes
-# each), get their counts by a join.
+# Words that occur less often, or don't fit among those that every task may hold (17 bytes
+# each), get their counts and classes by a join.
 HELD_LEAST = 4
 HELD_COUNTS = 1 << 21
 # Weight of a class's overall share in its share after another class.
 PRIOR_TOKENS = 20.0
+# By how many bits another class must fit a word better than that of its ending, which rare words
+# say little against.
+LEAST_GAIN = 4
+# Fits are summed as whole numbers of this part, so that their order doesn't matter.
+FIT_STEPS = 1 << 20
 END = np.uint64(0x454E44)
 
 
 @dataclass
 class Units:
-    """Which clustered unit each word belongs to; ``classes`` once they are known."""
+    """Which unit each word belongs to when clustering begins: itself if frequent, else its ending."""
 
     words: np.ndarray
     endings: np.ndarray
@@ -123,7 +130,7 @@ def _bigrams(docs: DataFrame, units: Units) -> np.ndarray:
         for chunk in text_chunks(batches, limit=WIDE_CHUNK_BYTES):
             words, tails, sequence, begins = _tokens(chunk)
             unit = own.of(words, tails)[sequence]
-            pairs, n = np.unique(_previous(unit, begins, own) * own.size + unit, return_counts=True)
+            pairs, n = np.unique(_previous(unit, begins) * own.size + unit, return_counts=True)
             yield pa.record_batch([pa.array(pairs), pa.array(n)], names=["pair", "n"])
 
     found = (docs.select("text").mapInArrow(count, "pair long, n long")
@@ -133,10 +140,10 @@ def _bigrams(docs: DataFrame, units: Units) -> np.ndarray:
     return matrix.reshape(units.size, units.size)
 
 
-def _previous(unit: np.ndarray, begins: np.ndarray, units: Units) -> np.ndarray:
-    """The unit before each token; the end token stands before a text."""
-    before = np.roll(unit, 1)
-    before[begins[:-1]] = np.searchsorted(units.words, END)
+def _previous(tokens: np.ndarray, begins: np.ndarray) -> np.ndarray:
+    """What stands before each token; before a text stands the end token, which is also its last."""
+    before = np.roll(tokens, 1)
+    before[begins[:-1]] = tokens[begins[1:] - 1]
     return before
 
 
@@ -185,50 +192,195 @@ def exchange_classes(bigrams: np.ndarray, classes: int = CLASSES, sweeps: int =
     return own
 
 
-@dataclass
-class Model:
-    """Log10 probabilities: of a class after a class, and of a unit's words before their own counts."""
-
-    units: Units
-    classes: np.ndarray
-    step: np.ndarray
-    unit: np.ndarray
-    words: np.ndarray
-    counts: np.ndarray
+def _steps(table: np.ndarray) -> np.ndarray:
+    """The probability of each class after each other one, from how often they follow each other."""
+    share = (table.sum(0) + 1) / (table.sum() + CLASSES)
+    return (table + PRIOR_TOKENS * share) / (table.sum(1, keepdims=True) + PRIOR_TOKENS)
 
 
-def train(docs: DataFrame, counts: DataFrame) -> tuple[Model, int]:
-    """The model of the training documents, and the smallest word count that it holds itself."""
+def word_classes(docs: DataFrame, counts: DataFrame) -> DataFrame:
+    """word, tail, n and class of every word in the texts, whose ``word_counts`` are given."""
+    spark = docs.sparkSession
     units = _units(counts)
     bigrams = _bigrams(docs, units)
     classes = exchange_classes(bigrams)
     member = np.eye(CLASSES)[classes]
     table = member.T @ bigrams @ member
-    share = (table.sum(0) + 1) / (table.sum() + CLASSES)
-    step = (table + PRIOR_TOKENS * share) / (table.sum(1, keepdims=True) + PRIOR_TOKENS)
-    tokens = bigrams.sum(0, dtype=np.float64)
-    in_class = (tokens + 1) / (member.T @ (tokens + 1))[classes]
-    # A unit's words share it by their counts plus one; one more stands for all unseen words.
-    shared = docs.sparkSession.sparkContext.broadcast(units)
-
-    def sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    step = np.log2(_steps(table))
+    # How well a token between two classes fits each class: by the steps to and from it, and its share of it.
+    fit = step[:, None, :] + step.T[None, :, :] - np.log2(table.sum(0) + 1)
+    fit = np.round(fit * FIT_STEPS).astype(np.int64).reshape(CLASSES * CLASSES, CLASSES)
+    start, fits = spark.sparkContext.broadcast((units, classes)), spark.sparkContext.broadcast(fit)
+
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        units, classes = start.value
+        for chunk in text_chunks(batches, limit=WIDE_CHUNK_BYTES):
+            words, tails, sequence, begins = _tokens(chunk)
+            unit = units.of(words, tails)
+            own = classes[unit][sequence]
+            place = _previous(own, begins) * CLASSES + np.roll(own, -1)
+            moving = (unit >= len(units.words))[sequence]
+            found, n = np.unique(sequence[moving] * len(fit) + place[moving], return_counts=True)
+            word = found // len(fit)
+            yield pa.record_batch([pa.array(words[word].view(np.int64)), pa.array(tails[word].astype(np.int32)),
+                                   pa.array((found % len(fit)).astype(np.int32)), pa.array(n)],
+                                  names=["word", "tail", "place", "n"])
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        units, classes = start.value
+
+        def chosen(word, tail, n, sums):
+            sums[np.arange(len(word)), classes[units.of(word.view(np.uint64), tail)]] += LEAST_GAIN * FIT_STEPS
+            return pa.record_batch([pa.array(word), pa.array(tail), pa.array(n), pa.array(sums.argmax(1).astype(np.int32))],
+                                   names=["word", "tail", "n", "class"])
+
+        last = None
+        for b in batches:
+            if not b.num_rows:
+                continue
+            word, tail, place, n = (c.to_numpy() for c in b.columns)
+            first = np.flatnonzero(np.append(True, word[1:] != word[:-1]))
+            own = [word[first], tail[first], np.add.reduceat(n, first),
+                   np.add.reduceat(fits.value[place] * n[:, None], first, axis=0)]
+            # A batch's last word can go on in the next one.
+            if last and last[0][0] == own[0][0]:
+                own[2][0] += last[2][0]
+                own[3][0] += last[3][0]
+            elif last:
+                yield chosen(*last)
+            yield chosen(*[c[:-1] for c in own])
+            last = [c[-1:] for c in own]
+        if last:
+            yield chosen(*last)
+
+    moved = (docs.select("text").mapInArrow(places, "word long, tail int, place int, n long")
+                 .repartition("word").sortWithinPartitions("word")
+                 .mapInArrow(choose, "word long, tail int, n long, class int"))
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        units, classes = start.value
         for b in batches:
-            unit = shared.value.of(b.column("word").to_numpy().view(np.uint64), b.column("tail").to_numpy())
-            n = np.bincount(unit, minlength=shared.value.size)
-            at = np.flatnonzero(n)
-            yield pa.record_batch([pa.array(at), pa.array(n[at])], names=["unit", "words"])
-
-    words = np.zeros(units.size)
-    for r in counts.select("word", "tail").mapInArrow(sizes, "unit long, words long").groupBy("unit").sum().collect():
-        words[r.unit] = r[2]
-    single = np.arange(units.size) < len(units.words)
-    spread = np.where(single, tokens + 1, tokens + words + 1)
-    least = max(HELD_LEAST, _count_at_least(counts, HELD_COUNTS))
-    held = counts.filter(F.col("n") >= least).select("word", "n").toArrow()
+            unit = units.of(b.column("word").to_numpy().view(np.uint64), b.column("tail").to_numpy())
+            own = b.append_column("class", pa.array(classes[unit].astype(np.int32)))
+            yield own.filter(pa.array(unit < len(units.words)))
+
+    return moved.unionByName(counts.select("word", "tail", "n").mapInArrow(keep, "word long, tail int, n long, class int"))
+
+
+@dataclass
+class Lexicon:
+    """Counts and classes of the more frequent words, and the class of unseen words by their ending."""
+
+    words: np.ndarray
+    counts: np.ndarray
+    classes: np.ndarray
+    endings: np.ndarray
+
+    def of(self, words: np.ndarray, tails: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The count and class of each word; the count is zero for those that aren't held."""
+        if not len(self.words):
+            return np.zeros(len(words), dtype=np.int64), self.endings[tails]
+        place = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
+        held = self.words[place] == words
+        return np.where(held, self.counts[place], 0), np.where(held, self.classes[place], self.endings[tails])
+
+
+def _lexicon(words: DataFrame) -> tuple[Lexicon, int]:
+    """What every task holds of the classed words, and the smallest count among it."""
+    least = max(HELD_LEAST, _count_at_least(words, HELD_COUNTS))
+    held = words.filter(F.col("n") >= least).select("word", "n", "class").toArrow()
     hashes = held["word"].to_numpy().view(np.uint64)
     order = np.argsort(hashes)
-    return Model(units, classes, np.log10(step), np.log10(in_class) - np.log10(spread), hashes[order],
-                 held["n"].to_numpy()[order]), least
+    endings = np.zeros(1 << 16, dtype=np.uint8)
+    usual = (words.groupBy("tail", "class").agg(F.count("*").alias("words"))
+                  .groupBy("tail").agg(F.max_by("class", F.struct("words", "class")).alias("class")).toArrow())
+    endings[usual["tail"].to_numpy()] = usual["class"].to_numpy()
+    return Lexicon(hashes[order], held["n"].to_numpy()[order], held["class"].to_numpy()[order].astype(np.uint8), endings), least
+
+
+def _sequences(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of a binary column, and where each row's begin."""
+    column = column.cast(pa.large_binary())
+    begins = np.frombuffer(column.buffers()[1], dtype=np.int64)[column.offset:column.offset + len(column) + 1]
+    return np.frombuffer(column.buffers()[2], dtype=np.uint8)[begins[0]:begins[-1]], begins - begins[0]
+
+
+def _binary(data: np.ndarray, begins: np.ndarray) -> pa.Array:
+    return pa.Array.from_buffers(pa.binary(), len(begins) - 1,
+                                 [None, pa.py_buffer(begins.astype(np.int32)), pa.py_buffer(data.astype(np.uint8))])
+
+
+def class_sequences(docs: DataFrame, words: DataFrame) -> DataFrame:
+    """The columns of ``docs`` but its text, and for each text its tokens' classes, a byte each.
+
+    Beside them stand n_tokens, n_known (tokens that ``words`` holds) and own,
+    the sum of the logarithms of the tokens' counts plus one.
+    """
+    lexicon, least = _lexicon(words)
+    shared = docs.sparkSession.sparkContext.broadcast(lexicon)
+    names = [c for c in docs.columns if c != "text"]
+
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in text_chunks(batches, limit=WIDE_CHUNK_BYTES):
+            distinct, tails, sequence, begins = _tokens(chunk)
+            n, classes = shared.value.of(distinct, tails)
+            rare = np.flatnonzero((n == 0)[sequence])
+            text = np.searchsorted(begins, rare, side="right") - 1
+            open_words = pa.StructArray.from_arrays([pa.array((rare - begins[text]).astype(np.int32)),
+                                                     pa.array(distinct[sequence[rare]].view(np.int64))], names=["at", "word"])
+            ends = np.searchsorted(rare, begins).astype(np.int32)
+            size = np.diff(begins)
+            yield pa.record_batch([
+                *[chunk.column(c) for c in names], pa.array(size), pa.array(size - np.diff(ends)),
+                pa.array(np.add.reduceat(np.log10(n + 1.0)[sequence], begins[:-1])), _binary(classes[sequence], begins),
+                pa.ListArray.from_arrays(pa.array(ends), open_words)],
+                names=[*names, "n_tokens", "n_known", "own", "classes", "rare"])
+
+    kept = ", ".join(f"{c} {docs.schema[c].dataType.simpleString()}" for c in names)
+    found = docs.mapInArrow(label, f"{kept}, n_tokens long, n_known long, own double, classes binary, "
+                                   "rare array<struct<at int, word long>>")
+    # Rows are told apart by their number, as doc_ids can repeat or be missing.
+    found = stored(found.withColumn("row", F.monotonically_increasing_id()), "classes")
+    # Words too rare for the tasks' own table bring their count and class by a join.
+    late = (found.select("row", F.explode("rare").alias("rare")).select("row", "rare.*")
+                 .join(words.filter(F.col("n") < least).select("word", "n", "class"), "word")
+                 .groupBy("row").agg(F.count("*").alias("known"), F.sum(F.log10(F.col("n") + 1)).alias("more"),
+                                     F.collect_list(F.struct("at", "class")).alias("late")))
+
+    def complete(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            if not b.num_rows:
+                continue
+            late = b.column("late")
+            classes, begins = _sequences(b.column("classes"))
+            classes = classes.copy()
+            # Flattening leaves out what NULL lists hold.
+            sizes = late.value_lengths().fill_null(0).to_numpy()
+            at, own = (late.flatten().field(i).to_numpy() for i in range(2))
+            classes[np.repeat(begins[:-1], sizes) + at] = own
+            yield b.drop_columns(["late", "classes"]).append_column("classes", _binary(classes, begins))
+
+    return (found.drop("rare").join(late, "row", "left")
+                 .select(*names, "n_tokens", (F.col("n_known") + F.coalesce("known", F.lit(0))).alias("n_known"),
+                         (F.col("own") + F.coalesce("more", F.lit(0.0))).alias("own"), "classes", "late")
+                 .mapInArrow(complete, f"{kept}, n_tokens long, n_known long, own double, classes binary"))
+
+
+def _class_bigrams(sequences: DataFrame) -> np.ndarray:
+    """How often each class follows each other one."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = np.zeros(CLASSES * CLASSES, dtype=np.int64)
+        for b in batches:
+            if b.num_rows:
+                classes, begins = _sequences(b.column("classes"))
+                table += np.bincount(_previous(classes, begins).astype(np.int64) * CLASSES + classes, minlength=len(table))
+        yield pa.record_batch([pa.array(np.arange(len(table))), pa.array(table)], names=["pair", "n"])
+
+    found = (sequences.select("classes").mapInArrow(count, "pair long, n long")
+                      .groupBy("pair").agg(F.sum("n").alias("n")).toArrow())
+    table = np.zeros(CLASSES * CLASSES)
+    table[found["pair"].to_numpy()] = found["n"].to_numpy()
+    return table.reshape(CLASSES, CLASSES)
 
 
 def score_documents(docs: DataFrame, training: Column) -> DataFrame:
@@ -241,48 +393,26 @@ def score_documents(docs: DataFrame, training: Column) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text",
                        (~F.coalesce(training, F.lit(False))).alias("held_out"))
     learned = docs.filter(~F.col("held_out"))
-    counts = stored(word_counts(learned), "words")
-    total = counts.agg(F.sum("n").alias("tokens"), F.count("*").alias("words")).first()
-    tokens, base = total.tokens or 0, float(np.log10((total.tokens or 0) + total.words + 1))
-    model, least = train(learned, counts)
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    words = stored(word_classes(learned, stored(word_counts(learned), "words")), "word-classes")
+    sizes = {r["class"]: r for r in words.groupBy("class").agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect()}
+    tokens = sum(r.n for r in sizes.values())
+    base = float(np.log10(tokens + sum(r.words for r in sizes.values()) + 1))
+    sequences = stored(class_sequences(docs, words), "class-sequences")
+    # A class's words share it by their counts plus one; one more stands for all unseen words.
+    spread = np.array([sizes[c].n + sizes[c].words + 1 if c in sizes else 1 for c in range(CLASSES)])
+    steps = np.log10(_steps(_class_bigrams(sequences.filter(~F.col("held_out"))))) - np.log10(spread)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        m = shared.value
-        for chunk in text_chunks(batches, limit=WIDE_CHUNK_BYTES):
-            words, tails, sequence, begins = _tokens(chunk)
-            place = np.minimum(np.searchsorted(m.words, words), max(len(m.words) - 1, 0))
-            n = np.where(m.words[place] == words, m.counts[place], 0) if len(m.words) else np.zeros(len(words))
-            units = m.units.of(words, tails)
-            unit = units[sequence]
-            own = np.log10(n + 1.0)[sequence]
-            steps = m.step[m.classes[_previous(unit, begins, m.units)], m.classes[unit]] + m.unit[unit] + own
-            size = np.diff(begins)
-            rare = (n == 0)[sequence]
-            sums = np.add.reduceat(np.stack((own, steps, ~rare), axis=1), begins[:-1], axis=0)
-            ends = np.cumsum(np.add.reduceat(rare, begins[:-1], dtype=np.int64))
-            yield pa.record_batch([
-                chunk.column("doc_id"), chunk.column("held_out"), pa.array(size), pa.array(sums[:, 2].astype(np.int64)),
-                pa.array(sums[:, 0] - size * base), pa.array(sums[:, 1]),
-                pa.ListArray.from_arrays(np.concatenate(([0], ends)).astype(np.int32),
-                                         words[sequence[rare]].view(np.int64))],
-                names=["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score", "rare"])
-
-    scored = docs.mapInArrow(score, "doc_id long, held_out boolean, n_tokens long, n_known long, "
-                                    "base_score double, score double, rare array<long>")
-    # Rows are told apart by their number, as doc_ids can repeat or be missing.
-    scored = stored(scored.withColumn("row", F.monotonically_increasing_id()), "scores")
-    # Words too rare for the model's own table add their logarithm to both scores.
-    tail = (scored.select("row", F.explode("rare").alias("word"))
-                  .groupBy("row", "word").agg(F.count("*").alias("times"))
-                  .join(counts.filter(F.col("n") < least), "word")
-                  .groupBy("row").agg(F.sum("times").alias("known"),
-                                         F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("more")))
-    known, more = F.coalesce("known", F.lit(0)), F.coalesce("more", F.lit(0.0))
-    return (scored.drop("rare").join(tail, "row", "left")
-                  .select("doc_id", "held_out", "n_tokens", (F.col("n_known") + known).alias("n_known"),
-                          F.lit(tokens).cast("long").alias("train_tokens"),
-                          (F.col("base_score") + more).alias("base_score"), (F.col("score") + more).alias("score")))
+        for b in batches:
+            if b.num_rows:
+                classes, begins = _sequences(b.column("classes"))
+                sums = np.add.reduceat(steps[_previous(classes, begins), classes], begins[:-1])
+                yield b.drop_columns(["classes"]).append_column("steps", pa.array(sums))
+
+    return (sequences.mapInArrow(score, "doc_id long, held_out boolean, n_tokens long, n_known long, own double, steps double")
+                     .select("doc_id", "held_out", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"),
+                             (F.col("own") - F.col("n_tokens") * base).alias("base_score"),
+                             (F.col("own") + F.col("steps")).alias("score")))
 
 
 def document_log_probabilities(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -138,6 +138,62 @@ def test_exchange_finds_words_that_follow_each_other():
     assert len(set(own[:10])) == len(set(own[10:])) == 1 and own[0] != own[10]
 
 
+def test_rare_words_are_classed_by_what_stands_around_them(spark, monkeypatch):
+    # Made-up words with one ending: half stand where "dog" does, half where "rome" does.
+    monkeypatch.setattr(language_model, "FREQUENT_WORDS", 7)
+    texts = [t for i in range(40) for t in (f"the a{i}zz sleeps", f"towards b{i}zz quickly")]
+    texts += ["the dog sleeps", "towards rome quickly"] * 50
+    tried = ["the a7zz sleeps", "the b7zz sleeps", "towards b7zz quickly", "towards a7zz quickly"]
+    docs = spark.createDataFrame(list(enumerate(texts + tried)), "doc_id long, text string")
+    rows = {r.doc_id: r for r in language_model.score_documents(docs, F.col("doc_id") < len(texts)).collect()}
+    fits, strays, fits_too, strays_too = (rows[len(texts) + i].score for i in range(4))
+    assert fits > strays + 0.5 and fits_too > strays_too + 0.5
+
+
+@pytest.mark.parametrize("held", [1 << 21, 3])
+def test_scores_equal_a_plain_class_model(docs, monkeypatch, held):
+    monkeypatch.setattr(language_model, "HELD_COUNTS", held)
+    learned = docs.filter("doc_id % 4 != 0")
+    classed = language_model.word_classes(learned, language_model.word_counts(learned)).collect()
+    assert len({r.word for r in classed}) == len(classed) == language_model.word_counts(learned).count()
+    own = {r.word: (r.n, r["class"]) for r in classed}
+
+    def tokens(text):
+        import pyarrow as pa
+
+        distinct, _, sequence, _ = language_model._tokens(pa.record_batch([pa.array([text], pa.string())], names=["text"]))
+        return distinct.view("int64")[sequence].tolist()
+
+    texts = {r.doc_id: tokens(r.text) for r in docs.collect()}
+    pairs = Counter()
+    for k, text in texts.items():
+        if k % 4:
+            classes = [own[w][1] for w in text]
+            pairs.update(zip([classes[-1], *classes], classes))
+    after, before, sizes = Counter(), Counter(), Counter()
+    for (a, b), n in pairs.items():
+        before[a] += n
+        after[b] += n
+    for n, c in own.values():
+        sizes[c] += n + 1
+    total, k = sum(pairs.values()), language_model.CLASSES
+
+    def step(a, b):
+        share = (after[b] + 1) / (total + k)
+        return (pairs[a, b] + language_model.PRIOR_TOKENS * share) / (before[a] + language_model.PRIOR_TOKENS)
+
+    compared = 0
+    for r in language_model.score_documents(docs, F.col("doc_id") % 4 != 0).collect():
+        text = texts[r.doc_id]
+        if all(w in own for w in text):
+            classes = [own[w][1] for w in text]
+            want = sum(math.log10(step(a, own[w][1]) * (own[w][0] + 1) / (sizes[own[w][1]] + 1))
+                       for a, w in zip([classes[-1], *classes], text))
+            assert r.score == pytest.approx(want)
+            compared += 1
+    assert compared >= 9
+
+
 def test_token_files_hold_the_library_s_ids(docs, nothing):
     import os
 

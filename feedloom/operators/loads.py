@@ -202,7 +202,7 @@ def add_new_slices(batch: DataFrame, root: str, loads: Sequence[str], slices: Co
         return work.report(loads)
     name = slices.cast("string")
     known = work.spark.createDataFrame([(s,) for s in work.state.slices], "_known string")
-    work.batch = work.batch.join(known, name == F.col("_known"), "left_anti")
+    work.batch = work.batch.join(F.broadcast(known), name == F.col("_known"), "left_anti")
     parts = work.parts(work.write(F.coalesce(name, F.concat(F.lit("none-"), F.col(VERSION)))), whole=True)
     total, rows = work.state.table_rows, []
     for load, version in work.loads.items():

@@ -18,7 +18,8 @@ from ..functions.names import staged_name_basic_col
 from ..functions.nulls import na_cell_sql, null_if_missing
 from ..operators.latest import latest_per_key
 from ..operators.publish import audit_columns
-from ..sources.exports import (accepted_rows, cell, csv_rows, file_headers, raw_headers,
+from ..operators.sinks import stored
+from ..sources.exports import (accepted_rows, by_staged_name, cell, csv_rows, file_headers, raw_cell, raw_headers,
                                staged_columns, staged_header, union_by_first_file)
 from ..sources.tables import read_table
 
@@ -63,6 +64,27 @@ def business_day_text(run_date: str) -> Column:
     return F.date_format(F.date_sub(F.to_date(F.lit(run_date)), 1), "MM/dd/yyyy")
 
 
+def start_text(names: dict[str, list[str]]) -> Column:
+    """The text of a call's start time, NULL if no file has that column."""
+    return raw_cell(F.col("record"), names["Flow_Start_Time"]) if "Flow_Start_Time" in names else F.lit(None).cast("string")
+
+
+def typed_calls(rows: DataFrame, names: dict[str, list[str]], *keep: str) -> DataFrame:
+    """Staged calls with their published columns and types; ``names`` gives the raw headers of each staged column.
+
+    Durations are converted by one ``transform``. Besides looking each of them up once, this keeps
+    Spark from compiling all columns into one method, which would be too long for the JVM to optimise.
+    """
+    durations = [n for n in DURATIONS if n in names]
+    seconds = F.transform(F.array(*[raw_cell(F.col("record"), names[n]) for n in durations]).cast("array<string>"),
+                          duration_seconds)
+    texts = {n: cell(F.col("record"), names[n]) if n in names else F.lit(None).cast("string") for n, _ in CALL_COLUMNS}
+    typed = rows.select(*keep, seconds.alias("_seconds"), *[call_value(n, texts[n]).cast(t).alias(n)
+                                                            for n, t in CALL_COLUMNS if n not in durations])
+    return typed.select(*keep, *[F.get("_seconds", F.lit(durations.index(n))).alias(n) if n in durations else n
+                                 for n, _ in CALL_COLUMNS])
+
+
 def publish_calls_day(spark: SparkSession, base_dir: str, run_date: str = "2024-02-15",
                       run_ts: str | None = None) -> DataFrame:
     """Yesterday's calls from the morning's exports, typed, for the day's slice.
@@ -76,30 +98,26 @@ def publish_calls_day(spark: SparkSession, base_dir: str, run_date: str = "2024-
     batch = csv_rows(call_rows(spark, base_dir)).where(F.to_date("landed_ts") == F.to_date(F.lit(run_date)))
     ok, _ = accepted_rows(batch)
     names = staged_columns(ok)
-    texts = {n: (cell(F.col("record"), names[n]) if n in names else F.lit(None).cast("string"))
-             for n, _ in CALL_COLUMNS}
-    day = ok.where(texts["Flow_Start_Time"].startswith(business_day_text(run_date)))
-    typed = day.select(*[call_value(n, texts[n]).cast(t).alias(n) for n, t in CALL_COLUMNS])
-    return audit_columns(typed, run_ts)
+    day = ok.where(start_text(names).startswith(business_day_text(run_date)))
+    return audit_columns(typed_calls(day, names), run_ts)
 
 
 def calls_of_all_days(rows: DataFrame) -> DataFrame:
     """What :func:`publish_calls_day` gives for every day on which files landed, with that ``landed_date``.
 
-    All days are read in one pass; each day's first file fixes that day's columns.
+    All days are read in one pass; each day's first file fixes that day's columns. The
+    files' headers are stored first, so that Spark knows how few they are when it joins them with the calls.
     """
     rows = csv_rows(rows).withColumn("landed_date", F.to_date("landed_ts"))
-    day_files = rows.select("landed_date", "file_name").distinct()
-    files = day_files.join(file_headers(rows).select("file_name", staged_header(F.col("header")).alias("header")), "file_name")
-    columns = files.groupBy("landed_date").agg(F.min_by("header", "file_name").alias("columns"))
-    accepted = files.join(columns, "landed_date").where(F.size(F.array_except("header", "columns")) == 0)
-    names = staged_columns(rows)
-    texts = {n: (cell(F.col("record"), names[n]) if n in names else F.lit(None).cast("string")) for n, _ in CALL_COLUMNS}
+    files = stored(file_headers(rows, "landed_date"), "call-headers")
+    names = by_staged_name(sorted(r[0] for r in files.select(F.explode("header")).distinct().collect()))
+    staged = files.select("landed_date", "file_name", staged_header(F.col("header")).alias("header"))
+    columns = staged.groupBy("landed_date").agg(F.min_by("header", "file_name").alias("columns"))
+    accepted = staged.join(columns, "landed_date").where(F.size(F.array_except("header", "columns")) == 0)
     yesterday = F.date_format(F.date_sub("landed_date", 1), "MM/dd/yyyy")
-    days = (rows.where(texts["Flow_Start_Time"].startswith(yesterday))
+    days = (rows.where(start_text(names).startswith(yesterday))
                 .join(accepted.select("landed_date", "file_name"), ["landed_date", "file_name"], "left_semi"))
-    typed = days.select("landed_date", *[call_value(n, texts[n]).cast(t).alias(n) for n, t in CALL_COLUMNS])
-    return audit_columns(typed, F.col("landed_date").cast("timestamp_ntz"))
+    return audit_columns(typed_calls(days, names, "landed_date"), F.col("landed_date").cast("timestamp_ntz"))
 
 
 def call_file_status(spark: SparkSession, base_dir: str, run_date: str = "2024-02-15") -> DataFrame:

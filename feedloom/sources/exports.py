@@ -32,25 +32,35 @@ def header_names(df: DataFrame) -> list[str]:
 
 def staged_columns(df: DataFrame, rule=staged_name_basic) -> dict[str, list[str]]:
     """Staged column name -> raw headers that stage to it, from the data's headers."""
+    return by_staged_name(header_names(df), rule)
+
+
+def by_staged_name(raws: list[str], rule=staged_name_basic) -> dict[str, list[str]]:
+    """Staged column name -> those of the raw headers that stage to it."""
     out: dict[str, list[str]] = {}
-    for raw in header_names(df):
+    for raw in raws:
         out.setdefault(rule(raw), []).append(raw)
     return out
 
 
+def raw_cell(record: Column, raws: list[str]) -> Column:
+    """The text under the first of some raw headers that is present."""
+    vals = [F.try_element_at(record, F.lit(r)) for r in raws]
+    return vals[0] if len(vals) == 1 else F.coalesce(*vals)
+
+
 def cell(record: Column, raws: list[str]) -> Column:
     """A staged cell: the first present raw header's text, NA tokens as NULL."""
-    vals = [F.try_element_at(record, F.lit(r)) for r in raws]
-    return null_if_missing(vals[0] if len(vals) == 1 else F.coalesce(*vals))
+    return null_if_missing(raw_cell(record, raws))
 
 
-def file_headers(df: DataFrame) -> DataFrame:
-    """Per file: row count and header (sorted distinct keys of its records).
+def file_headers(df: DataFrame, *by: str) -> DataFrame:
+    """Per file, and per value of the columns ``by``: row count and header (sorted distinct keys of its records).
 
     Partial aggregation collects each task's distinct key lists before the
     shuffle, so a file that holds a third of all rows stays cheap.
     """
-    return (df.groupBy("file_name")
+    return (df.groupBy(*by, "file_name")
               .agg(F.count("*").alias("n_rows"),
                    F.array_sort(F.array_distinct(F.flatten(F.collect_set(F.map_keys("record")))))
                     .alias("header")))

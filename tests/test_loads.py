@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 from frames import same_rows
@@ -98,6 +99,46 @@ def test_daily_feeds(spark, small_dir, scratch_dir, monkeypatch):
     assert again.inserted == again.replaced == one_day.count()
 
 
+def made_up_calls(spark, folder, durations=True):
+    """Calls made up for the test: two days, a file that lands on both, and one with a column that the first lacks."""
+    files = [("a.csv", 15, {}), ("b.csv", 15, {"Extra": "x"}), ("a.csv", 16, {}), ("c.csv", 16, {"Urgent": "NA"}), ("d.txt", 16, {})]
+    rows = []
+    for n, (name, day, more) in enumerate(files):
+        for k, talk in enumerate(["0:01:05", "NA", "", "soon", "99:59:59"]):
+            record = {"Call Id": f"{n}-{k}", "Flow Start Time": f"02/{day - 1 - k // 4}/2024 09:00:0{k}", **more}
+            if durations:
+                record |= {"Talk Time": talk, "Handle Time": "0:00:07"}
+            rows.append((name, f"2024-02-{day} 08:00:00", 10 * n + k, record))
+    frame = spark.createDataFrame(rows, "file_name string, landed_ts string, row_no int, record map<string,string>")
+    frame.withColumn("landed_ts", F.col("landed_ts").cast("timestamp_ntz")).write.parquet(os.path.join(folder, "call_rows.parquet"))
+    return calls.call_rows(spark, folder)
+
+
+@pytest.mark.parametrize("durations", [True, False])
+def test_calls_of_all_days_are_those_of_each_day(spark, scratch_dir, durations):
+    together = calls.calls_of_all_days(made_up_calls(spark, scratch_dir, durations))
+    for day in ("2024-02-15", "2024-02-16"):
+        one_day = calls.publish_calls_day(spark, scratch_dir, day)
+        assert same_rows(together.where(F.col("landed_date") == day).drop("landed_date"), one_day)
+    found = {r.Call_Id: (r.Talk_Time, r.Handle_Time) for r in together.collect()}
+    talk = [65, None, None, None]
+    assert found == {f"{n}-{k}": (talk[k], 7) if durations else (None, None) for n in (0, 2) for k in range(4)}
+
+
+def test_calls_are_converted_by_methods_that_the_jvm_compiles(spark, scratch_dir, capsys):
+    rows = made_up_calls(spark, scratch_dir)
+    # Real exports have all columns.
+    names = {n: [n, f"{n} "] for n, _ in calls.CALL_COLUMNS}
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        calls.typed_calls(rows, names).explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
+
+
 def test_entity_tables_by_landing(spark, small_dir, scratch_dir, monkeypatch):
     monkeypatch.setattr(loads, "ENTITIES", [entities.TAGS, entities.PRODUCTS])
     dates = loads.landing_dates(read_table(spark, small_dir, "entity_pages"))

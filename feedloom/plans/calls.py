duplicate_call_exports: group checksums instead of whole records

Symptom: duplicate_call_exports spilled to disk while it grouped call rows.
Evidence: the sort before the first aggregation carried each row's whole record map, since the checksum was only taken inside the aggregation. Over 5.7 million rows copied with shifted ids (0.96 GB, 3 GB heap, 4 tasks at once) it spilled 1,486 MB to disk and a task held up to 428 MB.
Fix: take the checksum in a projection before the grouping, and keep it as 32 bytes instead of 64 characters.
Effect: at 1 GB of input CPU 477 -> 374 s, shuffle 1.17 -> 0.75 GB, spill 2.18 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 31 -> 20 s, peak JVM execution memory of a task 889 -> 117 MB; at 6 GB of input CPU 1710 -> 1283 s, shuffle 7.00 -> 4.47 GB, spill 9.54 -> 0.00 GB, read 3.81 -> 3.81 GB, longest task 43 -> 34 s, peak JVM execution memory of a task 889 -> 235 MB; with hot keys, at 1 GB of input CPU 483 -> 364 s, shuffle 1.17 -> 0.75 GB, spill 2.18 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 38 -> 21 s, peak JVM execution memory of a task 889 -> 117 MB.

@@ -306,14 +306,18 @@ def late_call_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def duplicate_call_exports(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Calls exported more than once across all export files; records are compared by a checksum of their cells."""
-    rows = csv_rows(call_rows(spark, base_dir))
+    """Calls exported more than once across all export files; records are compared by a checksum of their cells.
+
+    The checksum takes the record's place before rows are grouped: grouping
+    sorts them, and whole records would fill a task's memory.
+    """
     cid = F.try_element_at(F.col("record"), F.lit("Call Id"))
-    canon = F.sha2(F.to_json(F.sort_array(F.map_entries("record"))), 256)
-    agg = (rows.where(cid.isNotNull() & (cid != ""))
-               .groupBy(cid.alias("call_id"))
+    checksum = F.unhex(F.sha2(F.to_json(F.sort_array(F.map_entries("record"))), 256))
+    rows = (csv_rows(call_rows(spark, base_dir)).where(cid.isNotNull() & (cid != ""))
+            .select(cid.alias("call_id"), "file_name", checksum.alias("checksum")))
+    agg = (rows.groupBy("call_id")
                .agg(F.count("*").alias("rows"), F.countDistinct("file_name").alias("files"),
-                    F.min(canon).alias("__lo"), F.max(canon).alias("__hi")))
+                    F.min("checksum").alias("__lo"), F.max("checksum").alias("__hi")))
     return (agg.where(F.col("rows") > 1)
                .select("call_id", "rows", "files", F.col("__lo").eqNullSafe(F.col("__hi")).alias("identical")))
 

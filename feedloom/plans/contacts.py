custom_field_widths: compare landings by a flag per slot, not by the fields' texts

Symptom: custom_field_widths shuffled 71 MB for an input of 3 MB.
Evidence: to keep each contact's latest landing, the job sent the whole custom field list of every landing, with all its texts, through the shuffle. Afterwards it only asked whether each text was empty.
Fix: ask that before the landings are compared, so that the shuffle carries one flag per slot. The test looks for one character that isn't white space instead of trimming a copy of the text.
Effect: at 1 GB of input CPU 198 -> 132 s, shuffle 0.72 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.02 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 236 -> 68 MB; at 6 GB of input CPU 538 -> 206 s, shuffle 4.32 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 18 -> 9 s, peak JVM execution memory of a task 910 -> 110 MB; with hot keys, at 1 GB of input CPU 163 -> 112 s, shuffle 0.72 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.02 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 236 -> 68 MB.

@@ -106,14 +106,16 @@ def contact_tag_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def custom_field_widths(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per tenant and custom-field slot: contacts that have the slot and that fill it."""
+    """Per tenant and custom-field slot: contacts that have the slot and that fill it.
+
+    Landings are compared with a flag per slot, so that the fields' texts are never shuffled.
+    """
+    filled = F.transform("custom_fields", lambda field: F.coalesce(field.content.rlike(r"\S"), F.lit(False)))
     latest = latest_records(landed(spark, base_dir, "contacts")
-                            .select("id", "tenant", "custom_fields", *LANDING_ORDER))
-    slots = latest.select("tenant", F.posexplode("custom_fields").alias("slot", "field"))
-    content = F.col("field").getField("content")
-    filled = content.isNotNull() & (F.regexp_replace(content, r"^\s+|\s+$", "") != "")
+                            .select("id", "tenant", filled.alias("filled"), *LANDING_ORDER))
+    slots = latest.select("tenant", F.posexplode("filled").alias("slot", "filled"))
     return (slots.groupBy("tenant", F.col("slot").cast("int").alias("slot"))
-                 .agg(F.count("*").alias("contacts"), F.count_if(filled).alias("filled")))
+                 .agg(F.count("*").alias("contacts"), F.count_if("filled").alias("filled")))
 
 
 def flatten_fanout_contacts(spark: SparkSession, base_dir: str) -> DataFrame:

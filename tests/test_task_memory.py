@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame
 
-from feedloom.plans import calls
+from feedloom.plans import calls, contacts
 
 
 def grouped_columns(df: DataFrame) -> set[str]:
@@ -34,3 +34,18 @@ def test_repeated_calls_are_grouped_without_their_records(spark, scratch_dir):
     got = calls.duplicate_call_exports(spark, scratch_dir)
     assert sorted(map(tuple, got.collect())) == [("changed", 2, 1, False), ("same", 2, 2, True)]
     assert "record" not in grouped_columns(got)
+
+
+def test_custom_field_texts_are_not_grouped(spark, scratch_dir):
+    # Made-up contacts: an older landing with more fields, a copied row, and missing lists, fields and texts.
+    rows = [("p1", 1, "t", 1, 7, ["old", "old", "old"]), ("p2", 1, "t", 2, 7, ["a", " \t\n"]),
+            ("p2", 2, "t", 2, 8, [None, " b ", ""]), ("p2", 2, "t", 2, 8, [None, " b ", ""]),
+            ("p2", 3, "t", 2, 9, None), ("p2", 4, "t", 2, 10, []), ("p2", 5, None, 2, 11, ["\u00a0"]),
+            ("p2", 6, "u", None, None, ["c"]), ("p2", 7, "u", None, None, ["", "d"])]
+    landed = spark.createDataFrame(rows, "landed_path string, line_no int, tenant string, run_ts int, id long, texts array<string>")
+    fields = "transform(texts, text -> if(text = '', null, struct(1L AS id, text AS content))) AS custom_fields"
+    landed.selectExpr("*", fields).drop("texts").write.parquet(os.path.join(scratch_dir, "crm_contacts.parquet"))
+    got = contacts.custom_field_widths(spark, scratch_dir)
+    assert {tuple(r) for r in got.collect()} == {("t", 0, 2, 1), ("t", 1, 2, 1), ("t", 2, 1, 0), (None, 0, 1, 1),
+                                                 ("u", 0, 1, 0), ("u", 1, 1, 1)}
+    assert "custom_fields" not in grouped_columns(got)
